@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from repoweave.functions.numbers import is_finite
 from repoweave.learning.features import repo_features
 from repoweave.model import Graph
+from repoweave.sources.commits import CommitLog
 from repoweave.sources.scratch import measure
 
 # Counts and influence are long-tailed, so the model is linear in their logarithms.
@@ -26,7 +27,7 @@ _MAX_LOG = 709.0
 
 
 def estimate_influence(graph: Graph, model_path: str) -> DataFrame:
-    """``(id, split, influence, estimate)`` for every repository, scored by a model saved at the new ``model_path``.
+    """``(id, split, influence, estimate)`` for every repository, scored by a model saved under ``model_path``.
 
     ``split`` is 'missing' without a usable influence, 'test' for the ids divisible by 5, which are held
     out to judge the model by, and 'train' otherwise. With nothing to train on, every estimate is 0.
@@ -46,7 +47,9 @@ def estimate_influence(graph: Graph, model_path: str) -> DataFrame:
             LinearRegression(solver="normal", regParam=1e-4),
         ]
     )
-    pipeline.fit(examples.where("split = 'train'").withColumn("label", F.log1p("influence"))).save(model_path)
-    predicted = PipelineModel.load(model_path).transform(examples)
+    model = pipeline.fit(examples.where("split = 'train'").withColumn("label", F.log1p("influence")))
+    versions = CommitLog(graph.spark, model_path)
+    versions.commit("replace", model.save)
+    predicted = PipelineModel.load(versions.latest().path).transform(examples)
     estimate = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG)))
     return predicted.select("id", "split", "influence", estimate.alias("estimate"))

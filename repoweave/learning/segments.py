@@ -32,7 +32,8 @@ def repo_segments(graph: Graph, segments: int = 8, attempts: int = 3) -> Segment
     distinct = measure(repos.groupBy(*_COUNTS).count(), points=F.count("*"))
     points = distinct.rows.withColumn("features", array_to_vector(F.array(*map(F.log1p, _COUNTS))))
     if distinct.measures["points"] > 1:
-        kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=40, tol=1e-2)
+        # The default block solver fails when there are fewer points than segments.
+        kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=40, tol=1e-2, solver="row")
         models = (kmeans.setSeed(attempt).fit(points) for attempt in range(attempts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:

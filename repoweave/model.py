@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Vertex labels. The tables call a developer an actor.
 LABELS = ("repo", "actor")
@@ -29,6 +29,11 @@ class Graph:
     actors: DataFrame
     edges: DataFrame
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.edges.sparkSession
+
     def vertices(self, *labels: str) -> DataFrame:
         """``(label, id, name, influence)`` for the given labels, by default both."""
         return reduce(DataFrame.unionByName, map(self._labelled, labels or LABELS))

@@ -9,16 +9,20 @@ edges serve repository and developer networks together.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repoweave.functions.names import utf16_length
 from repoweave.model import KINDS, MEMBER_LABELS, NETWORK_SIZE, Graph
 from repoweave.operators.lookups import Names, keep_names
 from repoweave.operators.skew import spread_join, top_k
+from repoweave.sources.scratch import materialize
 
 NETWORK_KEY = ["kind", "seed"]
 
+# Spark sorts by a prefix of the first column, so the one that varies goes first.
+_BY_SEED = ["seed", "kind"]
+
 
 def member_vertices(graph: Graph, kinds: Sequence[str] = KINDS) -> DataFrame:
     """``(kind, id, name, influence)`` of the vertices that can appear in networks of the given kinds."""
@@ -28,34 +32,49 @@ def member_vertices(graph: Graph, kinds: Sequence[str] = KINDS) -> DataFrame:
     return reduce(DataFrame.unionByName, per_kind)
 
 
-def in_neighbors(graph: Graph, kinds: Sequence[str] = KINDS, seeds: Names = None, seed_label: str = "repo") -> DataFrame:
-    """One row ``(kind, seed, name, weight, influence, seed_influence, src, dst)`` per edge into a seed.
+def seed_vertices(graph: Graph, seeds: Names = None, label: str = "repo") -> DataFrame:
+    """``(dst, seed, seed_influence)`` of the vertices that bear the seed names.
 
-    A table of seeds may have a ``kind`` column, to ask for different kinds around different seeds.
+    A table of seeds may have a ``kind`` column, which is kept, to ask for different kinds around
+    different seeds. Chosen seeds are written once resolved. Knowing their true size, Spark can
+    broadcast a small batch and discard other edges as it scans them instead of shuffling them all.
     """
-    targets = graph.named(seed_label).selectExpr("id AS dst", "name AS seed", "influence AS seed_influence")
-    sources = member_vertices(graph, kinds).withColumnRenamed("id", "src")
+    vertices = graph.named(label).selectExpr("id AS dst", "name AS seed", "influence AS seed_influence")
+    if seeds is None:
+        return vertices
     if isinstance(seeds, DataFrame) and "kind" in seeds.columns:
-        targets, source_key = spread_join(targets, seeds.select(*NETWORK_KEY).distinct(), "seed"), ["kind", "src"]
-    else:
-        targets, source_key = keep_names(targets, "seed", seeds), ["src"]
+        return materialize(spread_join(vertices, seeds.select(*NETWORK_KEY).distinct(), "seed"))
+    return materialize(keep_names(vertices, "seed", seeds))
+
+
+def edges_into(graph: Graph, targets: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """``in_neighbors`` of the given ``seed_vertices``."""
+    sources = member_vertices(graph, kinds).withColumnRenamed("id", "src")
+    source_key = ["kind", "src"] if "kind" in targets.columns else ["src"]
     rows = spread_join(spread_join(graph.edges, targets, "dst"), sources, source_key)
     return rows.select(*NETWORK_KEY, "name", "weight", "influence", "seed_influence", "src", "dst")
 
 
+def in_neighbors(graph: Graph, kinds: Sequence[str] = KINDS, seeds: Names = None) -> DataFrame:
+    """One row ``(kind, seed, name, weight, influence, seed_influence, src, dst)`` per edge into a seed repository."""
+    return edges_into(graph, seed_vertices(graph, seeds), kinds)
+
+
 def top_candidates(neighbors: DataFrame, k: int = NETWORK_SIZE) -> DataFrame:
-    """The ``k`` heaviest rows of each seed: ``(kind, seed, names, pos, name, weight, ...)``.
+    """The ``k`` heaviest ``in_neighbors`` rows of each seed, with their ``pos`` and ``with_names``.
 
-    NaN is heaviest and null lightest; ties go by name, then by ids. ``names`` is the seed's whole list
-    in order, which answers "first of its name?" and "who comes later?" without another shuffle.
+    NaN is heaviest and null lightest; ties go by name, then by ids.
     """
-    strongest = top_k(neighbors, ["seed", "kind"], [F.desc_nulls_last("weight"), "name", "src", "dst"], k)
-    lists = strongest.groupBy("seed", "kind").agg(
-        F.expr("sort_array(collect_list(struct(pos, name, weight, influence, seed_influence))) AS ranked")
-    )
-    return lists.selectExpr(*NETWORK_KEY, "ranked.name AS names", "ranked").selectExpr(
-        *NETWORK_KEY, "names", "inline(ranked)"
-    )
+    # The ids already fix the influences. Sorting by those too keeps every reader of the candidates
+    # on the same columns, so that they share one shuffle instead of each pruning its own.
+    order = [F.desc_nulls_last("weight"), "name", "src", "dst", "influence", "seed_influence"]
+    return with_names(top_k(neighbors, _BY_SEED, order, k).drop("src", "dst"))
+
+
+def with_names(candidates: DataFrame) -> DataFrame:
+    """Add ``names``, the seed's whole list in order. It tells each row who came before and who comes later."""
+    whole_list = Window.partitionBy(*_BY_SEED).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return candidates.withColumn("names", F.collect_list("name").over(whole_list))
 
 
 def is_first_of_name() -> Column:

@@ -63,6 +63,8 @@ class GraphLoop:
 
     def advance(self, state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, **measures: Column) -> Saved:
         """Apply ``step`` at least once and save the outcome, which replaces the state saved before."""
+        if not self.size:
+            times = 1
         while True:
             for _ in range(min(times, STEPS_PER_JOB)):
                 state = step(state)
@@ -77,11 +79,11 @@ class GraphLoop:
             edges = edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
         hubs = self._find_hubs(edges)
         if hubs is None:
-            return _Layout(edges.repartition(self._partitions, "src").persist(), None)
+            return _Layout(edges.repartition(self._partitions, "src").sortWithinPartitions("src").persist(), None)
         sharded = edges.join(hubs, "src", "left").selectExpr(
             *edges.columns, "pmod(xxhash64(dst), coalesce(_shards, 1L)) AS _shard"
         )
-        return _Layout(sharded.repartition(self._partitions, "src", "_shard").persist(), hubs)
+        return _Layout(sharded.repartition(self._partitions, "src", "_shard").sortWithinPartitions("src").persist(), hubs)
 
     def _find_hubs(self, edges: DataFrame) -> DataFrame | None:
         """Each hub has over half a partition's edges, so there are fewer than two per partition to broadcast."""

@@ -22,6 +22,7 @@ from repoweave.operators.edges import named_edges
 from repoweave.operators.lookups import Names
 from repoweave.operators.overlaps import edges_to_lists
 from repoweave.operators.skew import spread_join
+from repoweave.sources.scratch import materialize
 
 # The answer to a request for a network that does not exist.
 NO_NETWORK = "No valid data"
@@ -39,10 +40,9 @@ def developer_network(graph: Graph, seeds: Names = None, k: int = NETWORK_SIZE)
 
 def collaborator_network(graph: Graph, logins: Names = None, k: int = NETWORK_SIZE) -> DataFrame:
     """The ``k`` strongest other developers around each login, and the edges among them."""
-    neighbors = ranking.in_neighbors(graph, ["developer"], logins, seed_label="actor").where("name <> seed")
-    candidates = ranking.top_candidates(neighbors, k)
-    peers = peer_edges(graph, candidates, ["developer"], few_seeds=logins is not None)
-    return neighbor_nodes(candidates).unionByName(peers)
+    targets, kinds = ranking.seed_vertices(graph, logins, "actor"), ["developer"]
+    candidates = ranking.top_candidates(ranking.edges_into(graph, targets, kinds).where("name <> seed"), k)
+    return _draw(graph, candidates, kinds, few_seeds=logins is not None and targets.count() * k < graph.actors.count())
 
 
 def build_networks(
@@ -53,10 +53,10 @@ def build_networks(
     name_length_guard: bool = False,
 ) -> DataFrame:
     """Networks of several kinds at once. ``seeds`` may be a table of ``(kind, seed)``."""
-    candidates = ranking.top_candidates(ranking.in_neighbors(graph, kinds, seeds), k)
-    sources = ranking.name_length_guard(candidates) if name_length_guard else candidates
-    peers = peer_edges(graph, sources, kinds, few_seeds=seeds is not None)
-    return _elements(candidates, _seed_node(), _neighbor_node(), _spoke()).unionByName(peers)
+    targets = ranking.seed_vertices(graph, seeds)
+    candidates = ranking.top_candidates(ranking.edges_into(graph, targets, kinds), k)
+    few_seeds = seeds is not None and targets.count() * k < graph.repos.count()
+    return _draw(graph, candidates, kinds, few_seeds, name_length_guard)
 
 
 def seed_node(candidates: DataFrame) -> DataFrame:
@@ -79,18 +79,9 @@ def spoke_edges(candidates: DataFrame) -> DataFrame:
     return _elements(candidates, _spoke())
 
 
-def peer_edges(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS, few_seeds: bool = False) -> DataFrame:
-    """One row per candidate, repeats included, and stored edge from its name to a later candidate's.
-
-    With ``few_seeds`` the vertices are first cut down to the candidates' names, so that most of the
-    edge table is discarded as it is scanned. The result is the same.
-    """
-    vertices = ranking.member_vertices(graph, kinds)
-    if few_seeds:
-        names = candidates.where("pos = 1").selectExpr("kind", "explode(names) AS name").distinct()
-        vertices = spread_join(vertices, names, ["kind", "name"], "left_semi")
-    found = edges_to_lists(ranking.later_candidates(candidates), named_edges(graph.edges, vertices, "kind"))
-    return found.selectExpr(*NETWORK_KEY, "'peer' AS element", "pos", "source", "target", "weight AS value")
+def peer_edges(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """One row per candidate, repeats included, and stored edge from its name to a later candidate's."""
+    return _peers(candidates, named_edges(graph.edges, ranking.member_vertices(graph, kinds), "kind"))
 
 
 def network_edges(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -141,6 +132,31 @@ def network_json(nested: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def _draw(
+    graph: Graph, candidates: DataFrame, kinds: Sequence[str], few_seeds: bool, name_length_guard: bool = False
+) -> DataFrame:
+    """Every element of the candidates' networks.
+
+    ``few_seeds`` says that the candidates are only a part of the vertices. The edge table is then
+    scanned once against their names, and each small stage is written so that the next can broadcast it.
+    """
+    vertices = ranking.member_vertices(graph, kinds)
+    if few_seeds:
+        ranked = materialize(candidates.drop("names"))
+        listed = spread_join(vertices, ranked.select("kind", "name").distinct(), ["kind", "name"], "left_semi")
+        edges = materialize(named_edges(graph.edges, materialize(listed), "kind"))
+        candidates = ranking.with_names(ranked)
+    else:
+        edges = named_edges(graph.edges, vertices, "kind")
+    sources = ranking.name_length_guard(candidates) if name_length_guard else candidates
+    return _elements(candidates, _seed_node(), _neighbor_node(), _spoke()).unionByName(_peers(sources, edges))
+
+
+def _peers(candidates: DataFrame, edges: DataFrame) -> DataFrame:
+    found = edges_to_lists(ranking.later_candidates(candidates), edges)
+    return found.selectExpr(*NETWORK_KEY, "'peer' AS element", "pos", "source", "target", "weight AS value")
+
+
 def _seed_node() -> Column:
     return _element(F.expr("kind = 'repo' AND pos = 1"), "node", "0", "seed", "NULL", "seed_influence")
 

@@ -9,7 +9,7 @@ from repoweave.operators.changes import touched_seeds
 from repoweave.operators.edges import named_edges
 from repoweave.operators.networks import build_networks, network_nest
 from repoweave.operators.overlaps import edges_to_lists
-from repoweave.sources.scratch import materialize, measure
+from repoweave.sources.scratch import materialize
 from repoweave.sources.stored_table import StoredTable
 
 _SCHEMA = """
@@ -30,9 +30,6 @@ class NetworkStore:
     def __init__(self, spark: SparkSession, path: str, k: int = NETWORK_SIZE):
         self._table = StoredTable(spark, path, _SCHEMA, NETWORK_KEY)
         self._k = k
-        stored_k = self._table.notes().get("k", k)
-        if stored_k != k:
-            raise ValueError(f"{path} holds networks of {stored_k} candidates, not {k}")
 
     def read(self) -> DataFrame:
         """Every stored network."""
@@ -40,10 +37,8 @@ class NetworkStore:
 
     def add_missing(self, graph: Graph, wanted: DataFrame) -> None:
         """Compute and append the wanted ``(kind, seed)`` that are not stored yet."""
-        missing = measure(self._missing(wanted), count=F.count("*"))
         run = self._next_run()
-        added = self._compute(graph, missing.rows, run) if missing.measures["count"] else self.read().limit(0)
-        self._table.append(added, run=run, k=self._k)
+        self._table.append(self._compute(graph, self._missing(wanted), run), run=run, k=self._k)
 
     def fetch(self, graph: Graph, wanted: DataFrame) -> DataFrame:
         """The wanted networks, from the store where possible."""
@@ -81,7 +76,10 @@ class NetworkStore:
         return network_nest(build_networks(graph, KINDS, wanted, self._k)).withColumn("stored_run", F.lit(run))
 
     def _next_run(self) -> int:
-        return self._table.notes().get("run", 0) + 1
+        notes = self._table.notes()
+        if notes.get("k", self._k) != self._k:
+            raise ValueError(f"{self._table.path} holds networks of {notes['k']} candidates, not {self._k}")
+        return notes.get("run", 0) + 1
 
 
 def _reached_by(stored: DataFrame, graph: Graph, changed_pairs: DataFrame) -> DataFrame:

@@ -4,3 +4,34 @@ A job that stores something also takes ``output``, the folder to store it in. By
 folder under ``spark.checkpoint.dir``. Beside most modules, one named ``*_sql`` states the same results
 in plain DuckDB SQL, which the tests compare the jobs with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from repoweave.plans import (
+    changes,
+    estimates,
+    graph,
+    influence,
+    models,
+    network_reports,
+    networks,
+    ranking,
+    requests,
+    streams,
+    structure,
+)
+
+_MODULES = (graph, networks, network_reports, requests, ranking, influence, changes, streams, structure, estimates, models)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the modules in this package."""
+    return {
+        name: job
+        for module in _MODULES
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }

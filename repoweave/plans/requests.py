@@ -21,7 +21,7 @@ FIRST_RUN_UNTIL = datetime(2024, 3, 18, tzinfo=UTC)
 def network_json(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Answer every requested network with a chart document, or the error document, and export them."""
     output = output or fresh_folder(spark, "documents")
-    wanted = materialize(_wanted(spark, folder))
+    wanted = _wanted(spark, folder)
     nested = networks.network_nest(networks.build_networks(read_graph(spark, folder), seeds=wanted))
     export_documents(networks.network_json(nested, wanted), output)
     return read_documents(spark, output)
@@ -29,7 +29,7 @@ def network_json(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def network_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The node and edge count of every requested network, under its key in the status report."""
-    requested = networks.build_networks(read_graph(spark, folder), seeds=materialize(_wanted(spark, folder)))
+    requested = networks.build_networks(read_graph(spark, folder), seeds=_wanted(spark, folder))
     return status.network_sizes(networks.network_counts(requested))
 
 

@@ -35,6 +35,13 @@ class CommitLog:
         markers = (re.fullmatch(r"(\d+)-(\w+)\.json", name) for name in self._markers.names())
         return sorted(self._commit(int(marker[1]), marker[2]) for marker in markers if marker)
 
+    def latest(self) -> Commit:
+        """The last finished write."""
+        commits = self.commits()
+        if not commits:
+            raise FileNotFoundError(f"nothing has been written to {self._data.path}")
+        return commits[-1]
+
     def notes(self) -> dict[str, Any]:
         """What writers have recorded so far; the latest value of each note wins."""
         commits = self.commits()

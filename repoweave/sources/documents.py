@@ -16,7 +16,5 @@ def export_documents(documents: DataFrame, path: str) -> None:
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The last export at ``path``."""
-    exports = CommitLog(spark, path).commits()
-    if not exports:
-        raise FileNotFoundError(f"no documents were exported to {path}")
-    return spark.read.schema(_SCHEMA).option("mode", "FAILFAST").json(exports[-1].path).select(*_COLUMNS)
+    reader = spark.read.schema(_SCHEMA).option("mode", "FAILFAST")
+    return reader.json(CommitLog(spark, path).latest().path).select(*_COLUMNS)

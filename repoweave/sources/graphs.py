@@ -33,15 +33,12 @@ def publish_graph(graph: Graph, root: str, name: str) -> None:
         for table_name, table in zip(GRAPH_TABLES, (graph.repos, graph.actors, graph.edges), strict=True):
             table.write.parquet(table_path(folder, table_name))
 
-    _versions(graph.edges.sparkSession, root, name).commit("replace", write)
+    _versions(graph.spark, root, name).commit("replace", write)
 
 
 def open_graph(spark: SparkSession, root: str, name: str) -> Graph:
     """The graph last published under that name."""
-    versions = _versions(spark, root, name).commits()
-    if not versions:
-        raise FileNotFoundError(f"no graph named {name!r} under {root}")
-    return read_graph(spark, versions[-1].path)
+    return read_graph(spark, _versions(spark, root, name).latest().path)
 
 
 def _versions(spark: SparkSession, root: str, name: str) -> CommitLog:

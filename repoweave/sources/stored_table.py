@@ -9,22 +9,21 @@ from pyspark.sql.types import StructType
 
 from repoweave.sources.commits import Commit, CommitLog
 
-# Reading joins the table against the keys of its pending upserts, so their number is kept low.
-MAX_PENDING_UPSERTS = 32
-
 
 class StoredTable:
     """A table whose writes cost as much as the rows they touch, not as much as the table.
 
     Appends and upserts are written beside the last full copy and resolved on reading. ``key`` names
     the never-null columns by which upserts match; one key may have many rows. Every write takes
-    keyword notes, such as a batch number, that become visible together with its rows.
+    keyword notes, such as a batch number, that become visible together with its rows. Pending upserts
+    slow reading down, so the table is compacted whenever there are ``max_pending`` of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), max_pending: int = 32):
         self.spark = spark
         self.path = str(path)
         self.key = list(key)
+        self._max_pending = max_pending
         self._ddl = schema
         self._schema = StructType.fromDDL(schema)
         self._log = CommitLog(spark, self.path)
@@ -68,7 +67,7 @@ class StoredTable:
             tombstones = cleared.select(*self.key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
         self._log.commit("upsert", rows.write.parquet, **notes)
-        if sum(commit.action == "upsert" for commit in self._current_commits()) >= MAX_PENDING_UPSERTS:
+        if sum(commit.action == "upsert" for commit in self._current_commits()) >= self._max_pending:
             self.compact()
 
     def compact(self) -> None:

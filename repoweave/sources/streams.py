@@ -26,6 +26,6 @@ def replay_log(spark: SparkSession, folder: str, name: str, staging: str, batche
     if not staged.commits():
         log = read_table(spark, folder, name)
         staged.commit("replace", log.write.option("maxRecordsPerFile", math.ceil(log.count() / batches)).parquet)
-    inbox = staged.commits()[-1].path
+    inbox = staged.latest().path
     files = sum(entry.endswith(".parquet") for entry in Folder(spark, inbox).names())
     return read_log_stream(spark, inbox, name, max(files // batches, 1))

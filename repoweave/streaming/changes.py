@@ -41,7 +41,7 @@ class TrackTopDevelopers(StreamJob):
     """
 
     def __init__(self, graph: Graph, path: str, k: int = NETWORK_SIZE):
-        super().__init__(graph.edges.sparkSession, path)
+        super().__init__(graph.spark, path)
         self.graph, self.k = graph, k
         self.pairs = edge_table(self.spark, f"{path}/pairs")
         self.lists = StoredTable(self.spark, f"{path}/lists", "seed STRING, pos INT, actor_login STRING, weight DOUBLE", key=["seed"])
@@ -71,7 +71,7 @@ class TrackGraphCounts(StreamJob):
     """
 
     def __init__(self, graph: Graph, path: str):
-        super().__init__(graph.edges.sparkSession, path)
+        super().__init__(graph.spark, path)
         self.graph = graph
         self.snapshot_counts = StoredTable(self.spark, f"{path}/snapshot_counts", "name STRING, count BIGINT")
         self.counts = StoredTable(self.spark, f"{path}/counts", "repo BIGINT, actor BIGINT, relationship BIGINT")

@@ -19,7 +19,7 @@ class StoreRequestedNetworks(StreamJob):
     """Adds each network of a fixed graph to a ``NetworkStore`` the first time it is asked for."""
 
     def __init__(self, graph: Graph, path: str):
-        super().__init__(graph.edges.sparkSession, path)
+        super().__init__(graph.spark, path)
         self.graph = graph
         self.store = NetworkStore(self.spark, f"{path}/networks")
 
