@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from repoweave.functions.names import owner_of
 from repoweave.model import Graph
-from repoweave.operators.edges import contributions, linked_pairs
-from repoweave.operators.collaboration import degrees
+from repoweave.operators.edges import contributions, degrees, linked_pairs
 from repoweave.operators.overlaps import shared_groups
 from repoweave.operators.skew import spread_join
 from repoweave.sources.scratch import materialize, measure

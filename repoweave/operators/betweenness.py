@@ -1,10 +1,10 @@
 """Betweenness of developers, estimated from a sample of shortest paths.
 
-Pairs of connected developers are drawn at random, and for each one shortest path, uniformly. The
-share of those paths that cross a developer estimates its betweenness (Riondato and Kornaropoulos,
-2016). The sample size grows only with the logarithm of the number of developers. Each path is
-searched from both ends, always on the side with fewer edges to follow (Borassi and Natale, 2019), so
-a search sees a small part of the graph and tends to meet at a hub instead of expanding it.
+Pairs of developers who are connected but not linked are drawn at random, and for each one shortest
+path, uniformly. The share of those paths that cross a developer estimates its betweenness (Riondato
+and Kornaropoulos, 2016). The sample size grows only with the logarithm of the number of developers.
+Each path is searched from both ends, always on the side with fewer edges to follow (Borassi and
+Natale, 2019), so a search sees a small part of the graph and tends to meet at a hub, not expand it.
 """
 
 import math
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from repoweave.functions.numbers import unit_hash
 from repoweave.model import Graph
-from repoweave.operators.collaboration import degrees
 from repoweave.operators.components import components_of
-from repoweave.operators.edges import both_ways, linked_pairs
+from repoweave.operators.edges import both_ways, degrees, linked_pairs
+from repoweave.operators.loops import GraphLoop
 from repoweave.operators.skew import running_totals, spread_join
-from repoweave.sources.scratch import Trail, materialize, measure
+from repoweave.sources.scratch import materialize, measure
 
 
 def developer_betweenness(graph: Graph, error: float = 0.03, failure_prob: float = 0.01) -> DataFrame:
@@ -27,44 +27,47 @@ def developer_betweenness(graph: Graph, error: float = 0.03, failure_prob: float
     Except with ``failure_prob``, every estimate is within ``error`` of the true value. A developer on
     no shortest path gets exactly 0.
     """
+    if not (0 < error < 1 and 0 < failure_prob < 1):
+        raise ValueError("the error and the failure probability must lie between 0 and 1")
     pairs = materialize(linked_pairs(graph, "actor"))
+    developers = components_of(degrees(pairs).select("id"), pairs).join(degrees(pairs), "id")
     developers, totals, _ = measure(
-        components_of(degrees(pairs).select("id"), pairs).join(degrees(pairs), "id"),
+        developers.withColumn("strangers", F.expr("component_size - 1 - degree")),
         count=F.count("*"),
-        connected_pairs=F.expr("sum(double(component_size - 1))"),
+        distant_pairs=F.expr("sum(double(strangers))"),
     )
-    if not totals["count"]:
+    if not totals["distant_pairs"]:
         return developers.selectExpr("id AS actor_id", "0D AS betweenness")
 
     # Hoeffding's bound for one developer, and the union bound over all.
-    sample_size = math.ceil(math.log(2 * totals["count"] / failure_prob) / (2 * error**2))
-    sample = _draw_pairs(developers, sample_size / totals["connected_pairs"])
-    links = materialize(spread_join(both_ways(pairs), developers.selectExpr("id AS dst", "degree"), "dst"))
-    crossings = _shortest_paths(links, sample).selectExpr("explode(inner_vertices) AS id").groupBy("id").count()
+    wanted = math.ceil(math.log(2 * totals["count"] / failure_prob) / (2 * error**2))
+    sample = measure(_draw_pairs(developers, pairs, wanted / totals["distant_pairs"]), size=F.count("*"))
+    links = spread_join(both_ways(pairs), developers.selectExpr("id AS dst", "degree"), "dst")
+    crossings = _shortest_paths(links, sample.rows).selectExpr("explode(inner_vertices) AS id").groupBy("id").count()
 
-    connected_share = totals["connected_pairs"] / (totals["count"] * (totals["count"] - 1))
-    estimate = F.zeroifnull("count") * (connected_share / sample_size)
-    return developers.join(crossings, "id", "left").select(F.col("id").alias("actor_id"), estimate.alias("betweenness"))
+    distant_share = totals["distant_pairs"] / (totals["count"] * (totals["count"] - 1))
+    estimate = F.zeroifnull(distant_share * F.col("count") / sample.measures["size"])
+    return developers.join(crossings, "id", "left").select("id", estimate).toDF("actor_id", "betweenness")
 
 
-def _draw_pairs(developers: DataFrame, rate: float) -> DataFrame:
-    """Two rows ``(pair, side, id, degree)`` per draw, each connected ordered pair being drawn at ``rate``."""
+def _draw_pairs(developers: DataFrame, linked: DataFrame, rate: float) -> DataFrame:
+    """One row per draw, with both ends and their degrees. Each distant ordered pair is drawn at ``rate``."""
     placed = running_totals(developers, "component", ["id"], place=F.lit(1))
     draws = F.floor(rate * (F.col("component_size") - 1) + unit_hash("id"))
-    starts = placed.where(draws > 0).withColumn("draw", F.explode(F.sequence(F.lit(1), draws)))
-    starts = starts.withColumn("pair", F.xxhash64("id", "draw")).selectExpr(
-        "pair",
-        "component",
-        "id AS start",
-        "degree AS start_degree",
-        "(place + pmod(pair, component_size - 1)) % component_size + 1 AS place",
+    starts = (
+        placed.where((F.col("strangers") > 0) & (draws > 0))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), draws)))
+        .withColumn("pair", F.xxhash64("id", "draw"))
+        .withColumn("place", F.expr("(place + pmod(pair, component_size - 1)) % component_size + 1"))
+        .selectExpr("pair", "component", "place", "id AS start", "degree AS start_degree")
     )
-    return starts.join(placed, ["component", "place"]).selectExpr(
-        "pair", "stack(2, 0, start, start_degree, 1, id, degree) AS (side, id, degree)"
+    drawn = starts.join(placed, ["component", "place"]).selectExpr(
+        "pair", "start", "start_degree", "id", "degree", "least(start, id) AS src", "greatest(start, id) AS dst"
     )
+    return drawn.join(linked, ["src", "dst"], "left_anti")
 
 
-def _shortest_paths(links: DataFrame, ends: DataFrame) -> DataFrame:
+def _shortest_paths(links: DataFrame, sample: DataFrame) -> DataFrame:
     """``(pair, inner_vertices)``: one uniformly drawn shortest path between the two ends of each pair.
 
     A search keeps, for each side, the vertices of its 'frontier' and of the layer 'behind' it; links
@@ -72,42 +75,51 @@ def _shortest_paths(links: DataFrame, ends: DataFrame) -> DataFrame:
     ``paths`` lead to it and remembers one of them as its ``route``. Once the sides have 'met', only
     the meeting points stay, each with the number of paths through it and one whole route.
     """
-    trail, searching = Trail(links.sparkSession), True
-    searches = materialize(ends.selectExpr("*", "'frontier' AS state", "1D AS paths", "array(id) AS route"))
-    while searching:
-        searches, measures, _ = trail.save(_extend(searches, links), open=F.count_if(F.col("state") != "met"))
-        searching = measures["open"] > 0
+    ends = sample.selectExpr("pair", "stack(2, 0, start, start_degree, 1, id, degree) AS (side, id, degree)")
+    searches = ends.selectExpr("*", "'frontier' AS state", "1D AS paths", "array(id) AS route")
+    with GraphLoop(links, large_state=True) as loop:
+        searches = loop.settle(searches, lambda state: _extend(loop, state), "state <> 'met'", check_every=1)
     chosen = searches.groupBy("pair").agg(F.min_by("route", _lottery("pair", "id")).alias("route"))
     return chosen.selectExpr("pair", "slice(route, 2, size(route) - 2) AS inner_vertices")
 
 
-def _extend(searches: DataFrame, links: DataFrame) -> DataFrame:
+def _extend(loop: GraphLoop, searches: DataFrame) -> DataFrame:
     """Advance every unfinished search by one layer on its cheaper side."""
     cost = "sum(if(state = 'frontier' AND side = {}, degree, 0))"
     turns = searches.groupBy("pair").agg(
         F.expr(f"int({cost.format(1)} < {cost.format(0)}) AS turn"), F.expr("bool_or(state = 'met') AS done")
     )
-    # One row per sampled pair: a few tens of thousands for any graph.
+    # One row per sampled pair, which the error bounds whatever the size of the graph.
     running = searches.join(F.broadcast(turns.where("NOT done")), "pair")
-    moving = running.where("side = turn AND state = 'frontier'")
+    moving = running.where("side = turn AND state = 'frontier'").select("pair", "side", "id", "paths", "route")
 
     reached = (
-        spread_join(moving.selectExpr("pair", "side", "id AS src", "paths", "route"), links, "src")
-        .groupBy("pair", F.col("dst").alias("id"), "side", "degree")
-        .agg(F.sum("paths").alias("paths"), F.min_by("route", _lottery("pair", "src", "dst")).alias("route"))
+        loop.along(moving)
+        .groupBy("pair", F.col("dst").alias("id"))
+        .agg(
+            F.max("side").alias("side"),
+            F.max("degree").alias("degree"),
+            F.min_by("route", _lottery("pair", "src", "dst")).alias("route"),
+            F.sum("paths").alias("paths"),
+        )
     )
     seen = running.selectExpr("pair", "id", "side AS seen_side", "paths AS seen_paths", "route AS seen_route")
-    layer = reached.join(seen, ["pair", "id"], "left").where("NOT side <=> seen_side").selectExpr(
-        "pair",
-        "side",
-        "id",
-        "degree",
-        "if(seen_side IS NULL, 'frontier', 'met') AS state",
-        "paths * coalesce(seen_paths, 1D) AS paths",
-        "concat(route, coalesce(reverse(seen_route), array(id))) AS route",
+    layer = (
+        reached.join(seen, ["pair", "id"], "left")
+        .where("NOT side <=> seen_side")
+        .selectExpr(
+            "pair",
+            "side",
+            "id",
+            "degree",
+            "if(seen_side IS NULL, 'frontier', 'met') AS state",
+            "paths * coalesce(seen_paths, 1D) AS paths",
+            "concat(route, coalesce(reverse(seen_route), array(id))) AS route",
+        )
     )
-    kept = running.where("side <> turn OR state = 'frontier'").withColumn("state", F.expr("if(side = turn, 'behind', state)"))
-    return layer.unionByName(kept.select(*layer.columns)).unionByName(searches.where("state = 'met'"))
+    kept = running.where("side <> turn OR state = 'frontier'")
+    aged = kept.withColumn("state", F.expr("if(side = turn, 'behind', state)")).select(*layer.columns)
+    return layer.unionByName(aged).unionByName(searches.where("state = 'met'"))
 
 
 def _lottery(*identity: str) -> Column:

@@ -5,17 +5,12 @@ from pyspark.sql import functions as F
 
 from repoweave.functions.numbers import pair_count
 from repoweave.model import Graph
-from repoweave.operators.edges import both_ways, linked_pairs, with_self_loops
-from repoweave.operators.loops import STEPS_PER_JOB, GraphLoop
+from repoweave.operators.edges import both_ways, degrees, linked_pairs, with_self_loops
+from repoweave.operators.loops import GraphLoop
 from repoweave.operators.overlaps import shared_groups
 from repoweave.sources.scratch import materialize
 
 
-def degrees(pairs: DataFrame) -> DataFrame:
-    """``(id, degree)`` from one row per linked pair."""
-    return pairs.selectExpr("explode(array(src, dst)) AS id").groupBy("id").agg(F.count("*").alias("degree"))
-
-
 def developer_triangles(graph: Graph) -> DataFrame:
     """Per developer: collaborators, the linked pairs among them, and the clustering coefficient.
 
@@ -49,10 +44,7 @@ def core_numbers(graph: Graph) -> DataFrame:
             levels = loop.along(state).groupBy(*key).agg(*tallies)
             return levels.withColumn("at_least", at_least).groupBy("id").agg(*estimates)
 
-        cores, changed = degrees(pairs).withColumnRenamed("degree", "core"), True
-        while changed:
-            cores, measures, _ = loop.advance(cores, lower, STEPS_PER_JOB // 2, changed=F.count_if("changed"))
-            changed = measures["changed"] > 0
+        cores = loop.settle(degrees(pairs).withColumnRenamed("degree", "core"), lower, "changed")
     return _per_developer(graph, pairs, cores.selectExpr("id", "int(core) AS core_number"))
 
 

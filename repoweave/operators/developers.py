@@ -40,10 +40,11 @@ def developer_concentration(graph: Graph) -> DataFrame:
 
 def influence_credit(graph: Graph) -> DataFrame:
     """Each repository's finite influence, shared among its developers by weight and totalled per developer."""
-    totalled = with_group_totals(_effort(graph, F.sum("weight")), "repo_id", total=F.sum("weight"))
+    effort = _effort(graph, F.sum("weight"))
+    totals = effort.groupBy("repo_id").agg(F.sum("weight").alias("total"))
     scored = graph.repos.where(is_finite("influence")).selectExpr("id AS repo_id", "influence")
     earned = (
-        spread_join(totalled, scored, "repo_id")
+        spread_join(effort, totals.join(scored, "repo_id"), "repo_id")
         .groupBy("actor_id")
         .agg(F.count("*").alias("repos"), F.expr("sum(influence * (weight / total)) AS earned"))
     )

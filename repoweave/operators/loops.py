@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repoweave.sources.scratch import Saved, Trail, measure
+from repoweave.sources.scratch import Saved, Trail, materialize, measure
 
 # Steps chained into one job. More saves writes; fewer keeps plans small and lost work cheap to redo.
 STEPS_PER_JOB = 10
@@ -17,6 +17,8 @@ _MIN_EDGES_PER_TASK = 50_000
 _MAX_EDGES_PER_TASK = 8_000_000
 _MIN_HUB_EDGES = 1_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class _Layout(NamedTuple):
     edges: DataFrame
@@ -31,12 +33,16 @@ class GraphLoop:
     next step. A source with more edges than half a task's share is cut into shards that each receive
     a copy of its state. A lost executor rebuilds its part from the written edges and the last saved
     state. Repeated pairs should be merged beforehand, as copies cannot be told apart for sharding.
+
+    ``large_state`` is for states with many rows per vertex. They use every configured partition, and
+    are merged with the sorted edges, which can spill, instead of being held in a hash table.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, large_state: bool = False):
         saved = measure(edges, size=F.count("*"))
         self.edges, self.size, self._path = saved.rows, saved.measures["size"], saved.path
-        self._partitions = _partition_count(edges.sparkSession, self.size)
+        self._partitions = _partition_count(edges.sparkSession, self.size, large_state)
+        self._join_hint = "merge" if large_state else "shuffle_hash"
         self._session = _fixed_plan_session(edges.sparkSession, self._partitions)
         self._trail = Trail(edges.sparkSession)
         self._layouts: dict[bool, _Layout] = {}
@@ -53,15 +59,14 @@ class GraphLoop:
         if reverse not in self._layouts:
             self._layouts[reverse] = self._lay_out(reverse)
         edges, hubs = self._layouts[reverse]
-        state = state.withColumnRenamed("id", "src")
         if hubs is None:
-            return edges.join(state.hint("shuffle_hash"), "src", how)
-        copies = state.join(hubs, "src", "left").selectExpr(
-            *state.columns, "explode(sequence(0L, coalesce(_shards, 1L) - 1)) AS _shard"
+            return edges.join(state.hint(self._join_hint), F.expr("src = id"), how)
+        copies = state.join(hubs, F.expr("id = _hub"), "left").selectExpr(
+            *state.columns, "explode(sequence(0L, coalesce(_shards, 1L) - 1)) AS _copy"
         )
-        return edges.join(copies.hint("shuffle_hash"), ["src", "_shard"], how).drop("_shard")
+        return edges.join(copies.hint(self._join_hint), F.expr("src = id AND _shard = _copy"), how)
 
-    def advance(self, state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, **measures: Column) -> Saved:
+    def advance(self, state: DataFrame, step: Step, times: int, **measures: Column) -> Saved:
         """Apply ``step`` at least once and save the outcome, which replaces the state saved before."""
         if not self.size:
             times = 1
@@ -73,6 +78,13 @@ class GraphLoop:
                 return self._trail.save(state, **measures)
             state = self._trail.save(state).rows
 
+    def settle(self, state: DataFrame, step: Step, unsettled: str, check_every: int = STEPS_PER_JOB // 2) -> DataFrame:
+        """Apply ``step`` until no row of the state meets the condition ``unsettled``."""
+        while True:
+            state, measures, _ = self.advance(state, step, check_every, unsettled=F.count_if(F.expr(unsettled)))
+            if not measures["unsettled"]:
+                return state
+
     def _lay_out(self, reverse: bool) -> _Layout:
         edges = self._session.read.schema(self.edges.schema).parquet(self._path)
         if reverse:
@@ -80,7 +92,7 @@ class GraphLoop:
         hubs = self._find_hubs(edges)
         if hubs is None:
             return _Layout(edges.repartition(self._partitions, "src").sortWithinPartitions("src").persist(), None)
-        sharded = edges.join(hubs, "src", "left").selectExpr(
+        sharded = edges.join(hubs, F.expr("src = _hub"), "left").selectExpr(
             *edges.columns, "pmod(xxhash64(dst), coalesce(_shards, 1L)) AS _shard"
         )
         return _Layout(sharded.repartition(self._partitions, "src", "_shard").sortWithinPartitions("src").persist(), hubs)
@@ -91,12 +103,12 @@ class GraphLoop:
         hubs = edges.groupBy("src").count().where(F.col("count") > limit)
         if self.size <= limit or hubs.count() == 0:
             return None
-        return F.broadcast(measure(hubs.select("src", F.ceil(8 * F.col("count") / limit).alias("_shards"))).rows)
+        return F.broadcast(materialize(hubs.selectExpr("src AS _hub", f"ceil(8 * count / {limit}) AS _shards")))
 
 
-def _partition_count(spark: SparkSession, edges: int) -> int:
+def _partition_count(spark: SparkSession, edges: int, large_state: bool) -> int:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    worthwhile = min(configured, math.ceil(edges / _MIN_EDGES_PER_TASK))
+    worthwhile = configured if large_state else min(configured, math.ceil(edges / _MIN_EDGES_PER_TASK))
     return max(2, worthwhile, math.ceil(edges / _MAX_EDGES_PER_TASK))
 
 

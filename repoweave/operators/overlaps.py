@@ -7,7 +7,7 @@ Joining members to their edges on one end alone multiplies a hub's memberships b
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repoweave.operators.skew import spread_join
+from repoweave.operators.skew import product_join, spread_join
 
 # A source's targets are summarised in a bit set of this many 64-bit words.
 _FILTER_WORDS = 4
@@ -48,5 +48,5 @@ def shared_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
         "if(_src_groups <= _dst_groups, src, dst) AS member",
         "if(_src_groups <= _dst_groups, dst, src) AS _other",
     )
-    walked = spread_join(anchored, memberships, "member").drop("member").withColumnRenamed("_other", "member")
+    walked = product_join(anchored, memberships, "member").drop("member").withColumnRenamed("_other", "member")
     return spread_join(walked, memberships, ["member", "group"], "left_semi").drop("member")

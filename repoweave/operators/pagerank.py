@@ -10,7 +10,8 @@ Edges count as given: repeats, self-loops, zero and negative weights too. Weight
 give NaN or an infinity, which spreads downstream. A row with a null weight is not an edge.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from repoweave.functions.numbers import ieee_divide
 from repoweave.operators import coercion
 from repoweave.operators.edges import positive_edges, vertices_from_edges
-from repoweave.operators.loops import STEPS_PER_JOB, GraphLoop
+from repoweave.operators.loops import STEPS_PER_JOB, GraphLoop, Step
 from repoweave.operators.skew import spread_join
 from repoweave.sources.catalog import edge_table_scan, overwrite_table, rank_table_sink
 from repoweave.sources.scratch import Trail, materialize
@@ -30,6 +31,9 @@ ITERATIONS = 200
 # A finer tolerance would drown in the rounding noise of the sums and might never be met.
 _MIN_TOLERANCE = 1e-10
 
+# A lane is a score column and the share column that carries it.
+_ONE_LANE = {"pagerank": "share"}
+
 
 class ProgressMismatch(ValueError):
     """Saved progress belongs to other edges or other options."""
@@ -40,15 +44,18 @@ def out_weight(edges: DataFrame) -> DataFrame:
     return _weighted(edges).groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("out_weight"))
 
 
-def edge_shares(edges: DataFrame) -> DataFrame:
+def edge_shares(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """``(src, dst, share)``: the part of its source's score that an edge carries.
 
     Parallel edges of one sign are merged. Those of different signs are not, because an infinite
     score or a zero total turns them into opposite infinities, whose sum is NaN.
+
+    ``sources`` is ``out_weight``, perhaps for fewer ids or with more columns, which the edges then get.
     """
-    merged = _weighted(edges).groupBy("src", "dst", F.signum("weight")).agg(F.sum("weight").alias("weight"))
-    totalled = spread_join(merged, out_weight(edges).withColumnRenamed("id", "src"), "src")
-    return totalled.select("src", "dst", ieee_divide("weight", "out_weight").alias("share"))
+    sources = out_weight(edges) if sources is None else sources
+    merged = _weighted(edges).groupBy("src", "dst", F.signum("weight").alias("sign")).agg(F.sum("weight").alias("weight"))
+    totalled = spread_join(merged, sources.withColumnRenamed("id", "src"), "src")
+    return totalled.withColumn("share", ieee_divide("weight", "out_weight")).drop("sign", "weight", "out_weight")
 
 
 def rank_init(edges: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ def rank_init(edges: DataFrame) -> DataFrame:
 
 def rank_contributions(edges: DataFrame, scores: DataFrame) -> DataFrame:
     """``(src, dst, share, contribution)``: how the given ``(id, pagerank)`` flow along the edges."""
-    scored = spread_join(edge_shares(edges), scores.selectExpr("id AS src", "pagerank"), "src")
+    scored = edge_shares(edges, out_weight(edges).join(scores.select("id", "pagerank"), "id"))
     return scored.selectExpr("src", "dst", "share", "share * pagerank AS contribution")
 
 
@@ -77,6 +84,23 @@ def weighted_pagerank(edges: DataFrame, reset_prob: float = RESET_PROB, iteratio
         return _with_sources(loop, loop.advance(_no_scores(loop), _iteration(loop, reset_prob), iterations).rows)
 
 
+def pagerank_of_versions(
+    versions: Mapping[str, DataFrame], reset_prob: float = RESET_PROB, iterations: int = ITERATIONS
+) -> DataFrame:
+    """``id`` and one score column per named version of the edges; null where the id is no edge end.
+
+    Versions of a graph have most pairs in common, so one loop with a share per version costs little
+    more than ranking one of them.
+    """
+    shares = (edge_shares(edges).withColumn("version", F.lit(name)) for name, edges in versions.items())
+    pairs = reduce(DataFrame.unionByName, shares).groupBy("src", "dst", F.signum("share").alias("sign"))
+    columns = (F.sum(F.when(F.col("version") == name, F.col("share"))).alias(f"{name}_share") for name in versions)
+    with GraphLoop(pairs.agg(*columns).drop("sign")) as loop:
+        lanes = {name: f"{name}_share" for name in versions}
+        scores = loop.advance(_no_scores(loop, lanes), _iteration(loop, reset_prob, lanes), iterations).rows
+        return _with_sources(loop, scores, lanes)
+
+
 def pagerank_job(
     spark: SparkSession,
     in_table: str,
@@ -171,34 +195,40 @@ def personalized_pagerank(
     nothing in demand reaches scores 0.
     """
     _check_iterations(iterations)
-    demand = materialize(demand)
+    edges, demand = positive_edges(edges), materialize(demand)
     score = reset_prob * F.zeroifnull("demand") + (1 - reset_prob) * F.zeroifnull("received")
     target, received = F.col("dst").alias("id"), F.sum(score * F.col("share")).alias("received")
-    shares = spread_join(edge_shares(positive_edges(edges)), demand.withColumnRenamed("id", "src"), "src", "left")
-    with GraphLoop(shares) as loop:
+    with GraphLoop(edge_shares(edges, out_weight(edges).join(demand, "id", "left"))) as loop:
         start = demand.selectExpr("id", "double(demand) AS received")
         final = loop.advance(start, lambda state: loop.along(state, "left").groupBy(target).agg(received), iterations)
         vertices = vertices_from_edges(loop.edges).join(demand, "id", "left").join(final.rows, "id", "left")
         return vertices.select("id", F.zeroifnull("demand").alias("demand"), score.alias("score"))
 
 
-def _iteration(loop: GraphLoop, reset_prob: float) -> Callable[[DataFrame], DataFrame]:
+def _iteration(loop: GraphLoop, reset_prob: float, lanes: Mapping[str, str] = _ONE_LANE) -> Step:
     """The step of the loop. Its state holds only vertices that have received something; the rest score 1.
 
     That way a step reads the state once, and a chain of steps stays a chain instead of a tree.
     """
     target = F.col("dst").alias("id")
-    score = (reset_prob + (1 - reset_prob) * F.expr("sum(coalesce(pagerank, 1D) * share)")).alias("pagerank")
-    return lambda scores: loop.along(scores, "left").groupBy(target).agg(score)
+    updates = [
+        (reset_prob + (1 - reset_prob) * F.expr(f"sum(coalesce({score}, 1D) * {share})")).alias(score)
+        for score, share in lanes.items()
+    ]
+    return lambda scores: loop.along(scores, "left").groupBy(target).agg(*updates)
 
 
-def _no_scores(loop: GraphLoop) -> DataFrame:
-    return loop.edges.selectExpr("dst AS id", "share AS pagerank").limit(0)
+def _no_scores(loop: GraphLoop, lanes: Mapping[str, str] = _ONE_LANE) -> DataFrame:
+    return loop.edges.select("dst", *lanes.values()).toDF("id", *lanes).limit(0)
 
 
-def _with_sources(loop: GraphLoop, scores: DataFrame) -> DataFrame:
-    vertices = vertices_from_edges(loop.edges).join(scores, "id", "left")
-    return vertices.selectExpr("id", "coalesce(pagerank, 1D) AS pagerank")
+def _with_sources(loop: GraphLoop, scores: DataFrame, lanes: Mapping[str, str] = _ONE_LANE) -> DataFrame:
+    """Add the edge ends that have received nothing, at 1."""
+    ends = loop.edges.selectExpr("explode(array(src, dst)) AS id", *lanes.values())
+    vertices = ends.groupBy("id").agg(*(F.count(share).alias(f"{score}_edges") for score, share in lanes.items()))
+    return vertices.join(scores, "id", "left").selectExpr(
+        "id", *(f"if({score}_edges > 0, coalesce({score}, 1D), NULL) AS {score}" for score in lanes)
+    )
 
 
 def _weighted(edges: DataFrame) -> DataFrame:

@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from repoweave.model import Graph
 from repoweave.operators.edges import contributions, linked_pairs, with_end_values
 from repoweave.operators.overlaps import shared_groups
-from repoweave.operators.skew import running_totals, spread_join, with_group_totals
+from repoweave.operators.skew import product_join, running_totals, spread_join, with_group_totals
 from repoweave.sources.scratch import materialize
 
 # Keeps the size filters on the safe side of rounding.
 _SLACK = 1e-9
 
-# A join whose output is a product per key hands each task at most about this many rows of one side.
-_SLICE_ROWS = 500
-
 
 def shared_developers(graph: Graph) -> DataFrame:
     """For each pair of repositories that an edge joins: their developers, the shared ones, and the Jaccard index."""
@@ -60,7 +57,7 @@ def similar_repos(graph: Graph, threshold: float = 0.5, min_developers: int = 3)
     )
     identical = originals.where("copies > 1").selectExpr("first AS src", "first AS dst", "size AS shared", "1D AS jaccard")
     one_side = spread_join(overlaps.unionByName(identical), copies.selectExpr("first AS src", "member AS a"), "src")
-    both_sides = _product_join(one_side, copies.selectExpr("first AS dst", "member AS b"), ["dst"])
+    both_sides = product_join(one_side, copies.selectExpr("first AS dst", "member AS b"), ["dst"])
     return both_sides.where("src <> dst OR a < b").selectExpr(
         "least(a, b) AS repo_a", "greatest(a, b) AS repo_b", "shared", "jaccard"
     )
@@ -103,21 +100,9 @@ def _prefix_matches(teams: DataFrame, threshold: float) -> DataFrame:
         )
     )
     return (
-        _product_join(larger, smaller, ["group", "band"])
+        product_join(larger, smaller, ["group", "band"])
         .where("dst_size < size OR (dst_size = size AND dst < src)")
         .where(f"least(remaining, dst_remaining) >= {overlap_per_size}D * (size + dst_size)")
         .selectExpr("src", "dst", "size + dst_size AS sizes")
         .distinct()
     )
-
-
-def _product_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join in which both sides of a key may be long.
-
-    Adaptive execution judges skew by input size and would miss that, so the right side of a key is
-    salted into slices and the left side copied to each.
-    """
-    slices = right.groupBy(*keys).agg(F.ceil(F.count("*") / _SLICE_ROWS).alias("_slices"))
-    copied = spread_join(left, slices, keys).selectExpr(*left.columns, "explode(sequence(0L, _slices - 1)) AS _slice")
-    salted = spread_join(right, slices, keys).select(*right.columns, F.pmod(F.xxhash64(*right.columns), "_slices").alias("_slice"))
-    return spread_join(copied, salted, [*keys, "_slice"]).drop("_slice")

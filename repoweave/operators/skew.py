@@ -13,6 +13,9 @@ from repoweave.sources.scratch import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# In a product join, a left row meets about this many right rows in one task at most.
+_SLICE_ROWS = 500
+
 
 def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join whose hot keys are split over many tasks.
@@ -20,7 +23,9 @@ def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     Adaptive execution splits a skewed join only if the join has shuffles of its own. It silently
     does not when a neighbouring aggregate or join shares its partitioning, as in the common case of
     joining rows to their group's total. Null-safe equality partitions on other expressions than the
-    bare key, so nothing is shared and the split always applies. Null keys match each other.
+    bare key, so nothing is shared and the split applies. Null keys match each other.
+
+    Two of these joins in a row on the same key would share again; join their right sides first.
     """
     keys = _names(on)
     aliases = {key: f"_right_{key}" for key in keys}
@@ -28,6 +33,20 @@ def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def product_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. The rows of ``right`` are distinct.
+
+    Adaptive execution judges skew by input size and would miss a key whose output is huge. So a long
+    key's right side is salted into slices, and its left side is copied to each slice.
+    """
+    keys = _names(on)
+    long_keys = right.groupBy(*keys).agg(F.ceil(F.count("*") / _SLICE_ROWS).alias("_slices")).where("_slices > 1")
+    slices = F.coalesce("_slices", F.lit(1))
+    copied = spread_join(left, long_keys, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    salted = spread_join(right, long_keys, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*right.columns), slices))
+    return spread_join(copied.drop("_slices"), salted.drop("_slices"), [*keys, "_slice"]).drop("_slice")
+
+
 def with_group_totals(rows: DataFrame, group: str | Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without sending the group to one task as a window would."""
     aggregated = rows.groupBy(*_names(group)).agg(*(value.alias(name) for name, value in totals.items()))

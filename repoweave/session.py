@@ -3,13 +3,22 @@
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Hot join keys are split by adaptive execution.
+    # Hot join keys are split by adaptive execution. Edge rows compress to a few bytes, so the default
+    # sizes would let tens of millions of them reach one task first.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # For the same reason even a small Parquet file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # A join skips its sorts when every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Edge rows take a few bytes each in Parquet, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
+    # The request ids that a stream has seen are kept on disk, not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

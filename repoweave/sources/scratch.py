@@ -7,6 +7,9 @@ it also gives the optimiser true sizes and lets later steps read single columns.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +18,8 @@ from repoweave.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list["Trail"] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session gets one made for it."""
@@ -49,6 +54,8 @@ class Trail(Folder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, fresh_folder(spark, "scratch"))
         self._saves = 0
+        if (trails := _scope.get()) is not None:
+            trails.append(self)
 
     def save(self, rows: DataFrame, **measures: Column) -> Saved:
         """Write the next state, computing the given whole-table aggregates in the same pass."""
@@ -64,6 +71,24 @@ class Trail(Folder):
         self._saves += 1
         return Saved(self.spark.read.schema(rows.schema).parquet(path), observation.get if measures else {}, path)
 
+    def discard(self) -> None:
+        """Remove the trail's folder now."""
+        self._fs.cancelDeleteOnExit(self._hadoop_path(self.path))
+        self._fs.delete(self._hadoop_path(self.path), True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the intermediate results of a block when it ends, for applications that run indefinitely."""
+    trails: list[Trail] = []
+    token = _scope.set(trails)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for trail in trails:
+            trail.discard()
+
 
 def measure(rows: DataFrame, **measures: Column) -> Saved:
     """Compute rows once, together with some aggregates over all of them."""

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from repoweave.sources.scratch import Trail
+from repoweave.sources.scratch import Trail, scratch_scope
 
 
 class StreamJob(ABC):
@@ -38,12 +38,12 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as "1 minute", or else until the present input is used up."""
         self.begin()
-        trail = Trail(self.spark)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Written once, the batch runs its stateful operators once. Read back, it has a true size
             # and belongs to the job's own session, where adaptive execution splits hot keys.
-            self.on_batch(trail.save(batch).rows, batch_id)
+            with scratch_scope():
+                self.on_batch(Trail(self.spark).save(batch).rows, batch_id)
 
         writer = self.prepare(stream).writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.path}/checkpoint")
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

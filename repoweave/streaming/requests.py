@@ -38,7 +38,7 @@ class CountRequests(StreamJob):
 
     def __init__(self, repos: DataFrame, path: str):
         super().__init__(repos.sparkSession, path)
-        self.known = repos.selectExpr("repo_name AS name", "true AS known").distinct()
+        self.names = repos.selectExpr("repo_name AS name", "true AS known")
         self.counts = StoredTable(
             self.spark,
             f"{path}/counts",
@@ -58,7 +58,8 @@ class CountRequests(StreamJob):
             return
         key = self.counts.key
         by_name = batch.groupBy(*key, "name").count()
-        new = spread_join(by_name, self.known, "name", "left").selectExpr(
+        known = spread_join(self.names, batch.select("name").distinct(), "name", "left_semi").distinct()
+        new = spread_join(by_name, known, "name", "left").selectExpr(
             *key, "count AS requests", "if(name IS NOT NULL AND known IS NULL, count, 0) AS unknown_repo"
         )
         so_far = self.counts.read().join(batch.select(*key).distinct(), key, "left_semi")
