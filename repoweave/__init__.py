@@ -14,7 +14,8 @@ from repoweave.operators.networks import (
     network_nest,
     repo_network,
 )
-from repoweave.operators.pagerank import pagerank_job, weighted_pagerank
+from repoweave.operators.pagerank import weighted_pagerank
+from repoweave.operators.rank_tables import pagerank_job
 from repoweave.operators.status import graph_status, network_sizes
 from repoweave.operators.store import NetworkStore
 from repoweave.session import build_session

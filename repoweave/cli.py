@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from repoweave.model import KINDS, NETWORK_SIZE
 from repoweave.operators import networks, pagerank
+from repoweave.operators.rank_tables import pagerank_job
 from repoweave.operators.status import graph_status
 from repoweave.operators.store import NetworkStore
 from repoweave.plans import all_jobs
@@ -22,8 +23,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _pagerank(options: argparse.Namespace) -> None:
     """Score the edges of a catalog table and replace the rows of a score table."""
-    pagerank.pagerank_job(
-        build_session(), options.in_table, options.out_table, options.reset_prob, options.iterations, options.reject_table
+    pagerank_job(
+        build_session(),
+        options.in_table,
+        options.out_table,
+        reset_prob=options.reset_prob,
+        iterations=options.iterations,
+        reject_table=options.reject_table,
     )
 
 

@@ -41,7 +41,7 @@ def automation_scores(graph: Graph, threshold: float = 0.5) -> DataFrame:
     )
 
     log_owners = F.when(F.col("owners") > 0, F.log1p("owners"))
-    figures, usual, _ = measure(figures, mean=F.avg(log_owners), deviation=F.stddev_pop(log_owners))
+    figures, usual = measure(figures, mean=F.avg(log_owners), deviation=F.stddev_pop(log_owners))
     deviations = (log_owners - F.lit(usual["mean"])) / max(usual["deviation"] or 0.0, _MIN_DEVIATION)
     signals = figures.withColumns(
         {

@@ -13,9 +13,11 @@ from repoweave.sources.commits import CommitLog
 from repoweave.sources.scratch import measure
 
 # Counts and influence are long-tailed, so the model is linear in their logarithms.
-_FEATURES = {
+_DEGREE_FEATURES = {
     "log_developers": "ln(1 + developers)",
     "log_repos_in": "ln(1 + repos_in + self_loop)",
+}
+_ALL_FEATURES = _DEGREE_FEATURES | {
     "log_repos_out": "ln(1 + repos_out)",
     "log_neighbours_in": "ln(1 + developers + repos_in)",
     "log_developer_weight": "ln(1 + developer_weight)",
@@ -30,26 +32,36 @@ def estimate_influence(graph: Graph, model_path: str) -> DataFrame:
     """``(id, split, influence, estimate)`` for every repository, scored by a model saved under ``model_path``.
 
     ``split`` is 'missing' without a usable influence, 'test' for the ids divisible by 5, which are held
-    out to judge the model by, and 'train' otherwise. With nothing to train on, every estimate is 0.
+    out to measure the model by, and 'train' otherwise. With nothing to train on, every estimate is 0.
     """
-    split = F.when(~is_finite("influence") | (F.col("influence") < 0), "missing").when(F.col("id") % 5 == 0, "test")
-    features = (F.expr(formula).alias(name) for name, formula in _FEATURES.items())
-    examples, counts, _ = measure(
-        repo_features(graph).select("id", split.otherwise("train").alias("split"), "influence", *features),
+    usable = is_finite("influence") & (F.col("influence") >= 0)
+    split = F.when(~usable, "missing").when(F.col("id") % 5 == 0, "test").otherwise("train")
+    features = (F.expr(formula).alias(name) for name, formula in _ALL_FEATURES.items())
+    examples, counts = measure(
+        repo_features(graph).select("id", split.alias("split"), "influence", *features),
         train=F.count_if(F.col("split") == "train"),
     )
     if not counts["train"]:
         return examples.selectExpr("id", "split", "influence", "0D AS estimate")
 
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-4),
-        ]
-    )
-    model = pipeline.fit(examples.where("split = 'train'").withColumn("label", F.log1p("influence")))
+    model = _best_model(examples.where("split = 'train'").withColumn("label", F.log1p("influence")), counts["train"])
     versions = CommitLog(graph.spark, model_path)
     versions.commit("replace", model.save)
     predicted = PipelineModel.load(versions.latest().path).transform(examples)
     estimate = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG)))
     return predicted.select("id", "split", "influence", estimate.alias("estimate"))
+
+
+def _best_model(training: DataFrame, rows: int) -> PipelineModel:
+    """A regression on all features, or on the two degrees alone if the rest would only fit noise."""
+
+    def fit(features: dict[str, str]) -> PipelineModel:
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        return Pipeline(stages=[assembler, LinearRegression(solver="normal", regParam=1e-4)]).fit(training)
+
+    def penalised_error(model: PipelineModel) -> float:
+        """Orders models as the Bayesian information criterion does."""
+        regression = model.stages[-1]
+        return regression.summary.meanSquaredError * rows ** (regression.numFeatures / rows)
+
+    return min(fit(_DEGREE_FEATURES), fit(_ALL_FEATURES), key=penalised_error)

@@ -33,13 +33,14 @@ def repo_segments(graph: Graph, segments: int = 8, attempts: int = 3) -> Segment
     distinct points, weighted by frequency: the same objective on a table that barely grows.
     """
     repos = materialize(repo_features(graph).select("id", *_COUNTS))
-    distinct, totals, _ = measure(repos.groupBy(*_COUNTS).count(), points=F.count("*"), repos=F.sum("count"))
+    distinct, totals = measure(repos.groupBy(*_COUNTS).count(), points=F.count("*"), repos=F.sum("count"))
     points = distinct.withColumn("features", array_to_vector(F.array(*map(F.log1p, _COUNTS))))
     if totals["points"] > 1:
         parts = F.ceil(F.col("count") * (_PARTS / totals["repos"]))
-        split = points.select("features", (F.col("count") / parts).alias("count"), F.explode(F.sequence(F.lit(1), parts)))
+        weight = (F.col("count") / parts).alias("weight")
+        split = points.select("features", weight, F.explode(F.sequence(F.lit(1), parts)))
         # The default block solver fails when there are fewer points than segments.
-        kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=40, tol=1e-2, solver="row")
+        kmeans = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=40, tol=1e-2, solver="row")
         models = (kmeans.setSeed(attempt).fit(split) for attempt in range(attempts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:

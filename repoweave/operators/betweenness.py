@@ -16,7 +16,7 @@ from repoweave.functions.numbers import unit_hash
 from repoweave.model import Graph
 from repoweave.operators.components import components_of
 from repoweave.operators.edges import both_ways, degrees, linked_pairs
-from repoweave.operators.loops import GraphLoop
+from repoweave.operators.loops import GraphLoop, by_target
 from repoweave.operators.skew import running_totals, spread_join
 from repoweave.sources.scratch import materialize, measure
 
@@ -31,7 +31,7 @@ def developer_betweenness(graph: Graph, error: float = 0.03, failure_prob: float
         raise ValueError("the error and the failure probability must lie between 0 and 1")
     pairs = materialize(linked_pairs(graph, "actor"))
     developers = components_of(degrees(pairs).select("id"), pairs).join(degrees(pairs), "id")
-    developers, totals, _ = measure(
+    developers, totals = measure(
         developers.withColumn("strangers", F.expr("component_size - 1 - degree")),
         count=F.count("*"),
         distant_pairs=F.expr("sum(double(strangers))"),
@@ -93,19 +93,15 @@ def _extend(loop: GraphLoop, searches: DataFrame) -> DataFrame:
     running = searches.join(F.broadcast(turns.where("NOT done")), "pair")
     moving = running.where("side = turn AND state = 'frontier'").select("pair", "side", "id", "paths", "route")
 
-    reached = (
-        loop.along(moving)
-        .groupBy("pair", F.col("dst").alias("id"))
-        .agg(
-            F.max("side").alias("side"),
-            F.max("degree").alias("degree"),
-            F.min_by("route", _lottery("pair", "src", "dst")).alias("route"),
-            F.sum("paths").alias("paths"),
-        )
+    reached = by_target(loop.along(moving), "pair").agg(
+        F.max("side").alias("side"),
+        F.max("degree").alias("degree"),
+        F.min_by("route", _lottery("pair", "src", "dst")).alias("route"),
+        F.sum("paths").alias("paths"),
     )
     seen = running.selectExpr("pair", "id", "side AS seen_side", "paths AS seen_paths", "route AS seen_route")
     layer = (
-        reached.join(seen, ["pair", "id"], "left")
+        reached.join(seen, ["id", "pair"], "left")
         .where("NOT side <=> seen_side")
         .selectExpr(
             "pair",

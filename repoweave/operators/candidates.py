@@ -73,7 +73,8 @@ def top_candidates(neighbors: DataFrame, k: int = NETWORK_SIZE) -> DataFrame:
 
 def with_names(candidates: DataFrame) -> DataFrame:
     """Add ``names``, the seed's whole list in order. It tells each row who came before and who comes later."""
-    whole_list = Window.partitionBy(*_BY_SEED).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy(*_BY_SEED).orderBy("pos")
+    whole_list = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return candidates.withColumn("names", F.collect_list("name").over(whole_list))
 
 
@@ -100,8 +101,8 @@ def later_candidates(candidates: DataFrame) -> DataFrame:
 
 
 def name_length_guard(candidates: DataFrame) -> DataFrame:
-    """The candidates placed no further down than their name's length plus one.
+    """Drop the repository candidates placed further down than their name's length plus one.
 
-    Older charts drew peer edges only from these. The rule exists to reproduce such charts.
+    Older charts drew no peer edges from these. The rule exists to reproduce such charts.
     """
-    return candidates.where(F.col("pos") <= utf16_length("name") + 1)
+    return candidates.where((F.col("kind") != "repo") | (F.col("pos") <= utf16_length("name") + 1))

@@ -18,15 +18,18 @@ def parse_edges(table: DataFrame) -> DataFrame:
     """
     require_edge_columns(table)
     positional = table.toDF(*(f"column_{index}" for index in range(len(table.columns))))
-    raw = positional.schema.fields[:3]
-    parsers = (parse_id, parse_id, parse_weight)
+    src, dst, weight = positional.schema.fields[:3]
     parsed = positional.withColumns(
-        {name: parse(F.col(field.name), field.dataType) for name, parse, field in zip(_FIELDS, parsers, raw, strict=True)}
+        {
+            "src": parse_id(F.col(src.name), src.dataType),
+            "dst": parse_id(F.col(dst.name), dst.dataType),
+            "weight": parse_weight(F.col(weight.name), weight.dataType),
+        }
     )
     bad_field = F.coalesce(*(F.when(F.isnull(name), name) for name in _FIELDS))
     texts = (
-        F.when(F.col("bad_field").isNotNull(), F.col(field.name).cast("string")).alias(name)
-        for name, field in zip(_TEXTS, raw, strict=True)
+        F.when(F.isnotnull("bad_field"), F.col(field.name).cast("string")).alias(name)
+        for name, field in zip(_TEXTS, (src, dst, weight), strict=True)
     )
     return parsed.withColumn("bad_field", bad_field).select(*_FIELDS, "bad_field", *texts)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from repoweave.functions.numbers import pair_count
 from repoweave.model import Graph
 from repoweave.operators.edges import both_ways, degrees, linked_pairs, with_self_loops
-from repoweave.operators.loops import GraphLoop
+from repoweave.operators.loops import GraphLoop, by_target
 from repoweave.operators.overlaps import shared_groups
 from repoweave.sources.scratch import materialize
 
@@ -19,8 +19,8 @@ def developer_triangles(graph: Graph) -> DataFrame:
     """
     pairs = materialize(linked_pairs(graph, "actor"))
     closed = shared_groups(pairs, pairs.selectExpr("dst AS member", "src AS group"))
-    corners = closed.selectExpr("explode(array(src, dst, group)) AS id").groupBy("id").agg(F.count("*").alias("triangles"))
-    counted = _per_developer(graph, pairs, corners)
+    corners = closed.selectExpr("explode(array(src, dst, group)) AS id")
+    counted = _per_developer(graph, pairs, corners.groupBy("id").agg(F.count("*").alias("triangles")))
     return counted.withColumn("clustering", F.try_divide("triangles", pair_count("collaborators")))
 
 
@@ -33,16 +33,17 @@ def core_numbers(graph: Graph) -> DataFrame:
     """
     pairs = materialize(linked_pairs(graph, "actor"))
     at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    h_index = "max(least(core, at_least))"
-    key = [F.col("dst").alias("id"), F.col("core")]
-    tallies = [F.expr("count_if(src <> dst) AS neighbours"), F.expr("bool_or(src = dst) AS own")]
-    estimates = [F.expr(f"{h_index} AS core"), F.expr(f"{h_index} < max(if(own, core, NULL)) AS changed")]
+    h_index = F.max(F.least("core", "at_least"))
+    changed = h_index < F.max_by("core", "own")
 
     with GraphLoop(with_self_loops(both_ways(pairs))) as loop:
 
         def lower(state: DataFrame) -> DataFrame:
-            levels = loop.along(state).groupBy(*key).agg(*tallies)
-            return levels.withColumn("at_least", at_least).groupBy("id").agg(*estimates)
+            levels = by_target(loop.along(state), "core").agg(
+                F.expr("count_if(src <> dst) AS neighbours"), F.expr("bool_or(src = dst) AS own")
+            )
+            ranked = levels.withColumn("at_least", at_least)
+            return ranked.groupBy("id").agg(changed.alias("changed"), h_index.alias("core"))
 
         cores = loop.settle(degrees(pairs).withColumnRenamed("degree", "core"), lower, "changed")
     return _per_developer(graph, pairs, cores.selectExpr("id", "int(core) AS core_number"))

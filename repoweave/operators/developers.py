@@ -46,10 +46,10 @@ def influence_credit(graph: Graph) -> DataFrame:
     earned = (
         spread_join(effort, totals.join(scored, "repo_id"), "repo_id")
         .groupBy("actor_id")
-        .agg(F.count("*").alias("repos"), F.expr("sum(influence * (weight / total)) AS earned"))
+        .agg(F.count("*").alias("repo_count"), F.expr("sum(influence * (weight / total)) AS credit"))
     )
     developers = graph.actors.withColumnRenamed("id", "actor_id").join(earned, "actor_id", "left")
-    return developers.selectExpr("actor_id", "actor_login", "coalesce(repos, 0) AS repo_count", "coalesce(earned, 0D) AS credit")
+    return developers.fillna(0)
 
 
 def _effort(graph: Graph, weight: Column) -> DataFrame:

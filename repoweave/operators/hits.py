@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from repoweave.model import Graph
 from repoweave.operators.edges import edges_between, positive_edges
-from repoweave.operators.loops import STEPS_PER_JOB, GraphLoop
-from repoweave.sources.scratch import Saved, measure
+from repoweave.operators.loops import STEPS_PER_JOB, GraphLoop, Step, by_target
+from repoweave.operators.pagerank import check_iterations
+from repoweave.sources.scratch import materialize, measure
+
+_ITERATIONS_PER_JOB = STEPS_PER_JOB // 2
 
 
 def hubs_and_authorities(graph: Graph, iterations: int = 20) -> DataFrame:
@@ -16,28 +19,29 @@ def hubs_and_authorities(graph: Graph, iterations: int = 20) -> DataFrame:
     scores, then a developer that of its repositories'. Both halves are linear, so scaling can wait
     until a job ends; dividing the weights by the greatest keeps the scores from overflowing meanwhile.
     """
-    if iterations < 1:
-        raise ValueError(f"at least one iteration is needed, not {iterations}")
+    check_iterations(iterations)
     work = measure(positive_edges(edges_between(graph, "actor", "repo")), heaviest=F.max("weight"))
-    scaled = F.sum(F.col("weight") / F.lit(work.measures["heaviest"])).alias("weight")
-    target, received, total = F.col("dst").alias("id"), F.expr("sum(weight * score) AS score"), F.sum("score")
+    weight = F.sum(F.col("weight") / F.lit(work.measures["heaviest"])).alias("weight")
 
-    with GraphLoop(work.rows.groupBy("src", "dst").agg(scaled)) as loop:
+    with GraphLoop(work.rows.groupBy("src", "dst").agg(weight)) as loop:
 
         def to_repos(actors: DataFrame) -> DataFrame:
-            return loop.along(actors).groupBy(target).agg(received)
+            return by_target(loop.along(actors)).agg(F.expr("sum(weight * score) AS score"))
 
         def to_actors(repos: DataFrame) -> DataFrame:
-            return loop.along(repos, reverse=True).groupBy(target).agg(received)
+            return by_target(loop.along(repos, reverse=True)).agg(F.expr("sum(weight * score) AS score"))
+
+        def there_and_back(actors: DataFrame) -> DataFrame:
+            return to_actors(to_repos(actors))
 
         actors = loop.edges.selectExpr("src AS id", "1D AS score").distinct()
-        per_job = STEPS_PER_JOB // 2
-        for left in range(iterations - 1, 0, -per_job):
-            actors = _scaled(loop.advance(actors, lambda state: to_actors(to_repos(state)), min(left, per_job), total=total))
-        repos = _scaled(measure(loop.advance(actors, to_repos, 1).rows, total=total))
-        actors = _scaled(loop.advance(repos, to_actors, 1, total=total))
+        for left in range(iterations - 1, 0, -_ITERATIONS_PER_JOB):
+            actors = _advance_and_scale(loop, actors, there_and_back, min(left, _ITERATIONS_PER_JOB))
+        repos = materialize(_advance_and_scale(loop, actors, to_repos, 1))
+        actors = _advance_and_scale(loop, repos, to_actors, 1)
     return repos.selectExpr("'repo' AS label", "*").unionByName(actors.selectExpr("'actor' AS label", "*"))
 
 
-def _scaled(scores: Saved) -> DataFrame:
-    return scores.rows.withColumn("score", F.col("score") / F.lit(scores.measures["total"]))
+def _advance_and_scale(loop: GraphLoop, scores: DataFrame, step: Step, times: int) -> DataFrame:
+    scores, measures = loop.advance(scores, step, times, total=F.sum("score"))
+    return scores.withColumn("score", F.col("score") / F.lit(measures["total"]))

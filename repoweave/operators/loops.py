@@ -2,19 +2,23 @@
 
 import math
 from collections.abc import Callable
-from typing import NamedTuple
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from repoweave.sources.scratch import Saved, Trail, materialize, measure
+from repoweave.sources.scratch import Saved, Trail, enable_checkpoints, materialize
 
 # Steps chained into one job. More saves writes; fewer keeps plans small and lost work cheap to redo.
 STEPS_PER_JOB = 10
 
 # Below the first figure a task costs more to start than to run; the second bounds a task's memory.
-_MIN_EDGES_PER_TASK = 50_000
+_MIN_EDGES_PER_TASK = 20_000
 _MAX_EDGES_PER_TASK = 8_000_000
+
+# No source with fewer edges than this is worth cutting into shards.
 _MIN_HUB_EDGES = 1_000
 
 Step = Callable[[DataFrame], DataFrame]
@@ -39,15 +43,16 @@ class GraphLoop:
     """
 
     def __init__(self, edges: DataFrame, large_state: bool = False):
-        saved = measure(edges, size=F.count("*"))
-        self.edges, self.size, self._path = saved.rows, saved.measures["size"], saved.path
-        self._partitions = _partition_count(edges.sparkSession, self.size, large_state)
+        self._spark = edges.sparkSession
+        self._written_edges, self._states = Trail(self._spark), Trail(self._spark)
+        self.edges, measures = self._written_edges.save(edges, size=F.count("*"))
+        self._size = measures["size"]
+        self._partitions = _partition_count(self._spark, self._size, large_state)
+        self._session = _fixed_plan_session(self._spark, self._partitions)
         self._join_hint = "merge" if large_state else "shuffle_hash"
-        self._session = _fixed_plan_session(edges.sparkSession, self._partitions)
-        self._trail = Trail(edges.sparkSession)
         self._layouts: dict[bool, _Layout] = {}
 
-    def __enter__(self) -> "GraphLoop":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_error) -> None:
@@ -55,7 +60,10 @@ class GraphLoop:
             layout.edges.unpersist()
 
     def along(self, state: DataFrame, how: str = "inner", reverse: bool = False) -> DataFrame:
-        """Each edge with the state ``(id, ...)`` of its source. ``reverse`` swaps the ends first."""
+        """The messages of a step: each edge with the state ``(id, ...)`` of its source.
+
+        ``reverse`` swaps the ends of the edges first.
+        """
         if reverse not in self._layouts:
             self._layouts[reverse] = self._lay_out(reverse)
         edges, hubs = self._layouts[reverse]
@@ -68,44 +76,64 @@ class GraphLoop:
 
     def advance(self, state: DataFrame, step: Step, times: int, **measures: Column) -> Saved:
         """Apply ``step`` at least once and save the outcome, which replaces the state saved before."""
-        if not self.size:
-            times = 1
-        while True:
-            for _ in range(min(times, STEPS_PER_JOB)):
-                state = step(state)
-            times -= STEPS_PER_JOB
-            if times <= 0:
-                return self._trail.save(state, **measures)
-            state = self._trail.save(state).rows
+        full_jobs, extra_steps = divmod(times - 1, STEPS_PER_JOB) if self._size else (0, 0)
+        if full_jobs:
+            state = self._run_jobs(state, step, full_jobs)
+        return self._states.save(_chain(state, step, extra_steps + 1), **measures)
 
     def settle(self, state: DataFrame, step: Step, unsettled: str, check_every: int = STEPS_PER_JOB // 2) -> DataFrame:
         """Apply ``step`` until no row of the state meets the condition ``unsettled``."""
         while True:
-            state, measures, _ = self.advance(state, step, check_every, unsettled=F.count_if(F.expr(unsettled)))
+            state, measures = self.advance(state, step, check_every, unsettled=F.count_if(F.expr(unsettled)))
             if not measures["unsettled"]:
                 return state
 
+    def _run_jobs(self, state: DataFrame, step: Step, jobs: int) -> DataFrame:
+        """Run jobs that each end in a reliable checkpoint. The next is planned while one runs."""
+        enable_checkpoints(self._spark)
+        # The first action on a lazy checkpoint, however small, writes all of it.
+        write = inheritable_thread_target(self._spark)(lambda planned: planned.isEmpty())
+        with ThreadPoolExecutor(max_workers=1) as runner:
+            running = None
+            for _ in range(jobs):
+                state = _chain(state, step, STEPS_PER_JOB).checkpoint(eager=False)
+                if running:
+                    running.result()
+                running = runner.submit(write, state)
+            running.result()
+        return state
+
     def _lay_out(self, reverse: bool) -> _Layout:
-        edges = self._session.read.schema(self.edges.schema).parquet(self._path)
+        edges = self._session.read.schema(self.edges.schema).parquet(self._written_edges.last_path)
         if reverse:
             edges = edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
-        hubs = self._find_hubs(edges)
-        if hubs is None:
-            return _Layout(edges.repartition(self._partitions, "src").sortWithinPartitions("src").persist(), None)
-        sharded = edges.join(hubs, F.expr("src = _hub"), "left").selectExpr(
-            *edges.columns, "pmod(xxhash64(dst), coalesce(_shards, 1L)) AS _shard"
-        )
-        return _Layout(sharded.repartition(self._partitions, "src", "_shard").sortWithinPartitions("src").persist(), hubs)
+        hubs, key = self._find_hubs(edges), ["src"]
+        if hubs is not None:
+            marked = edges.join(hubs, F.expr("src = _hub"), "left")
+            edges = marked.selectExpr(*edges.columns, "pmod(xxhash64(dst), coalesce(_shards, 1L)) AS _shard")
+            key.append("_shard")
+        return _Layout(edges.repartition(self._partitions, *key).sortWithinPartitions(*key).persist(), hubs)
 
     def _find_hubs(self, edges: DataFrame) -> DataFrame | None:
         """Each hub has over half a partition's edges, so there are fewer than two per partition to broadcast."""
-        limit = max(self.size // (2 * self._partitions), _MIN_HUB_EDGES)
+        limit = max(self._size // (2 * self._partitions), _MIN_HUB_EDGES)
         hubs = edges.groupBy("src").count().where(F.col("count") > limit)
-        if self.size <= limit or hubs.count() == 0:
+        if self._size <= limit or hubs.count() == 0:
             return None
         return F.broadcast(materialize(hubs.selectExpr("src AS _hub", f"ceil(8 * count / {limit}) AS _shards")))
 
 
+def by_target(messages: DataFrame, *keys: str) -> GroupedData:
+    """Group a step's messages by the vertex that receives them, as the ``id`` of the next state."""
+    return messages.groupBy(F.expr("dst AS id"), *keys)
+
+
+def _chain(state: DataFrame, step: Step, times: int) -> DataFrame:
+    for _ in range(times):
+        state = step(state)
+    return state
+
+
 def _partition_count(spark: SparkSession, edges: int, large_state: bool) -> int:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     worthwhile = configured if large_state else min(configured, math.ceil(edges / _MIN_EDGES_PER_TASK))
@@ -119,17 +147,15 @@ def _fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
     and leaving stage numbers out of class names lets all steps share one compiled class.
     """
     session = spark.newSession()
-    inherited = session.conf.getAll
-    settings = {
-        key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value
-    } | {
+    changed_by_caller = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for_steps = {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.constraintPropagation.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    for key, value in settings.items():
+    for key, value in (changed_by_caller | for_steps).items():
         if spark.conf.isModifiable(key) or not key.startswith("spark."):
             session.conf.set(key, value)
     return session

@@ -1,15 +1,17 @@
 """Questions about the networks as a whole: who is in them, what they leave out and how they change."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repoweave.functions.numbers import is_positive, pair_count
-from repoweave.model import KINDS, NETWORK_SIZE, Graph
+from repoweave.model import NETWORK_SIZE, Graph
 from repoweave.operators.candidates import (
     NETWORK_KEY,
     dedupe_candidates,
+    edges_into,
     in_neighbors,
     member_vertices,
+    seed_vertices,
     top_candidates,
 )
 from repoweave.operators.changes import changed_graph, touched_seeds
@@ -63,11 +65,7 @@ def network_coverage(graph: Graph, k: int = NETWORK_SIZE) -> DataFrame:
 
 
 def developer_cohesion(graph: Graph, k: int = NETWORK_SIZE) -> DataFrame:
-    """Per developer network: its links, their density, and the connected teams that they form.
-
-    A network has at most ``k`` members, so its teams are found within its row: every member starts as
-    a team, and each link renames one end's team to the other's.
-    """
+    """Per developer network: its links, their density, and the connected teams that they form."""
     members = dedupe_candidates(top_candidates(in_neighbors(graph, ["developer"]), k))
     members = members.withColumn("roster", F.expr("sort_array(array_distinct(names))"))
     sources = members.selectExpr(
@@ -78,28 +76,14 @@ def developer_cohesion(graph: Graph, k: int = NETWORK_SIZE) -> DataFrame:
     links = edges_to_lists(sources, pairs).groupBy("seed").agg(F.expr("collect_list(struct(source, target)) AS links"))
 
     networks = members.where("pos = 1").select("seed", "roster").join(links, "seed", "left")
-    team_of = "element_at(teams, int(array_position(roster, link.{})))"
-    merge = f"""
-        transform(
-            array(struct({team_of.format("target")} AS old, {team_of.format("source")} AS new)),
-            rename -> transform(teams, team -> if(team = rename.old, rename.new, team))
-        )[0]
-    """
-    teamed = networks.withColumn("links", F.expr("coalesce(links, array())")).selectExpr(
-        "seed",
-        "size(roster) AS developers",
-        "size(links) AS links",
-        f"aggregate(links, sequence(1, size(roster)), (teams, link) -> {merge}) AS teams",
-    )
-    return teamed.select(
+    networks = networks.withColumn("links", F.expr("coalesce(links, array())"))
+    return networks.withColumn("teams", _teams(F.col("roster"), F.col("links"))).select(
         "seed",
-        "developers",
-        "links",
-        F.try_divide("links", pair_count("developers")).alias("density"),
-        F.expr("size(array_distinct(teams)) AS teams"),
-        F.expr("array_max(transform(array_distinct(teams), team -> developers - size(array_remove(teams, team))))").alias(
-            "largest_team"
-        ),
+        F.size("roster").alias("developers"),
+        F.size("links").alias("links"),
+        F.try_divide(F.size("links"), pair_count(F.size("roster"))).alias("density"),
+        F.size("teams").alias("teams"),
+        F.array_max(F.transform("teams", F.size)).alias("largest_team"),
     )
 
 
@@ -146,14 +130,27 @@ def member_changes(graph: Graph, last: DataFrame, k: int = NETWORK_SIZE) -> Data
 
     Only seeds that a change points at are ranked.
     """
-    seeds = touched_seeds(graph, last)
+    targets = seed_vertices(graph, touched_seeds(graph, last))
 
     def positions(version: Graph, column: str) -> DataFrame:
-        firsts = dedupe_candidates(top_candidates(in_neighbors(version, KINDS, seeds), k), drop_seed=False)
+        firsts = dedupe_candidates(top_candidates(edges_into(version, targets), k), drop_seed=False)
         return firsts.select(*NETWORK_KEY, "name", F.col("pos").alias(column))
 
-    both = positions(graph, "old_pos").join(positions(changed_graph(graph, last), "new_pos"), [*NETWORK_KEY, "name"], "full")
-    return both.where("NOT old_pos <=> new_pos")
+    before, after = positions(graph, "old_pos"), positions(changed_graph(graph, last), "new_pos")
+    return before.join(after, [*NETWORK_KEY, "name"], "full").where("NOT old_pos <=> new_pos")
+
+
+def _teams(roster: Column, links: Column) -> Column:
+    """The connected groups of one network's few members: each starts alone, and a link unites the teams of its ends."""
+
+    def unite(teams: Column, link: Column) -> Column:
+        ends = F.array(link["source"], link["target"])
+        touched = F.filter(teams, lambda team: F.arrays_overlap(team, ends))
+        others = F.filter(teams, lambda team: ~F.arrays_overlap(team, ends))
+        return F.concat(others, F.array(F.flatten(touched)))
+
+    alone = F.transform(roster, lambda name: F.array(name)).cast("array<array<string>>")
+    return F.aggregate(links, alone, unite)
 
 
 def _repo_members(graph: Graph, k: int) -> DataFrame:

@@ -28,7 +28,9 @@ from repoweave.sources.scratch import materialize
 NO_NETWORK = "No valid data"
 
 
-def repo_network(graph: Graph, seeds: Names = None, k: int = NETWORK_SIZE, name_length_guard: bool = False) -> DataFrame:
+def repo_network(
+    graph: Graph, seeds: Names = None, k: int = NETWORK_SIZE, name_length_guard: bool = False
+) -> DataFrame:
     """Each seed repository, its ``k`` strongest incoming repositories, and the edges among them."""
     return build_networks(graph, ["repo"], seeds, k, name_length_guard)
 
@@ -40,9 +42,7 @@ def developer_network(graph: Graph, seeds: Names = None, k: int = NETWORK_SIZE)
 
 def collaborator_network(graph: Graph, logins: Names = None, k: int = NETWORK_SIZE) -> DataFrame:
     """The ``k`` strongest other developers around each login, and the edges among them."""
-    targets, kinds = ranking.seed_vertices(graph, logins, "actor"), ["developer"]
-    candidates = ranking.top_candidates(ranking.edges_into(graph, targets, kinds).where("name <> seed"), k)
-    return _draw(graph, candidates, kinds, few_seeds=logins is not None and targets.count() * k < graph.actors.count())
+    return _draw(*_candidates_and_edges(graph, ["developer"], logins, k, seed_label="actor"))
 
 
 def build_networks(
@@ -53,10 +53,19 @@ def build_networks(
     name_length_guard: bool = False,
 ) -> DataFrame:
     """Networks of several kinds at once. ``seeds`` may be a table of ``(kind, seed)``."""
-    targets = ranking.seed_vertices(graph, seeds)
-    candidates = ranking.top_candidates(ranking.edges_into(graph, targets, kinds), k)
-    few_seeds = seeds is not None and targets.count() * k < graph.repos.count()
-    return _draw(graph, candidates, kinds, few_seeds, name_length_guard)
+    return _draw(*_candidates_and_edges(graph, kinds, seeds, k), name_length_guard)
+
+
+def network_counts(graph: Graph, kinds: Sequence[str] = KINDS, seeds: Names = None, k: int = NETWORK_SIZE) -> DataFrame:
+    """``(kind, seed, node_count, edge_count)`` of ``build_networks``. Parallel edges are counted, not listed."""
+    candidates, edges = _candidates_and_edges(graph, kinds, seeds, k)
+    own = _elements(candidates, _seed_node(), _neighbor_node(), _spoke()).withColumn("count", F.lit(1))
+    peers = edges_to_lists(ranking.later_candidates(candidates), edges.groupBy("kind", "source", "target").count())
+    counted = own.select(*NETWORK_KEY, "element", "count").union(peers.selectExpr(*NETWORK_KEY, "'peer'", "count"))
+    return counted.groupBy(*NETWORK_KEY).agg(
+        F.expr("int(sum(if(element = 'node', count, 0))) AS node_count"),
+        F.expr("int(sum(if(element = 'node', 0, count))) AS edge_count"),
+    )
 
 
 def seed_node(candidates: DataFrame) -> DataFrame:
@@ -89,14 +98,6 @@ def network_edges(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KI
     return spoke_edges(candidates).unionByName(peer_edges(graph, candidates, kinds))
 
 
-def network_counts(networks: DataFrame) -> DataFrame:
-    """``(kind, seed, node_count, edge_count)`` of each network."""
-    return networks.groupBy(*NETWORK_KEY).agg(
-        F.expr("int(count_if(element = 'node')) AS node_count"),
-        F.expr("int(count_if(element <> 'node')) AS edge_count"),
-    )
-
-
 def network_nest(networks: DataFrame) -> DataFrame:
     """One row ``(kind, seed, nodes, edges, node_count, edge_count)`` per network, shaped for a chart.
 
@@ -132,22 +133,27 @@ def network_json(nested: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _draw(
-    graph: Graph, candidates: DataFrame, kinds: Sequence[str], few_seeds: bool, name_length_guard: bool = False
-) -> DataFrame:
-    """Every element of the candidates' networks.
+def _candidates_and_edges(
+    graph: Graph, kinds: Sequence[str], seeds: Names, k: int, seed_label: str = "repo"
+) -> tuple[DataFrame, DataFrame]:
+    """The candidates of the seeds, and named edges that include all those among them.
 
-    ``few_seeds`` says that the candidates are only a part of the vertices. The edge table is then
-    scanned once against their names, and each small stage is written so that the next can broadcast it.
+    For many seeds both are lazy plans over the whole graph. For a few, the edge table is scanned once
+    against the candidates' names, and each small stage is written so that the next can broadcast it.
     """
+    targets = ranking.seed_vertices(graph, seeds, seed_label)
+    neighbors = ranking.edges_into(graph, targets, kinds)
+    candidates = ranking.top_candidates(neighbors if seed_label == "repo" else neighbors.where("name <> seed"), k)
     vertices = ranking.member_vertices(graph, kinds)
-    if few_seeds:
-        ranked = materialize(candidates.drop("names"))
-        listed = spread_join(vertices, ranked.select("kind", "name").distinct(), ["kind", "name"], "left_semi")
-        edges = materialize(named_edges(graph.edges, materialize(listed), "kind"))
-        candidates = ranking.with_names(ranked)
-    else:
-        edges = named_edges(graph.edges, vertices, "kind")
+    if seeds is None or targets.count() * k >= graph.vertices(seed_label).count():
+        return candidates, named_edges(graph.edges, vertices, "kind")
+
+    ranked = materialize(candidates.drop("names"))
+    listed = spread_join(vertices, ranked.select("kind", "name").distinct(), ["kind", "name"], "left_semi")
+    return ranking.with_names(ranked), materialize(named_edges(graph.edges, materialize(listed), "kind"))
+
+
+def _draw(candidates: DataFrame, edges: DataFrame, name_length_guard: bool = False) -> DataFrame:
     sources = ranking.name_length_guard(candidates) if name_length_guard else candidates
     return _elements(candidates, _seed_node(), _neighbor_node(), _spoke()).unionByName(_peers(sources, edges))
 

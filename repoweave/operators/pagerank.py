@@ -10,157 +10,46 @@ Edges count as given: repeats, self-loops, zero and negative weights too. Weight
 give NaN or an infinity, which spreads downstream. A row with a null weight is not an edge.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repoweave.functions.numbers import ieee_divide
-from repoweave.operators import coercion
 from repoweave.operators.edges import positive_edges, vertices_from_edges
-from repoweave.operators.loops import STEPS_PER_JOB, GraphLoop, Step
+from repoweave.operators.loops import STEPS_PER_JOB, GraphLoop, by_target
 from repoweave.operators.skew import spread_join
-from repoweave.sources.catalog import edge_table_scan, overwrite_table, rank_table_sink
 from repoweave.sources.scratch import Trail, materialize
-from repoweave.sources.stored_table import StoredTable
 
 RESET_PROB = 0.15
 ITERATIONS = 200
 
-# A finer tolerance would drown in the rounding noise of the sums and might never be met.
+# A finer tolerance would drown in the noise of floating-point sums and might never be met.
 _MIN_TOLERANCE = 1e-10
 
-# A lane is a score column and the share column that carries it.
-_ONE_LANE = {"pagerank": "share"}
-
-
-class ProgressMismatch(ValueError):
-    """Saved progress belongs to other edges or other options."""
-
-
-def out_weight(edges: DataFrame) -> DataFrame:
-    """``(id, out_weight)``: the total weight that leaves each source."""
-    return _weighted(edges).groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("out_weight"))
-
-
-def edge_shares(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
-    """``(src, dst, share)``: the part of its source's score that an edge carries.
-
-    Parallel edges of one sign are merged. Those of different signs are not, because an infinite
-    score or a zero total turns them into opposite infinities, whose sum is NaN.
-
-    ``sources`` is ``out_weight``, perhaps for fewer ids or with more columns, which the edges then get.
-    """
-    sources = out_weight(edges) if sources is None else sources
-    merged = _weighted(edges).groupBy("src", "dst", F.signum("weight").alias("sign")).agg(F.sum("weight").alias("weight"))
-    totalled = spread_join(merged, sources.withColumnRenamed("id", "src"), "src")
-    return totalled.withColumn("share", ieee_divide("weight", "out_weight")).drop("sign", "weight", "out_weight")
-
-
-def rank_init(edges: DataFrame) -> DataFrame:
-    """``(id, out_weight, pagerank)`` before the first iteration."""
-    vertices = vertices_from_edges(_weighted(edges)).join(out_weight(edges), "id", "left")
-    return vertices.selectExpr("id", "coalesce(out_weight, 0D) AS out_weight", "1D AS pagerank")
-
-
-def rank_contributions(edges: DataFrame, scores: DataFrame) -> DataFrame:
-    """``(src, dst, share, contribution)``: how the given ``(id, pagerank)`` flow along the edges."""
-    scored = edge_shares(edges, out_weight(edges).join(scores.select("id", "pagerank"), "id"))
-    return scored.selectExpr("src", "dst", "share", "share * pagerank AS contribution")
-
-
-def rank_step(edges: DataFrame, state: DataFrame, reset_prob: float = RESET_PROB) -> DataFrame:
-    """One iteration from any ``(id, pagerank, ...)``, as a lazy plan. For many, use ``weighted_pagerank``."""
-    received = rank_contributions(edges, state).groupBy(F.col("dst").alias("id")).sum("contribution")
-    score = F.coalesce(reset_prob + (1 - reset_prob) * F.col("_received"), "pagerank")
-    return state.join(received.toDF("id", "_received"), "id", "left").withColumn("pagerank", score).drop("_received")
-
 
 def weighted_pagerank(edges: DataFrame, reset_prob: float = RESET_PROB, iterations: int = ITERATIONS) -> DataFrame:
     """``(id, pagerank)`` after exactly ``iterations`` iterations."""
-    _check_iterations(iterations)
-    with GraphLoop(edge_shares(edges)) as loop:
-        return _with_sources(loop, loop.advance(_no_scores(loop), _iteration(loop, reset_prob), iterations).rows)
+    check_iterations(iterations)
+    with RankLoop(edge_shares(edges), reset_prob) as loop:
+        return loop.completed(loop.iterate(iterations))
 
 
 def pagerank_of_versions(
     versions: Mapping[str, DataFrame], reset_prob: float = RESET_PROB, iterations: int = ITERATIONS
 ) -> DataFrame:
-    """``id`` and one score column per named version of the edges; null where the id is no edge end.
+    """``id`` and ``<name>_pagerank`` for each named version of the edges; null where the id is no edge end.
 
     Versions of a graph have most pairs in common, so one loop with a share per version costs little
     more than ranking one of them.
     """
-    shares = (edge_shares(edges).withColumn("version", F.lit(name)) for name, edges in versions.items())
-    pairs = reduce(DataFrame.unionByName, shares).groupBy("src", "dst", F.signum("share").alias("sign"))
-    columns = (F.sum(F.when(F.col("version") == name, F.col("share"))).alias(f"{name}_share") for name in versions)
-    with GraphLoop(pairs.agg(*columns).drop("sign")) as loop:
-        lanes = {name: f"{name}_share" for name in versions}
-        scores = loop.advance(_no_scores(loop, lanes), _iteration(loop, reset_prob, lanes), iterations).rows
-        return _with_sources(loop, scores, lanes)
-
-
-def pagerank_job(
-    spark: SparkSession,
-    in_table: str,
-    out_table: str,
-    reset_prob: float = RESET_PROB,
-    iterations: int = ITERATIONS,
-    reject_table: str | None = None,
-) -> None:
-    """Score the edges of one catalog table and replace the rows of another with the scores.
-
-    The input is read by position: source, target, weight. A row that is not an edge fails the job
-    before the output changes, unless ``reject_table`` names a table to set such rows aside in.
-    """
-    if not in_table or not out_table:
-        raise ValueError("an input table and an output table are required")
-    _check_iterations(iterations)
-    table = edge_table_scan(spark, in_table)
-    if reject_table is None:
-        edges = materialize(coercion.edge_coerce(table))
-    else:
-        parsed = materialize(coercion.parse_edges(table))
-        overwrite_table(coercion.rejected_rows(parsed), reject_table)
-        edges = coercion.good_edges(parsed)
-    rank_table_sink(weighted_pagerank(edges, reset_prob, iterations), out_table)
-
-
-def score_table(spark: SparkSession, path: str) -> StoredTable:
-    """A stored table of ``(id, pagerank)``."""
-    return StoredTable(spark, path, "id BIGINT, pagerank DOUBLE", key=["id"])
-
-
-def resumable_pagerank(
-    edges: DataFrame,
-    progress: StoredTable,
-    reset_prob: float = RESET_PROB,
-    iterations: int = ITERATIONS,
-    save_every: int = 20,
-    stop_after: int | None = None,
-) -> DataFrame:
-    """``weighted_pagerank`` that a later application can take up where this one ended.
-
-    ``progress`` is a ``score_table``. Its scores are committed together with the iteration count, the
-    options and a fingerprint of the edges; ``ProgressMismatch`` is raised if it holds another run's.
-    ``stop_after`` ends this call early, for work that has to fit a maintenance window.
-    """
-    last = iterations if stop_after is None else min(stop_after, iterations)
-    _check_iterations(min(last, save_every))
-    run = {"edges": _fingerprint(edges), "reset_prob": reset_prob, "iterations": iterations}
-    notes = progress.notes()
-    if progress.exists() and notes.get("run") != run:
-        raise ProgressMismatch(f"{progress.path} was saved for {notes.get('run')}, not for {run}")
-    done = notes.get("done", 0)
-    if done < last:
-        with GraphLoop(edge_shares(edges)) as loop:
-            while done < last:
-                steps = min(save_every, last - done)
-                scores = loop.advance(progress.read(), _iteration(loop, reset_prob), steps).rows
-                done += steps
-                progress.replace(_with_sources(loop, scores), run=run, done=done)
-    return progress.read()
+    check_iterations(iterations)
+    tagged = (edge_shares(edges).withColumn("version", F.lit(name)) for name, edges in versions.items())
+    pairs = reduce(DataFrame.unionByName, tagged).groupBy("src", "dst", F.signum("share").alias("sign"))
+    shares = (F.sum(F.when(F.col("version") == name, F.col("share"))).alias(f"{name}_share") for name in versions)
+    with RankLoop(pairs.agg(*shares).drop("sign"), reset_prob, [f"{name}_" for name in versions]) as loop:
+        return loop.completed(loop.iterate(iterations))
 
 
 def pagerank_to_tolerance(edges: DataFrame, tolerance: float, reset_prob: float = RESET_PROB) -> DataFrame:
@@ -173,17 +62,17 @@ def pagerank_to_tolerance(edges: DataFrame, tolerance: float, reset_prob: float
     """
     if not (_MIN_TOLERANCE <= tolerance < 1 and 0 < reset_prob <= 1):
         raise ValueError(f"the tolerance must lie in [{_MIN_TOLERANCE}, 1) and the reset probability in (0, 1]")
-    with GraphLoop(edge_shares(positive_edges(edges))) as loop:
-        step, trail = _iteration(loop, reset_prob), Trail(edges.sparkSession)
+    trail, unsettled = Trail(edges.sparkSession), F.count_if(F.col("gain") > tolerance * F.col("first"))
+    with RankLoop(edge_shares(positive_edges(edges)), reset_prob) as loop:
         history = loop.edges.selectExpr("dst AS id", "0D AS pagerank", "double(NULL) AS first").distinct()
         while True:
-            scores = loop.advance(history.select("id", "pagerank"), step, STEPS_PER_JOB).rows
+            scores = loop.iterate(STEPS_PER_JOB, history.select("id", "pagerank"))
             compared = scores.join(history.selectExpr("id", "pagerank AS before", "first"), "id").selectExpr(
                 "id", "pagerank", "coalesce(first, pagerank) AS first", "pagerank - before AS gain"
             )
-            history, measures, _ = trail.save(compared, unsettled=F.count_if(F.col("gain") > tolerance * F.col("first")))
+            history, measures = trail.save(compared, unsettled=unsettled)
             if not measures["unsettled"]:
-                return _with_sources(loop, scores)
+                return loop.completed(scores)
 
 
 def personalized_pagerank(
@@ -194,53 +83,98 @@ def personalized_pagerank(
     ``demand`` is ``(id, demand)``, 0 where absent. Scores start at the demand, and a vertex that
     nothing in demand reaches scores 0.
     """
-    _check_iterations(iterations)
+    check_iterations(iterations)
     edges, demand = positive_edges(edges), materialize(demand)
     score = reset_prob * F.zeroifnull("demand") + (1 - reset_prob) * F.zeroifnull("received")
-    target, received = F.col("dst").alias("id"), F.sum(score * F.col("share")).alias("received")
+    received = F.sum(score * F.col("share")).alias("received")
+
+    # Each edge carries its source's demand, so the state is only what each vertex has received.
     with GraphLoop(edge_shares(edges, out_weight(edges).join(demand, "id", "left"))) as loop:
-        start = demand.selectExpr("id", "double(demand) AS received")
-        final = loop.advance(start, lambda state: loop.along(state, "left").groupBy(target).agg(received), iterations)
-        vertices = vertices_from_edges(loop.edges).join(demand, "id", "left").join(final.rows, "id", "left")
-        return vertices.select("id", F.zeroifnull("demand").alias("demand"), score.alias("score"))
 
+        def pass_on(state: DataFrame) -> DataFrame:
+            return by_target(loop.along(state, "left")).agg(received)
+
+        final = loop.advance(demand.selectExpr("id", "double(demand) AS received"), pass_on, iterations).rows
+    vertices = vertices_from_edges(loop.edges).join(demand, "id", "left").join(final, "id", "left")
+    return vertices.select("id", F.zeroifnull("demand").alias("demand"), score.alias("score"))
+
+
+def out_weight(edges: DataFrame) -> DataFrame:
+    """``(id, out_weight)``: the total weight that leaves each source."""
+    return weighted_edges(edges).groupBy("src").sum("weight").toDF("id", "out_weight")
 
-def _iteration(loop: GraphLoop, reset_prob: float, lanes: Mapping[str, str] = _ONE_LANE) -> Step:
-    """The step of the loop. Its state holds only vertices that have received something; the rest score 1.
 
-    That way a step reads the state once, and a chain of steps stays a chain instead of a tree.
+def edge_shares(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """``(src, dst, share)``: the part of its source's score that an edge carries.
+
+    Parallel edges of one sign are merged. Those of different signs are not, because an infinite
+    score or a zero total turns them into opposite infinities, whose sum is NaN.
+
+    ``sources`` is ``out_weight``, perhaps for fewer ids or with more columns, which the edges then get.
     """
-    target = F.col("dst").alias("id")
-    updates = [
-        (reset_prob + (1 - reset_prob) * F.expr(f"sum(coalesce({score}, 1D) * {share})")).alias(score)
-        for score, share in lanes.items()
-    ]
-    return lambda scores: loop.along(scores, "left").groupBy(target).agg(*updates)
+    sources = out_weight(edges) if sources is None else sources
+    parallel = weighted_edges(edges).groupBy("src", "dst", F.signum("weight").alias("sign"))
+    totalled = spread_join(parallel.agg(F.sum("weight").alias("weight")), sources.withColumnRenamed("id", "src"), "src")
+    return totalled.withColumn("share", ieee_divide("weight", "out_weight")).drop("sign", "weight", "out_weight")
 
 
-def _no_scores(loop: GraphLoop, lanes: Mapping[str, str] = _ONE_LANE) -> DataFrame:
-    return loop.edges.select("dst", *lanes.values()).toDF("id", *lanes).limit(0)
+def rank_init(edges: DataFrame) -> DataFrame:
+    """``(id, out_weight, pagerank)`` before the first iteration."""
+    vertices = vertices_from_edges(weighted_edges(edges)).join(out_weight(edges), "id", "left")
+    return vertices.selectExpr("id", "coalesce(out_weight, 0D) AS out_weight", "1D AS pagerank")
 
 
-def _with_sources(loop: GraphLoop, scores: DataFrame, lanes: Mapping[str, str] = _ONE_LANE) -> DataFrame:
-    """Add the edge ends that have received nothing, at 1."""
-    ends = loop.edges.selectExpr("explode(array(src, dst)) AS id", *lanes.values())
-    vertices = ends.groupBy("id").agg(*(F.count(share).alias(f"{score}_edges") for score, share in lanes.items()))
-    return vertices.join(scores, "id", "left").selectExpr(
-        "id", *(f"if({score}_edges > 0, coalesce({score}, 1D), NULL) AS {score}" for score in lanes)
-    )
+def rank_contributions(edges: DataFrame, scores: DataFrame) -> DataFrame:
+    """``(src, dst, share, contribution)``: how the given ``(id, pagerank)`` flow along their edges."""
+    scored = edge_shares(edges, out_weight(edges).join(scores.select("id", "pagerank"), "id"))
+    return scored.selectExpr("src", "dst", "share", "share * pagerank AS contribution")
 
 
-def _weighted(edges: DataFrame) -> DataFrame:
-    return edges.where("weight IS NOT NULL")
+def rank_step(edges: DataFrame, state: DataFrame, reset_prob: float = RESET_PROB) -> DataFrame:
+    """One iteration from any ``(id, pagerank, ...)``, as a lazy plan. For many, use ``weighted_pagerank``."""
+    updated = by_target(rank_contributions(edges, state)).agg(_damped(F.sum("contribution"), reset_prob).alias("_new"))
+    return state.join(updated, "id", "left").withColumn("pagerank", F.coalesce("_new", "pagerank")).drop("_new")
+
+
+class RankLoop(GraphLoop):
+    """The iteration over ``edge_shares``. Each prefix names a ``<prefix>share`` and its ``<prefix>pagerank``.
 
+    The state holds only the vertices that have received something; the rest score 1. That way a step
+    reads the state once, and a chain of steps stays a chain instead of growing into a tree.
+    """
 
-def _fingerprint(edges: DataFrame) -> str:
-    """A digest that depends on the rows and their multiplicity but not on their order."""
-    rows, digest = _weighted(edges).selectExpr("count(*)", "sum(CAST(xxhash64(src, dst, weight) AS DECIMAL(38)))").first()
-    return f"{rows}:{digest}"
+    def __init__(self, shares: DataFrame, reset_prob: float, prefixes: Sequence[str] = ("",)):
+        super().__init__(shares)
+        self._share_of = {f"{prefix}pagerank": f"{prefix}share" for prefix in prefixes}
+        self._updates = [
+            _damped(F.expr(f"sum(coalesce({score}, 1D) * {share})"), reset_prob).alias(score)
+            for score, share in self._share_of.items()
+        ]
+
+    def iterate(self, times: int, scores: DataFrame | None = None) -> DataFrame:
+        """The state after so many iterations from the given scores, by default from the start."""
+        if scores is None:
+            scores = self.edges.select("dst", *self._share_of.values()).toDF("id", *self._share_of).limit(0)
+        return self.advance(scores, lambda state: by_target(self.along(state, "left")).agg(*self._updates), times).rows
+
+    def completed(self, scores: DataFrame) -> DataFrame:
+        """A state with the edge ends added that have received nothing."""
+        ends = self.edges.selectExpr("explode(array(src, dst)) AS id", *self._share_of.values())
+        vertices = ends.groupBy("id").agg(*(F.count(share).alias(f"{share}s") for share in self._share_of.values()))
+        filled = (f"if({share}s > 0, coalesce({score}, 1D), NULL)" for score, share in self._share_of.items())
+        return vertices.join(scores, "id", "left").selectExpr("id", *filled).toDF("id", *self._share_of)
+
+
+def weighted_edges(edges: DataFrame) -> DataFrame:
+    """The rows that are edges to PageRank."""
+    return edges.where("weight IS NOT NULL")
 
 
-def _check_iterations(iterations: int) -> None:
+def check_iterations(iterations: int) -> None:
+    """Refuse a run without iterations."""
     if iterations < 1:
         raise ValueError(f"at least one iteration is needed, not {iterations}")
+
+
+def _damped(received: Column, reset_prob: float) -> Column:
+    return reset_prob + (1 - reset_prob) * received

@@ -79,7 +79,9 @@ def edge_kind_summary(graph: Graph) -> DataFrame:
         )
 
     upward = F.col("upward")
-    turned = graph.edges.selectExpr("least(src, dst) AS low", "greatest(src, dst) AS high", "src <= dst AS upward", "weight")
+    turned = graph.edges.selectExpr(
+        "least(src, dst) AS low", "greatest(src, dst) AS high", "src <= dst AS upward", "weight"
+    )
     unordered = turned.groupBy("low", "high").agg(
         F.array(direction("low", "high", upward), direction("high", "low", ~upward)).alias("directions")
     )
@@ -104,7 +106,7 @@ def namesake_report(graph: Graph) -> DataFrame:
 
 def _mark_dangling(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     known = vertices.selectExpr("id", "true AS known").distinct()
-    return with_end_values(edges, known, "left").withColumn("dangling", F.expr("src_known IS NULL OR dst_known IS NULL"))
+    return with_end_values(edges, known, "left").withColumn("dangling", F.isnull("src_known") | F.isnull("dst_known"))
 
 
 def _rows_if(condition: Column) -> Column:

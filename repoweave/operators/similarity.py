@@ -39,25 +39,22 @@ def similar_repos(graph: Graph, threshold: float = 0.5, min_developers: int = 3)
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie in (0, 1], not {threshold}")
     teams = materialize(_teams(graph))
-    digests = teams.groupBy("member").agg(
-        F.count("*").alias("size"),
-        F.expr("struct(bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group)), count(*)) AS digest"),
-    )
-    eligible = digests.where(F.col("size") >= min_developers)
-    copies = materialize(with_group_totals(eligible, "digest", first=F.min("member"), copies=F.count("*")).drop("digest"))
-    originals = copies.where("member = first")
+    copies = materialize(_identical_teams(teams, min_developers))
+    originals = copies.where("member = original")
     distinct_teams = materialize(spread_join(teams, originals.select("member", "size"), "member"))
 
-    overlaps = (
+    similar = (
         shared_groups(_prefix_matches(distinct_teams, threshold), distinct_teams.drop("size"))
         .groupBy("src", "dst", "sizes")
         .agg(F.count("*").alias("shared"))
         .selectExpr("src", "dst", "shared", "shared / (sizes - shared) AS jaccard")
         .where(F.col("jaccard") >= threshold)
     )
-    identical = originals.where("copies > 1").selectExpr("first AS src", "first AS dst", "size AS shared", "1D AS jaccard")
-    one_side = spread_join(overlaps.unionByName(identical), copies.selectExpr("first AS src", "member AS a"), "src")
-    both_sides = product_join(one_side, copies.selectExpr("first AS dst", "member AS b"), ["dst"])
+    identical = originals.where("copies > 1").selectExpr(
+        "original AS src", "original AS dst", "size AS shared", "1D AS jaccard"
+    )
+    one_side = spread_join(similar.unionByName(identical), copies.selectExpr("original AS src", "member AS a"), "src")
+    both_sides = product_join(one_side, copies.selectExpr("original AS dst", "member AS b"), "dst")
     return both_sides.where("src <> dst OR a < b").selectExpr(
         "least(a, b) AS repo_a", "greatest(a, b) AS repo_b", "shared", "jaccard"
     )
@@ -68,6 +65,19 @@ def _teams(graph: Graph) -> DataFrame:
     return contributions(graph).selectExpr("repo_id AS member", "actor_id AS group")
 
 
+def _identical_teams(teams: DataFrame, min_size: int) -> DataFrame:
+    """``(member, size, original, copies)``: the first repository with the same developers, and how many have them.
+
+    Sets are compared by a 128-bit digest that needs no order, so no team is gathered in one place.
+    """
+    digests = teams.groupBy("member").agg(
+        F.count("*").alias("size"),
+        F.expr("struct(bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group)), count(*)) AS digest"),
+    )
+    eligible = digests.where(F.col("size") >= min_size)
+    return with_group_totals(eligible, "digest", original=F.min("member"), copies=F.count("*")).drop("digest")
+
+
 def _prefix_matches(teams: DataFrame, threshold: float) -> DataFrame:
     """``(src, dst, sizes)`` for every pair that can reach the threshold (Xiao et al., 2008).
 

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repoweave.functions.names import owner_of
 from repoweave.functions.numbers import is_finite
 from repoweave.model import Graph
 from repoweave.operators.edges import with_end_labels
+from repoweave.operators.influence import with_owners
 from repoweave.operators.skew import spread_join
 
 # 2^13 HyperLogLog registers give a standard error of 1.15%. Small sets are kept as short exact lists.
@@ -20,7 +20,7 @@ _LOG_REGISTERS = 13
 
 def owner_developers(graph: Graph) -> DataFrame:
     """Per owner: the edges from developers into its repositories, and an estimate of how many developers."""
-    owners = graph.repos.select(F.col("id").alias("dst"), owner_of("repo_name").alias("owner")).dropna()
+    owners = with_owners(graph.repos).selectExpr("id AS dst", "owner")
     worked = spread_join(graph.edges, graph.actors.selectExpr("id AS src"), "src", "left_semi")
     return spread_join(worked, owners, "dst").groupBy("owner").agg(
         F.count("*").alias("edges"),
@@ -42,7 +42,9 @@ def two_hop_audience(graph: Graph) -> DataFrame:
     return united.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("audience"))
 
 
-def weight_quantiles(graph: Graph, percentiles: Sequence[int] = (25, 50, 75, 90, 99), rank_error: float = 0.0005) -> DataFrame:
+def weight_quantiles(
+    graph: Graph, percentiles: Sequence[int] = (25, 50, 75, 90, 99), rank_error: float = 0.0005
+) -> DataFrame:
     """Percentiles of the finite weights by the labels of the ends, each off by at most ``rank_error`` in rank."""
     labelled = with_end_labels(graph, graph.edges.where(is_finite("weight")))
     fractions = [percentile / 100 for percentile in percentiles]

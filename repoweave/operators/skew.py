@@ -42,8 +42,9 @@ def product_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     keys = _names(on)
     long_keys = right.groupBy(*keys).agg(F.ceil(F.count("*") / _SLICE_ROWS).alias("_slices")).where("_slices > 1")
     slices = F.coalesce("_slices", F.lit(1))
-    copied = spread_join(left, long_keys, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    salted = spread_join(right, long_keys, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*right.columns), slices))
+    every_slice, own_slice = F.explode(F.sequence(F.lit(0), slices - 1)), F.pmod(F.xxhash64(*right.columns), slices)
+    copied = spread_join(left, long_keys, keys, "left").withColumn("_slice", every_slice)
+    salted = spread_join(right, long_keys, keys, "left").withColumn("_slice", own_slice)
     return spread_join(copied.drop("_slices"), salted.drop("_slices"), [*keys, "_slice"]).drop("_slice")
 
 
@@ -87,10 +88,9 @@ def running_totals(
         .where(F.col(f"_before_{next(iter(amounts))}").isNotNull())
     )
     so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return spread_join(ranged, F.broadcast(carried), [*keys, "_range"], "left").select(
-        *rows.columns,
-        *((F.sum(amount).over(so_far) + F.zeroifnull(f"_before_{name}")).alias(name) for name, amount in amounts.items()),
-    )
+    totals = {name: F.sum(amount).over(so_far) + F.zeroifnull(f"_before_{name}") for name, amount in amounts.items()}
+    with_carry = spread_join(ranged, F.broadcast(carried), [*keys, "_range"], "left")
+    return with_carry.withColumns(totals).select(*rows.columns, *amounts)
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:

@@ -14,7 +14,8 @@ STORE_COUNTS = ["stored_networks", "stored_nodes", "stored_edges"]
 def graph_counts(graph: Graph) -> DataFrame:
     """``(name, count)``: the rows of each of the three tables."""
     tables = zip(GRAPH_COUNTS, (graph.repos, graph.actors, graph.edges), strict=True)
-    return reduce(DataFrame.unionByName, (table.selectExpr(f"'{name}' AS name", "count(*) AS count") for name, table in tables))
+    counts = (table.selectExpr(f"'{name}' AS name", "count(*) AS count") for name, table in tables)
+    return reduce(DataFrame.unionByName, counts)
 
 
 def graph_counts_pivot(counts: DataFrame, names: list[str] = GRAPH_COUNTS) -> DataFrame:

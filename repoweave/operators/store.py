@@ -54,18 +54,10 @@ class NetworkStore:
         """
         old, run = self.read(), self._next_run()
         suspect = materialize(_reached_by(old, graph, changed_pairs).unionByName(self._missing(wanted)).distinct())
-        before = old.join(suspect, NETWORK_KEY, "left_semi").selectExpr(*NETWORK_KEY, "nodes AS old_nodes", "edges AS old_edges")
-        status = F.expr("""
-            CASE WHEN old_nodes IS NULL THEN 'added'
-                 WHEN nodes IS NULL THEN 'removed'
-                 WHEN nodes = old_nodes AND sort_array(edges) = sort_array(old_edges) THEN 'kept'
-                 ELSE 'updated' END
-        """)
-        compared = self._compute(graph, suspect, run).join(before, NETWORK_KEY, "full").withColumn("status", status)
-        differing = materialize(compared.where("status <> 'kept'").drop("old_nodes", "old_edges"))
-        self._table.upsert(
-            differing.where("status <> 'removed'"), cleared=differing.where("status = 'removed'"), run=run, k=self._k
-        )
+        before = old.join(suspect, NETWORK_KEY, "left_semi")
+        differing = materialize(_differences(before, self._compute(graph, suspect, run)))
+        removed = F.col("status") == "removed"
+        self._table.upsert(differing.where(~removed), cleared=differing.where(removed), run=run, k=self._k)
         kept = old.join(differing, NETWORK_KEY, "left_anti").withColumn("status", F.lit("kept"))
         return differing.unionByName(kept).select(*NETWORK_KEY, "status", "node_count", "edge_count").fillna(0)
 
@@ -82,6 +74,18 @@ class NetworkStore:
         return notes.get("run", 0) + 1
 
 
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The networks that differ, with their ``status`` and their new content, which is null once removed."""
+    status = F.expr("""
+        CASE WHEN old_nodes IS NULL THEN 'added'
+             WHEN nodes IS NULL THEN 'removed'
+             WHEN nodes <> old_nodes OR sort_array(edges) <> sort_array(old_edges) THEN 'updated' END
+    """)
+    old = before.selectExpr(*NETWORK_KEY, "nodes AS old_nodes", "edges AS old_edges")
+    compared = after.join(old, NETWORK_KEY, "full").select(*after.columns, status.alias("status"))
+    return compared.where("status IS NOT NULL")
+
+
 def _reached_by(stored: DataFrame, graph: Graph, changed_pairs: DataFrame) -> DataFrame:
     """The stored networks with a changed pair into their seed or between two of their nodes."""
     pairs = changed_pairs.select("src", "dst").distinct()

@@ -51,4 +51,5 @@ def _variants(halves: DataFrame, other_halves: DataFrame) -> DataFrame:
     """For the texts that share a half with the other side: hashes of the text and of each one-character deletion."""
     texts = spread_join(halves, other_halves.select("half").distinct(), "half", "left_semi").drop("half").distinct()
     cuts = texts.selectExpr("*", "explode(sequence(0, length(text))) AS cut")
-    return cuts.withColumn("variant", F.expr("xxhash64(concat(left(text, cut), substr(text, cut + 2)))")).drop("text", "cut")
+    shortened = F.expr("concat(left(text, cut), substr(text, cut + 2))")
+    return cuts.withColumn("variant", F.xxhash64(shortened)).drop("text", "cut")

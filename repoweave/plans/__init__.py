@@ -24,7 +24,19 @@ from repoweave.plans import (
     structure,
 )
 
-_MODULES = (graph, networks, network_reports, requests, ranking, influence, changes, streams, structure, estimates, models)
+_MODULES = (
+    graph,
+    networks,
+    network_reports,
+    requests,
+    ranking,
+    influence,
+    changes,
+    streams,
+    structure,
+    estimates,
+    models,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

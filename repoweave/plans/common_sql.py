@@ -18,7 +18,7 @@ def folded(text: str) -> str:
 
 
 def networks_of(edges: str = "relationships", prefix: str = "") -> str:
-    """From the given edges to ``incoming``, ``candidates``, ``members``, ``peers`` and ``elements``. Needs ``NAMED``."""
+    """Every stage of the networks on the given edges, from ``incoming`` to ``nested``. Needs ``NAMED``."""
     return f"""
 {prefix}named_edges AS (
     SELECT s.kind, s.name AS source, t.name AS target, e.weight

@@ -20,7 +20,8 @@ def graph_load(spark: SparkSession, folder: str, output: str | None = None, name
 def graph_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex and edge of a checked snapshot in one labelled table, for export to other graph tools."""
     graph = read_checked_graph(spark, folder)
-    return graph.vertices().unionByName(graph.edges.withColumn("label", F.lit("relationship")), allowMissingColumns=True)
+    relationships = graph.edges.withColumn("label", F.lit("relationship"))
+    return graph.vertices().unionByName(relationships, allowMissingColumns=True)
 
 
 def graph_counts(spark: SparkSession, folder: str) -> DataFrame:

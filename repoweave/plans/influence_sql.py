@@ -22,7 +22,8 @@ OWNER_INFLUENCE = statement(
     _OWNED,
     """
     owners AS (
-        SELECT owner, count(*) AS repo_count, coalesce(sum(influence) FILTER (isfinite(influence)), 0) AS total_influence,
+        SELECT owner, count(*) AS repo_count,
+            coalesce(sum(influence) FILTER (isfinite(influence)), 0) AS total_influence,
             first(repo_name ORDER BY influence DESC, id) FILTER (isfinite(influence)) AS top_repo
         FROM owned GROUP BY owner
     )""",

@@ -18,7 +18,10 @@ INDUCED_PEER_EDGES = statement(
 
 NETWORK_COVERAGE = statement(
     NETWORKS,
-    "ranked AS (SELECT *, row_number() OVER (PARTITION BY kind, seed ORDER BY weight DESC NULLS LAST) AS pos FROM incoming)",
+    """
+    ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY kind, seed ORDER BY weight DESC NULLS LAST) AS pos FROM incoming
+    )""",
     f"""
     SELECT kind, seed, count(*) AS incoming_edges,
         sum(if(pos <= 30, weight, 0)) FILTER ({POSITIVE}) / sum(weight) FILTER ({POSITIVE}) AS weight_share,

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repoweave.model import KINDS, Graph
 from repoweave.operators import candidates, networks
+from repoweave.operators.lookups import Names
 from repoweave.sources.graphs import read_graph
 
 
-def repo_network(spark: SparkSession, folder: str) -> DataFrame:
-    """For every repository, its 30 strongest incoming repositories and the edges among them."""
-    return networks.repo_network(read_graph(spark, folder)).drop("kind")
+def repo_network(spark: SparkSession, folder: str, seeds: Names = None) -> DataFrame:
+    """For every repository, or each of the seeds, its 30 strongest incoming repositories and the edges among them."""
+    return networks.repo_network(read_graph(spark, folder), seeds).drop("kind")
 
 
-def developer_network(spark: SparkSession, folder: str) -> DataFrame:
-    """For every repository, its 30 strongest developers and the edges among them."""
-    return networks.developer_network(read_graph(spark, folder)).drop("kind")
+def developer_network(spark: SparkSession, folder: str, seeds: Names = None) -> DataFrame:
+    """For every repository, or each of the seeds, its 30 strongest developers and the edges among them."""
+    return networks.developer_network(read_graph(spark, folder), seeds).drop("kind")
 
 
 def collaborator_network(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,8 @@ def top_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The members of every network: its candidates without repeated names and without the seed."""
-    return candidates.dedupe_candidates(_candidates(read_graph(spark, folder))).select("kind", "seed", "pos", "name", "weight")
+    members = candidates.dedupe_candidates(_candidates(read_graph(spark, folder)))
+    return members.select("kind", "seed", "pos", "name", "weight")
 
 
 def later_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +64,8 @@ def later_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_length_guard(spark: SparkSession, folder: str) -> DataFrame:
     """The repository candidates that older charts drew peer edges from."""
-    return candidates.name_length_guard(_candidates(read_graph(spark, folder), "repo")).select("seed", "pos", "name", "weight")
+    sources = candidates.name_length_guard(_candidates(read_graph(spark, folder), "repo"))
+    return sources.select("seed", "pos", "name", "weight")
 
 
 def seed_node(spark: SparkSession, folder: str) -> DataFrame:

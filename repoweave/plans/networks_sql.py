@@ -79,12 +79,12 @@ REPO_NETWORK_NODES = statement(
     NETWORKS, "SELECT seed, pos, source AS name, value FROM elements WHERE element = 'node' AND kind = 'repo'"
 )
 
-SPOKE_EDGES = statement(NETWORKS, "SELECT seed, pos, source, target, value AS weight FROM elements WHERE element = 'spoke'")
+_EDGES = "SELECT seed, pos, source, target, value AS weight FROM elements"
+
+SPOKE_EDGES = statement(NETWORKS, f"{_EDGES} WHERE element = 'spoke'")
 
 REPO_PEER_EDGES = statement(NETWORKS, "SELECT * EXCLUDE (kind) FROM peers WHERE kind = 'repo'")
 
 ACTOR_PEER_EDGES = statement(NETWORKS, "SELECT * EXCLUDE (kind) FROM peers WHERE kind = 'developer'")
 
-REPO_NETWORK_EDGES = statement(
-    NETWORKS, "SELECT seed, pos, source, target, value AS weight FROM elements WHERE element <> 'node' AND kind = 'repo'"
-)
+REPO_NETWORK_EDGES = statement(NETWORKS, f"{_EDGES} WHERE element <> 'node' AND kind = 'repo'")

@@ -34,7 +34,8 @@ _PARSED = r"""
             if(regexp_full_match(b, '[+-]?\d+'), try_cast(b AS BIGINT), NULL) AS dst,
             if(regexp_full_match(c, ' *[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *'),
                 try_cast(c AS DOUBLE), NULL) AS weight,
-            CASE WHEN src IS NULL THEN 'src' WHEN dst IS NULL THEN 'dst' WHEN weight IS NULL THEN 'weight' END AS bad_field
+            CASE WHEN src IS NULL THEN 'src' WHEN dst IS NULL THEN 'dst'
+                 WHEN weight IS NULL THEN 'weight' END AS bad_field
         FROM edge_export AS export (a, b, c)
     )"""
 
@@ -69,7 +70,7 @@ PAGERANK_AFTER_CHANGES = statement(
     CHANGED_EDGES,
     _pagerank(_POSITIVE_EDGES, "earlier"),
     _pagerank(f"changed_edges WHERE {POSITIVE}", "later"),
-    "SELECT id, earlier.pagerank AS old_pagerank, later.pagerank AS new_pagerank FROM earlier FULL JOIN later USING (id)",
+    "SELECT id, a.pagerank AS old_pagerank, b.pagerank AS new_pagerank FROM earlier a FULL JOIN later b USING (id)",
 )
 
 PERSONALIZED_PAGERANK = statement(
@@ -82,7 +83,8 @@ PERSONALIZED_PAGERANK = statement(
         UNION ALL
         SELECT step + 1, id, demand, 0.15::DOUBLE * demand + 0.85 * coalesce(received, 0)
         FROM steps LEFT JOIN (
-            SELECT dst AS id, sum(score * weight / total) AS received FROM steps JOIN walk_edges ON src = id GROUP BY dst
+            SELECT dst AS id, sum(score * weight / total) AS received
+            FROM steps JOIN walk_edges ON src = id GROUP BY dst
         ) USING (id)
         WHERE step < 200
     )""",

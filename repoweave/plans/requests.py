@@ -29,8 +29,7 @@ def network_json(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def network_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The node and edge count of every requested network, under its key in the status report."""
-    requested = networks.build_networks(read_graph(spark, folder), seeds=_wanted(spark, folder))
-    return status.network_sizes(networks.network_counts(requested))
+    return status.network_sizes(networks.network_counts(read_graph(spark, folder), seeds=_wanted(spark, folder)))
 
 
 def network_store(

@@ -44,7 +44,8 @@ def stream_top_developers(spark: SparkSession, folder: str, output: str | None =
 def stream_graph_status(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the repository, developer and edge counts current from both change logs."""
     job = TrackGraphCounts(read_graph(spark, folder), output or fresh_folder(spark, "graph-counts"))
-    return job.catch_up(job.both_logs(_replay(job, folder, "repo_changes"), _replay(job, folder, "relationship_changes")))
+    changes = job.both_logs(_replay(job, folder, "repo_changes"), _replay(job, folder, "relationship_changes"))
+    return job.catch_up(changes)
 
 
 def _replay(job: StreamJob, folder: str, log: str) -> DataFrame:

@@ -32,27 +32,34 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` write to the shared folder, unless it already has a folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{shared_folder(spark)}/repoweave-{purpose}-{uuid.uuid4().hex}"
 
 
 class Saved(NamedTuple):
-    """Rows as read back, the aggregates that were measured while they were written, and their place."""
+    """Rows as read back, and the aggregates that were measured while they were written."""
 
     rows: DataFrame
     measures: dict[str, Any]
-    path: str
 
 
 class Trail(Folder):
     """The successive states of a loop, in a new folder that is removed when the application ends.
 
     Saving a state deletes the one before it, so a loop's disk use does not grow with its length.
+    A trail only ever deletes what it wrote itself, and nothing else in the library deletes files.
     """
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, fresh_folder(spark, "scratch"))
+        self.last_path: str | None = None
         self._saves = 0
         if (trails := _scope.get()) is not None:
             trails.append(self)
@@ -64,12 +71,13 @@ class Trail(Folder):
             rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
         path = f"{self.path}/state-{self._saves}"
         rows.write.parquet(path)
-        if self._saves:
-            self._fs.delete(self._entry(f"state-{self._saves - 1}"), True)
+        if self.last_path:
+            self._fs.delete(self._hadoop_path(self.last_path), True)
         else:
             self._fs.deleteOnExit(self._hadoop_path(self.path))
+        self.last_path = path
         self._saves += 1
-        return Saved(self.spark.read.schema(rows.schema).parquet(path), observation.get if measures else {}, path)
+        return Saved(self.spark.read.schema(rows.schema).parquet(path), observation.get if measures else {})
 
     def discard(self) -> None:
         """Remove the trail's folder now."""

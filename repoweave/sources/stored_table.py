@@ -40,7 +40,7 @@ class StoredTable:
         """The rows as of now, none if the table is absent. Later writes do not affect the result."""
         commits = self._current_commits()
         if not commits:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema)).limit(0)
+            return self.spark.createDataFrame([], self._schema).limit(0)
         rows = self._scan(commits)
         upserts = [commit for commit in commits if commit.action == "upsert"]
         if upserts:

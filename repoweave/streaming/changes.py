@@ -30,7 +30,9 @@ class MergeRelationships(StreamJob):
         self.pairs.merge(batch)
 
     def result(self) -> DataFrame:
-        return self.pairs.rows.read().selectExpr(*EDGE_KEY, "live", "if(live, weight, NULL) AS weight", "change_id", "changed_at")
+        return self.pairs.rows.read().selectExpr(
+            *EDGE_KEY, "live", "if(live, weight, NULL) AS weight", "change_id", "changed_at"
+        )
 
 
 class TrackTopDevelopers(StreamJob):
@@ -44,7 +46,9 @@ class TrackTopDevelopers(StreamJob):
         super().__init__(graph.spark, path)
         self.graph, self.k = graph, k
         self.pairs = edge_table(self.spark, f"{path}/pairs")
-        self.lists = StoredTable(self.spark, f"{path}/lists", "seed STRING, pos INT, actor_login STRING, weight DOUBLE", key=["seed"])
+        self.lists = StoredTable(
+            self.spark, f"{path}/lists", "seed STRING, pos INT, actor_login STRING, weight DOUBLE", key=["seed"]
+        )
 
     def begin(self) -> None:
         if not self.lists.exists():
@@ -60,7 +64,8 @@ class TrackTopDevelopers(StreamJob):
         return self.lists.read()
 
     def _strongest(self, graph: Graph, seeds: Names) -> DataFrame:
-        return top_candidates(in_neighbors(graph, ["developer"], seeds), self.k).withColumnRenamed("name", "actor_login")
+        candidates = top_candidates(in_neighbors(graph, ["developer"], seeds), self.k)
+        return candidates.withColumnRenamed("name", "actor_login")
 
 
 class TrackGraphCounts(StreamJob):
@@ -75,10 +80,8 @@ class TrackGraphCounts(StreamJob):
         self.graph = graph
         self.snapshot_counts = StoredTable(self.spark, f"{path}/snapshot_counts", "name STRING, count BIGINT")
         self.counts = StoredTable(self.spark, f"{path}/counts", "repo BIGINT, actor BIGINT, relationship BIGINT")
-        self.changed = {
-            "repo": ChangeTable(self.spark, f"{path}/repos", "id BIGINT, snapshot_rows BIGINT", ["id"]),
-            "relationship": ChangeTable(self.spark, f"{path}/pairs", "src BIGINT, dst BIGINT, snapshot_rows BIGINT", EDGE_KEY),
-        }
+        self.repos = ChangeTable(self.spark, f"{path}/repos", "id BIGINT, snapshot_rows BIGINT", ["id"])
+        self.pairs = ChangeTable(self.spark, f"{path}/pairs", "src BIGINT, dst BIGINT, snapshot_rows BIGINT", EDGE_KEY)
 
     @staticmethod
     def both_logs(repo_changes: DataFrame, relationship_changes: DataFrame) -> DataFrame:
@@ -93,15 +96,18 @@ class TrackGraphCounts(StreamJob):
             self.counts.replace(graph_counts_pivot(self.snapshot_counts.read()))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        counts = self.snapshot_counts.read()
-        for name, snapshot in (("repo", self.graph.repos), ("relationship", self.graph.edges)):
-            table, changes = self.changed[name], batch.where(F.col("name") == name)
-            before = spread_join(snapshot, changes.select(*table.key).distinct(), table.key, "left_semi")
-            snapshot_rows = before.groupBy(*table.key).agg(F.count("*").alias("snapshot_rows"))
-            table.apply(spread_join(changes, snapshot_rows, table.key, "left"))
-            effects = table.rows.read().selectExpr(f"'{name}' AS name", "int(live) - coalesce(snapshot_rows, 0) AS count")
-            counts = counts.unionByName(effects)
-        self.counts.replace(graph_counts_pivot(counts))
+        repos = _merge_and_count("repo", batch, self.repos, self.graph.repos)
+        edges = _merge_and_count("relationship", batch, self.pairs, self.graph.edges)
+        self.counts.replace(graph_counts_pivot(self.snapshot_counts.read().unionByName(repos).unionByName(edges)))
 
     def result(self) -> DataFrame:
         return self.counts.read()
+
+
+def _merge_and_count(name: str, batch: DataFrame, changed: ChangeTable, snapshot: DataFrame) -> DataFrame:
+    """Merge the named log's part of a batch; return ``(name, count)``, what each changed key adds to the count."""
+    changes = batch.where(F.col("name") == name)
+    before = spread_join(snapshot, changes.select(*changed.key).distinct(), changed.key, "left_semi")
+    snapshot_rows = before.groupBy(*changed.key).agg(F.count("*").alias("snapshot_rows"))
+    changed.apply(spread_join(changes, snapshot_rows, changed.key, "left"))
+    return changed.rows.read().selectExpr(f"'{name}' AS name", "int(live) - coalesce(snapshot_rows, 0) AS count")

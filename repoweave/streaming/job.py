@@ -45,8 +45,9 @@ class StreamJob(ABC):
             with scratch_scope():
                 self.on_batch(Trail(self.spark).save(batch).rows, batch_id)
 
-        writer = self.prepare(stream).writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.path}/checkpoint")
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.prepare(stream).writeStream.foreachBatch(handle).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""

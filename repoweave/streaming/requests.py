@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repoweave.functions.names import full_name
@@ -94,30 +94,38 @@ class GroupBursts(StreamJob):
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         if _has_batch(self.bursts, batch_id):
             return
-        gap, stored = micros(self.gap), self.bursts.read()
-        slots = batch.groupBy("seed", floor_time("requested_at", self.gap)).agg(
-            F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"), F.count("*").alias("requests")
-        )
+        singles = batch.selectExpr("seed", "requested_at AS first_at", "requested_at AS last_at", "1L AS requests")
+        slots = _combine(singles, floor_time("first_at", self.gap))
+        near = self._bursts_near(batch)
+        self.bursts.upsert(self._close_gaps(slots.unionByName(near)), cleared=near, batch=batch_id)
+
+    def result(self) -> DataFrame:
+        return self.bursts.read()
+
+    def _bursts_near(self, batch: DataFrame) -> DataFrame:
+        """The stored bursts within a gap of the time that the batch spans for their seed."""
         spans = batch.groupBy("seed").agg(
-            (F.unix_micros(F.min("requested_at")) - gap).alias("since"),
-            (F.unix_micros(F.max("requested_at")) + gap).alias("until"),
+            (F.unix_micros(F.min("requested_at")) - micros(self.gap)).alias("since"),
+            (F.unix_micros(F.max("requested_at")) + micros(self.gap)).alias("until"),
         )
-        near = stored.join(spans, "seed").where("unix_micros(last_at) >= since AND unix_micros(first_at) <= until")
+        overlaps = "unix_micros(last_at) >= since AND unix_micros(first_at) <= until"
+        return self.bursts.read().join(spans, "seed").where(overlaps).drop("since", "until")
 
+    def _close_gaps(self, pieces: DataFrame) -> DataFrame:
+        """Unite the pieces of a seed that overlap or are at most a gap apart."""
         in_order = Window.partitionBy("seed").orderBy("first_at")
         latest_before = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        merged = (
-            slots.select(stored.columns)
-            .unionByName(near.select(stored.columns))
-            .withColumn("opens", F.unix_micros("first_at") - F.unix_micros(latest_before) > gap)
-            .withColumn("burst", F.count_if("opens").over(in_order))
-            .groupBy("seed", "burst")
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("requests").alias("requests"))
-        )
-        self.bursts.upsert(merged, cleared=near, batch=batch_id)
+        opens = F.unix_micros("first_at") - F.unix_micros(latest_before) > micros(self.gap)
+        numbered = pieces.withColumn("opens", opens).withColumn("burst", F.count_if("opens").over(in_order))
+        return _combine(numbered, F.col("burst"))
 
-    def result(self) -> DataFrame:
-        return self.bursts.read()
+
+def _combine(pieces: DataFrame, group: Column) -> DataFrame:
+    """One ``(seed, first_at, last_at, requests)`` for all pieces of a seed that are in one group."""
+    combined = pieces.groupBy("seed", group.alias("group")).agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("requests").alias("requests")
+    )
+    return combined.drop("group")
 
 
 def _has_batch(table: StoredTable, batch_id: int) -> bool:

@@ -65,6 +65,7 @@ def make_graph(spark, tmp_path_factory):
     """A graph of the given rows, read from Parquet."""
 
     def make(repos=(), actors=(), edges=()):
-        return read_graph(spark, write_folder(tmp_path_factory.mktemp("graph"), repos=repos, actors=actors, relationships=edges))
+        folder = write_folder(tmp_path_factory.mktemp("graph"), repos=repos, actors=actors, relationships=edges)
+        return read_graph(spark, folder)
 
     return make

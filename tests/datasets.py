@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 _INSTANT = pa.timestamp("us", "UTC")
-_NAMES = pa.list_(pa.string())
 _CHANGE = {"change_id": pa.int64(), "changed_at": _INSTANT, "logged_at": _INSTANT, "op": pa.string()}
 _REPO = {"id": pa.int64(), "repo_name": pa.string(), "influence": pa.float64()}
 _EDGE = {"src": pa.int64(), "dst": pa.int64(), "weight": pa.float64()}
@@ -21,7 +20,8 @@ COLUMNS = {
     "edge_export": dict.fromkeys(["from_id", "to_id", "strength", "remark"], pa.string()),
     "network_requests": {"request_id": pa.int64(), "requested_at": _INSTANT, "logged_at": _INSTANT}
     | dict.fromkeys(["kind", "owner", "repo"], pa.string()),
-    "edge_lookups": {"lookup_id": pa.int64(), "vertex_label": pa.string(), "source_names": _NAMES, "target_names": _NAMES},
+    "edge_lookups": {"lookup_id": pa.int64(), "vertex_label": pa.string()}
+    | dict.fromkeys(["source_names", "target_names"], pa.list_(pa.string())),
     "relationship_changes": _CHANGE | _EDGE,
     "repo_changes": _CHANGE | _REPO,
 }
@@ -29,7 +29,7 @@ COLUMNS = {
 _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.5]
 _ODD_NAMES = [
     *[None, None, "", " ", "/", "a/b", "a/b", "A/B", " a/b ", "a/c", "noslash", "a/b/c", "/x", "x/"],
-    *["é/é", "é/é", "É/é", "😀/😀", "Ａ/Ａ", "😀/a", 'q/"\\', "n/a\nb c", "o/null", "long/" + "x" * 300],
+    *["é/é", "e\u0301/é", "É/é", "😀/😀", "Ａ/Ａ", "😀/a", 'q/"\\', "n/a\nb\u2028c", "o/null", "long/" + "x" * 300],
 ]
 
 
@@ -75,7 +75,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     edges = [edge for edge in edges if edge[0] not in {1, 47, *odd_sources} and not {50, 1050} & set(edge[:2])]
     edges += [(source, 1, number) for source, number in zip(odd_sources, _ODD_NUMBERS * 2, strict=True)]
     edges += [(47, 7001, 2.5), (47, 7002, -2.5), (3, 4, -0.25), (5, 6, 0.0)]
-    edges += [(vertex + 1, vertex, 1.0) for vertex in range(200, 225)] + [(200, 0, 1.0), (300, 301, 1.0), (301, 300, 2.0)]
+    edges += [(vertex + 1, vertex, 1.0) for vertex in range(200, 225)]
+    edges += [(200, 0, 1.0), (300, 301, 1.0), (301, 300, 2.0)]
     edges += [(actor, repo, 1.0) for repo in range(210, 216) for actor in range(1020, 1023 + repo % 3)]
     edges += rng.sample(edges, 120)
 
@@ -83,6 +84,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     repos += [(vertex, f"tail/t{vertex}", -2.0) for vertex in [*range(200, 226), 300, 301]]
     changes = _changes(rng, 400, lambda: (*rng.choice(edges[::9] + [(3, 50), (1003, 50)] * 3)[:2], score()))
     changes.append((9000, minute(9000), minute(0), "delete", 300, 301, None))
+    changing_ids = [0] * 12 + [*range(20), 500, 501, 502]
     return {
         "repos": repos,
         "actors": list(zip(actor_ids, logins, strict=True)),
@@ -91,7 +93,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "network_requests": _requests(rng, [name for _, name, _ in repos if name and "/" in name]),
         "edge_lookups": _lookups(rng, repo_names + logins + ["nobody"]),
         "relationship_changes": changes,
-        "repo_changes": _changes(rng, 200, lambda: (rng.choice([0] * 12 + [*range(20), 500, 501, 502]), rng.choice(_ODD_NAMES[:9]), score())),
+        "repo_changes": _changes(rng, 200, lambda: (rng.choice(changing_ids), rng.choice(_ODD_NAMES[:9]), score())),
     }
 
 
@@ -99,7 +101,8 @@ def _export(rng: random.Random) -> list[tuple]:
     good_weights = ["2", "2.", ".5", "1E+2", " 3.25 ", "+1e-1"]
     rows = [(str(rng.randrange(25)), f"+00{rng.randrange(30)}", rng.choice(good_weights), None) for _ in range(120)]
     odd_ids = [None, "", " 12", "12 ", "12\n", "12.0", "1E3", "+", "１２", "9223372036854775808", "-9223372036854775808"]
-    odd_weights = [None, "", ".", "1,5", "inf", "nan", "1d", "0x1p3", "1e", "NaN", "-NaN", " -Infinity", "+Infinity", "1e999", "0"]
+    odd_weights = [None, "", ".", "1,5", "inf", "nan", "1d", "0x1p3", "1e"]
+    odd_weights += ["NaN", "-NaN", " -Infinity", "+Infinity", "1e999", "0"]
     rows += [(text, "1", "1", "odd source") for text in odd_ids] + [("1", text, "x", "odd target") for text in odd_ids]
     rows += [(str(100 + n), str(200 + n), text, "odd weight") for n, text in enumerate(odd_weights)]
     rows += [("50", "51", "3", None), ("50", "51", "-1", None), ("50", "52", "-2", None), ("52", "53", "1", None)]
@@ -107,7 +110,8 @@ def _export(rng: random.Random) -> list[tuple]:
 
 
 def _requests(rng: random.Random, names: list[str]) -> list[tuple]:
-    typos = ["HUB/Main ", "hub/mai", "hub/mainn", "hub/mein", "ub/main", "hub/mian", "😀/😁", "a/", "é/e", "junk/" + "z" * 900]
+    typos = ["HUB/Main ", "hub/mai", "hub/mainn", "hub/mein", "ub/main", "hub/mian"]
+    typos += ["😀/😁", "a/", "é/e", "junk/" + "z" * 900]
     rows = []
     for request_id in range(600):
         owner, repo = rng.choice(names + typos + ["hub/main"] * 40 + ["tail/t301"] * 4).split("/", 1)
@@ -127,6 +131,9 @@ def _lookups(rng: random.Random, names: list[str | None]) -> list[tuple]:
 
 def _changes(rng: random.Random, count: int, payload) -> list[tuple]:
     ops = ["upsert"] * 7 + ["delete"] * 3 + ["touch", "DELETE"]
-    rows = [(n, minute(60 * rng.randrange(30)), minute(rng.randrange(3000)), rng.choice(ops), *payload()) for n in range(count)]
+    rows = [
+        (change_id, minute(60 * rng.randrange(30)), minute(rng.randrange(3000)), rng.choice(ops), *payload())
+        for change_id in range(count)
+    ]
     rng.shuffle(rows)
     return rows + rng.sample(rows, count // 10)

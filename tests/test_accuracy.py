@@ -42,12 +42,12 @@ def test_documents_parse_back_to_the_networks(folder, result):
         return number if number is not None and math.isfinite(number) else None
 
     nested = {row[:2]: row[2:] for row in sql_rows(folder, networks_sql.NETWORK_NEST)}
-    assert sorted(row[:2] for row in rows_of(result)) == sorted(row[:2] for row in sql_rows(folder, requests_sql.SEED_KEYS))
+    assert_rows(result.select(["kind", "seed"]), (row[:2] for row in sql_rows(folder, requests_sql.SEED_KEYS)))
     for kind, seed, node_count, edge_count, text in rows_of(result):
         nodes, edges, *_ = nested.get((kind, seed), ((), ()))
         chart = {
             "nodes": [{"name": name, "value": finite(value)} for name, value in nodes],
-            "edges": [{"source": source, "target": target, "weight": finite(weight)} for source, target, weight in edges],
+            "edges": [{"source": a, "target": b, "weight": finite(weight)} for a, b, weight in edges],
         }
         assert json.loads(text) == (chart if nodes else {"error": "No valid data"})
         assert (node_count, edge_count, len(text.splitlines())) == (len(nodes), len(edges), 1)
@@ -55,7 +55,8 @@ def test_documents_parse_back_to_the_networks(folder, result):
 
 @checks(ranking.pagerank_to_tolerance)
 def test_scores_are_within_the_tolerance_of_their_limit(folder, result):
-    assert_rows(result, brute_force.pagerank(sql_rows(folder, POSITIVE_EDGES), iterations=400).items(), tolerance=0.0099)
+    limit = brute_force.pagerank(sql_rows(folder, POSITIVE_EDGES), iterations=400)
+    assert_rows(result, limit.items(), tolerance=0.0099)
 
 
 @checks(structure.strong_components)
@@ -88,7 +89,8 @@ def test_layout_keeps_links_short_and_repositories_apart(folder, result):
     points = np.array(list(at.values()))
     assert 0 < points.min() and points.max() < 1 and points.std(axis=0).min() > 0.2
     by_chance = np.linalg.norm(points - np.random.default_rng(0).permutation(points), axis=1).mean()
-    ratio = np.average([math.dist(at[src], at[dst]) for src, dst, _ in edges], weights=[e[2] for e in edges]) / by_chance
+    lengths = [math.dist(at[src], at[dst]) for src, dst, _ in edges]
+    ratio = np.average(lengths, weights=[weight for *_, weight in edges]) / by_chance
     assert ratio < 0.6
 
 
@@ -106,16 +108,19 @@ def test_developer_estimates(folder, result):
 @checks(estimates.approx_two_hop_audience)
 def test_audience_estimates(folder, result):
     into = brute_force.neighbours(sql_rows(folder, "SELECT dst, src FROM relationships"), directed=True)
-    exact = {repo: len({repo}.union(into[repo], *(into[other] for other in into[repo]))) for repo in ids(folder, "repos")}
+    exact = {
+        repo: len({repo}.union(into[repo], *(into[other] for other in into[repo]))) for repo in ids(folder, "repos")
+    }
     assert share_within(dict(rows_of(result)), exact, 0.05, 1) == 1
 
 
 @checks(estimates.approx_weight_quantiles)
 def test_quantiles_are_within_their_rank_error(folder, result):
-    label = "CASE WHEN {0} IN (SELECT id FROM repos) THEN 'repo' WHEN {0} IN (SELECT id FROM actors) THEN 'actor' ELSE 'unknown' END"
-    statement = f"SELECT {label.format('src')}, {label.format('dst')}, list(weight) FROM relationships WHERE isfinite(weight)"
-    groups = {row[:2]: np.array(row[2]) for row in sql_rows(folder, f"{statement} GROUP BY 1, 2")}
-    assert sorted(row[:3] for row in rows_of(result)) == [(*key, p) for key in sorted(groups) for p in (25, 50, 75, 90, 99)]
+    label = "if({0} IN (SELECT id FROM repos), 'repo', if({0} IN (SELECT id FROM actors), 'actor', 'unknown'))"
+    labels = f"{label.format('src')}, {label.format('dst')}"
+    statement = f"SELECT {labels}, list(weight) FROM relationships WHERE isfinite(weight) GROUP BY 1, 2"
+    groups = {row[:2]: np.array(row[2]) for row in sql_rows(folder, statement)}
+    assert_rows(result.select([0, 1, 2]), [(*key, percentile) for key in groups for percentile in (25, 50, 75, 90, 99)])
     for source, target, percentile, count, weight in rows_of(result):
         weights = groups[source, target]
         assert count == len(weights) and weight in weights
@@ -129,7 +134,8 @@ def test_heavy_vertices_are_all_found(folder, result):
     exact = Counter(key for src, dst in edges for key in (("src", src), ("dst", dst)))
     found = {(side, vertex): count for side, vertex, count in rows_of(result)}
     assert found.keys() >= {key for key, count in exact.items() if count >= 0.0005 * len(edges)}
-    assert all(exact[key] >= 0.0004 * len(edges) and 0 <= exact[key] - found[key] <= 0.0001 * len(edges) for key in found)
+    assert all(exact[key] >= 0.0004 * len(edges) for key in found)
+    assert all(0 <= exact[key] - found[key] <= 0.0001 * len(edges) for key in found)
 
 
 @checks(estimates.approx_developer_betweenness)
@@ -152,7 +158,9 @@ def test_influence_model_matches_a_degree_baseline_on_held_out_rows(folder, resu
         assert split == ("missing" if not usable else "train" if repo % 5 else "test") and 0 <= estimate < math.inf
 
     def logs(wanted):
-        return np.log1p([(math.e - 1, *(d[repo] for d in degrees), *values) for repo, split, *values in rows if split == wanted])
+        """Columns: 1, then the logarithms of both degrees, of the influence and of the estimate."""
+        chosen = [(repo, values) for repo, split, *values in rows if split == wanted]
+        return np.array([(1, *np.log1p([degrees[0][repo], degrees[1][repo], *values])) for repo, values in chosen])
 
     train, test = logs("train"), logs("test")
     baseline = test[:, :3] @ np.linalg.lstsq(train[:, :3], train[:, 3])[0]
@@ -174,12 +182,14 @@ def test_recommendations_beat_popularity(folder, result):
     known, later, repos = pairs_between(folder, "actors", "repos"), set(sql_rows(folder, UPSERTS)), ids(folder, "repos")
     assert_ranked_lists(result, known, later)
     actors, popularity = Counter(actor for actor, _ in known), Counter(repo for _, repo in known)
-    assert Counter(result["actor_id"].to_pylist()) == {actor: min(10, len(repos) - count) for actor, count in actors.items()}
+    lengths = {actor: min(10, len(repos) - count) for actor, count in actors.items()}
+    assert Counter(result["actor_id"].to_pylist()) == lengths
 
     possible = [(actor, repo) for actor, repo in later - known if actor in actors and repo in repos]
     if len(possible) >= 100:
         popular = sorted(repos, key=lambda repo: (-popularity[repo], repo))
-        baseline = sum(repo in [r for r in popular[: 10 + actors[a]] if (a, r) not in known][:10] for a, repo in possible)
+        offers = {a: [repo for repo in popular[: 10 + actors[a]] if (a, repo) not in known][:10] for a, _ in possible}
+        baseline = sum(repo in offers[actor] for actor, repo in possible)
         ratio = sum(result["hit"].to_pylist()) / baseline
         assert ratio >= 1.25
 
@@ -204,7 +214,8 @@ def test_predicted_partners_keep_up_with_common_neighbours(folder, result):
 
 @checks(models.repo_embeddings)
 def test_linked_repositories_have_closer_vectors(folder, result):
-    links, vector = brute_force.neighbours(sql_rows(folder, REPO_EDGES)), {repo: np.array(v) for repo, v in rows_of(result)}
+    links = brute_force.neighbours(sql_rows(folder, REPO_EDGES))
+    vector = {repo: np.array(v) for repo, v in rows_of(result)}
     assert vector.keys() == links.keys()
     assert all(v.shape == (32,) and np.linalg.norm(v) == pytest.approx(1) for v in vector.values())
     drawn = np.random.default_rng(0).choice(list(vector), (20_000, 2)).tolist()
@@ -215,13 +226,16 @@ def test_linked_repositories_have_closer_vectors(folder, result):
 
 @checks(models.repo_segments)
 def test_segments_are_nearly_as_tight_as_the_best_of_ten_runs(folder, result):
-    from_actors, from_repos = ({(a, b) for a, b in pairs_between(folder, t, "repos") if a != b} for t in ("actors", "repos"))
+    from_actors, from_repos = (
+        {(a, b) for a, b in pairs_between(folder, table, "repos") if a != b} for table in ("actors", "repos")
+    )
     counters = Counter(b for _, b in from_actors), Counter(b for _, b in from_repos), Counter(a for a, _ in from_repos)
     assert_rows(result.drop_columns("segment"), [(repo, *(c[repo] for c in counters)) for repo in ids(folder, "repos")])
     rows = np.array([row[1:] for row in rows_of(result)])
     assert set(rows[:, 3]) <= set(range(8)) and len(np.unique(rows, axis=0)) == len(np.unique(rows[:, :3], axis=0))
     points = np.log1p(rows[:, :3])
-    ratio = brute_force.cluster_cost(points, rows[:, 3]) / min(brute_force.kmeans_cost(points, 8, seed) for seed in range(10))
+    best = min(brute_force.kmeans_cost(points, 8, seed) for seed in range(10))
+    ratio = brute_force.cluster_cost(points, rows[:, 3]) / best
     assert ratio <= 1.5
 
 

@@ -11,7 +11,9 @@ from tests.compare import assert_same_table, run_sql
 
 def statement_of(job):
     module = f"{job.__module__}_sql"
-    return getattr(importlib.import_module(module), job.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if statement_of(job)])

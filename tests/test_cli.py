@@ -33,7 +33,9 @@ def test_pagerank_from_table_to_table(spark, run):
     assert_rows(spark.table("cli_scores"), [(1, 1.0), (2, 0.8), (3, 0.4)])
 
 
-@pytest.mark.parametrize("arguments", ["", "-it a", "-it a -ot b --colour red", "-it a -ot b -iter 0", "-it a -ot b -p half"])
+@pytest.mark.parametrize(
+    "arguments", ["", "-it a", "-it a -ot b --colour red", "-it a -ot b -iter 0", "-it a -ot b -p half"]
+)
 def test_pagerank_refuses_missing_unknown_and_bad_options(run, arguments):
     with pytest.raises(SystemExit) as stop:
         run("pagerank", *arguments.split())

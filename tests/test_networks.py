@@ -62,7 +62,9 @@ def test_namesakes_are_pooled(make_graph):
     )
 
 
-@pytest.mark.parametrize(("fifth", "guard", "keeps_edge"), [("c/d", False, True), ("c/d", True, False), ("c/😀", True, True)])
+@pytest.mark.parametrize(
+    ("fifth", "guard", "keeps_edge"), [("c/d", False, True), ("c/d", True, False), ("c/😀", True, True)]
+)
 def test_name_length_guard_counts_utf16_units(make_graph, fifth, guard, keeps_edge):
     repos = [*REPOS, (7, "a/b", 1.0), (8, fifth, 1.0)]
     graph = make_graph(repos, edges=edges("2>1:9 3>1:8 4>1:7 7>1:6 8>1:5 5>1:4 7>5:2 8>5:3"))
@@ -105,7 +107,9 @@ def plain_repo_network(repos, links, k):
             if name[src] not in [seed, *names[: pos - 1]]:
                 yield seed, "node", pos, name[src], None, influence[src]
                 yield seed, "spoke", pos, seed, name[src], weight
-            yield from ((seed, "peer", pos, name[a], name[b], w) for a, b, w in named if name[a] == name[src] and name[b] in names[pos:])
+            for start, end, value in named:
+                if name[start] == name[src] and name[end] in names[pos:]:
+                    yield seed, "peer", pos, name[start], name[end], value
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)

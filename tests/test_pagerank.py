@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from repoweave import pagerank_job, weighted_pagerank
-from repoweave.operators import pagerank
+from repoweave.operators import pagerank, rank_tables
 from repoweave.operators.coercion import edge_coerce
 from tests import brute_force
 from tests.compare import assert_rows
@@ -60,7 +60,11 @@ def test_single_steps_compose(make_graph):
 
 @pytest.mark.parametrize(
     ("values", "edge"),
-    [("'1', '2', '1e2', 'extra'", (1, 2, 100.0)), ("1Y, 2BD, 0.1F", (1, 2, 0.1)), ("1 AS `a.b`, 2 AS `a.b`, 3", (1, 2, 3.0))],
+    [
+        ("'1', '2', '1e2', 'extra'", (1, 2, 100.0)),
+        ("1Y, 2BD, 0.1F", (1, 2, 0.1)),
+        ("1 AS `a.b`, 2 AS `a.b`, 3", (1, 2, 3.0)),
+    ],
 )
 def test_columns_are_read_by_position_through_their_text(spark, values, edge):
     assert_rows(edge_coerce(spark.sql(f"SELECT {values}")), [edge], tolerance=0)
@@ -105,15 +109,16 @@ def test_job_refuses_bad_options(spark, namespace):
 
 def test_resuming_steps_over_a_half_written_save_and_refuses_another_run_s(spark, make_graph, tmp_path):
     rows = make_graph(edges=SOURCE_AND_DEAD_END).edges
-    pagerank.resumable_pagerank(rows, pagerank.score_table(spark, tmp_path), iterations=5, save_every=2, stop_after=3)
+    first_sitting = rank_tables.score_table(spark, tmp_path)
+    rank_tables.resumable_pagerank(rows, first_sitting, iterations=5, save_every=2, stop_after=3)
     spark.sql("SELECT 2L AS id, 99D AS pagerank").write.parquet(str(tmp_path / "commit=3"))
 
-    progress = pagerank.score_table(spark, tmp_path)
+    progress = rank_tables.score_table(spark, tmp_path)
     assert progress.notes()["done"] == 3
     for other_rows, reset_prob, iterations in [(rows.union(rows), 0.15, 5), (rows, 0.2, 5), (rows, 0.15, 6)]:
-        with pytest.raises(pagerank.ProgressMismatch):
-            pagerank.resumable_pagerank(other_rows, progress, reset_prob, iterations)
-    resumed = pagerank.resumable_pagerank(rows.repartition(2), progress, iterations=5)
+        with pytest.raises(rank_tables.ProgressMismatch):
+            rank_tables.resumable_pagerank(other_rows, progress, reset_prob, iterations)
+    resumed = rank_tables.resumable_pagerank(rows.repartition(2), progress, iterations=5)
     assert_rows(resumed, brute_force.pagerank(SOURCE_AND_DEAD_END, iterations=5).items())
 
 

@@ -1,6 +1,6 @@
 """Hot keys are spread over tasks, and the results stay whole."""
 
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,7 +40,8 @@ def test_joining_a_hot_group_to_its_total_is_split_even_before_an_aggregate(as_i
 def test_running_totals_carry_across_ranges(as_if_large, group):
     rows = sorted(rows_of(skewed(as_if_large, 3000)), key=lambda row: -row[1])
     groups = [[row for row in rows if row[0] == key] for key in {row[0] for row in rows}] if group else [rows]
-    expected = [(*row, total) for members in groups for row, total in zip(members, accumulate(r[1] for r in members), strict=True)]
+    totals = chain.from_iterable(accumulate(amount for _, amount in members) for members in groups)
+    expected = [(*row, total) for row, total in zip(chain(*groups), totals, strict=True)]
     assert_rows(running_totals(skewed(as_if_large, 3000), group, [F.desc("id")], total=F.col("id")), expected)
 
 

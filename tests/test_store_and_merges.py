@@ -12,12 +12,14 @@ from tests.examples import ACTORS, EDGES, REPOS, edges
 
 
 def both_kinds(spark, *seeds):
-    return spark.createDataFrame([(kind, seed) for kind in ("repo", "developer") for seed in seeds], "kind STRING, seed STRING")
+    rows = [(kind, seed) for kind in ("repo", "developer") for seed in seeds]
+    return spark.createDataFrame(rows, "kind STRING, seed STRING")
 
 
 def log(spark, name, *changes):
     """A change log from ``(change_id, minute, op, values...)``."""
-    return spark.createDataFrame([(number, minute(at), minute(at), *rest) for number, at, *rest in changes], SCHEMAS[name])
+    rows = [(change_id, minute(at), minute(at), *rest) for change_id, at, *rest in changes]
+    return spark.createDataFrame(rows, SCHEMAS[name])
 
 
 def test_store_keeps_what_it_has_and_stores_nothing_empty(spark, make_graph, tmp_path):
@@ -27,7 +29,10 @@ def test_store_keeps_what_it_has_and_stores_nothing_empty(spark, make_graph, tmp
     fetched = store.fetch(make_graph(REPOS, ACTORS, edges("5>1:1")), wanted)
 
     assert_rows(fetched.select("seed", "stored_run"), [("o/hub", 1), ("o/hub", 1)])
-    assert_rows(network_sizes(store.read()), [("RepoService_RepoNetwork_o/hub", 4, 5), ("RepoService_DeveloperNetwork_o/hub", 3, 2)])
+    assert_rows(
+        network_sizes(store.read()),
+        [("RepoService_RepoNetwork_o/hub", 4, 5), ("RepoService_DeveloperNetwork_o/hub", 3, 2)],
+    )
     assert_rows(graph_status(graph, store.read()), [(6, 4, 18, 2, 7, 7)])
     assert_rows(graph_status(graph), [(6, 4, 18, 0, 0, 0)])
     with pytest.raises(ValueError, match="30 candidates"):
@@ -38,7 +43,8 @@ def test_refresh_rewrites_only_what_differs_and_can_be_repeated(spark, make_grap
     store, wanted = NetworkStore(spark, tmp_path), both_kinds(spark, "o/hub", "o/out", "o/lonely")
     store.add_missing(make_graph(REPOS, ACTORS, EDGES), wanted)
     gone, new = edges("1>5:99 2>3:3 103>101:1"), edges("2>6:1")
-    after, pairs = make_graph(REPOS, ACTORS, [e for e in EDGES if e not in gone] + new), make_graph(edges=gone + new).edges
+    after = make_graph(REPOS, ACTORS, [e for e in EDGES if e not in gone] + new)
+    pairs = make_graph(edges=gone + new).edges
 
     assert_rows(
         store.refresh(after, pairs, wanted),
@@ -56,11 +62,11 @@ def test_refresh_rewrites_only_what_differs_and_can_be_repeated(spark, make_grap
 
 def test_late_and_repeated_edge_changes_have_no_effect(spark, make_graph, tmp_path):
     table, snapshot = edge_table(spark, tmp_path), make_graph(edges=edges("1>2:1 1>2:2 1>3:1 1>4:1 1>4:1")).edges
-    first = log(spark, "relationship_changes", (5, 9, "upsert", 1, 2, None), (6, 9, "delete", 1, 3, None), (7, 9, "DELETE", 1, 4, None))
-    late = log(spark, "relationship_changes", (4, 9, "upsert", 1, 2, 7.0), (8, 1, "upsert", 1, 3, 7.0), (9, 1, "upsert", 8, 9, 7.0))
+    first = [(5, 9, "upsert", 1, 2, None), (6, 9, "delete", 1, 3, None), (7, 9, "DELETE", 1, 4, None)]
+    late = [(4, 9, "upsert", 1, 2, 7.0), (8, 1, "upsert", 1, 3, 7.0), (9, 1, "upsert", 8, 9, 7.0)]
     for batch in (first, late, first):
         table.start_from(snapshot)
-        table.merge(batch)
+        table.merge(log(spark, "relationship_changes", *batch))
     assert_rows(table.current(), [(1, 2, None, 5), (1, 4, 1.0, None), (1, 4, 1.0, None), (8, 9, 7.0, 9)])
     assert_rows(table.set_aside.read().select("change_id", "op"), [(7, "DELETE")])
 

@@ -4,27 +4,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from repoweave import read_graph
-from repoweave.plans import streams_sql
+from repoweave.plans import streams_sql as sql
 from repoweave.sources.streams import read_log_stream, replay_log
 from repoweave.streaming.changes import MergeRelationships, TrackGraphCounts, TrackTopDevelopers
 from repoweave.streaming.requests import CountRequests, GroupBursts, StoreRequestedNetworks
 from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.datasets import minute, write_table
 
-REQUESTS, EDGE_CHANGES = ["network_requests"], ["relationship_changes"]
+REQUESTS, CHANGES = ["network_requests"], ["relationship_changes"]
 
 JOBS = {
-    "networks": (StoreRequestedNetworks, REQUESTS, streams_sql.STREAM_NETWORK_STORE),
-    "counts": (lambda graph, path: CountRequests(graph.repos, path), REQUESTS, streams_sql.STREAM_REQUEST_COUNTS),
-    "bursts": (lambda graph, path: GroupBursts(graph.spark, path), REQUESTS, streams_sql.STREAM_REQUEST_BURSTS),
-    "pairs": (lambda graph, path: MergeRelationships(graph.spark, path), EDGE_CHANGES, streams_sql.STREAM_RELATIONSHIP_MERGE),
-    "developers": (TrackTopDevelopers, EDGE_CHANGES, streams_sql.STREAM_TOP_DEVELOPERS),
-    "status": (TrackGraphCounts, ["repo_changes", *EDGE_CHANGES], streams_sql.STREAM_GRAPH_STATUS),
+    "networks": (StoreRequestedNetworks, REQUESTS, sql.STREAM_NETWORK_STORE),
+    "counts": (lambda graph, path: CountRequests(graph.repos, path), REQUESTS, sql.STREAM_REQUEST_COUNTS),
+    "bursts": (lambda graph, path: GroupBursts(graph.spark, path), REQUESTS, sql.STREAM_REQUEST_BURSTS),
+    "pairs": (lambda graph, path: MergeRelationships(graph.spark, path), CHANGES, sql.STREAM_RELATIONSHIP_MERGE),
+    "developers": (TrackTopDevelopers, CHANGES, sql.STREAM_TOP_DEVELOPERS),
+    "status": (TrackGraphCounts, ["repo_changes", *CHANGES], sql.STREAM_GRAPH_STATUS),
 }
 
 
 @pytest.mark.parametrize(("make_job", "logs", "statement"), JOBS.values(), ids=JOBS)
-def test_a_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, folders, tmp_path, make_job, logs, statement):
+def test_a_stored_but_unacknowledged_batch_is_not_doubled(spark, folders, tmp_path, make_job, logs, statement):
     folder, handled = folders("awkward"), []
 
     def run(stop_after_first_batch):
@@ -52,7 +52,8 @@ def test_a_late_request_joins_two_bursts_and_a_redelivery_counts_once(spark, tmp
     def deliver(name, *requests):
         rows = [(request_id, minute(at), minute(at), "repo", "o", "hub") for request_id, at in requests]
         write_table(tmp_path / "inbox" / f"{name}.parquet", "network_requests", rows)
-        return GroupBursts(spark, tmp_path / "job").catch_up(read_log_stream(spark, tmp_path / "inbox", "network_requests"))
+        stream = read_log_stream(spark, tmp_path / "inbox", "network_requests")
+        return GroupBursts(spark, tmp_path / "job").catch_up(stream)
 
     assert deliver("first", (1, 0), (2, 60), (3, 90.001)).count() == 3
     assert_rows(

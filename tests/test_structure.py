@@ -8,8 +8,9 @@ import pytest
 
 from repoweave.operators.betweenness import developer_betweenness
 from repoweave.operators.communities import repo_communities
-from repoweave.operators.components import connected_components, strong_components
+from repoweave.operators.components import connected_components
 from repoweave.operators.similarity import similar_repos
+from repoweave.operators.strong_components import find_strong_components
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 
@@ -33,7 +34,8 @@ def test_a_chain_of_thousands_is_one_component(make_graph):
 
 def test_long_cycles_joined_one_way_stay_apart(make_graph):
     edges = weighted([*pairwise([*range(300), 0]), *pairwise([*range(300, 400), 300]), (7, 307)])
-    assert_rows(strong_components(make_graph(repos(range(401)), edges=edges)), brute_force.strong_components(range(401), edges))
+    found = find_strong_components(make_graph(repos(range(401)), edges=edges))
+    assert_rows(found, brute_force.strong_components(range(401), edges))
 
 
 def test_betweenness_of_stars_among_many_isolated_pairs(make_graph):
@@ -52,7 +54,8 @@ def test_equally_short_paths_share_the_credit(make_graph):
 
 def test_cliques_on_a_ring_become_the_communities(make_graph):
     cliques = [range(start, start + 8) for start in range(0, 48, 8)]
-    pairs = [pair for clique in cliques for pair in combinations(clique, 2)] + [(c[0], (c[0] + 9) % 48) for c in cliques]
+    pairs = [pair for clique in cliques for pair in combinations(clique, 2)]
+    pairs += [(clique[0], (clique[0] + 9) % 48) for clique in cliques]
     found = repo_communities(make_graph(repos(range(48)), edges=weighted(pairs)))
     assert_rows(found, [(vertex, clique[0], 8) for clique in cliques for vertex in clique])
 
@@ -61,7 +64,8 @@ def test_cliques_on_a_ring_become_the_communities(make_graph):
 def test_similar_repos_miss_no_pair(make_graph, threshold):
     rng = random.Random(3)
     teams = {repo: set(rng.sample(range(1000, 1014), rng.randint(1, 12))) for repo in range(120)}
-    graph = make_graph(repos(teams), actors(range(1000, 1014)), weighted((a, repo) for repo in teams for a in teams[repo]))
+    work = weighted((actor, repo) for repo, team in teams.items() for actor in team)
+    graph = make_graph(repos(teams), actors(range(1000, 1014)), work)
     overlaps = ((a, b, len(teams[a] & teams[b]), len(teams[a] | teams[b])) for a, b in combinations(teams, 2))
     expected = [(a, b, shared, shared / either) for a, b, shared, either in overlaps if shared / either >= threshold]
     assert_rows(similar_repos(graph, threshold, min_developers=1), expected)
