@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from repoweave.functions.numbers import is_finite
 from repoweave.model import NETWORK_SIZE, Graph
 from repoweave.operators.edges import edges_between, positive_edges
-from repoweave.operators.skew import running_totals, spread_join, top_k, with_group_totals
+from repoweave.operators.skew import running_totals, spread_join, top_k
 
 # One half, less a margin for rounding in the sums.
 _HALF = 0.499999999
@@ -27,9 +27,12 @@ def developer_concentration(graph: Graph) -> DataFrame:
     ``concentration`` is the sum of their squared shares of its weight, and ``bus_factor`` the fewest
     developers that hold half of it.
     """
-    totalled = with_group_totals(_effort(graph, F.sum("weight")), "repo_id", total=F.sum("weight"))
-    shares = totalled.selectExpr("repo_id", "actor_id", "weight / total AS share")
-    ranked = running_totals(shares, "repo_id", [F.desc("share"), "actor_id"], held=F.col("share"))
+    effort = _effort(graph, F.sum("weight"))
+    summed = running_totals(effort, "repo_id", [F.desc("weight"), "actor_id"], so_far=F.col("weight"))
+    totals = summed.groupBy("repo_id").agg(F.sum("weight").alias("total"))
+    ranked = spread_join(summed, totals, "repo_id").selectExpr(
+        "repo_id", "weight / total AS share", "so_far / total AS held"
+    )
     return ranked.groupBy("repo_id").agg(
         F.count("*").alias("developers"),
         F.max("share").alias("top_share"),

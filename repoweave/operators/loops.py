@@ -14,9 +14,10 @@ from repoweave.sources.scratch import Saved, Trail, enable_checkpoints, material
 # Steps chained into one job. More saves writes; fewer keeps plans small and lost work cheap to redo.
 STEPS_PER_JOB = 10
 
-# Below the first figure a task costs more to start than to run; the second bounds a task's memory.
-_MIN_EDGES_PER_TASK = 20_000
-_MAX_EDGES_PER_TASK = 8_000_000
+# A task with fewer edges than the least costs more to start than to run; the most bounds its memory.
+_LEAST_EDGES_PER_TASK = 20_000
+_USUAL_EDGES_PER_TASK = 500_000
+_MOST_EDGES_PER_TASK = 8_000_000
 
 # No source with fewer edges than this is worth cutting into shards.
 _MIN_HUB_EDGES = 1_000
@@ -38,7 +39,7 @@ class GraphLoop:
     a copy of its state. A lost executor rebuilds its part from the written edges and the last saved
     state. Repeated pairs should be merged beforehand, as copies cannot be told apart for sharding.
 
-    ``large_state`` is for states with many rows per vertex. They use every configured partition, and
+    ``large_state`` is for states with many rows per vertex. They always use every core, and
     are merged with the sorted edges, which can spill, instead of being held in a hash table.
     """
 
@@ -135,9 +136,15 @@ def _chain(state: DataFrame, step: Step, times: int) -> DataFrame:
 
 
 def _partition_count(spark: SparkSession, edges: int, large_state: bool) -> int:
+    """A small graph gets a partition per core at most, a large one the configured number at least."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    worthwhile = configured if large_state else min(configured, math.ceil(edges / _MIN_EDGES_PER_TASK))
-    return max(2, worthwhile, math.ceil(edges / _MAX_EDGES_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    return max(
+        2,
+        cores if large_state else min(cores, math.ceil(edges / _LEAST_EDGES_PER_TASK)),
+        min(configured, math.ceil(edges / _USUAL_EDGES_PER_TASK)),
+        math.ceil(edges / _MOST_EDGES_PER_TASK),
+    )
 
 
 def _fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:

@@ -143,7 +143,9 @@ def _candidates_and_edges(
     """
     targets = ranking.seed_vertices(graph, seeds, seed_label)
     neighbors = ranking.edges_into(graph, targets, kinds)
-    candidates = ranking.top_candidates(neighbors if seed_label == "repo" else neighbors.where("name <> seed"), k)
+    if seed_label == "actor":
+        neighbors = neighbors.where("name <> seed")
+    candidates = ranking.top_candidates(neighbors, k)
     vertices = ranking.member_vertices(graph, kinds)
     if seeds is None or targets.count() * k >= graph.vertices(seed_label).count():
         return candidates, named_edges(graph.edges, vertices, "kind")
@@ -164,20 +166,28 @@ def _peers(candidates: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _seed_node() -> Column:
-    return _element(F.expr("kind = 'repo' AND pos = 1"), "node", "0", "seed", "NULL", "seed_influence")
+    node = _element("node", pos=F.lit(0), source="seed", target=None, value=F.col("seed_influence"))
+    return F.when(F.expr("kind = 'repo' AND pos = 1"), node)
 
 
 def _neighbor_node() -> Column:
-    return _element(ranking.is_member(), "node", "pos", "name", "NULL", "if(kind = 'repo', influence, weight)")
+    value = F.expr("if(kind = 'repo', influence, weight)")
+    return F.when(ranking.is_member(), _element("node", pos=F.col("pos"), source="name", target=None, value=value))
 
 
 def _spoke() -> Column:
-    return _element(ranking.is_member() & F.expr("kind = 'repo'"), "spoke", "pos", "seed", "name", "weight")
+    spoke = _element("spoke", pos=F.col("pos"), source="seed", target="name", value=F.col("weight"))
+    return F.when(F.expr("kind = 'repo'") & ranking.is_member(), spoke)
 
 
-def _element(applies: Column, element: str, pos: str, source: str, target: str, value: str) -> Column:
-    fields = f"'{element}' AS element, {pos} AS pos, {source} AS source, string({target}) AS target, {value} AS value"
-    return F.when(applies, F.expr(f"struct({fields})"))
+def _element(element: str, pos: Column, source: str, target: str | None, value: Column) -> Column:
+    return F.struct(
+        F.lit(element).alias("element"),
+        pos.alias("pos"),
+        F.col(source).alias("source"),
+        (F.col(target) if target else F.lit(None).cast("string")).alias("target"),
+        value.alias("value"),
+    )
 
 
 def _elements(candidates: DataFrame, *elements: Column) -> DataFrame:

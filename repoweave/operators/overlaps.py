@@ -1,4 +1,4 @@
-"""Two ways to find the edges that lie inside groups of vertices, neither of which pairs up a group.
+"""Two ways to find the edges that lie inside groups of vertices without joining a group to itself.
 
 Joining members to their edges on one end alone multiplies a hub's memberships by its degree.
 ``edges_to_lists`` avoids that for short lists, and ``shared_groups`` for groups of any size.

@@ -80,6 +80,7 @@ def running_totals(
     """
     keys = _names(group)
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    # This window sees one subtotal per range, not the rows.
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*keys, "_range")

@@ -5,7 +5,7 @@ from itertools import accumulate, chain
 import pytest
 from pyspark.sql import functions as F
 
-from repoweave.operators.loops import GraphLoop
+from repoweave.operators.loops import GraphLoop, by_target
 from repoweave.operators.overlaps import shared_groups
 from repoweave.operators.sketches import heavy_vertices
 from repoweave.operators.skew import running_totals, top_k, with_group_totals
@@ -65,12 +65,23 @@ def test_a_step_shuffles_its_messages_but_not_the_edges(spark, capsys):
     with GraphLoop(spark.range(100).selectExpr("id AS src", "id % 7 AS dst")) as loop:
         state, shuffles = spark.range(100), []
         for _ in range(3):
-            state = loop.along(state).groupBy(F.col("dst").alias("id")).count()
+            state = by_target(loop.along(state)).count()
             state.explain()
             shuffles.append(capsys.readouterr().out.count("ENSURE_REQUIREMENTS"))
     assert shuffles == [2, 3, 4]
 
 
+def test_a_loop_carries_on_when_its_cached_edges_are_lost(spark):
+    with GraphLoop(spark.range(50).selectExpr("id AS src", "(id + 1) % 50 AS dst")) as loop:
+
+        def hop(state):
+            return by_target(loop.along(state)).count()
+
+        state = loop.advance(spark.range(1), hop, 12).rows
+        spark.catalog.clearCache()
+        assert_rows(loop.advance(state, hop, 21).rows, [(33, 1)])
+
+
 def test_pairs_with_a_hub_cost_no_more_than_their_small_end(as_if_large):
     # Walking the hub's groups for each of its pairs would take ten billion rows.
     spokes = as_if_large.range(1, 100_001)
