@@ -16,6 +16,9 @@ _UNUSUAL_DEVIATIONS = 3.0
 # The spread assumed at least, so that in a uniform population one repository more is no outlier.
 _MIN_DEVIATION = 0.5
 
+# Work counts as half scattered at this many links and collaborators per repository.
+_USUAL_TIES = 4
+
 
 def automation_scores(graph: Graph, threshold: float = 0.5) -> DataFrame:
     """A ``score`` from 0 to 1 for every developer, the evidence behind it, and whether it passes ``threshold``.
@@ -26,28 +29,33 @@ def automation_scores(graph: Graph, threshold: float = 0.5) -> DataFrame:
     * ``reach``: how unusual the number of different owners is that the account works for;
     * ``scatter``: how few links among its repositories, and how few collaborators, it has per repository.
     """
+    log_owners = F.when(F.col("owners") > 0, F.log1p("owners"))
+    figures, usual = measure(_figures(graph), mean=F.avg(log_owners), deviation=F.stddev_pop(log_owners))
+    deviations = (log_owners - F.lit(usual["mean"])) / max(usual["deviation"] or 0.0, _MIN_DEVIATION)
+    ties = F.expr("try_divide(repo_links + collaborators, repos)")
+    signals = figures.withColumns(
+        {
+            "reach": F.zeroifnull(1 / (1 + F.exp(2 * (_UNUSUAL_DEVIATIONS - deviations)))),
+            "scatter": F.zeroifnull(1 / (1 + ties / _USUAL_TIES)),
+        }
+    )
+    scored = signals.withColumn("score", F.col("reach") * F.col("scatter"))
+    return scored.withColumn("automated", F.col("score") >= threshold)
+
+
+def _figures(graph: Graph) -> DataFrame:
+    """Per developer: its ``repos``, their ``owners``, the ``repo_links`` among them, and its ``collaborators``."""
     work = materialize(contributions(graph))
+    # A repository without an owner counts as an owner of its own.
     owners = graph.repos.select(F.col("id").alias("repo_id"), owner_of("repo_name").alias("owner"))
-    breadth = spread_join(work, owners, "repo_id").groupBy("actor_id").agg(
-        F.count("*").alias("repos"), (F.count_distinct("owner") + F.count_if(F.isnull("owner"))).alias("owners")
-    )
+    owner_count = F.count_distinct("owner") + F.count_if(F.isnull("owner"))
+    owned = spread_join(work, owners, "repo_id")
+    breadth = owned.groupBy("actor_id").agg(F.count("*").alias("repos"), owner_count.alias("owners"))
     inside = shared_groups(linked_pairs(graph, "repo"), work.selectExpr("repo_id AS member", "actor_id AS group"))
-    figures = (
+    return (
         graph.actors.withColumnRenamed("id", "actor_id")
         .join(breadth, "actor_id", "left")
         .join(inside.groupBy("group").count().toDF("actor_id", "repo_links"), "actor_id", "left")
         .join(degrees(linked_pairs(graph, "actor")).toDF("actor_id", "collaborators"), "actor_id", "left")
         .fillna(0)
     )
-
-    log_owners = F.when(F.col("owners") > 0, F.log1p("owners"))
-    figures, usual = measure(figures, mean=F.avg(log_owners), deviation=F.stddev_pop(log_owners))
-    deviations = (log_owners - F.lit(usual["mean"])) / max(usual["deviation"] or 0.0, _MIN_DEVIATION)
-    signals = figures.withColumns(
-        {
-            "reach": F.coalesce(1 / (1 + F.exp(2 * (_UNUSUAL_DEVIATIONS - deviations))), F.lit(0.0)),
-            "scatter": F.expr("coalesce(try_divide(repos, repos + (repo_links + collaborators) / 4), 0D)"),
-        }
-    )
-    scored = signals.withColumn("score", F.col("reach") * F.col("scatter"))
-    return scored.withColumn("automated", F.col("score") >= threshold)

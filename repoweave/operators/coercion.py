@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from repoweave.functions.parsing import parse_id, parse_weight
 from repoweave.sources.catalog import require_edge_columns
+from repoweave.sources.scratch import materialize
 
 _FIELDS = ("src", "dst", "weight")
 _TEXTS = tuple(f"{field}_text" for field in _FIELDS)
@@ -45,7 +46,7 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
 
 
 def edge_coerce(table: DataFrame) -> DataFrame:
-    """``(src, dst, weight)`` for every row; the first action on the result fails if one is bad."""
+    """``(src, dst, weight)`` for every row. Fails at once if one is bad, so that no later filter can hide it."""
     message = F.format_string("cannot read %s of the edge (%s, %s, %s)", "bad_field", *_TEXTS)
     checked = F.when(F.col("bad_field").isNull(), True).otherwise(F.raise_error(message))
-    return parse_edges(table).where(checked).select(*_FIELDS)
+    return materialize(parse_edges(table).where(checked).select(*_FIELDS))

@@ -89,7 +89,7 @@ def personalized_pagerank(
     received = F.sum(score * F.col("share")).alias("received")
 
     # Each edge carries its source's demand, so the state is only what each vertex has received.
-    with GraphLoop(edge_shares(edges, out_weight(edges).join(demand, "id", "left"))) as loop:
+    with GraphLoop(edge_shares(edges, demand, "left")) as loop:
 
         def pass_on(state: DataFrame) -> DataFrame:
             return by_target(loop.along(state, "left")).agg(received)
@@ -104,18 +104,19 @@ def out_weight(edges: DataFrame) -> DataFrame:
     return weighted_edges(edges).groupBy("src").sum("weight").toDF("id", "out_weight")
 
 
-def edge_shares(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+def edge_shares(edges: DataFrame, source_values: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """``(src, dst, share)``: the part of its source's score that an edge carries.
 
     Parallel edges of one sign are merged. Those of different signs are not, because an infinite
     score or a zero total turns them into opposite infinities, whose sum is NaN.
 
-    ``sources`` is ``out_weight``, perhaps for fewer ids or with more columns, which the edges then get.
+    ``source_values`` ``(id, ...)`` are joined to the sources, as ``how`` says, at no extra shuffle of the edges.
     """
-    sources = out_weight(edges) if sources is None else sources
     parallel = weighted_edges(edges).groupBy("src", "dst", F.signum("weight").alias("sign"))
-    totalled = spread_join(parallel.agg(F.sum("weight").alias("weight")), sources.withColumnRenamed("id", "src"), "src")
-    return totalled.withColumn("share", ieee_divide("weight", "out_weight")).drop("sign", "weight", "out_weight")
+    merged = parallel.agg(F.sum("weight").alias("weight")).drop("sign")
+    sources = out_weight(merged) if source_values is None else out_weight(merged).join(source_values, "id", how)
+    totalled = spread_join(merged, sources.withColumnRenamed("id", "src"), "src")
+    return totalled.withColumn("share", ieee_divide("weight", "out_weight")).drop("weight", "out_weight")
 
 
 def rank_init(edges: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def rank_init(edges: DataFrame) -> DataFrame:
 
 def rank_contributions(edges: DataFrame, scores: DataFrame) -> DataFrame:
     """``(src, dst, share, contribution)``: how the given ``(id, pagerank)`` flow along their edges."""
-    scored = edge_shares(edges, out_weight(edges).join(scores.select("id", "pagerank"), "id"))
+    scored = edge_shares(edges, scores.select("id", "pagerank"))
     return scored.selectExpr("src", "dst", "share", "share * pagerank AS contribution")
 
 

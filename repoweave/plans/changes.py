@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repoweave.operators import changes
+from repoweave.operators.name_history import name_history
 from repoweave.sources.scratch import fresh_folder
 from repoweave.sources.tables import read_table
 
@@ -34,4 +35,4 @@ def repo_merge(spark: SparkSession, folder: str, output: str | None = None) -> D
 
 def repo_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which name each repository had when, to trace networks stored under old names."""
-    return changes.name_history(read_table(spark, folder, "repos"), read_table(spark, folder, "repo_changes"))
+    return name_history(read_table(spark, folder, "repos"), read_table(spark, folder, "repo_changes"))

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repoweave.model import NETWORK_SIZE, Graph
-from repoweave.operators.candidates import in_neighbors, top_candidates
+from repoweave.operators.candidates import edges_into, seed_vertices, top_candidates
 from repoweave.operators.changes import EDGE_KEY, ChangeTable, changed_graph, edge_table, touched_seeds
 from repoweave.operators.edges import edges_between
-from repoweave.operators.lookups import Names
 from repoweave.operators.skew import spread_join
 from repoweave.operators.status import graph_counts, graph_counts_pivot
-from repoweave.sources.scratch import materialize
 from repoweave.sources.stored_table import StoredTable
 from repoweave.streaming.job import StreamJob
 
@@ -52,19 +50,25 @@ class TrackTopDevelopers(StreamJob):
 
     def begin(self) -> None:
         if not self.lists.exists():
-            self.lists.replace(self._strongest(self.graph, None))
+            self.lists.replace(self._strongest(self.graph, seed_vertices(self.graph)))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         relevant = edges_between(self.graph.with_edges(batch), "actor", "repo")
-        self.pairs.apply(relevant)
-        seeds = materialize(touched_seeds(self.graph, relevant))
-        self.lists.upsert(self._strongest(changed_graph(self.graph, self.pairs.rows.read()), seeds), cleared=seeds)
+        self.pairs.merge(relevant, keep_unknown=False)
+        targets = seed_vertices(self.graph, touched_seeds(self.graph, relevant))
+
+        def into_targets(rows: DataFrame) -> DataFrame:
+            return spread_join(rows, targets.select("dst"), "dst", "left_semi")
+
+        snapshot = self.graph.with_edges(into_targets(self.graph.edges))
+        current = changed_graph(snapshot, into_targets(self.pairs.rows.read()))
+        self.lists.upsert(self._strongest(current, targets), cleared=targets)
 
     def result(self) -> DataFrame:
         return self.lists.read()
 
-    def _strongest(self, graph: Graph, seeds: Names) -> DataFrame:
-        candidates = top_candidates(in_neighbors(graph, ["developer"], seeds), self.k)
+    def _strongest(self, graph: Graph, targets: DataFrame) -> DataFrame:
+        candidates = top_candidates(edges_into(graph, targets, ["developer"]), self.k)
         return candidates.withColumnRenamed("name", "actor_login")
 
 
@@ -109,5 +113,5 @@ def _merge_and_count(name: str, batch: DataFrame, changed: ChangeTable, snapshot
     changes = batch.where(F.col("name") == name)
     before = spread_join(snapshot, changes.select(*changed.key).distinct(), changed.key, "left_semi")
     snapshot_rows = before.groupBy(*changed.key).agg(F.count("*").alias("snapshot_rows"))
-    changed.apply(spread_join(changes, snapshot_rows, changed.key, "left"))
+    changed.merge(spread_join(changes, snapshot_rows, changed.key, "left"), keep_unknown=False)
     return changed.rows.read().selectExpr(f"'{name}' AS name", "int(live) - coalesce(snapshot_rows, 0) AS count")

@@ -68,23 +68,20 @@ def core_numbers(adjacent: Neighbours) -> dict[int, int]:
 
 
 def betweenness(adjacent: Neighbours) -> dict[int, float]:
-    """Brandes' algorithm, as a share of all ordered pairs."""
-    totals = dict.fromkeys(adjacent, 0.0)
-    for start in adjacent:
-        order, depth, paths = [start], {start: 0}, Counter({start: 1})
-        for vertex in order:
-            for other in adjacent[vertex]:
-                if other not in depth:
-                    depth[other] = depth[vertex] + 1
-                    order.append(other)
-                if depth[other] > depth[vertex]:
-                    paths[other] += paths[vertex]
-        owed = {}
-        for vertex in reversed(order[1:]):
-            onward = (other for other in adjacent[vertex] if depth[other] > depth[vertex])
-            owed[vertex] = sum(paths[vertex] / paths[other] * (1 + owed[other]) for other in onward)
-            totals[vertex] += owed[vertex] / (len(adjacent) * (len(adjacent) - 1))
-    return totals
+    """Brandes' algorithm from every start, as a share of all ordered pairs."""
+    index, size = {vertex: place for place, vertex in enumerate(adjacent)}, len(adjacent)
+    src, dst = np.array([(index[vertex], index[other]) for vertex in adjacent for other in adjacent[vertex]]).T
+    totals = np.zeros(size)
+    for start in range(size):
+        paths, owed, layers = np.zeros(size), np.zeros(size), []
+        paths[start] = 1
+        while (outward := (paths > 0)[src] & (paths == 0)[dst]).any():
+            layers.append((src[outward], dst[outward]))
+            paths += np.bincount(dst[outward], paths[src[outward]], size)
+        for near, far in reversed(layers[1:]):
+            owed += np.bincount(near, paths[near] / paths[far] * (1 + owed[far]), size)
+        totals += owed / (size * (size - 1))
+    return dict(zip(adjacent, totals.tolist(), strict=True))
 
 
 def modularity(edges: list[tuple], community: dict[int, int]) -> float:

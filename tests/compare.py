@@ -53,8 +53,15 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(v.timestamp() if isinstance(v, datetime) else v) for v in row if not isinstance(v, (float, tuple))]
-    return exact, [(math.isnan(v), 0.0 if math.isnan(v) else v) for v in row if isinstance(v, float)]
+    """Doubles come last, so that a difference within the tolerance cannot change the order of rows."""
+    doubles = [(math.isnan(v), 0.0 if math.isnan(v) else v) for v in row if isinstance(v, float)]
+    return [_exact_text(value) for value in row], doubles
+
+
+def _exact_text(value) -> str:
+    if isinstance(value, (float, tuple)):
+        return ""
+    return repr(value.timestamp() if isinstance(value, datetime) else value)
 
 
 def _close(one, other, tolerance: float) -> bool:

@@ -45,7 +45,7 @@ def folder(folders, dataset):
 def job_runs(request, spark, folders):
     """Start every job that a selected test will ask for. On small data a job mostly waits, so they overlap well."""
     wanted = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=5)
+    pool = ThreadPoolExecutor(max_workers=4)
 
     def run(job, dataset):
         return job(spark, folders(dataset)).toArrow()
@@ -54,6 +54,16 @@ def job_runs(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def start_jobs_early(request):
+    request.getfixturevalue("job_runs")
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that wait for whole jobs go last, and the others run meanwhile."""
+    items.sort(key=lambda item: "job_runs" in item.fixturenames)
+
+
 @pytest.fixture
 def result(job_runs, job, dataset):
     """What the test's ``job`` returns for its ``dataset``, as an Arrow table."""

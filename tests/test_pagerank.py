@@ -71,9 +71,9 @@ def test_columns_are_read_by_position_through_their_text(spark, values, edge):
 
 
 @pytest.mark.parametrize("values", ["1.0D, 2, 3", "1, 'x', 3", "1, 2, NULL"])
-def test_a_bad_row_fails_even_if_its_column_is_not_used(spark, values):
+def test_a_bad_row_fails(spark, values):
     with pytest.raises(SparkRuntimeException, match="cannot read"):
-        edge_coerce(spark.sql(f"SELECT {values}")).count()
+        edge_coerce(spark.sql(f"SELECT {values}"))
 
 
 def test_job_creates_the_score_table_and_sets_bad_rows_aside(spark, namespace):

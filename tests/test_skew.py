@@ -1,6 +1,7 @@
 """Hot keys are spread over tasks, and the results stay whole."""
 
-from itertools import accumulate, chain
+from concurrent.futures import wait
+from itertools import accumulate, chain, count
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def test_a_loop_spreads_a_hub_s_edges_and_leaves_the_session_alone(as_if_large,
     edges = as_if_large.range(300_000).selectExpr(*(reversed(ends) if reverse else ends)).toDF("src", "dst")
     with GraphLoop(edges) as loop:
         messages = loop.along(as_if_large.range(300_000), reverse=reverse)
-        per_task = [count for _, count in messages.groupBy(F.spark_partition_id()).count().collect()]
+        per_task = [rows for _, rows in messages.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 300_000 and max(per_task) < 80_000
     assert as_if_large.conf.get("spark.sql.adaptive.enabled") == "true"
 
@@ -71,15 +72,25 @@ def test_a_step_shuffles_its_messages_but_not_the_edges(spark, capsys):
     assert shuffles == [2, 3, 4]
 
 
-def test_a_loop_carries_on_when_its_cached_edges_are_lost(spark):
+def lose_the_executor(spark):
+    """Forget every shuffle file and cached block, as Spark does when their executor dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(cached, False)
+
+
+def test_a_loop_survives_the_loss_of_its_executor(spark, job_runs):
+    wait(job_runs.values())
+    steps = count(1)
     with GraphLoop(spark.range(50).selectExpr("id AS src", "(id + 1) % 50 AS dst")) as loop:
 
         def hop(state):
+            if next(steps) in (15, 25, 33):
+                lose_the_executor(spark)
             return by_target(loop.along(state)).count()
 
-        state = loop.advance(spark.range(1), hop, 12).rows
-        spark.catalog.clearCache()
-        assert_rows(loop.advance(state, hop, 21).rows, [(33, 1)])
+        assert_rows(loop.advance(spark.range(1), hop, 35).rows, [(35, 1)])
 
 
 def test_pairs_with_a_hub_cost_no_more_than_their_small_end(as_if_large):
