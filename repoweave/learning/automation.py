@@ -43,6 +43,14 @@ def automation_scores(graph: Graph, threshold: float = 0.5) -> DataFrame:
     return scored.withColumn("automated", F.col("score") >= threshold)
 
 
+def without_automated(graph: Graph, scores: DataFrame) -> Graph:
+    """The graph without the accounts that ``automation_scores`` flags and without their edges."""
+    flagged, edges = scores.where("automated").select("actor_id"), graph.edges
+    for end in ("src", "dst"):
+        edges = spread_join(edges, flagged.toDF(end), end, "left_anti")
+    return Graph(graph.repos, graph.actors.join(flagged.toDF("id"), "id", "left_anti"), edges)
+
+
 def _figures(graph: Graph) -> DataFrame:
     """Per developer: its ``repos``, their ``owners``, the ``repo_links`` among them, and its ``collaborators``."""
     work = materialize(contributions(graph))
