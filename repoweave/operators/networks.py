@@ -161,7 +161,7 @@ def _draw(candidates: DataFrame, edges: DataFrame, name_length_guard: bool = Fal
 
 
 def _peers(candidates: DataFrame, edges: DataFrame) -> DataFrame:
-    found = edges_to_lists(ranking.later_candidates(candidates), edges)
+    found = edges_to_lists(ranking.later_candidates(candidates), edges, parallel_edges=True)
     return found.selectExpr(*NETWORK_KEY, "'peer' AS element", "pos", "source", "target", "weight AS value")
 
 

@@ -15,6 +15,8 @@ _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 # In a product join, a left row meets about this many right rows in one task at most.
 _SLICE_ROWS = 500
+_MAX_SLICED_KEYS = 10_000
+_COUNT_ONE_IN = 50
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,15 +39,20 @@ def product_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     """An inner join in which a key may have many rows on both sides. The rows of ``right`` are distinct.
 
     Adaptive execution judges skew by input size and would miss a key whose output is huge. So a long
-    key's right side is salted into slices, and its left side is copied to each slice.
+    key's right side is salted into slices, and its left side is copied to each slice. How many slices
+    a key gets changes only the balance of the work, never the result.
     """
     keys = _names(on)
-    long_keys = right.groupBy(*keys).agg(F.ceil(F.count("*") / _SLICE_ROWS).alias("_slices")).where("_slices > 1")
+    left, right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (left, right))
+    longest = F.broadcast(_longest_keys(right))
+
+    def with_slice(side: DataFrame, slice_number: Column) -> DataFrame:
+        return side.join(longest, "_key", "left").withColumn("_slice", slice_number).drop("_key", "_slices")
+
     slices = F.coalesce("_slices", F.lit(1))
-    every_slice, own_slice = F.explode(F.sequence(F.lit(0), slices - 1)), F.pmod(F.xxhash64(*right.columns), slices)
-    copied = spread_join(left, long_keys, keys, "left").withColumn("_slice", every_slice)
-    salted = spread_join(right, long_keys, keys, "left").withColumn("_slice", own_slice)
-    return spread_join(copied.drop("_slices"), salted.drop("_slices"), [*keys, "_slice"]).drop("_slice")
+    copied = with_slice(left, F.explode(F.sequence(F.lit(0), slices - 1)))
+    salted = with_slice(right, F.pmod(F.xxhash64(*right.columns), slices))
+    return spread_join(copied, salted, [*keys, "_slice"]).drop("_slice")
 
 
 def with_group_totals(rows: DataFrame, group: str | Sequence[str], **totals: Column) -> DataFrame:
@@ -94,5 +101,16 @@ def running_totals(
     return with_carry.withColumns(totals).select(*rows.columns, *amounts)
 
 
+def _longest_keys(rows: DataFrame) -> DataFrame:
+    """``(_key, _slices)``: two numbers for at most ``_MAX_SLICED_KEYS`` keys, so small enough to broadcast.
+
+    Any further key has too small a share of the rows to matter. Lengths are estimated from the rows
+    that a hash picks, which spares a shuffle of all the keys.
+    """
+    picked = rows.where(F.pmod(F.hash(*rows.columns), F.lit(_COUNT_ONE_IN)) == 0)
+    sliced = picked.groupBy("_key").agg(F.ceil(F.count("*") * _COUNT_ONE_IN / _SLICE_ROWS).alias("_slices"))
+    return sliced.where("_slices > 1").orderBy(F.desc("_slices"), "_key").limit(_MAX_SLICED_KEYS)
+
+
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)

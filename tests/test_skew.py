@@ -6,10 +6,11 @@ from itertools import accumulate, chain, count
 import pytest
 from pyspark.sql import functions as F
 
+from repoweave import repo_network
 from repoweave.operators.loops import GraphLoop, by_target
 from repoweave.operators.overlaps import shared_groups
 from repoweave.operators.sketches import heavy_vertices
-from repoweave.operators.skew import running_totals, top_k, with_group_totals
+from repoweave.operators.skew import product_join, running_totals, top_k, with_group_totals
 from tests.compare import assert_rows, rows_of
 
 
@@ -37,6 +38,20 @@ def test_joining_a_hot_group_to_its_total_is_split_even_before_an_aggregate(as_i
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_key_that_is_long_on_both_sides_is_joined_whole_by_many_tasks(as_if_large):
+    left = as_if_large.range(60).selectExpr("if(id < 50, NULL, id) AS key")
+    joined = product_join(left, skewed(as_if_large, 60_000), "key")
+    per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 50 * 20_000 + 10 * 40 and max(per_task) < 200_000
+
+
+def test_a_peer_edge_with_many_copies_in_many_networks(make_graph):
+    repos = [(repo, f"o/r{repo}", 1.0) for repo in range(3002)]
+    edges = [(hub, seed, 9.0 - hub) for seed in range(2, 3002) for hub in (0, 1)] + [(0, 1, 1.0)] * 40
+    peers = repo_network(make_graph(repos, edges=edges)).where("element = 'peer'")
+    assert_rows(peers.groupBy("seed").count(), [(name, 40) for _, name, _ in repos[2:]])
+
+
 @pytest.mark.parametrize("group", [["key"], []])
 def test_running_totals_carry_across_ranges(as_if_large, group):
     rows = sorted(rows_of(skewed(as_if_large, 3000)), key=lambda row: -row[1])
