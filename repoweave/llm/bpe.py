@@ -8,6 +8,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -38,7 +39,8 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): byte
 
 # The encoder sees a byte as the character of that number, plus this much if it ends a word.
 _WORD_END = 256
-_BEYOND_LATIN = re.compile(r"[^\x00-ɏ]")
+_LINE_END = -1
+_LINE_BEYOND_LATIN = re.compile(r"(?m)^([\x00-\x09\x0B-\u024F]*+.+)")
 
 
 class OffsetTable:
@@ -70,7 +72,7 @@ class WordBpe:
         self._suffix = model.get("end_of_word_suffix")
         if not self._suffix or (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS:
             raise ValueError(f"{path} is not a lower-casing byte-pair vocabulary with word-end marks")
-        self._pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, self._special)) or '(?!)'})")
         ids = model["vocab"] | self._special
@@ -86,9 +88,11 @@ class WordBpe:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         words = split_words(texts)
-        packed = [self._encode_word(word) for word in words.distinct.to_pylist()]
-        flat = np.frombuffer(b"".join(packed), np.int32)
-        by_word = pa.ListArray.from_arrays(offsets_of(list(map(len, packed))) // flat.itemsize, flat).take(words.codes)
+        lines = "\n".join([*words.distinct.to_pylist(), ""])
+        ids = np.frombuffer(b"".join(map(self._encode_piece, self._pieces(lines))), np.int32)
+        line_ends = np.flatnonzero(ids == _LINE_END)
+        sizes = np.diff(line_ends, prepend=-1) - 1
+        by_word = pa.ListArray.from_arrays(offsets_of(sizes), ids[ids != _LINE_END]).take(words.codes)
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def decode(self, ids: pa.ListArray, readable: bool = False) -> pa.Array:
@@ -98,35 +102,39 @@ class WordBpe:
         texts = self._byte_table.join(ids).to_pylist()
         return pa.array([text.decode(errors="replace").removesuffix(" ") for text in texts], pa.string())
 
-    def _encode_word(self, word: str) -> bytes:
-        packed = b""
-        for part in self._special_pattern.split(word):
-            if part in self._special:
-                packed += array("i", [self._special[part]]).tobytes()
-            else:
-                packed += b"".join(map(self._encode_piece, self._pieces(part)))
-        return packed
-
-    def _pieces(self, word: str) -> list[str]:
-        """Beyond Latin, Unicode versions differ, so the tables that define the vocabulary are used."""
-        if not _BEYOND_LATIN.search(word):
-            return self._pattern.findall(word.lower())
+    def _pieces(self, lines: str) -> list[str]:
+        """Normalise words that stand one to a line, and cut them into pieces, special tokens and line ends.
+
+        Beyond Latin script, Unicode versions differ, so the tables that define the vocabulary are used.
+        """
         normalizer, splitter = self._unicode_rules
-        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(word))]
+        pieces = []
+        for part in self._special_pattern.split(lines):
+            if part in self._special:
+                pieces.append(part)
+                continue
+            for beyond_latin, run in zip(cycle((False, True)), _LINE_BEYOND_LATIN.split(part)):
+                if beyond_latin:
+                    pieces += [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(run))]
+                else:
+                    pieces += regex.findall(rf"\n|{self._pattern}", run.lower())
+        return pieces
 
     @cached_property
     def _unicode_rules(self) -> tuple[normalizers.Normalizer, pre_tokenizers.PreTokenizer]:
-        splitter = pre_tokenizers.Split(Regex(self._pattern.pattern), "removed", invert=True)
+        splitter = pre_tokenizers.Split(Regex(self._pattern), "removed", invert=True)
         return normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]), splitter
 
     @cached_property
     def _encode_piece(self) -> Callable[[str], bytes]:
         encode = BacktrackingEncoder(self._symbols, self._merges.tolist()).encode
+        fixed = self._special | {"\n": _LINE_END}
 
         @lru_cache(_REMEMBERED_PIECES)
         def encode_piece(piece: str) -> bytes:
             data = piece.encode()
-            return array("i", encode(data[:-1].decode("latin-1") + chr(data[-1] + _WORD_END))).tobytes()
+            symbols = data[:-1].decode("latin-1") + chr(data[-1] + _WORD_END)
+            return array("i", [fixed[piece]] if piece in fixed else encode(symbols)).tobytes()
 
         return encode_piece
 

@@ -107,29 +107,38 @@ def failed_rule(line: Column, rules: LineRules = LineRules()) -> Column:
 def repeated_words(words: Column, window: int) -> Column:
     """How many words lie in a window that occurs more than once. Pass ``words`` bound by ``let``.
 
-    Hashes show cheaply that most texts repeat nothing. The others sort their windows to find the equal ones.
+    Hashes show cheaply that most texts repeat nothing. In the others, the low bits of each window's hash
+    are replaced by its start, so that a plain sort of numbers brings equal windows together for comparison.
     """
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, window)))
-    windows = F.transform(
-        starts,
-        lambda start: F.struct(F.concat_ws(" ", F.slice(words, start, window)).alias("text"), start.alias("start")),
-    )
+    count = F.size(words) - window + 1
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(this: Column, at: Column) -> Column:
-            return (this.text == F.get(ordered, at - 1).text) | (this.text == F.get(ordered, at + 1).text)
+    def window_hashes(word_hashes: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), count), lambda start: F.xxhash64(F.slice(word_hashes, start, window)))
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def repeated_starts(hashes: Column, mask: Column) -> Column:
+        def start_of(key: Column) -> Column:
+            return key.bitwiseAND(mask).cast("int") + 1
 
-    def covered(found: Column) -> Column:
-        return total(F.transform(found, lambda start, at: F.least(F.lit(window), start - F.get(found, at - 1))))
+        def same(key: Column, other: Column) -> Column:
+            same_words = F.slice(words, start_of(key), window) == F.slice(words, start_of(other), window)
+            return (key.bitwiseOR(mask) == other.bitwiseOR(mask)) & same_words
 
-    return (
-        F.when(F.size(words) <= window, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(words) - window + 1, 0)
-        .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
-    )
+        def twins(keys: Column) -> Column:
+            return F.filter(keys, lambda key, at: same(key, F.get(keys, at - 1)) | same(key, F.get(keys, at + 1)))
+
+        ordered = F.sort_array(F.transform(hashes, lambda value, at: value.bitwiseOR(mask) - mask + at))
+        return F.sort_array(F.transform(let(ordered, twins), start_of))
+
+    def covered(starts: Column) -> Column:
+        return total(F.transform(starts, lambda start, at: F.least(F.lit(window), start - F.get(starts, at - 1))))
+
+    def measure(hashes: Column) -> Column:
+        low_bits = F.pow(2, F.length(F.bin(count))).cast("long") - 1
+        starts = let(low_bits, lambda mask: repeated_starts(hashes, mask))
+        return F.when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(let(starts, covered))
+
+    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    return F.when(count < 2, 0).otherwise(let(hashed, measure))
 
 
 def _is_navigation(line: Column, rules: LineRules) -> Column:
