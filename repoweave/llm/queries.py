@@ -6,16 +6,29 @@ Vocabulary files are taken from ``tokenizer_dir``, by default the folder that ``
 import os
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repoweave.llm.bpe import WordBpe, encode_and_decode
+from repoweave.llm.jaccard import jaccard_components
+from repoweave.llm.language import LanguageModel, fit_languages, read_pieces
 from repoweave.llm.licenses import scan_licenses
 from repoweave.llm.line_rules import clean_lines
 from repoweave.llm.mixing import Mixture, mix_sources
+from repoweave.llm.neighbours import build_index
+from repoweave.llm.pseudo_likelihood import fit_masked_model
+from repoweave.llm.quality_model import fit_quality, score_quality
+from repoweave.llm.toxicity import fit_toxicity
 from repoweave.sources.tables import table_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth id, the 20 other vectors found with the largest inner product."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings"))
+    return build_index(vectors).search(vectors.where("vec_id % 20 = 0"), k=20, skip_own_id=True)
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +36,19 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     return clean_lines(_texts(spark, folder)).drop("text", "clean_text")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic. The labels of a fifth of the documents are held out."""
+    docs, held_out = _texts(spark, folder), _fold(5) == 0
+    model = fit_toxicity(docs, _labels(spark, folder, "toxic").where(~held_out))
+    return _verdicts(model.score(docs), held_out)
+
+
+def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its pseudo-log-likelihood and pseudo-perplexity under a model of the whole corpus."""
+    docs = _texts(spark, folder)
+    return fit_masked_model(docs).score(docs).drop("text")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its size, its source's size and target, and how many of its words ``standard_mix`` takes."""
     usage = standard_mix(read_documents(spark, folder)).usage()
@@ -35,17 +61,41 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return tokenized.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def language_predictions(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its likeliest language. The ``lang`` of a fifth of the documents is held out."""
+    docs, held_out = read_documents(spark, folder), _fold(5) == 0
+    identified = language_model(docs.where(~held_out), tokenizer_dir).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is of good quality. The labels of a third of the documents are held out."""
+    docs, held_out = _texts(spark, folder), _fold(3) == 1
+    model = fit_quality(docs, _labels(spark, folder, "quality").where(~held_out))
+    return _verdicts(score_quality(docs, model), held_out)
+
+
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: where license phrases stand, and the comma-joined labels of phrases and templates."""
     documents = scan_licenses(read_documents(spark, folder)).documents
     return documents.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the smallest id that it is connected to by a Jaccard similarity of 0.85 on 4-word shingles."""
+    return jaccard_components(_texts(spark, folder), width=4, threshold=0.85)
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, text, lang, source, n_chars)``."""
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def language_model(docs: DataFrame, tokenizer_dir: str | None = None) -> LanguageModel:
+    """The languages that the ``lang`` column of some documents shows."""
+    return fit_languages(docs, read_pieces(_vocabulary_path(PIECE_VOCABULARY, tokenizer_dir)))
+
+
 def standard_mix(docs: DataFrame) -> Mixture:
     """One and a half times the corpus, with sources weighing 3, 1 and 2 in turn and two epochs at most."""
     return mix_sources(docs, lambda sources: list(islice(cycle((3, 1, 2)), len(sources))), budget=1.5, max_epochs=2)
@@ -66,5 +116,17 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, folder).select("doc_id", "text")
 
 
+def _labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "labels")).select("doc_id", F.col(column).alias("label"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
 def _vocabulary_path(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
