@@ -116,7 +116,8 @@ def mix_sources(
     documents = sizes.join(F.broadcast(recipe.withColumnRenamed("source", "name")), F.expr("source <=> name"))
 
     slots = _slots(docs.sparkSession, supply, np.rint(targets).astype(np.int64), block_words, shard_blocks, seed)
-    spans = slots.join(_packed(documents, block_words, seed), ["number", "block"]).where("offset < room")
+    # The optimiser takes the slots to be as few as the shards, and would broadcast them.
+    spans = slots.hint("merge").join(_packed(documents, block_words, seed), ["number", "block"]).where("offset < room")
     return Mixture(
         documents.select("doc_id", "source", "size", "source_size", "target", "checksum"),
         spans.withColumn("length", F.expr("least(length, room - offset)")).select(
