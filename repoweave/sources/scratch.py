@@ -7,10 +7,11 @@ it also gives the optimiser true sizes and lets later steps read single columns.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any, NamedTuple
+from functools import wraps
+from typing import Any, NamedTuple, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +19,7 @@ from repoweave.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_Arguments = ParamSpec("_Arguments")
 _scope: ContextVar[list["Trail"] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -86,18 +88,38 @@ class Trail(Folder):
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard the intermediate results of a block when it ends, for applications that run indefinitely."""
+def scratch_scope() -> Iterator[list[Trail]]:
+    """Discard the intermediate results of a block when it ends, unless they are taken off the yielded list."""
     trails: list[Trail] = []
     token = _scope.set(trails)
     try:
-        yield
+        yield trails
     finally:
         _scope.reset(token)
         for trail in trails:
             trail.discard()
 
 
+def releases_scratch(operator: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make an operator discard, as it returns, those of its intermediate results that its result does not scan.
+
+    A table that only a scalar subquery reads is not seen, so the result must not depend on one.
+    """
+
+    @wraps(operator)
+    def tidy(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> DataFrame:
+        with scratch_scope() as trails:
+            result = operator(*arguments, **options)
+            scanned = {folder for path in result.inputFiles() for folder in path.split("/")[:-1]}
+            needed = [trail for trail in trails if trail.path.rpartition("/")[2] in scanned]
+            trails[:] = [trail for trail in trails if trail not in needed]
+        if (outer := _scope.get()) is not None:
+            outer.extend(needed)
+        return result
+
+    return tidy
+
+
 def measure(rows: DataFrame, **measures: Column) -> Saved:
     """Compute rows once, together with some aggregates over all of them."""
     return Trail(rows.sparkSession).save(rows, **measures)

@@ -13,6 +13,7 @@ from tests.datasets import awkward_tables, write_folder
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -33,7 +34,15 @@ def folders(tmp_path_factory):
         "awkward": write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_folder(tmp_path_factory.mktemp("empty")),
     }
-    return lambda dataset: built.get(dataset) or os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+
+    def folder_of(dataset):
+        if dataset in built:
+            return built[dataset]
+        if "TEST_DATA_DIR" not in os.environ:
+            raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the data set {dataset}")
+        return os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+
+    return folder_of
 
 
 @pytest.fixture
