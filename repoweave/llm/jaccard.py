@@ -28,7 +28,7 @@ from repoweave.llm.linking import smallest_linked, smallest_reachable
 from repoweave.llm.repeats import shared_values
 from repoweave.llm.signatures import PartEnum, shingle_sets
 from repoweave.operators.skew import spread_join, with_group_totals
-from repoweave.sources.scratch import materialize, measure
+from repoweave.sources.scratch import materialize, measure, releases_scratch
 
 # Up to this many ids are broadcast to pick texts; more are joined by a shuffle.
 _BROADCAST_IDS = 2_000_000
@@ -64,6 +64,7 @@ def jaccard_join(
     return JaccardJoin(search.members, links.groupBy("src", "dst").agg(F.max("similarity").alias("similarity")))
 
 
+@releases_scratch
 def jaccard_components(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_weight: int = TILE_WEIGHT
 ) -> DataFrame:
@@ -81,6 +82,7 @@ def jaccard_components(
     return labelled.selectExpr("doc_id", "n_shingles", "part AS component_id")
 
 
+@releases_scratch
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each of ``jaccard_components``: one with its smallest id. Rows without id all stay."""
     labelled = jaccard_components(docs, width, threshold).where("doc_id IS NOT NULL")
@@ -129,8 +131,7 @@ class _Search:
     def tile_links(self, members: DataFrame, spanning_only: bool) -> DataFrame:
         """The links between the parts of ``(pivot, id, part)``: all, or just enough to connect them."""
         unsettled = with_group_totals(members, "pivot", mixed=F.min("part") != F.max("part")).where("mixed")
-        unsettled = materialize(unsettled.drop("mixed"))
-        seats = _seats(materialize(unsettled.join(self._linkable(unsettled), "id")), self._tile_weight)
+        seats = _seats(materialize(self._linkable(materialize(unsettled.drop("mixed")))), self._tile_weight)
         threshold = self._threshold
 
         def compare(tile: pa.Table) -> pa.Table:
@@ -144,14 +145,20 @@ class _Search:
         return tiles.applyInArrow(compare, "src BIGINT, dst BIGINT, similarity DOUBLE")
 
     def _linkable(self, members: DataFrame) -> DataFrame:
-        """``(id, weight)`` of the members that share enough of their shingles with all others taken together."""
+        """The members that could link within their group, with their ``weight``.
+
+        At best a partner holds all shingles that a member shares with any member, and adds no more
+        shingles of its own than the fewest that anyone in the group has.
+        """
         sets = self._sets.join(members.select("id").distinct(), "id")
         sets, totals = measure(sets.withColumn("size", F.size("values")), shingles=F.sum("size"))
         shared = shared_values(sets.drop("size"), totals["shingles"] or 0)
         counts = shared.selectExpr("id", "size(values) AS shared").unionByName(sets.drop("values"), True)
         counts = counts.groupBy("id").agg(F.sum("shared").alias("shared"), F.min("size").cast("long").alias("size"))
-        enough = F.col("shared") * self._threshold.denominator >= F.col("size") * self._threshold.numerator
-        return counts.where(enough).select("id", (F.col("size") + _SET_WEIGHT).alias("weight"))
+        counted = spread_join(members, materialize(counts), "id")
+        bounded = with_group_totals(counted, "pivot", fewest_own=F.expr("greatest(min(size - shared), 0)"))
+        linkable = bounded.where(_similar(F.col("shared"), F.expr("size + shared + fewest_own"), self._threshold))
+        return linkable.select(*members.columns, (F.col("size") + _SET_WEIGHT).alias("weight"))
 
 
 def _representatives(texts: DataFrame, width: int) -> DataFrame:

@@ -16,11 +16,11 @@ _VALUES_AT_ONCE = 500_000
 def shared_values(rows: DataFrame, expected: float) -> DataFrame:
     """Of ``(id, values)`` with about ``expected`` values in all, those that occur more than once.
 
-    The result has the same columns; an id has several rows and may list a value again. Values are shuffled
+    The result has the same columns, with an id's values spread over several rows. Values are shuffled
     in arrays, by hash bucket, since a row for each would cost several times their size.
 
-    A frequent value does not overload its bucket: where it repeats within one batch it is already known
-    to be shared, so those entries go to any bucket, and only one pair of them to the value's own.
+    A frequent value does not overload its bucket: two entries from each batch show there that it is
+    shared, and the batch's other entries go together to any bucket.
     """
     buckets = max(math.ceil(expected / _VALUES_PER_BUCKET), rows.sparkSession.sparkContext.defaultParallelism)
 
@@ -44,11 +44,12 @@ def _dealt(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     values = batch["values"].flatten().to_numpy()
     ids = np.repeat(batch["id"].to_numpy(), batch["values"].value_lengths().to_numpy())
     repeated = _repeated(values)
-    witnesses = np.repeat(repeated[_runs(values[repeated])[1][:-1]], 2)
+    runs = _runs(values[repeated])[1]
+    sizes = np.diff(runs)
+    surplus = (np.arange(len(repeated)) - np.repeat(runs[:-1], sizes) >= 2) & np.repeat(sizes >= 4, sizes)
     routes = values.copy()
-    routes[repeated] += ids[:1]
-    ids, values = np.append(ids, ids[witnesses]), np.append(values, values[witnesses])
-    targets = scramble(np.append(routes, values[witnesses]).view(np.uint64)) % np.uint64(buckets)
+    routes[repeated[surplus]] += ids[:1]
+    targets = scramble(routes.view(np.uint64)) % np.uint64(buckets)
     order = targets.astype(np.min_scalar_type(buckets)).argsort(kind="stable")
     numbers, offsets = _runs(targets[order].view(np.int64))
     lists = (pa.ListArray.from_arrays(offsets, column[order]) for column in (ids, values))
