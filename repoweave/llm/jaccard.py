@@ -202,8 +202,8 @@ def _seats(members: DataFrame, tile_weight: int) -> DataFrame:
     """
     parts = members.groupBy("pivot", "part").agg(F.sum("weight").alias("weight"))
     groups = parts.groupBy("pivot").agg(F.expr("sum(weight) AS total"), F.expr("max(struct(weight, part)) AS top"))
-    groups = groups.where("top.weight < total").withColumn("settled", F.expr(f"if(top.weight > {tile_weight}, top, NULL)"))
-    layout = groups.selectExpr(
+    groups = groups.withColumn("settled", F.expr(f"if(top.weight > {tile_weight}, top, NULL)"))
+    layout = groups.where("top.weight < total").selectExpr(
         "pivot",
         "settled.part AS settled",
         f"ceil((total - coalesce(settled.weight, 0)) / {tile_weight}) AS open_slices",

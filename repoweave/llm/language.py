@@ -96,8 +96,8 @@ class LanguageModel:
             for number, language in enumerate(self.languages):
                 own = batch.filter(pc.equal(batch["lang"], language)).drop_null()
                 for part in slices(byte_lengths(own["word"]), _LATTICE_CELLS):
-                    lattice = Lattice(own["word"][part], self._trie)
-                    expected[number] += lattice.expected_counts(self.log_probs[:, number], own["count"][part].to_numpy())
+                    lattice, counts = Lattice(own["word"][part], self._trie), own["count"][part].to_numpy()
+                    expected[number] += lattice.expected_counts(self.log_probs[:, number], counts)
         return expected.ravel()
 
     @cached_property

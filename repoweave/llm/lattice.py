@@ -19,7 +19,8 @@ class PieceTrie:
         for piece in pieces:
             for size in range(1, len(piece) + 1):
                 nodes.setdefault(piece[:size], len(nodes) + 1)
-        parents, last_bytes, children = zip(*((nodes[text[:-1]], text[-1], node) for text, node in nodes.items() if text))
+        moves = ((nodes[text[:-1]], text[-1], node) for text, node in nodes.items() if text)
+        parents, last_bytes, children = zip(*moves)
         self.next = np.zeros((len(nodes) + 1, 256), np.min_scalar_type(len(nodes)))
         self.next[parents, last_bytes] = children
         self.piece = np.full(len(nodes) + 1, -1, np.int32)

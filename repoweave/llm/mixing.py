@@ -71,7 +71,8 @@ class Mixture:
         parts = epochs.groupBy("doc_id").agg(F.collect_list(F.struct("taken", "spans")).alias("parts"))
         plan, epoch = temporary_name(), temporary_name()
         rows = self._attach(docs, parts, plan).withColumn(epoch, F.explode(f"{plan}.parts"))
-        lines = let(words_of(text_column()), lambda words: F.transform(f"{epoch}.spans", lambda s: _span_text(words, s)))
+        spans = F.col(f"{epoch}.spans")
+        lines = let(words_of(text_column()), lambda words: F.transform(spans, lambda span: _span_text(words, span)))
         whole = F.col(f"{epoch}.taken") == F.col(f"{plan}.size")
         text = F.when(whole, F.col("text")).otherwise(F.array_join(lines, "\n"))
         return rows.withColumn("text", text).drop(plan, epoch)

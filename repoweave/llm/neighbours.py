@@ -119,7 +119,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int, skip_own_
                 scores = np.cumsum(asked[askers] * vectors[nodes], axis=1)[:, -1]
             ids = holders.take(nodes)
             hits = pc.list_parent_indices(ids).to_numpy()
-            answers.append(_best(query_ids[start + askers[hits]], ids.flatten().to_numpy(), scores[hits], k, skip_own_id))
+            askers, ids = query_ids[start + askers[hits]], ids.flatten().to_numpy()
+            answers.append(_best(askers, ids, scores[hits], k, skip_own_id))
     return pa.table(list(map(np.concatenate, zip(*answers))), ["query_id", "vec_id", "score"])
 
 

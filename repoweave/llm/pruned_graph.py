@@ -40,7 +40,9 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float, seed:
     return PrunedGraph(edges, _reaching_all(edges, order[:_ENTRY_POINTS]))
 
 
-def beam_search(graph: PrunedGraph, points: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def beam_search(
+    graph: PrunedGraph, points: np.ndarray, queries: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the ``beam`` points found with the largest inner product, and all that were expanded.
 
     Both are padded with ``NO_EDGE``. A search ends when all points of its beam have been expanded.
@@ -84,7 +86,9 @@ def beam_search(graph: PrunedGraph, points: np.ndarray, queries: np.ndarray, bea
         met, met_scores = np.append(targets, NO_EDGE)[picks], np.append(products, points.dtype.type(-np.inf))[picks]
 
 
-def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Pick up to ``degree`` of each owner's candidates, largest inner product first.
 
     A candidate is dropped once a picked one is ``alpha`` times closer to it in direction than the owner is.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 LONG_TEXT = "\n".join(" ".join(f"w{line}x{word}" for word in range(40)) + "." for line in range(1500))
 
 # Null, empty, blank, without letters, short, with unusual spaces and scripts, and very long.
-ODD_TEXTS = [None, "", " \n\t\r\x0b\x0c ", "12 345 !!!", "one", "a b\x1cc İΣ 😀 é 漢字\x00", LONG_TEXT]
+ODD_TEXTS = [None, "", " \n\t\r\x0b\x0c ", "12 345 !!!", "one", "a\u00a0b\x1cc İΣ 😀 e\u0301 漢字\x00", LONG_TEXT]
 
 # Names that the operators use for results or along the way, and two that need quoting.
 CLASHING_NAMES = ["score", "Label", "count", "id", "size", "pos", "col", "word", "parts", "kept", "a.b", "two words"]

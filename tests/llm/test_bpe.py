@@ -56,8 +56,8 @@ def test_backtracking_equals_merging_for_arbitrary_merge_lists(seed):
 
 
 def test_tricky_texts(vocabulary, library):
-    texts = ["It's WE'LL 'S !'s 2024", "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|≯", "x</w> </w>", "ΟΔΟΣ İ ǅ"]
-    texts += ["a\x85b\xa0c d\x1fe​f", " ́a Å", "a" * 100_001, "ab" * 20_000 + "!" * 9_999]
+    texts = ["It's WE'LL 'S !'s 2024", "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>\u0338", "x</w> </w>", "ΟΔΟΣ İ ǅ"]
+    texts += ["a\x85b\xa0c\u2028d\x1fe\u200bf", " \u0301a A\u030a", "a" * 100_001, "ab" * 20_000 + "!" * 9_999]
     assert_same_as_library(vocabulary, library, texts + ODD_TEXTS[1:])
 
 
@@ -93,7 +93,7 @@ def test_odd_rows(spark, vocabulary, library):
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark, vocabulary, library):
     # The byte FF is corrupt on purpose.
     broken = encode(spark.sql("SELECT string(X'61FF') AS text"), vocabulary)
-    assert broken.first().token_ids == library.encode("a�").ids
+    assert broken.first().token_ids == library.encode("a\ufffd").ids
 
 
 def test_another_kind_of_vocabulary_is_refused():

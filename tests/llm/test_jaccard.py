@@ -27,7 +27,7 @@ def shingles(text, width):
 def all_links(texts, width, threshold):
     sets = [shingles(text, width) for text in texts]
     overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
-    similarities = ((a, b, Fraction(common, len(sets[a]) + len(sets[b]) - common)) for a, b, common in overlaps if common)
+    similarities = ((a, b, Fraction(common, len(sets[a] | sets[b]))) for a, b, common in overlaps if common)
     return [(a, b, float(value)) for a, b, value in similarities if value >= Fraction(str(threshold))]
 
 
@@ -44,7 +44,7 @@ def texts():
     return found
 
 
-@pytest.mark.parametrize(("threshold", "pieces", "left_out"), [("0.85", 3, 1), ("0.8", 5, 2), ("0.5", 1, 0), ("1", 3, 1)])
+@pytest.mark.parametrize("threshold, pieces, left_out", [("0.85", 3, 1), ("0.8", 5, 2), ("0.5", 1, 0), ("1", 3, 1)])
 def test_sets_right_at_the_threshold_share_a_signature(threshold, pieces, left_out):
     rng, scheme = np.random.default_rng(0), PartEnum(Fraction(threshold), pieces, left_out)
     for union in [*range(1, 400), 5000]:
@@ -81,7 +81,7 @@ def test_the_join_finds_every_link_between_different_sets_without_broadcasts(spa
 
 def test_huge_families_and_a_shared_passage_need_no_tiles(spark, monkeypatch):
     seated, deal = [], jaccard._seats
-    monkeypatch.setattr(jaccard, "_seats", lambda members, weight: seated.append(members.count()) or deal(members, weight))
+    monkeypatch.setattr(jaccard, "_seats", lambda rows, weight: seated.append(rows.count()) or deal(rows, weight))
     rng = random.Random(5)
     copied, edited, passage = (prose(rng, 60) for _ in range(3))
     texts = [text for n in range(4000) for text in (copied, f"{edited} {n}", passage + f" {n} a {n} b {n} c {n} d" * 2)]

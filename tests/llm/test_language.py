@@ -28,13 +28,15 @@ def pieces():
 def model(spark, pieces):
     rng, languages = random.Random(11), [*SYLLABLES] * 20
     texts = [prose(rng, 60, SYLLABLES[language]) for language in languages]
-    return fit_languages(documents(spark, [*texts, None, "zzz"], lang=[*languages, "aa", None]), pieces, max_examples=15)
+    docs = documents(spark, [*texts, None, "zzz"], lang=[*languages, "aa", None])
+    return fit_languages(docs, pieces, max_examples=15)
 
 
 def cuts_of(word):
     if not word:
         return [[]]
-    return [[n, *rest] for n, piece in enumerate(PIECES) if word.startswith(piece) for rest in cuts_of(word[len(piece) :])]
+    firsts = [(n, piece) for n, piece in enumerate(PIECES) if word.startswith(piece)]
+    return [[n, *rest] for n, piece in firsts for rest in cuts_of(word[len(piece) :])]
 
 
 def test_the_lattice_sums_over_every_segmentation():

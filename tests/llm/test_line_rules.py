@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from repoweave.llm.line_rules import LineRules, clean_lines, keep_clean
+from repoweave.llm.line_rules import RULES, LineRules, clean_lines, keep_clean
 from tests.compare import assert_rows
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, odd_documents, prose, results_by_id, words_in
 
@@ -42,7 +42,7 @@ def test_each_rule_removes_its_lines_and_nothing_else(spark):
     passing = ['She said: "Stop!"', "", "It costs $5 & more. Really", "これは文です。", "Go home now.\r"]
     clean = "\n".join([BODY, *passing])
     found = clean_lines(documents(spark, [f"{line}\n{clean}" for line in failing]))
-    found = found.select("doc_id", "n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "clean_text", "kept")
+    found = found.select("doc_id", *(f"n_{rule}_lines" for rule in RULES), "clean_text", "kept")
     assert_rows(found, [(number, *counts, clean, True) for number, counts in enumerate(failing.values())])
 
 
