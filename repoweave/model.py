@@ -1,10 +1,12 @@
 """The collaboration graph: repositories, developers and the weighted edges between them."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repoweave.sources.pruning import narrowed
+
 # Vertex labels. The tables call a developer an actor.
 LABELS = ("repo", "actor")
 
@@ -44,7 +46,11 @@ class Graph:
 
     def with_edges(self, edges: DataFrame) -> "Graph":
         """The same vertices with other edges."""
-        return replace(self, edges=edges)
+        return Graph(self.repos, self.actors, edges)
+
+    def around(self, targets: DataFrame) -> "Graph":
+        """A graph that has at least the edges into the ``dst`` of ``targets``, and reads few others."""
+        return self.with_edges(narrowed(self.edges, targets.select("dst")))
 
     def _labelled(self, label: str) -> DataFrame:
         if label == "repo":

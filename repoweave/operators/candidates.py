@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from repoweave.functions.names import utf16_length
 from repoweave.model import KINDS, MEMBER_LABELS, NETWORK_SIZE, Graph
 from repoweave.operators.lookups import Names, keep_names
-from repoweave.operators.skew import spread_join, top_k
+from repoweave.operators.skew import hub_join, spread_join, top_k
 from repoweave.sources.scratch import materialize
 
 NETWORK_KEY = ["kind", "seed"]
@@ -51,28 +51,25 @@ def edges_into(graph: Graph, targets: DataFrame, kinds: Sequence[str] = KINDS) -
     """``in_neighbors`` of the given ``seed_vertices``."""
     sources = member_vertices(graph, kinds).withColumnRenamed("id", "src")
     source_key = ["kind", "src"] if "kind" in targets.columns else ["src"]
-    rows = spread_join(spread_join(graph.edges, targets, "dst"), sources, source_key)
+    rows = hub_join(hub_join(graph.edges, targets, "dst"), sources, source_key, like=graph.edges)
     return rows.select(*NETWORK_KEY, "name", "weight", "influence", "seed_influence", "src", "dst")
 
 
-def in_neighbors(graph: Graph, kinds: Sequence[str] = KINDS, seeds: Names = None) -> DataFrame:
-    """One row ``(kind, seed, name, weight, influence, seed_influence, src, dst)`` per edge into a seed repository."""
-    return edges_into(graph, seed_vertices(graph, seeds), kinds)
+def in_neighbors(graph: Graph, kinds: Sequence[str] = KINDS, seeds: Names = None, label: str = "repo") -> DataFrame:
+    """One row ``(kind, seed, name, weight, influence, seed_influence, src, dst)`` per edge into a seed of a label."""
+    targets = seed_vertices(graph, seeds, label)
+    return edges_into(graph if seeds is None else graph.around(targets), targets, kinds)
 
 
 def top_candidates(neighbors: DataFrame, k: int = NETWORK_SIZE) -> DataFrame:
-    """The ``k`` heaviest ``in_neighbors`` rows of each seed, with their ``pos`` and ``with_names``.
+    """The ``k`` heaviest ``in_neighbors`` rows of each seed, with their ``pos`` and the ``names`` of all in order.
 
     NaN is heaviest and null lightest; ties go by name, then by ids.
     """
     # The ids already fix the influences. Sorting by those too keeps every reader of the candidates
     # on the same columns, so that they share one shuffle instead of each pruning its own.
     order = [F.desc_nulls_last("weight"), "name", "src", "dst", "influence", "seed_influence"]
-    return with_names(top_k(neighbors, _BY_SEED, order, k).drop("src", "dst"))
-
-
-def with_names(candidates: DataFrame) -> DataFrame:
-    """Add ``names``, the seed's whole list in order. It tells each row who came before and who comes later."""
+    candidates = top_k(neighbors, _BY_SEED, order, k).drop("src", "dst")
     in_order = Window.partitionBy(*_BY_SEED).orderBy("pos")
     whole_list = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return candidates.withColumn("names", F.collect_list("name").over(whole_list))

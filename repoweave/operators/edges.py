@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repoweave.functions.numbers import finite_or_null, is_positive
 from repoweave.model import Graph
-from repoweave.operators.skew import spread_join
+from repoweave.operators.skew import hub_join
 
 
 def positive_edges(edges: DataFrame) -> DataFrame:
@@ -15,16 +15,17 @@ def positive_edges(edges: DataFrame) -> DataFrame:
 
 def edges_between(graph: Graph, source_label: str, target_label: str) -> DataFrame:
     """The rows from a vertex of one label to a vertex of another, or of the same."""
-    sourced = spread_join(graph.edges, graph.vertices(source_label).selectExpr("id AS src"), "src", "left_semi")
-    return spread_join(sourced, graph.vertices(target_label).selectExpr("id AS dst"), "dst", "left_semi")
+    sourced = hub_join(graph.edges, graph.vertices(source_label).selectExpr("id AS src"), "src", "left_semi")
+    return hub_join(sourced, graph.vertices(target_label).selectExpr("id AS dst"), "dst", "left_semi", graph.edges)
 
 
 def with_end_values(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
     """Add each column of ``vertices`` (one row per ``id``) for both ends, as ``src_*`` and ``dst_*``."""
+    joined = edges
     for end in ("src", "dst"):
         values = vertices.toDF(*(end if column == "id" else f"{end}_{column}" for column in vertices.columns))
-        edges = spread_join(edges, values, end, how)
-    return edges
+        joined = hub_join(joined, values, end, how, like=edges)
+    return joined
 
 
 def with_end_labels(graph: Graph, edges: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def with_end_labels(graph: Graph, edges: DataFrame) -> DataFrame:
 
 def named_edges(edges: DataFrame, vertices: DataFrame, scope: str) -> DataFrame:
     """``(scope, source, target, ...)`` for the rows whose ends are both ``vertices``, of equal ``scope``."""
-    sourced = spread_join(edges, vertices.selectExpr(scope, "id AS src", "name AS source"), "src")
-    both = spread_join(sourced, vertices.selectExpr(scope, "id AS dst", "name AS target"), [scope, "dst"])
+    sourced = hub_join(edges, vertices.selectExpr(scope, "id AS src", "name AS source"), "src")
+    both = hub_join(sourced, vertices.selectExpr(scope, "id AS dst", "name AS target"), [scope, "dst"], like=edges)
     return both.drop("src", "dst")
 
 

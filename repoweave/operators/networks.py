@@ -56,11 +56,16 @@ def build_networks(
     return _draw(*_candidates_and_edges(graph, kinds, seeds, k), name_length_guard)
 
 
+def chosen_networks(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """The networks of the written ``top_candidates`` of some seeds."""
+    return _draw(candidates, _edges_among(graph, candidates, kinds))
+
+
 def network_counts(graph: Graph, kinds: Sequence[str] = KINDS, seeds: Names = None, k: int = NETWORK_SIZE) -> DataFrame:
     """``(kind, seed, node_count, edge_count)`` of ``build_networks``. Parallel edges are counted, not listed."""
     candidates, edges = _candidates_and_edges(graph, kinds, seeds, k)
     own = _elements(candidates, _seed_node(), _neighbor_node(), _spoke()).withColumn("count", F.lit(1))
-    peers = edges_to_lists(ranking.later_candidates(candidates), edges.groupBy("kind", "source", "target").count())
+    peers = edges_to_lists(ranking.later_candidates(candidates), _counted(edges.drop("weight")))
     counted = own.select(*NETWORK_KEY, "element", "count").union(peers.selectExpr(*NETWORK_KEY, "'peer'", "count"))
     return counted.groupBy(*NETWORK_KEY).agg(
         F.expr("int(sum(if(element = 'node', count, 0))) AS node_count"),
@@ -136,23 +141,20 @@ def network_json(nested: DataFrame, wanted: DataFrame) -> DataFrame:
 def _candidates_and_edges(
     graph: Graph, kinds: Sequence[str], seeds: Names, k: int, seed_label: str = "repo"
 ) -> tuple[DataFrame, DataFrame]:
-    """The candidates of the seeds, and named edges that include all those among them.
+    """The candidates of the seeds, and named edges that include all those among them."""
+    neighbors = ranking.in_neighbors(graph, kinds, seeds, seed_label)
+    candidates = ranking.top_candidates(neighbors.where("name <> seed") if seed_label == "actor" else neighbors, k)
+    if seeds is None:
+        return candidates, named_edges(graph.edges, ranking.member_vertices(graph, kinds), "kind")
+    candidates = materialize(candidates)
+    return candidates, _edges_among(graph, candidates, kinds)
 
-    For many seeds both are lazy plans over the whole graph. For a few, the edge table is scanned once
-    against the candidates' names, and each small stage is written so that the next can broadcast it.
-    """
-    targets = ranking.seed_vertices(graph, seeds, seed_label)
-    neighbors = ranking.edges_into(graph, targets, kinds)
-    if seed_label == "actor":
-        neighbors = neighbors.where("name <> seed")
-    candidates = ranking.top_candidates(neighbors, k)
-    vertices = ranking.member_vertices(graph, kinds)
-    if seeds is None or targets.count() * k >= graph.vertices(seed_label).count():
-        return candidates, named_edges(graph.edges, vertices, "kind")
 
-    ranked = materialize(candidates.drop("names"))
-    listed = spread_join(vertices, ranked.select("kind", "name").distinct(), ["kind", "name"], "left_semi")
-    return ranking.with_names(ranked), materialize(named_edges(graph.edges, materialize(listed), "kind"))
+def _edges_among(graph: Graph, candidates: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Written, the candidates' vertices have a known size, so a few are broadcast and other edges never move."""
+    names = candidates.select("kind", "name").distinct()
+    listed = materialize(spread_join(ranking.member_vertices(graph, kinds), names, ["kind", "name"], "left_semi"))
+    return named_edges(graph.around(listed.selectExpr("id AS dst")).edges, listed, "kind")
 
 
 def _draw(candidates: DataFrame, edges: DataFrame, name_length_guard: bool = False) -> DataFrame:
@@ -161,8 +163,17 @@ def _draw(candidates: DataFrame, edges: DataFrame, name_length_guard: bool = Fal
 
 
 def _peers(candidates: DataFrame, edges: DataFrame) -> DataFrame:
-    found = edges_to_lists(ranking.later_candidates(candidates), edges, parallel_edges=True)
-    return found.selectExpr(*NETWORK_KEY, "'peer' AS element", "pos", "source", "target", "weight AS value")
+    found = edges_to_lists(ranking.later_candidates(candidates), _counted(edges))
+    value = "explode(array_repeat(weight, int(count))) AS value"
+    return found.selectExpr(*NETWORK_KEY, "'peer' AS element", "pos", "source", "target", value)
+
+
+def _counted(edges: DataFrame) -> DataFrame:
+    """Copies of an edge as one row, so that they are joined once.
+
+    The filter makes every reader need the count. They then share one shuffle, and one pass over the edges.
+    """
+    return edges.groupBy(*edges.columns).count().where("count > 0")
 
 
 def _seed_node() -> Column:

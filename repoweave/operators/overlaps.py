@@ -15,16 +15,13 @@ _WORD = f"pmod(hash(target), {_FILTER_WORDS})"
 _BIT = "shiftleft(1L, shiftrightunsigned(hash(target), 26))"
 
 
-def edges_to_lists(sources: DataFrame, edges: DataFrame, parallel_edges: bool = False) -> DataFrame:
+def edges_to_lists(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Match rows ``(kind, source, targets, ...)`` with the edges from ``source`` to any of ``targets``.
 
     ``edges`` is ``(kind, source, target, ...)`` and ``targets`` a short array without repeats. Each
     list is first screened by a Bloom filter of the source's real targets, so most names that have no
     edge are never shuffled. The rest are looked up on both ends, which is exact and costs a hub no
     more than the length of the list.
-
-    Say ``parallel_edges`` unless ``edges`` has one row per pair. A pair that is in many lists is then
-    salted, because each of its lists meets each of its rows.
     """
     words = ", ".join(f"bit_or(if({_WORD} = {word}, {_BIT}, 0L))" for word in range(_FILTER_WORDS))
     filters = edges.groupBy("kind", "source").agg(F.expr(f"array({words}) AS _filter"))
@@ -34,8 +31,7 @@ def edges_to_lists(sources: DataFrame, edges: DataFrame, parallel_edges: bool =
         .where(f"_filter[{_WORD}] & {_BIT} <> 0")
         .drop("targets", "_filter")
     )
-    join = product_join if parallel_edges else spread_join
-    return join(edges, likely, ["kind", "source", "target"])
+    return spread_join(edges, likely, ["kind", "source", "target"])
 
 
 def shared_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:

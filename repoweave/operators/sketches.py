@@ -1,10 +1,8 @@
 """Estimates from mergeable summaries, for questions whose exact answer would shuffle too much."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from repoweave.functions.numbers import is_finite
 from repoweave.model import Graph
 from repoweave.operators.edges import with_end_labels
 from repoweave.operators.influence import with_owners
-from repoweave.operators.skew import spread_join
+from repoweave.operators.skew import hub_join, spread_join
 
 # 2^13 HyperLogLog registers give a standard error of 1.15%. Small sets are kept as short exact lists.
 _LOG_REGISTERS = 13
@@ -21,8 +19,8 @@ _LOG_REGISTERS = 13
 def owner_developers(graph: Graph) -> DataFrame:
     """Per owner: the edges from developers into its repositories, and an estimate of how many developers."""
     owners = with_owners(graph.repos).selectExpr("id AS dst", "owner")
-    worked = spread_join(graph.edges, graph.actors.selectExpr("id AS src"), "src", "left_semi")
-    return spread_join(worked, owners, "dst").groupBy("owner").agg(
+    worked = hub_join(graph.edges, graph.actors.selectExpr("id AS src"), "src", "left_semi")
+    return hub_join(worked, owners, "dst", like=graph.edges).groupBy("owner").agg(
         F.count("*").alias("edges"),
         F.hll_sketch_estimate(F.hll_sketch_agg("src", _LOG_REGISTERS)).alias("developers"),
     )
@@ -37,7 +35,7 @@ def two_hop_audience(graph: Graph) -> DataFrame:
     loops = graph.repos.selectExpr("id AS src", "id AS dst")
     steps = graph.edges.selectExpr("stack(2, src, dst, src, src) AS (src, dst)").unionByName(loops).distinct()
     one_hop = steps.groupBy("dst").agg(F.hll_sketch_agg("src", _LOG_REGISTERS)).toDF("src", "sketch")
-    into_repos = spread_join(steps, loops.select("dst"), "dst")
+    into_repos = hub_join(steps, loops.select("dst"), "dst", like=graph.edges)
     united = spread_join(into_repos, one_hop, "src").groupBy(F.col("dst").alias("id"))
     return united.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("audience"))
 
@@ -57,30 +55,11 @@ def weight_quantiles(
     return rows.select("source_label", "target_label", "percentile", "edges", "weight")
 
 
-def heavy_vertices(edges: DataFrame, share: float = 0.0005, error: float = 0.0001) -> DataFrame:
+def heavy_vertices(edges: DataFrame, share: float = 0.0005) -> DataFrame:
     """``(side, id, edges)`` for every id that is the ``src``, or the ``dst``, of at least ``share`` of the rows.
 
-    Each task reduces its rows to a Misra-Gries summary of fixed size, so the shuffle does not grow with
-    the number of vertices. Counts are never too high and at most ``error`` of all rows too low. Ids
-    within that margin below ``share`` may be listed too.
+    Each task counts its own rows first, which leaves so little to shuffle that the counts can be exact.
     """
-    if not 0 < error < share:
-        raise ValueError("the error must be above 0 and below the share")
-    counters = math.ceil(1 / error)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = np.empty(0, np.int64)
-        summaries = {"src": (nothing, nothing), "dst": (nothing, nothing)}
-        for batch in batches:
-            for side, (known, known_counts) in summaries.items():
-                ids, counts = np.unique(np.concatenate([known, batch[side].to_numpy()]), return_counts=True)
-                counts[np.searchsorted(ids, known)] += known_counts - 1
-                if len(ids) > counters:
-                    counts -= np.partition(counts, -counters - 1)[-counters - 1]
-                summaries[side] = ids[counts > 0], counts[counts > 0]
-        for side, (ids, counts) in summaries.items():
-            yield pa.record_batch({"side": pa.repeat(side, len(ids)), "id": ids, "edges": counts})
-
-    partial = edges.select("src", "dst").mapInArrow(summarise, "side STRING, id BIGINT, edges BIGINT")
-    merged = partial.groupBy("side", "id").agg(F.sum("edges").alias("edges"))
-    return merged.where(F.col("edges") >= (share - error) * edges.select(F.count("*")).scalar())
+    ends = edges.selectExpr("stack(2, 'src', src, 'dst', dst) AS (side, id)")
+    counted = ends.groupBy("side", "id").agg(F.count("*").alias("edges"))
+    return counted.where(F.col("edges") >= share * edges.select(F.count("*")).scalar())

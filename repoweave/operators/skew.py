@@ -35,6 +35,29 @@ def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def hub_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """A ``spread_join`` to a table with few rows per key that stays balanced whatever the session's settings.
+
+    A ``lookup`` within the session's broadcast threshold is broadcast, and then no row moves. Otherwise the
+    frequent values of the last key column are salted. They are found in a sample of that column of ``like``,
+    by default of ``rows``; the sample affects the balance and never the result.
+    """
+    keys = _names(on)
+    if _fits_broadcast(lookup):
+        return spread_join(rows, F.broadcast(lookup), keys, how)
+    hubs = F.broadcast(materialize(_frequent_values(rows if like is None else like, keys[-1])))
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def with_slice(side: DataFrame, slice_number: Column) -> DataFrame:
+        return side.join(hubs, keys[-1], "left").select(*side.columns, slice_number.alias("_slice"))
+
+    salted = with_slice(rows, F.pmod(F.xxhash64(*rows.columns), slices))
+    copied = with_slice(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread_join(salted, copied, [*keys, "_slice"], how).drop("_slice")
+
+
 def product_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides. The rows of ``right`` are distinct.
 
@@ -101,6 +124,19 @@ def running_totals(
     return with_carry.withColumns(totals).select(*rows.columns, *amounts)
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    estimated_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _frequent_values(rows: DataFrame, column: str) -> DataFrame:
+    """``(column, _slices)`` for the values with over a quarter of a partition's rows: under four per partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(column).sample(1 / _COUNT_ONE_IN, seed=0).groupBy(column).count()
+    slices = F.ceil(4 * partitions * F.col("count") / counts.select(F.sum("count")).scalar())
+    return counts.select(column, slices.alias("_slices")).where("_slices > 1")
+
+
 def _longest_keys(rows: DataFrame) -> DataFrame:
     """``(_key, _slices)``: two numbers for at most ``_MAX_SLICED_KEYS`` keys, so small enough to broadcast.
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repoweave.model import KINDS, NETWORK_SIZE, Graph
-from repoweave.operators.candidates import NETWORK_KEY, member_vertices
+from repoweave.operators.candidates import NETWORK_KEY, in_neighbors, member_vertices, top_candidates
 from repoweave.operators.changes import touched_seeds
 from repoweave.operators.edges import named_edges
-from repoweave.operators.networks import build_networks, network_nest
+from repoweave.operators.networks import chosen_networks, network_nest
 from repoweave.operators.overlaps import edges_to_lists
-from repoweave.sources.scratch import materialize
+from repoweave.sources.scratch import materialize, releases_scratch, scratch_scope
 from repoweave.sources.stored_table import StoredTable
 
 _SCHEMA = """
@@ -35,16 +35,25 @@ class NetworkStore:
         """Every stored network."""
         return self._table.read()
 
-    def add_missing(self, graph: Graph, wanted: DataFrame) -> None:
-        """Compute and append the wanted ``(kind, seed)`` that are not stored yet."""
-        run = self._next_run()
-        self._table.append(self._compute(graph, self._missing(wanted), run), run=run, k=self._k)
+    def add_missing(self, graph: Graph, wanted: DataFrame, run: int | None = None) -> None:
+        """Compute and append the wanted ``(kind, seed)`` that are not stored yet, as the given or the next run.
+
+        If all are stored the graph is not read, and if nothing is to be added nothing is written.
+        """
+        next_run = self._next_run()
+        with scratch_scope():
+            missing = materialize(self._missing(wanted))
+            if missing.isEmpty() or (candidates := self._candidates(graph, missing)).isEmpty():
+                return
+            run = run or next_run
+            self._table.append(self._compute(graph, candidates, run), run=run, k=self._k)
 
     def fetch(self, graph: Graph, wanted: DataFrame) -> DataFrame:
         """The wanted networks, from the store where possible."""
         self.add_missing(graph, wanted)
         return self.read().join(wanted.select(*NETWORK_KEY).distinct(), NETWORK_KEY, "left_semi")
 
+    @releases_scratch
     def refresh(self, graph: Graph, changed_pairs: DataFrame, wanted: DataFrame) -> DataFrame:
         """Bring the store in line with ``graph``, whose edges differ only in ``changed_pairs`` ``(src, dst)``.
 
@@ -55,7 +64,7 @@ class NetworkStore:
         old, run = self.read(), self._next_run()
         suspect = materialize(_reached_by(old, graph, changed_pairs).unionByName(self._missing(wanted)).distinct())
         before = old.join(suspect, NETWORK_KEY, "left_semi")
-        differing = materialize(_differences(before, self._compute(graph, suspect, run)))
+        differing = materialize(_differences(before, self._compute(graph, self._candidates(graph, suspect), run)))
         removed = F.col("status") == "removed"
         self._table.upsert(differing.where(~removed), cleared=differing.where(removed), run=run, k=self._k)
         kept = old.join(differing, NETWORK_KEY, "left_anti").withColumn("status", F.lit("kept"))
@@ -64,8 +73,11 @@ class NetworkStore:
     def _missing(self, wanted: DataFrame) -> DataFrame:
         return wanted.select(*NETWORK_KEY).distinct().join(self.read(), NETWORK_KEY, "left_anti")
 
-    def _compute(self, graph: Graph, wanted: DataFrame, run: int) -> DataFrame:
-        return network_nest(build_networks(graph, KINDS, wanted, self._k)).withColumn("stored_run", F.lit(run))
+    def _candidates(self, graph: Graph, wanted: DataFrame) -> DataFrame:
+        return materialize(top_candidates(in_neighbors(graph, KINDS, wanted), self._k))
+
+    def _compute(self, graph: Graph, candidates: DataFrame, run: int) -> DataFrame:
+        return network_nest(chosen_networks(graph, candidates)).withColumn("stored_run", F.lit(run))
 
     def _next_run(self) -> int:
         notes = self._table.notes()

@@ -3,17 +3,22 @@
 Each write goes to a new ``commit=N`` folder and counts once its marker exists in ``_commits``.
 A stopped write leaves a folder without a marker, which readers ignore and writers step over.
 Nothing is overwritten or deleted. There must be one writer at a time.
+
+Markers are kept in pages, so that reading and writing list only recent ones, however long the history.
 """
 
 import json
 import re
 from collections.abc import Callable
+from itertools import count
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from repoweave.sources.folders import Folder
 
+_MARKERS_PER_PAGE = 256
+
 
 class Commit(NamedTuple):
     """One finished write."""
@@ -31,9 +36,15 @@ class CommitLog:
         self._markers = Folder(spark, f"{self._data.path}/_commits")
 
     def commits(self) -> list[Commit]:
-        """Every finished write, oldest first."""
-        markers = (re.fullmatch(r"(\d+)-(\w+)\.json", name) for name in self._markers.names())
-        return sorted(self._commit(int(marker[1]), marker[2]) for marker in markers if marker)
+        """The finished writes from the last 'replace' on, oldest first."""
+        live = []
+        for page in sorted(map(int, self._markers.names()), reverse=True):
+            markers = filter(None, (re.fullmatch(r"(\d+)-(\w+)\.json", name) for name in self._page(page).names()))
+            for commit in sorted((self._commit(int(marker[1]), marker[2]) for marker in markers), reverse=True):
+                live.insert(0, commit)
+                if commit.action == "replace":
+                    return live
+        return live
 
     def latest(self) -> Commit:
         """The last finished write."""
@@ -45,14 +56,17 @@ class CommitLog:
     def notes(self) -> dict[str, Any]:
         """What writers have recorded so far; the latest value of each note wins."""
         commits = self.commits()
-        return json.loads(self._markers.read_text(_marker(commits[-1]))) if commits else {}
+        return json.loads(self._page(commits[-1].number).read_text(_marker(commits[-1]))) if commits else {}
 
     def commit(self, action: str, write: Callable[[str], None], **notes: Any) -> None:
         """Call ``write`` with a new folder, then make its data and the notes visible together."""
-        used = [int(name.removeprefix("commit=")) for name in self._data.names() if name.startswith("commit=")]
-        commit = self._commit(max(used, default=0) + 1, action)
+        numbers = count(max((commit.number for commit in self.commits()), default=0) + 1)
+        commit = self._commit(next(number for number in numbers if not self._data.holds(f"commit={number}")), action)
         write(commit.path)
-        self._markers.publish_text(_marker(commit), json.dumps(self.notes() | notes))
+        self._page(commit.number).publish_text(_marker(commit), json.dumps(self.notes() | notes))
+
+    def _page(self, number: int) -> Folder:
+        return Folder(self._markers.spark, f"{self._markers.path}/{number - number % _MARKERS_PER_PAGE}")
 
     def _commit(self, number: int, action: str) -> Commit:
         return Commit(number, action, f"{self._data.path}/commit={number}")

@@ -1,16 +1,33 @@
 """Opening graphs from folders and catalogs, and publishing them under a name."""
 
 import re
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from repoweave.model import Graph
 from repoweave.sources.commits import CommitLog
+from repoweave.sources.pruning import BucketedCopy
 from repoweave.sources.tables import conform, read_table, table_path
 
 GRAPH_TABLES = ("repos", "actors", "relationships")
 
 
+@dataclass(frozen=True)
+class BucketedGraph(Graph):
+    """A graph with a copy of its edges by target, for jobs that ask many small questions of it."""
+
+    by_target: BucketedCopy
+
+    @classmethod
+    def of(cls, graph: Graph, path: str) -> "BucketedGraph":
+        """Write the copy to ``path``, unless an earlier run has."""
+        return cls(graph.repos, graph.actors, graph.edges, BucketedCopy(graph.edges, ["dst"], path))
+
+    def around(self, targets: DataFrame) -> Graph:
+        return self.with_edges(self.by_target.near(targets))
+
+
 def read_graph(spark: SparkSession, folder: str) -> Graph:
     """The graph in a data folder, read with the declared schemas."""
     return Graph(*(read_table(spark, folder, name) for name in GRAPH_TABLES))
@@ -38,7 +55,12 @@ def publish_graph(graph: Graph, root: str, name: str) -> None:
 
 def open_graph(spark: SparkSession, root: str, name: str) -> Graph:
     """The graph last published under that name."""
-    return read_graph(spark, _versions(spark, root, name).latest().path)
+    return read_graph(spark, published_folder(spark, root, name))
+
+
+def published_folder(spark: SparkSession, root: str, name: str) -> str:
+    """The data folder of the graph last published under that name; ``FileNotFoundError`` if there is none."""
+    return _versions(spark, root, name).latest().path
 
 
 def _versions(spark: SparkSession, root: str, name: str) -> CommitLog:

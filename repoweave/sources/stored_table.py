@@ -15,8 +15,8 @@ class StoredTable:
 
     Appends and upserts are written beside the last full copy and resolved on reading. ``key`` names
     the never-null columns by which upserts match; one key may have many rows. Every write takes
-    keyword notes, such as a batch number, that become visible together with its rows. Pending upserts
-    slow reading down, so the table is compacted whenever there are ``max_pending`` of them.
+    keyword notes, such as a batch number, that become visible together with its rows. Pending appends
+    and upserts slow reading down, so the table is compacted whenever there are ``max_pending`` of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), max_pending: int = 32):
@@ -38,7 +38,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now, none if the table is absent. Later writes do not affect the result."""
-        commits = self._current_commits()
+        commits = self._log.commits()
         if not commits:
             return self.spark.createDataFrame([], self._schema).limit(0)
         rows = self._scan(commits)
@@ -56,7 +56,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` and leave the stored ones untouched."""
-        self._log.commit("append", self._typed(rows).write.parquet, **notes)
+        self._extend("append", self._typed(rows), notes)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, **notes: Any) -> None:
         """Drop the stored rows of every key in ``rows`` or ``cleared``, and add ``rows``."""
@@ -66,18 +66,16 @@ class StoredTable:
         if cleared is not None:
             tombstones = cleared.select(*self.key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        self._log.commit("upsert", rows.write.parquet, **notes)
-        if sum(commit.action == "upsert" for commit in self._current_commits()) >= self._max_pending:
-            self.compact()
+        self._extend("upsert", rows, notes)
 
     def compact(self) -> None:
         """Write a new full copy. Commit folders older than it are no longer read and may be expired."""
         self.replace(self.read())
 
-    def _current_commits(self) -> list[Commit]:
-        commits = self._log.commits()
-        start = max((index for index, commit in enumerate(commits) if commit.action == "replace"), default=0)
-        return commits[start:]
+    def _extend(self, action: str, rows: DataFrame, notes: dict[str, Any]) -> None:
+        self._log.commit(action, rows.write.parquet, **notes)
+        if sum(commit.action != "replace" for commit in self._log.commits()) >= self._max_pending:
+            self.compact()
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         reader = self.spark.read.schema(f"{self._ddl}, _removed BOOLEAN, commit INT").option("basePath", self.path)

@@ -17,6 +17,7 @@ SCHEMAS = {
     "edge_lookups": "lookup_id BIGINT, vertex_label STRING, source_names ARRAY<STRING>, target_names ARRAY<STRING>",
     "relationship_changes": f"{_CHANGE_HEADER}, {_EDGE}",
     "repo_changes": f"{_CHANGE_HEADER}, {_REPO}",
+    "actor_reviews": "actor_id BIGINT, automated BOOLEAN",
 }
 
 

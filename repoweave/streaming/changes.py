@@ -1,7 +1,7 @@
 """Jobs on the streams of edge and repository changes.
 
 Each keeps the last change of every changed key in a ``ChangeTable`` and reads it as an overlay on
-the snapshot, which is never copied or rewritten.
+the snapshot. That is copied once into buckets by key, so a batch reads only the part that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,10 @@ from repoweave.operators.candidates import edges_into, seed_vertices, top_candid
 from repoweave.operators.changes import EDGE_KEY, ChangeTable, changed_graph, edge_table, touched_seeds
 from repoweave.operators.edges import edges_between
 from repoweave.operators.skew import spread_join
-from repoweave.operators.status import graph_counts, graph_counts_pivot
+from repoweave.operators.status import GRAPH_COUNTS, graph_counts, graph_counts_pivot
+from repoweave.sources.graphs import BucketedGraph
+from repoweave.sources.pruning import BucketedCopy, narrowed
+from repoweave.sources.scratch import materialize
 from repoweave.sources.stored_table import StoredTable
 from repoweave.streaming.job import StreamJob
 
@@ -49,19 +52,20 @@ class TrackTopDevelopers(StreamJob):
         )
 
     def begin(self) -> None:
+        self.graph = BucketedGraph.of(self.graph, f"{self.path}/edges")
         if not self.lists.exists():
             self.lists.replace(self._strongest(self.graph, seed_vertices(self.graph)))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        relevant = edges_between(self.graph.with_edges(batch), "actor", "repo")
+        relevant = materialize(edges_between(self.graph.with_edges(batch), "actor", "repo"))
         self.pairs.merge(relevant, keep_unknown=False)
         targets = seed_vertices(self.graph, touched_seeds(self.graph, relevant))
 
         def into_targets(rows: DataFrame) -> DataFrame:
             return spread_join(rows, targets.select("dst"), "dst", "left_semi")
 
-        snapshot = self.graph.with_edges(into_targets(self.graph.edges))
-        current = changed_graph(snapshot, into_targets(self.pairs.rows.read()))
+        snapshot = self.graph.with_edges(into_targets(self.graph.around(targets).edges))
+        current = changed_graph(snapshot, into_targets(narrowed(self.pairs.rows.read(), targets.select("dst"))))
         self.lists.upsert(self._strongest(current, targets), cleared=targets)
 
     def result(self) -> DataFrame:
@@ -75,17 +79,20 @@ class TrackTopDevelopers(StreamJob):
 class TrackGraphCounts(StreamJob):
     """Publishes the repository, developer and edge counts after each batch of ``both_logs``.
 
-    A changed key is stored with its number of snapshot rows. Its effect on a count is then
-    ``live - snapshot_rows``, and the snapshot is only ever probed with the keys of one batch.
+    A batch moves a count by what each of its keys counts now, less what it counted before: its last
+    stored change, or else its snapshot rows. The counts are committed with the batch's number before the
+    changes are, so a batch that is handed over again is never added twice.
     """
 
     def __init__(self, graph: Graph, path: str):
         super().__init__(graph.spark, path)
         self.graph = graph
-        self.snapshot_counts = StoredTable(self.spark, f"{path}/snapshot_counts", "name STRING, count BIGINT")
         self.counts = StoredTable(self.spark, f"{path}/counts", "repo BIGINT, actor BIGINT, relationship BIGINT")
-        self.repos = ChangeTable(self.spark, f"{path}/repos", "id BIGINT, snapshot_rows BIGINT", ["id"])
-        self.pairs = ChangeTable(self.spark, f"{path}/pairs", "src BIGINT, dst BIGINT, snapshot_rows BIGINT", EDGE_KEY)
+        self.changed = {
+            "repo": ChangeTable(self.spark, f"{path}/repos", "id BIGINT", ["id"]),
+            "relationship": ChangeTable(self.spark, f"{path}/pairs", "src BIGINT, dst BIGINT", EDGE_KEY),
+        }
+        self.snapshots: dict[str, BucketedCopy] = {}
 
     @staticmethod
     def both_logs(repo_changes: DataFrame, relationship_changes: DataFrame) -> DataFrame:
@@ -95,23 +102,31 @@ class TrackGraphCounts(StreamJob):
         )
 
     def begin(self) -> None:
+        for name, rows in (("repo", self.graph.repos), ("relationship", self.graph.edges)):
+            key = self.changed[name].key
+            self.snapshots[name] = BucketedCopy(rows.select(*key), key, f"{self.path}/{name}_snapshot")
         if not self.counts.exists():
-            self.snapshot_counts.replace(graph_counts(self.graph))
-            self.counts.replace(graph_counts_pivot(self.snapshot_counts.read()))
+            self.counts.replace(graph_counts_pivot(graph_counts(self.graph)), batch=-1)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        repos = _merge_and_count("repo", batch, self.repos, self.graph.repos)
-        edges = _merge_and_count("relationship", batch, self.pairs, self.graph.edges)
-        self.counts.replace(graph_counts_pivot(self.snapshot_counts.read().unionByName(repos).unionByName(edges)))
+        newer = {
+            name: materialize(table.newer(batch.where(F.col("name") == name))) for name, table in self.changed.items()
+        }
+        if self.counts.notes()["batch"] < batch_id:
+            amounts = self.counts.read().unpivot([], GRAPH_COUNTS, "name", "count")
+            for name, changes in newer.items():
+                amounts = amounts.unionByName(self._effects(name, changes))
+            self.counts.replace(graph_counts_pivot(amounts), batch=batch_id)
+        for name, changes in newer.items():
+            self.changed[name].rows.upsert(changes)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-
-def _merge_and_count(name: str, batch: DataFrame, changed: ChangeTable, snapshot: DataFrame) -> DataFrame:
-    """Merge the named log's part of a batch; return ``(name, count)``, what each changed key adds to the count."""
-    changes = batch.where(F.col("name") == name)
-    before = spread_join(snapshot, changes.select(*changed.key).distinct(), changed.key, "left_semi")
-    snapshot_rows = before.groupBy(*changed.key).agg(F.count("*").alias("snapshot_rows"))
-    changed.merge(spread_join(changes, snapshot_rows, changed.key, "left"), keep_unknown=False)
-    return changed.rows.read().selectExpr(f"'{name}' AS name", "int(live) - coalesce(snapshot_rows, 0) AS count")
+    def _effects(self, name: str, changes: DataFrame) -> DataFrame:
+        """``(name, count)`` rows that add up to what the changes do to the named count."""
+        key = self.changed[name].key
+        first_changed = changes.where("was_live IS NULL").select(*key)
+        replaced = spread_join(self.snapshots[name].near(first_changed), first_changed, key, "left_semi")
+        effects = changes.selectExpr("int(live) - coalesce(int(was_live), 0) AS count").union(replaced.selectExpr("-1"))
+        return effects.withColumn("name", F.lit(name))

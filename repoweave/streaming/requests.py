@@ -11,6 +11,7 @@ from repoweave.model import KINDS, Graph
 from repoweave.operators.requests import valid_requests
 from repoweave.operators.skew import spread_join
 from repoweave.operators.store import NetworkStore
+from repoweave.sources.graphs import BucketedGraph
 from repoweave.sources.stored_table import StoredTable
 from repoweave.streaming.job import StreamJob
 
@@ -23,6 +24,9 @@ class StoreRequestedNetworks(StreamJob):
         self.graph = graph
         self.store = NetworkStore(self.spark, f"{path}/networks")
 
+    def begin(self) -> None:
+        self.graph = BucketedGraph.of(self.graph, f"{self.path}/edges")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_requests(stream).select("kind", "seed")
 

@@ -1,12 +1,14 @@
 """One Spark session, the data folders, and the results of whole jobs."""
 
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from repoweave import build_session, read_graph
 from tests.datasets import awkward_tables, write_folder
+from tests.examples import WORKED_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,7 @@ def folders(tmp_path_factory):
     built = {
         "awkward": write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_folder(tmp_path_factory.mktemp("empty")),
+        "worked": write_folder(tmp_path_factory.mktemp("worked"), **WORKED_TABLES),
     }
 
     def folder_of(dataset):
@@ -88,3 +91,22 @@ def make_graph(spark, tmp_path_factory):
         return read_graph(spark, folder)
 
     return make
+
+
+@pytest.fixture
+def watch(monkeypatch):
+    """Start a list of ``describe(result)`` for this test's calls of a method. Background jobs are left out."""
+
+    def start(owner, name, describe):
+        method, seen, thread = getattr(owner, name), [], threading.current_thread()
+
+        def watched(*arguments, **options):
+            result = method(*arguments, **options)
+            if threading.current_thread() is thread:
+                seen.append(describe(result))
+            return result
+
+        monkeypatch.setattr(owner, name, watched)
+        return seen
+
+    return start

@@ -24,6 +24,7 @@ COLUMNS = {
     | dict.fromkeys(["source_names", "target_names"], pa.list_(pa.string())),
     "relationship_changes": _CHANGE | _EDGE,
     "repo_changes": _CHANGE | _REPO,
+    "actor_reviews": {"actor_id": pa.int64(), "automated": pa.bool_()},
 }
 
 _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.5]
@@ -94,6 +95,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "edge_lookups": _lookups(rng, repo_names + logins + ["nobody"]),
         "relationship_changes": changes,
         "repo_changes": _changes(rng, 200, lambda: (rng.choice(changing_ids), rng.choice(_ODD_NAMES[:9]), score())),
+        "actor_reviews": [(rng.choice(ids), rng.choice([True, False, False, None])) for _ in range(200)],
     }
 
 

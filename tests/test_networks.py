@@ -15,6 +15,7 @@ from repoweave import (
     repo_network,
     vertex_lookup,
 )
+from repoweave.operators.candidates import in_neighbors
 from repoweave.operators.networks import build_networks
 from repoweave.plans import networks_sql
 from tests.compare import assert_rows, rows_of, sql_rows
@@ -134,6 +135,21 @@ def test_plan_cuts_lists_before_the_shuffle_and_stays_in_the_jvm(make_graph, cap
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))
 
 
+def test_all_seeds_take_two_passes_over_the_edges(make_graph, capsys):
+    networks = repo_network(make_graph(REPOS, ACTORS, EDGES))
+    networks.collect()
+    networks.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("FileScan parquet [src") == 2
+
+
+def test_the_ids_of_one_name_are_pushed_into_the_edge_scans(make_graph, capsys):
+    graph = make_graph(REPOS, ACTORS, EDGES)
+    in_neighbors(graph, ["repo"], "o/hub").explain("formatted")
+    assert "EqualTo(dst,1)" in capsys.readouterr().out
+    repo_network(graph, "o/hub").explain("formatted")
+    assert "In(dst, [2,3,4])" in capsys.readouterr().out
+
+
 def test_bad_arguments_are_refused(make_graph):
     graph = make_graph(REPOS, ACTORS, EDGES)
     with pytest.raises(ValueError, match="at least 1"):

@@ -6,7 +6,9 @@ from itertools import accumulate, chain, count
 import pytest
 from pyspark.sql import functions as F
 
-from repoweave import repo_network
+from repoweave import Graph, repo_network
+from repoweave.operators.candidates import in_neighbors, member_vertices
+from repoweave.operators.edges import named_edges
 from repoweave.operators.loops import GraphLoop, by_target
 from repoweave.operators.overlaps import shared_groups
 from repoweave.operators.sketches import heavy_vertices
@@ -45,6 +47,21 @@ def test_a_key_that_is_long_on_both_sides_is_joined_whole_by_many_tasks(as_if_la
     assert sum(per_task) == 50 * 20_000 + 10 * 40 and max(per_task) < 200_000
 
 
+@pytest.mark.parametrize(
+    ("join", "hot_end"),
+    [(in_neighbors, "src"), (lambda graph: named_edges(graph.edges, member_vertices(graph), "kind"), "dst")],
+    ids=["candidates", "named edges"],
+)
+def test_a_hub_is_spread_without_help_from_the_session(as_if_large, join, hot_end):
+    as_if_large.conf.set("spark.sql.adaptive.enabled", "false")
+    repos = as_if_large.range(5000).selectExpr("id", "string(id) AS repo_name", "1D AS influence")
+    edges = as_if_large.range(90_000).selectExpr("id % 4999 AS src", "id % 4993 AS dst", "double(id) AS weight")
+    edges = edges.withColumn(hot_end, F.expr(f"if(weight % 3 = 0, 7, {hot_end})"))
+    joined = join(Graph(repos, repos.selectExpr("id + 5000 AS id", "repo_name AS actor_login"), edges))
+    per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 90_000 and max(per_task) < 9000
+
+
 def test_a_peer_edge_with_many_copies_in_many_networks(make_graph):
     repos = [(repo, f"o/r{repo}", 1.0) for repo in range(3002)]
     edges = [(hub, seed, 9.0 - hub) for seed in range(2, 3002) for hub in (0, 1)] + [(0, 1, 1.0)] * 40
@@ -115,8 +132,6 @@ def test_pairs_with_a_hub_cost_no_more_than_their_small_end(as_if_large):
     assert shared_groups(spokes.selectExpr("0L AS src", "id AS dst"), memberships).count() == 100_000
 
 
-def test_heavy_vertices_survive_summaries_that_overflow(spark):
+def test_heavy_vertices_are_counted_exactly_among_many_light_ones(spark):
     edges = spark.range(0, 200_000, 1, 4).selectExpr("if(id % 3 = 0, -1, id) AS src", "if(id % 100 = 1, -2, id) AS dst")
-    found = {(side, vertex): count for side, vertex, count in rows_of(heavy_vertices(edges, share=0.01, error=0.002))}
-    assert found.keys() == {("src", -1), ("dst", -2)}
-    assert 66_667 - 400 <= found["src", -1] < 66_667 and 2000 - 400 <= found["dst", -2] < 2000
+    assert_rows(heavy_vertices(edges, share=0.01), [("src", -1, 66_667), ("dst", -2, 2000)])

@@ -39,6 +39,16 @@ def test_store_keeps_what_it_has_and_stores_nothing_empty(spark, make_graph, tmp
         NetworkStore(spark, tmp_path, k=5).add_missing(graph, wanted)
 
 
+def test_a_fetch_that_adds_nothing_writes_nothing(spark, make_graph, tmp_path):
+    graph, store = make_graph(REPOS, ACTORS, EDGES), NetworkStore(spark, tmp_path)
+    store.add_missing(graph, both_kinds(spark, "o/hub"))
+    files = sorted(tmp_path.rglob("*"))
+    assert store.fetch(graph, both_kinds(spark, "o/hub", "o/lonely", "o/unknown")).count() == 2
+    # With every network stored, the graph is not even looked at.
+    assert store.fetch(None, both_kinds(spark, "o/hub")).count() == 2
+    assert sorted(tmp_path.rglob("*")) == files
+
+
 def test_refresh_rewrites_only_what_differs_and_can_be_repeated(spark, make_graph, tmp_path):
     store, wanted = NetworkStore(spark, tmp_path), both_kinds(spark, "o/hub", "o/out", "o/lonely")
     store.add_missing(make_graph(REPOS, ACTORS, EDGES), wanted)

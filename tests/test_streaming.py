@@ -1,15 +1,21 @@
 """Streaming jobs across stops and restarts."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from repoweave import read_graph
 from repoweave.plans import streams_sql as sql
+from repoweave.sources.pruning import BucketedCopy
 from repoweave.sources.streams import read_log_stream, replay_log
+from repoweave.sources.tables import SCHEMAS
 from repoweave.streaming.changes import MergeRelationships, TrackGraphCounts, TrackTopDevelopers
 from repoweave.streaming.requests import CountRequests, GroupBursts, StoreRequestedNetworks
 from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.datasets import minute, write_table
+from tests.examples import logged
 
 REQUESTS, CHANGES = ["network_requests"], ["relationship_changes"]
 
@@ -60,3 +66,31 @@ def test_a_late_request_joins_two_bursts_and_a_redelivery_counts_once(spark, tmp
         deliver("second", (4, 30), (2, 60)),
         [("o/hub", minute(0), minute(60), 3), ("o/hub", minute(90.001), minute(90.001), 1)],
     )
+
+
+@pytest.mark.parametrize("make_job", [StoreRequestedNetworks, TrackTopDevelopers, TrackGraphCounts])
+def test_a_batch_of_one_record_reads_a_small_part_of_the_snapshot(spark, make_graph, tmp_path, watch, make_job):
+    work = [(5000 + (repo + n) % 500, repo, 1.0) for repo in range(2000) for n in range(10)]
+    graph = make_graph([(n, f"o/r{n}", 1.0) for n in range(2000)], [(5000 + n, f"dev{n}") for n in range(500)], work)
+    job = make_job(graph, tmp_path)
+    job.begin()
+    # The original edges are corrupted on purpose: from here on only their bucketed copy may be read.
+    Path(graph.edges.inputFiles()[0].removeprefix("file://")).write_bytes(b"unreadable")
+
+    read = watch(BucketedCopy, "near", lambda rows: rows.count())
+    change = spark.createDataFrame(logged((1, 0, "delete", 5007, 7, None)), SCHEMAS["relationship_changes"])
+    record = change.selectExpr("*", "0L AS id", "'relationship' AS name", "'developer' AS kind", "'o/r7' AS seed")
+    before = job.result().collect()
+    job.on_batch(record, 0)
+    assert 0 < sum(read) <= 10 and sorted(job.result().collect()) != sorted(before)
+
+
+def test_a_bucketed_copy_opens_only_the_buckets_of_the_keys(spark, tmp_path):
+    copy = BucketedCopy(spark.range(5000).selectExpr("id % 500 AS dst", "id"), ["dst"], tmp_path)
+    near = copy.near(spark.range(7, 8).toDF("dst"))
+    (own,) = {Path(name).parent.name for (name,) in near.select(F.input_file_name()).collect()}
+    others = [path for path in tmp_path.rglob("*.parquet") if path.parent.name != own]
+    # The other buckets are corrupted on purpose.
+    for path in others:
+        path.write_bytes(b"unreadable")
+    assert len(others) >= 15 and near.count() == 10
