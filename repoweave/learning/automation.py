@@ -1,14 +1,16 @@
 """Telling automated accounts from people by their edges alone; logins are not looked at."""
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoweave.functions.names import owner_of
 from repoweave.model import Graph
-from repoweave.operators.edges import contributions, degrees, linked_pairs
+from repoweave.operators.edges import contributions, degrees, linked_pairs, positive_edges
 from repoweave.operators.overlaps import shared_groups
 from repoweave.operators.skew import spread_join
-from repoweave.sources.scratch import materialize, measure
+from repoweave.sources.scratch import materialize, measure, releases_scratch
 
 # Reach counts as half unusual this many standard deviations above the mean, on a log scale.
 _UNUSUAL_DEVIATIONS = 3.0
@@ -20,6 +22,7 @@ _MIN_DEVIATION = 0.5
 _USUAL_TIES = 4
 
 
+@releases_scratch
 def automation_scores(graph: Graph, threshold: float = 0.5) -> DataFrame:
     """A ``score`` from 0 to 1 for every developer, the evidence behind it, and whether it passes ``threshold``.
 
@@ -43,8 +46,37 @@ def automation_scores(graph: Graph, threshold: float = 0.5) -> DataFrame:
     return scored.withColumn("automated", F.col("score") >= threshold)
 
 
+@releases_scratch
+def learned_automation_scores(graph: Graph, reviews: DataFrame) -> DataFrame:
+    """``(actor_id, verdict, held_out, score, automated)`` for every developer, learned from moderators' reviews.
+
+    ``reviews`` is ``(actor_id, automated)``. An account's ``verdict`` is what its decided reviews agree on,
+    and otherwise null. A logistic model learns the verdicts of the accounts that are not ``held_out``, a
+    fifth, from the number and weight of their edges. Unless both verdicts occur, all get the same score.
+    """
+    verdicts = reviews.groupBy("actor_id").agg(F.expr("nullif(max(automated), NOT min(automated)) AS verdict"))
+    weights = positive_edges(graph.edges).groupBy(F.col("src").alias("actor_id")).agg(
+        F.count("*").alias("edges"),
+        F.avg(F.log1p("weight")).alias("usual_weight"),
+        F.stddev_pop(F.log1p("weight")).alias("weight_spread"),
+    )
+    figures = _figures(graph).drop("actor_login").join(weights, "actor_id", "left").fillna(0)
+    features = F.array(*(F.log1p(name) for name in figures.columns if name != "actor_id"))
+    accounts = figures.select("actor_id", features.alias("features")).join(verdicts, "actor_id", "left")
+    accounts, totals = measure(
+        accounts.selectExpr("*", "actor_id % 5 = 0 AS held_out", "if(held_out, NULL, double(verdict)) AS label"),
+        bot_share=F.avg("label"),
+    )
+    scored = accounts.withColumn("score", F.lit(totals["bot_share"] or 0.0))
+    if 0 < (totals["bot_share"] or 0) < 1:
+        examples = accounts.withColumn("features", array_to_vector(F.col("features")))
+        model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(examples.where("label IS NOT NULL"))
+        scored = model.transform(examples).withColumn("score", vector_to_array(F.col("probability"))[1])
+    return scored.selectExpr("actor_id", "verdict", "held_out", "score", "score >= 0.5 AS automated")
+
+
 def without_automated(graph: Graph, scores: DataFrame) -> Graph:
-    """The graph without the accounts that ``automation_scores`` flags and without their edges."""
+    """The graph without the accounts that either kind of ``scores`` flags and without their edges."""
     flagged, edges = scores.where("automated").select("actor_id"), graph.edges
     for end in ("src", "dst"):
         edges = spread_join(edges, flagged.toDF(end), end, "left_anti")
