@@ -3,24 +3,31 @@
 Pairs of developers who are connected but not linked are drawn at random, and for each one shortest
 path, uniformly. The share of those paths that cross a developer estimates its betweenness (Riondato
 and Kornaropoulos, 2016). The sample size grows only with the logarithm of the number of developers.
-Each path is searched from both ends, always on the side with fewer edges to follow (Borassi and
-Natale, 2019), so a search sees a small part of the graph and tends to meet at a hub, not expand it.
+
+No pair's search enters a hub. One search from each hub, shared by all pairs, counts the shortest paths
+through it, and these get their exact part of a pair's credit. Only the paths around the hubs are drawn.
 """
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoweave.functions.numbers import unit_hash
 from repoweave.model import Graph
 from repoweave.operators.components import components_of
 from repoweave.operators.edges import both_ways, degrees, linked_pairs
-from repoweave.operators.loops import GraphLoop, by_target
-from repoweave.operators.skew import running_totals, spread_join
-from repoweave.sources.scratch import materialize, measure
+from repoweave.operators.loops import by_target
+from repoweave.operators.searches import breadth_first, find_hubs, hub_starts, shortest_paths
+from repoweave.operators.skew import running_totals, spread_join, with_group_totals
+from repoweave.sources.scratch import materialize, measure, releases_scratch
+
+# From a pair's start to its first hub no other hub may be crossed; from there to its end, any.
+_PATHS_OF_SIDE = "if(side = 0, free, paths)"
 
 
+@releases_scratch
 def developer_betweenness(graph: Graph, error: float = 0.03, failure_prob: float = 0.01) -> DataFrame:
     """``(actor_id, betweenness)`` for every developer with a link, as a share of all ordered pairs.
 
@@ -42,8 +49,7 @@ def developer_betweenness(graph: Graph, error: float = 0.03, failure_prob: float
     # Hoeffding's bound for one developer, and the union bound over all.
     wanted = math.ceil(math.log(2 * totals["count"] / failure_prob) / (2 * error**2))
     sample = measure(_draw_pairs(developers, pairs, wanted / totals["distant_pairs"]), size=F.count("*"))
-    links = spread_join(both_ways(pairs), developers.selectExpr("id AS dst", "degree"), "dst")
-    crossings = _shortest_paths(links, sample.rows).selectExpr("explode(inner_vertices) AS id").groupBy("id").count()
+    crossings = _crossings(pairs, sample.rows).groupBy("id").agg(F.sum("credit").alias("count"))
 
     distant_share = totals["distant_pairs"] / (totals["count"] * (totals["count"] - 1))
     estimate = F.zeroifnull(distant_share * F.col("count") / sample.measures["size"])
@@ -51,73 +57,66 @@ def developer_betweenness(graph: Graph, error: float = 0.03, failure_prob: float
 
 
 def _draw_pairs(developers: DataFrame, linked: DataFrame, rate: float) -> DataFrame:
-    """One row per draw, with both ends and their degrees. Each distant ordered pair is drawn at ``rate``."""
+    """``(search, start, id)``: the two ends of each draw. Each distant ordered pair is drawn at ``rate``."""
     placed = running_totals(developers, "component", ["id"], place=F.lit(1))
     draws = F.floor(rate * (F.col("component_size") - 1) + unit_hash("id"))
     starts = (
         placed.where((F.col("strangers") > 0) & (draws > 0))
         .withColumn("draw", F.explode(F.sequence(F.lit(1), draws)))
-        .withColumn("pair", F.xxhash64("id", "draw"))
-        .withColumn("place", F.expr("(place + pmod(pair, component_size - 1)) % component_size + 1"))
-        .selectExpr("pair", "component", "place", "id AS start", "degree AS start_degree")
+        .withColumn("search", F.xxhash64("id", "draw"))
+        .withColumn("place", F.expr("(place + pmod(search, component_size - 1)) % component_size + 1"))
+        .selectExpr("search", "component", "place", "id AS start")
     )
     drawn = starts.join(placed, ["component", "place"]).selectExpr(
-        "pair", "start", "start_degree", "id", "degree", "least(start, id) AS src", "greatest(start, id) AS dst"
+        "search", "start", "id", "least(start, id) AS src", "greatest(start, id) AS dst"
     )
-    return drawn.join(linked, ["src", "dst"], "left_anti")
+    return drawn.join(linked, ["src", "dst"], "left_anti").drop("src", "dst")
 
 
-def _shortest_paths(links: DataFrame, sample: DataFrame) -> DataFrame:
-    """``(pair, inner_vertices)``: one uniformly drawn shortest path between the two ends of each pair.
+def _crossings(pairs: DataFrame, sample: DataFrame) -> DataFrame:
+    """``(id, credit)`` rows that add up to the share of each sampled pair's shortest paths that cross the id."""
+    links, hubs = both_ways(pairs), find_hubs(pairs)
+    ends = sample.selectExpr("search", "stack(2, 0, start, 1, id) AS (side, id)")
+    from_hubs = _hub_searches(links, hubs)
 
-    A search keeps, for each side, the vertices of its 'frontier' and of the layer 'behind' it; links
-    run both ways, so no older layer can be reached again. Each vertex knows how many shortest
-    ``paths`` lead to it and remembers one of them as its ``route``. Once the sides have 'met', only
-    the meeting points stay, each with the number of paths through it and one whole route.
-    """
-    ends = sample.selectExpr("pair", "stack(2, 0, start, start_degree, 1, id, degree) AS (side, id, degree)")
-    searches = ends.selectExpr("*", "'frontier' AS state", "1D AS paths", "array(id) AS route")
-    with GraphLoop(links, large_state=True) as loop:
-        searches = loop.settle(searches, lambda state: _extend(loop, state), "state <> 'met'", check_every=1)
-    chosen = searches.groupBy("pair").agg(F.min_by("route", _lottery("pair", "id")).alias("route"))
-    return chosen.selectExpr("pair", "slice(route, 2, size(route) - 2) AS inner_vertices")
-
-
-def _extend(loop: GraphLoop, searches: DataFrame) -> DataFrame:
-    """Advance every unfinished search by one layer on its cheaper side."""
-    cost = "sum(if(state = 'frontier' AND side = {}, degree, 0))"
-    turns = searches.groupBy("pair").agg(
-        F.expr(f"int({cost.format(1)} < {cost.format(0)}) AS turn"), F.expr("bool_or(state = 'met') AS done")
-    )
-    # One row per sampled pair, which the error bounds whatever the size of the graph.
-    running = searches.join(F.broadcast(turns.where("NOT done")), "pair")
-    moving = running.where("side = turn AND state = 'frontier'").select("pair", "side", "id", "paths", "route")
-
-    reached = by_target(loop.along(moving), "pair").agg(
-        F.max("side").alias("side"),
-        F.max("degree").alias("degree"),
-        F.min_by("route", _lottery("pair", "src", "dst")).alias("route"),
-        F.sum("paths").alias("paths"),
-    )
-    seen = running.selectExpr("pair", "id", "side AS seen_side", "paths AS seen_paths", "route AS seen_route")
-    layer = (
-        reached.join(seen, ["id", "pair"], "left")
-        .where("NOT side <=> seen_side")
-        .selectExpr(
-            "pair",
-            "side",
-            "id",
-            "degree",
-            "if(seen_side IS NULL, 'frontier', 'met') AS state",
-            "paths * coalesce(seen_paths, 1D) AS paths",
-            "concat(route, coalesce(reverse(seen_route), array(id))) AS route",
-        )
-    )
-    kept = running.where("side <> turn OR state = 'frontier'")
-    aged = kept.withColumn("state", F.expr("if(side = turn, 'behind', state)")).select(*layer.columns)
-    return layer.unionByName(aged).unionByName(searches.where("state = 'met'"))
+    # A path through hubs is counted at the first of them.
+    through = spread_join(ends, from_hubs, "id").groupBy("search", "hub")
+    through = materialize(through.agg(F.expr("sum(hops) AS hops"), F.product(F.expr(_PATHS_OF_SIDE)).alias("paths")))
+    bounded = ends.join(through.groupBy("search").agg(F.min("hops").alias("most_hops")), "search", "left")
+    ways = through.unionByName(shortest_paths(links, bounded, hubs), allowMissingColumns=True)
+    shortest = materialize(with_group_totals(ways, "search", fewest=F.min("hops")).where("hops = fewest"))
+    shares = with_group_totals(shortest, "search", total=F.sum("paths")).withColumn("credit", F.expr("paths / total"))
 
+    drawn = shares.selectExpr("explode(slice(route, 2, size(route) - 2)) AS id", "credit")
+    shared = shares.where("hub IS NOT NULL").select("search", "hub", "credit")
+    at_hubs = shared.join(sample, "search").where("hub NOT IN (start, id)").selectExpr("hub AS id", "credit")
+    on_the_way = _towards_hubs(links, from_hubs, shared.join(ends, "search")) if hubs else []
+    return reduce(DataFrame.unionByName, [drawn, at_hubs, *on_the_way])
 
-def _lottery(*identity: str) -> Column:
-    """A ticket whose minimum over rows picks each in proportion to its ``paths``."""
-    return -F.log(unit_hash(*identity)) / F.col("paths")
+
+def _hub_searches(links: DataFrame, hubs: list[int]) -> DataFrame:
+    """``(hub, id, hops, paths, free)``: the number of shortest paths from a hub, and of those without another hub."""
+    starts = hub_starts(links, hubs, "1D AS paths", "1D AS free")
+    if not hubs:
+        return starts.selectExpr("search AS hub", "id", "0 AS hops", "paths", "free")
+    free = f"if(max(dst) IN ({', '.join(f'{hub}L' for hub in hubs)}), 0D, sum(free))"
+    return breadth_first(links, starts, paths="sum(paths)", free=free).withColumnRenamed("search", "hub")
+
+
+def _towards_hubs(links: DataFrame, from_hubs: DataFrame, at_ends: DataFrame) -> list[DataFrame]:
+    """Let ``(hub, side, id, credit)`` flow to its hub, and return the ``(id, credit)`` that passes at each step.
+
+    A vertex divides what it holds among its neighbours nearer to the hub, by the paths that each contributes.
+    """
+    passing = []
+    held = at_ends.groupBy("hub", "side", "id").agg(F.sum("credit").alias("credit")).join(from_hubs, ["hub", "id"])
+    while True:
+        senders = held.where("hops > 1 AND credit > 0").selectExpr(
+            "hub", "side", "id AS src", "hops - 1 AS hops", f"credit / {_PATHS_OF_SIDE} AS per_path"
+        )
+        offered = by_target(spread_join(senders, links, "src"), "hub", "side", "hops")
+        nearer = offered.agg(F.sum("per_path").alias("per_path")).join(from_hubs, ["hub", "id", "hops"])
+        held, totals = measure(nearer.withColumn("credit", F.expr(f"per_path * {_PATHS_OF_SIDE}")), far=F.max("hops"))
+        passing.append(held.select("id", "credit"))
+        if (totals["far"] or 0) <= 1:
+            return passing

@@ -1,14 +1,17 @@
 """The shape of the developer graph, in which any edge between two developers links them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repoweave.functions.numbers import pair_count
 from repoweave.model import Graph
 from repoweave.operators.edges import both_ways, degrees, linked_pairs, with_self_loops
-from repoweave.operators.loops import GraphLoop, by_target
+from repoweave.operators.loops import GraphLoop, by_target, phase_lengths
 from repoweave.operators.overlaps import shared_groups
-from repoweave.sources.scratch import materialize
+from repoweave.operators.skew import hub_join
+from repoweave.sources.scratch import materialize, releases_scratch
 
 
 def developer_triangles(graph: Graph) -> DataFrame:
@@ -24,29 +27,40 @@ def developer_triangles(graph: Graph) -> DataFrame:
     return counted.withColumn("clustering", F.try_divide("triangles", pair_count("collaborators")))
 
 
+@releases_scratch
 def core_numbers(graph: Graph) -> DataFrame:
     """Per developer, the greatest k such that it is in a set whose members each have k links within it.
 
     Estimates start at the degree and fall to the h-index of the neighbours' estimates until none
     changes (Montresor et al., 2013). Neighbours are counted per estimate before they are sorted, and
     m links allow only about 2 * sqrt(m) different estimates, so a hub's window stays short.
+
+    A fall from a to b can only lower estimates in (b, a]. So after each phase of some rounds, all
+    estimates outside the range of the last falls are final, and only the links into the others are kept.
     """
     pairs = materialize(linked_pairs(graph, "actor"))
     at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    h_index = F.max(F.least("core", "at_least"))
-    changed = h_index < F.max_by("core", "own")
-
-    with GraphLoop(with_self_loops(both_ways(pairs))) as loop:
+    # A vertex that hears only from itself is settled, and is in the state just for its neighbours' sake.
+    h_index = F.expr("if(max(at_least) = 0, max(core), max(least(core, at_least))) AS core")
+    falls = {"low": F.expr("min(if(core < was, core, NULL))"), "high": F.expr("max(if(core < was, was, NULL))")}
 
-        def lower(state: DataFrame) -> DataFrame:
-            levels = by_target(loop.along(state), "core").agg(
-                F.expr("count_if(src <> dst) AS neighbours"), F.expr("bool_or(src = dst) AS own")
-            )
-            ranked = levels.withColumn("at_least", at_least)
-            return ranked.groupBy("id").agg(changed.alias("changed"), h_index.alias("core"))
+    def lower(estimates: DataFrame) -> DataFrame:
+        levels = by_target(loop.along(estimates), "core").agg(
+            F.expr("count_if(src <> dst) AS neighbours"), F.expr("bool_or(src = dst) AS own")
+        )
+        return levels.withColumn("at_least", at_least).groupBy("id").agg(F.expr("max_by(core, own) AS was"), h_index)
 
-        cores = loop.settle(degrees(pairs).withColumnRenamed("degree", "core"), lower, "changed")
-    return _per_developer(graph, pairs, cores.selectExpr("id", "int(core) AS core_number"))
+    links, state, phases = both_ways(pairs), degrees(pairs).withColumnRenamed("degree", "core"), []
+    for rounds in phase_lengths():
+        with GraphLoop(with_self_loops(links)) as loop:
+            state, fallen = loop.advance(state, lower, rounds, **falls)
+        phases.append(state)
+        if fallen["low"] is None:
+            break
+        unsettled = state.where(F.col("core").between(fallen["low"] + 1, fallen["high"]))
+        links = hub_join(loop.edges.where("src <> dst"), unsettled.selectExpr("id AS dst"), "dst", "left_semi")
+    cores = reduce(DataFrame.unionByName, phases).groupBy("id").agg(F.expr("int(min(core)) AS core_number"))
+    return _per_developer(graph, pairs, cores)
 
 
 def _per_developer(graph: Graph, pairs: DataFrame, figures: DataFrame) -> DataFrame:

@@ -44,13 +44,18 @@ def resolve_lookups(graph: Graph, lookups: DataFrame) -> DataFrame:
     return spread_join(asked, graph.named(), ["label", "name"]).select("lookup_id", "id", "name", "influence")
 
 
-def answer_lookups(graph: Graph, lookups: DataFrame) -> DataFrame:
-    """``out_edges_to`` for a whole table of saved lookups, whose lists may be of any length."""
-    listed = (
+def listed_names(lookups: DataFrame) -> DataFrame:
+    """``(lookup_id, label, side, name)``: the distinct sources (side 0) and targets (side 1) of saved lookups."""
+    return (
         lookups.selectExpr("lookup_id", "vertex_label AS label", "posexplode(array(source_names, target_names))")
         .selectExpr("lookup_id", "label", "pos AS side", "explode(array_distinct(col)) AS name")
         .where("name IS NOT NULL")
     )
+
+
+def answer_lookups(graph: Graph, lookups: DataFrame) -> DataFrame:
+    """``out_edges_to`` for a whole table of saved lookups, whose lists may be of any length."""
+    listed = listed_names(lookups)
     mentioned = spread_join(graph.named(), listed.select("label", "name").distinct(), ["label", "name"], "left_semi")
     edges = named_edges(graph.edges, mentioned, "label").selectExpr(
         "struct(label, 0 AS side, source AS name) AS src", "struct(label, 1 AS side, target AS name) AS dst", "weight"

@@ -1,8 +1,9 @@
 """The layout that iterative graph algorithms run on."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, repeat
 from typing import NamedTuple, Self
 
 from pyspark import inheritable_thread_target
@@ -38,19 +39,15 @@ class GraphLoop:
     next step. A source with more edges than half a task's share is cut into shards that each receive
     a copy of its state. A lost executor rebuilds its part from the written edges and the last saved
     state. Repeated pairs should be merged beforehand, as copies cannot be told apart for sharding.
-
-    ``large_state`` is for states with many rows per vertex. They always use every core, and
-    are merged with the sorted edges, which can spill, instead of being held in a hash table.
     """
 
-    def __init__(self, edges: DataFrame, large_state: bool = False):
+    def __init__(self, edges: DataFrame):
         self._spark = edges.sparkSession
         self._written_edges, self._states = Trail(self._spark), Trail(self._spark)
         self.edges, measures = self._written_edges.save(edges, size=F.count("*"))
         self._size = measures["size"]
-        self._partitions = _partition_count(self._spark, self._size, large_state)
+        self._partitions = _partition_count(self._spark, self._size)
         self._session = _fixed_plan_session(self._spark, self._partitions)
-        self._join_hint = "merge" if large_state else "shuffle_hash"
         self._layouts: dict[bool, _Layout] = {}
 
     def __enter__(self) -> Self:
@@ -69,11 +66,11 @@ class GraphLoop:
             self._layouts[reverse] = self._lay_out(reverse)
         edges, hubs = self._layouts[reverse]
         if hubs is None:
-            return edges.join(state.hint(self._join_hint), F.expr("src = id"), how)
+            return edges.join(state.hint("shuffle_hash"), F.expr("src = id"), how)
         copies = state.join(hubs, F.expr("id = _hub"), "left").selectExpr(
             *state.columns, "explode(sequence(0L, coalesce(_shards, 1L) - 1)) AS _copy"
         )
-        return edges.join(copies.hint(self._join_hint), F.expr("src = id AND _shard = _copy"), how)
+        return edges.join(copies.hint("shuffle_hash"), F.expr("src = id AND _shard = _copy"), how)
 
     def advance(self, state: DataFrame, step: Step, times: int, **measures: Column) -> Saved:
         """Apply ``step`` at least once and save the outcome, which replaces the state saved before."""
@@ -82,13 +79,6 @@ class GraphLoop:
             state = self._run_jobs(state, step, full_jobs)
         return self._states.save(_chain(state, step, extra_steps + 1), **measures)
 
-    def settle(self, state: DataFrame, step: Step, unsettled: str, check_every: int = STEPS_PER_JOB // 2) -> DataFrame:
-        """Apply ``step`` until no row of the state meets the condition ``unsettled``."""
-        while True:
-            state, measures = self.advance(state, step, check_every, unsettled=F.count_if(F.expr(unsettled)))
-            if not measures["unsettled"]:
-                return state
-
     def _run_jobs(self, state: DataFrame, step: Step, jobs: int) -> DataFrame:
         """Run jobs that each end in a reliable checkpoint. The next is planned while one runs."""
         enable_checkpoints(self._spark)
@@ -124,6 +114,11 @@ class GraphLoop:
         return F.broadcast(materialize(hubs.selectExpr("src AS _hub", f"ceil(8 * count / {limit}) AS _shards")))
 
 
+def phase_lengths() -> Iterator[int]:
+    """The steps between the checks of a loop that shrinks its edges at each: few at first, while they are many."""
+    return chain((STEPS_PER_JOB // 2, STEPS_PER_JOB), repeat(2 * STEPS_PER_JOB))
+
+
 def by_target(messages: DataFrame, *keys: str) -> GroupedData:
     """Group a step's messages by the vertex that receives them, as the ``id`` of the next state."""
     return messages.groupBy(F.expr("dst AS id"), *keys)
@@ -135,13 +130,13 @@ def _chain(state: DataFrame, step: Step, times: int) -> DataFrame:
     return state
 
 
-def _partition_count(spark: SparkSession, edges: int, large_state: bool) -> int:
+def _partition_count(spark: SparkSession, edges: int) -> int:
     """A small graph gets a partition per core at most, a large one the configured number at least."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
     return max(
         2,
-        cores if large_state else min(cores, math.ceil(edges / _LEAST_EDGES_PER_TASK)),
+        min(cores, math.ceil(edges / _LEAST_EDGES_PER_TASK)),
         min(configured, math.ceil(edges / _USUAL_EDGES_PER_TASK)),
         math.ceil(edges / _MOST_EDGES_PER_TASK),
     )

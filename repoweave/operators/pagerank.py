@@ -20,7 +20,7 @@ from repoweave.functions.numbers import ieee_divide
 from repoweave.operators.edges import positive_edges, vertices_from_edges
 from repoweave.operators.loops import STEPS_PER_JOB, GraphLoop, by_target
 from repoweave.operators.skew import spread_join
-from repoweave.sources.scratch import Trail, materialize
+from repoweave.sources.scratch import Trail, materialize, releases_scratch
 
 RESET_PROB = 0.15
 ITERATIONS = 200
@@ -52,6 +52,7 @@ def pagerank_of_versions(
         return loop.completed(loop.iterate(iterations))
 
 
+@releases_scratch
 def pagerank_to_tolerance(edges: DataFrame, tolerance: float, reset_prob: float = RESET_PROB) -> DataFrame:
     """Scores over the positive edges, each within a relative ``tolerance`` of its limit.
 

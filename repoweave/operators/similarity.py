@@ -7,7 +7,7 @@ from repoweave.model import Graph
 from repoweave.operators.edges import contributions, linked_pairs, with_end_values
 from repoweave.operators.overlaps import shared_groups
 from repoweave.operators.skew import product_join, running_totals, spread_join, with_group_totals
-from repoweave.sources.scratch import materialize
+from repoweave.sources.scratch import materialize, releases_scratch
 
 # Keeps the size filters on the safe side of rounding.
 _SLACK = 1e-9
@@ -30,6 +30,7 @@ def shared_developers(graph: Graph) -> DataFrame:
     )
 
 
+@releases_scratch
 def similar_repos(graph: Graph, threshold: float = 0.5, min_developers: int = 3) -> DataFrame:
     """Every pair of repositories whose developers have a Jaccard index of at least ``threshold``.
 

@@ -15,11 +15,12 @@ from repoweave.operators.components import name_groups
 from repoweave.operators.edges import edges_between, positive_edges, vertex_degrees, with_end_values
 from repoweave.operators.loops import STEPS_PER_JOB, GraphLoop, by_target
 from repoweave.operators.skew import spread_join
-from repoweave.sources.scratch import Saved, Trail, materialize, measure
+from repoweave.sources.scratch import Saved, Trail, materialize, measure, releases_scratch
 
 _SMALLEST_LABEL = -(2**63)
 
 
+@releases_scratch
 def find_strong_components(graph: Graph) -> DataFrame:
     """``(id, component, component_size, closed)``: the repositories that reach each other along positive edges.
 

@@ -29,6 +29,33 @@ def reachable(adjacent: Neighbours, start: int) -> set[int]:
     return seen
 
 
+def fewest_hops(adjacent: Neighbours, starts: set[int], goals: set[int]) -> int | None:
+    """The length of a shortest path from any start to any goal."""
+    seen, layer, hops = set(starts), starts, 0
+    while layer and not layer & goals:
+        layer = set().union(*(adjacent[vertex] for vertex in layer)) - seen
+        seen |= layer
+        hops += 1
+    return hops if layer else None
+
+
+def spanning_forest(edges: list[tuple]) -> list[tuple]:
+    """Kruskal's maximum spanning forest, as ``(low end, high end, weight, smallest id of the tree)``."""
+    parent, taken = {}, []
+
+    def root(vertex):
+        while vertex in parent:
+            vertex = parent[vertex]
+        return vertex
+
+    for cost, low, high in sorted((-weight, min(a, b), max(a, b)) for a, b, weight in edges):
+        smaller, larger = sorted((root(low), root(high)))
+        if smaller != larger:
+            parent[larger] = smaller
+            taken.append((low, high, -cost))
+    return [(*link, root(link[0])) for link in taken]
+
+
 def pagerank(edges: list[tuple], reset_prob: float = 0.15, iterations: int = 200) -> dict[int, float]:
     """One message per edge row and iteration."""
     ids, ends = np.unique([edge[:2] for edge in edges], return_inverse=True)

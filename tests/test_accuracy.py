@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -71,6 +72,25 @@ def test_core_numbers_are_exact(folder, result):
     assert_rows(result, [(actor, len(links[actor]), cores.get(actor, 0)) for actor in ids(folder, "actors")])
 
 
+@checks(structure.repo_backbone)
+def test_the_backbone_is_the_maximum_spanning_forest(folder, result):
+    assert_rows(result, brute_force.spanning_forest(sql_rows(folder, REPO_EDGES)))
+
+
+@checks(structure.connection_paths)
+def test_connections_are_shortest_paths(folder, result):
+    onward = brute_force.neighbours(sql_rows(folder, "SELECT src, dst FROM relationships"), directed=True)
+    vertices = sql_rows(folder, "SELECT 'repo', id, repo_name FROM repos UNION ALL SELECT 'actor', * FROM actors")
+    found, lookups = {row[0]: row[1:] for row in rows_of(result)}, sql_rows(folder, "SELECT * FROM edge_lookups")
+    assert len(lookups) == result.num_rows
+    for lookup_id, wanted, *lists in lookups:
+        sides = [set(names or ()) - {None} for names in lists]
+        starts, goals = ({v for label, v, name in vertices if label == wanted and name in side} for side in sides)
+        hops, path = found[lookup_id]
+        assert hops == brute_force.fewest_hops(onward, starts, goals - starts) == (path and len(path) - 1)
+        assert not path or (path[0] in starts and path[-1] in goals and all(b in onward[a] for a, b in pairwise(path)))
+
+
 @checks(structure.repo_communities)
 def test_communities_come_close_to_sequential_louvain(folder, result):
     edges, community = sql_rows(folder, REPO_EDGES), {repo: label for repo, label, _ in rows_of(result)}
@@ -244,3 +264,13 @@ def test_every_developer_has_an_automation_score(folder, result):
     assert sorted(result["actor_id"].to_pylist()) == sorted(ids(folder, "actors"))
     assert all(0 <= score <= 1 for score in result["score"].to_pylist())
     assert np.mean(result["automated"].to_pylist()) < 0.01
+
+
+@checks(models.learned_automation_scores)
+def test_learned_scores_rank_held_out_bots_above_people(folder, result):
+    agreed = "SELECT actor_id, min(automated) FROM actor_reviews GROUP BY 1 HAVING min(automated) = max(automated)"
+    verdicts = dict(sql_rows(folder, agreed))
+    assert_rows(result.select([0, 1]), [(actor, verdicts.get(actor)) for actor in ids(folder, "actors")])
+    bots, people = ([row[3] for row in rows_of(result) if row[1:3] == (verdict, True)] for verdict in (True, False))
+    if len(bots) >= 20:
+        assert np.greater.outer(bots, people).mean() >= 0.8

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from repoweave.operators import communities
 from repoweave.operators.betweenness import developer_betweenness
 from repoweave.operators.communities import repo_communities
 from repoweave.operators.components import connected_components
@@ -60,6 +61,16 @@ def test_cliques_on_a_ring_become_the_communities(make_graph):
     assert_rows(found, [(vertex, clique[0], 8) for clique in cliques for vertex in clique])
 
 
+def test_sweeps_go_on_for_as_long_as_they_raise_the_modularity(make_graph, watch):
+    rng = random.Random(4)
+    pairs = [(a, b) for a, b in combinations(range(240), 2) if rng.random() < (0.3 if a // 60 == b // 60 else 0.005)]
+    sweeps = watch(communities, "_best_communities", bool)
+    sweeps_by_level = watch(communities, "_move_vertices", lambda _: len(sweeps))
+    found = repo_communities(make_graph(repos(range(240)), edges=weighted(pairs)))
+    assert_rows(found, [(repo, repo - repo % 60, 60) for repo in range(240)])
+    assert sweeps_by_level[0] > 4
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8])
 def test_similar_repos_miss_no_pair(make_graph, threshold):
     rng = random.Random(3)
