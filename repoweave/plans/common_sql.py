@@ -17,17 +17,16 @@ def folded(text: str) -> str:
     return f"translate(trim({text}, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
-def networks_of(edges: str = "relationships", prefix: str = "") -> str:
-    """Every stage of the networks on the given edges, from ``incoming`` to ``nested``. Needs ``NAMED``."""
+def networks_of(edges: str = "relationships", prefix: str = "", named: str = "named") -> str:
+    """Every stage of the networks on the given edges and vertices like ``NAMED``, from ``incoming`` to ``nested``."""
     return f"""
 {prefix}named_edges AS (
     SELECT s.kind, s.name AS source, t.name AS target, e.weight
-    FROM {edges} e JOIN named s ON s.id = e.src JOIN named t ON t.id = e.dst AND t.kind = s.kind
+    FROM {edges} e JOIN {named} s ON s.id = e.src JOIN {named} t ON t.id = e.dst AND t.kind = s.kind
 ),
 {prefix}incoming AS (
-    SELECT s.kind, t.repo_name AS seed, s.name, s.influence, t.influence AS seed_influence, e.src, e.dst, e.weight
-    FROM {edges} e JOIN named s ON s.id = e.src JOIN repos t ON t.id = e.dst
-    WHERE t.repo_name IS NOT NULL
+    SELECT s.kind, t.name AS seed, s.name, s.influence, t.influence AS seed_influence, e.src, e.dst, e.weight
+    FROM {edges} e JOIN {named} s ON s.id = e.src JOIN {named} t ON t.id = e.dst AND t.kind = 'repo'
 ),
 {prefix}candidates AS (
     SELECT *, (row_number() OVER (PARTITION BY kind, seed ORDER BY weight DESC NULLS LAST, name, src, dst))::INT AS pos
@@ -121,3 +120,14 @@ work AS (
     SELECT src AS actor_id, dst AS repo_id, weight FROM relationships
     WHERE src IN (SELECT id FROM actors) AND dst IN (SELECT id FROM repos)
 )"""
+
+PARSED = r"""
+parsed AS (
+    SELECT if(regexp_full_match(a, '[+-]?\d+'), try_cast(a AS BIGINT), NULL) AS src,
+        if(regexp_full_match(b, '[+-]?\d+'), try_cast(b AS BIGINT), NULL) AS dst,
+        if(regexp_full_match(c, ' *[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *'),
+            try_cast(c AS DOUBLE), NULL) AS weight,
+        CASE WHEN src IS NULL THEN 'src' WHEN dst IS NULL THEN 'dst'
+             WHEN weight IS NULL THEN 'weight' END AS bad_field
+    FROM edge_export AS export (a, b, c)
+)"""

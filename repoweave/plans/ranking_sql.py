@@ -1,6 +1,6 @@
 """The results of the ranking jobs, stated in DuckDB SQL."""
 
-from repoweave.plans.common_sql import CHANGED_EDGES, POSITIVE, REQUESTS, VERTICES, WORK, statement
+from repoweave.plans.common_sql import CHANGED_EDGES, PARSED, POSITIVE, REQUESTS, VERTICES, WORK, statement
 
 
 def _shares(edges: str, name: str) -> str:
@@ -28,20 +28,9 @@ def _pagerank(edges: str, name: str = "ranks", reset_prob: float = 0.15, iterati
 _WEIGHTED_EDGES = "relationships WHERE weight IS NOT NULL"
 _POSITIVE_EDGES = f"relationships WHERE {POSITIVE}"
 
-_PARSED = r"""
-    parsed AS (
-        SELECT if(regexp_full_match(a, '[+-]?\d+'), try_cast(a AS BIGINT), NULL) AS src,
-            if(regexp_full_match(b, '[+-]?\d+'), try_cast(b AS BIGINT), NULL) AS dst,
-            if(regexp_full_match(c, ' *[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *'),
-                try_cast(c AS DOUBLE), NULL) AS weight,
-            CASE WHEN src IS NULL THEN 'src' WHEN dst IS NULL THEN 'dst'
-                 WHEN weight IS NULL THEN 'weight' END AS bad_field
-        FROM edge_export AS export (a, b, c)
-    )"""
-
 WEIGHTED_PAGERANK = statement(_pagerank(_WEIGHTED_EDGES, reset_prob=0.25, iterations=10), "SELECT * FROM ranks")
 
-PAGERANK_JOB = statement(_PARSED, _pagerank("parsed WHERE bad_field IS NULL"), "SELECT * FROM ranks")
+PAGERANK_JOB = statement(PARSED, _pagerank("parsed WHERE bad_field IS NULL"), "SELECT * FROM ranks")
 
 PAGERANK_RESUME = statement(
     _pagerank(_POSITIVE_EDGES, iterations=20),
@@ -111,7 +100,7 @@ HUBS_AND_AUTHORITIES = statement(
 
 EDGE_TABLE_SCAN = "SELECT * FROM edge_export"
 
-EDGE_COERCE = statement(_PARSED, "SELECT * FROM parsed")
+EDGE_COERCE = statement(PARSED, "SELECT * FROM parsed")
 
 OUT_WEIGHT = f"SELECT src AS id, sum(weight) AS out_weight FROM {_WEIGHTED_EDGES} GROUP BY src"
 
