@@ -7,6 +7,7 @@ a data folder in ``repoweave.plans``.
 
 from repoweave.model import Graph
 from repoweave.operators.lookups import out_edges_to, vertex_lookup
+from repoweave.operators.named_graphs import NamedGraph
 from repoweave.operators.networks import (
     collaborator_network,
     developer_network,
@@ -23,6 +24,7 @@ from repoweave.sources.graphs import open_graph, publish_graph, read_catalog_gra
 
 __all__ = [
     "Graph",
+    "NamedGraph",
     "NetworkStore",
     "build_session",
     "collaborator_network",

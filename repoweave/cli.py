@@ -1,28 +1,47 @@
-"""The command line: rank a table, print networks or the status, or run any ready-made job."""
+"""The command line: publish a graph, rank it, print networks or the status, or run any ready-made job."""
 
 import argparse
 import inspect
 import json
 from collections.abc import Sequence
 
-from repoweave.model import KINDS, NETWORK_SIZE
+from pyspark.sql import SparkSession
+
+from repoweave.model import KINDS, NETWORK_SIZE, Graph
 from repoweave.operators import networks, pagerank
+from repoweave.operators.named_graphs import NamedGraph
 from repoweave.operators.rank_tables import pagerank_job
-from repoweave.operators.status import graph_status
+from repoweave.operators.status import graph_status, network_sizes
 from repoweave.operators.store import NetworkStore
 from repoweave.plans import all_jobs
 from repoweave.session import build_session
-from repoweave.sources.graphs import read_checked_graph
+from repoweave.sources.catalog import rank_table_sink
+from repoweave.sources.graphs import publish_graph, published_folder, read_checked_graph
+
+_DATA_HELP = "folder that holds the input tables"
+_GRAPHS_HELP = "folder that holds the published graphs"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Unknown or missing options end the program before Spark is started."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "graph", None) and not options.graphs:
+        parser.error("--graph needs --graphs, the folder that it was published in")
     options.command(options)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Check a snapshot and store it under a name, which the other commands then take as --graph."""
+    publish_graph(read_checked_graph(build_session(), options.data), options.graphs, options.name)
+
+
 def _pagerank(options: argparse.Namespace) -> None:
-    """Score the edges of a catalog table and replace the rows of a score table."""
+    """Score the edges of a catalog table or a named graph and replace the rows of a score table."""
+    if options.graph:
+        named = NamedGraph(build_session(), options.graphs, options.graph)
+        rank_table_sink(named.pagerank(options.reset_prob, options.iterations), options.out_table)
+        return
     pagerank_job(
         build_session(),
         options.in_table,
@@ -36,10 +55,10 @@ def _pagerank(options: argparse.Namespace) -> None:
 def _network(options: argparse.Namespace) -> None:
     """Print the chart document of each named repository, one per line."""
     spark = build_session()
-    graph = read_checked_graph(spark, options.data)
+    graph, store = _graph_and_store(spark, options, options.k)
     wanted = spark.createDataFrame([(options.kind, name) for name in options.names], "kind STRING, seed STRING")
-    if options.store:
-        nested = NetworkStore(spark, options.store, options.k).fetch(graph, wanted)
+    if store:
+        nested = store.fetch(graph, wanted)
     else:
         nested = networks.network_nest(networks.build_networks(graph, [options.kind], options.names, options.k))
     documents = dict(networks.network_json(nested, wanted).select("seed", "json").collect())
@@ -49,9 +68,13 @@ def _network(options: argparse.Namespace) -> None:
 
 def _status(options: argparse.Namespace) -> None:
     """Print the graph's counts and the totals of a network store."""
-    spark = build_session()
-    stored = NetworkStore(spark, options.store).read() if options.store else None
-    print(json.dumps(graph_status(read_checked_graph(spark, options.data), stored).first().asDict()))
+    if options.sizes and not (options.store or options.graph):
+        raise SystemExit("--sizes needs --store or --graph")
+    graph, store = _graph_and_store(build_session(), options)
+    stored = store.read() if store else None
+    if options.sizes:
+        network_sizes(stored).write.parquet(options.sizes)
+    print(json.dumps(graph_status(graph, stored).first().asDict()))
 
 
 def _jobs(_options: argparse.Namespace) -> None:
@@ -65,7 +88,19 @@ def _run(options: argparse.Namespace) -> None:
     job, extra = all_jobs()[options.job], {"output": options.output} if options.output else {}
     if extra and "output" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} stores no tables, so it takes no --output")
-    job(build_session(), options.data, **extra).write.parquet(options.result)
+    spark = build_session()
+    folder = published_folder(spark, options.graphs, options.graph) if options.graph else options.data
+    job(spark, folder, **extra).write.parquet(options.result)
+
+
+def _graph_and_store(
+    spark: SparkSession, options: argparse.Namespace, k: int = NETWORK_SIZE
+) -> tuple[Graph, NetworkStore | None]:
+    store = NetworkStore(spark, options.store, k) if options.store else None
+    if not options.graph:
+        return read_checked_graph(spark, options.data), store
+    named = NamedGraph(spark, options.graphs, options.graph, k)
+    return named.graph, store or named.store
 
 
 def _at_least_one(text: str) -> int:
@@ -78,30 +113,41 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="repoweave", description=__doc__, allow_abbrev=False)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command, reads_folder: bool = True) -> argparse.ArgumentParser:
+    def add(name: str, command, *source: str, about: str = _DATA_HELP) -> argparse.ArgumentParser:
+        """A command. If it has a ``source`` option, it takes either that or the name of a graph."""
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, allow_abbrev=False)
         added.set_defaults(command=command)
-        if reads_folder:
-            added.add_argument("--data", required=True, help="folder that holds the input tables")
+        if source:
+            choice = added.add_mutually_exclusive_group(required=True)
+            choice.add_argument(*source, help=about)
+            choice.add_argument("--graph", help="name of a published graph")
+            added.add_argument("--graphs", help=_GRAPHS_HELP)
         return added
 
-    rank = add("pagerank", _pagerank, reads_folder=False)
-    rank.add_argument("-it", "--in-table", required=True, help="its first columns are source, target and weight")
+    publish = add("publish", _publish)
+    publish.add_argument("name")
+    publish.add_argument("--data", required=True, help=_DATA_HELP)
+    publish.add_argument("--graphs", required=True, help=_GRAPHS_HELP)
+
+    rank = add("pagerank", _pagerank, "-it", "--in-table", about="its first columns are source, target and weight")
     rank.add_argument("-ot", "--out-table", required=True, help="created if absent")
     rank.add_argument("-p", "--reset-prob", type=float, default=pagerank.RESET_PROB)
     rank.add_argument("-iter", "--iterations", type=_at_least_one, default=pagerank.ITERATIONS)
     rank.add_argument("--reject-table", help="set unreadable rows aside here instead of failing")
 
-    network = add("network", _network)
+    network = add("network", _network, "--data")
     network.add_argument("names", nargs="+", metavar="OWNER/REPO")
     network.add_argument("--kind", choices=KINDS, default="repo")
     network.add_argument("-k", type=_at_least_one, default=NETWORK_SIZE, help="candidates per network")
-    network.add_argument("--store", help="network store to read from and add to")
+    network.add_argument("--store", help="network store to read from and add to; a named graph has its own")
+
+    status = add("status", _status, "--data")
+    status.add_argument("--store", help="network store to report on")
+    status.add_argument("--sizes", help="new folder for a table of every stored network's size")
 
-    add("status", _status).add_argument("--store", help="network store to report on")
-    add("jobs", _jobs, reads_folder=False)
+    add("jobs", _jobs)
 
-    run = add("run", _run)
+    run = add("run", _run, "--data")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--result", required=True, help="new folder for the result")
     run.add_argument("--output", help="folder for the tables that the job stores")

@@ -1,14 +1,18 @@
-"""Jobs that merge the change logs into stored tables."""
+"""Jobs that merge the change logs into stored tables, and report on what has changed."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repoweave.operators import changes
+from repoweave.functions.numbers import is_finite
+from repoweave.operators import changes, coercion, turnover
 from repoweave.operators.name_history import name_history
-from repoweave.sources.scratch import fresh_folder
-from repoweave.sources.tables import read_table
+from repoweave.operators.repair import edge_differences
+from repoweave.sources.graphs import read_graph
+from repoweave.sources.scratch import fresh_folder, materialize, releases_scratch
+from repoweave.sources.stored_table import publish
+from repoweave.sources.tables import read_table, table_path
 
 FIRST_BATCH_UNTIL = datetime(2024, 3, 18, tzinfo=UTC)
 
@@ -36,3 +40,18 @@ def repo_merge(spark: SparkSession, folder: str, output: str | None = None) -> D
 def repo_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which name each repository had when, to trace networks stored under old names."""
     return name_history(read_table(spark, folder, "repos"), read_table(spark, folder, "repo_changes"))
+
+
+def developer_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week, how many developers each repository gained and lost, and how many it then had."""
+    return turnover.developer_turnover(read_graph(spark, folder), read_table(spark, folder, "relationship_changes"))
+
+
+@releases_scratch
+def export_reconciliation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the changes that would bring the text edge export up to date, and the rows that cannot be compared."""
+    output, edges = output or fresh_folder(spark, "reconciliation"), read_table(spark, folder, "relationships")
+    export = materialize(coercion.parse_edges(spark.read.parquet(table_path(folder, "edge_export"))))
+    sides = export.withColumn("side", F.lit("old")).unionByName(edges.withColumn("side", F.lit("new")), True)
+    publish(sides.where(F.isnotnull("bad_field") | ~is_finite("weight")), f"{output}/set_aside")
+    return publish(edge_differences(coercion.good_edges(export), edges), f"{output}/changes")

@@ -1,13 +1,14 @@
-"""Jobs that load, search and profile a snapshot."""
+"""Jobs that load, repair, search and profile a snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repoweave.operators import edges, lookups, quality, status
-from repoweave.sources.graphs import open_graph, publish_graph, read_checked_graph, read_graph
-from repoweave.sources.scratch import fresh_folder
+from repoweave.operators.repair import repair_graph
+from repoweave.sources.graphs import open_graph, publish_graph, published_folder, read_checked_graph, read_graph
+from repoweave.sources.scratch import fresh_folder, releases_scratch
 from repoweave.sources.stored_table import publish
-from repoweave.sources.tables import read_table
+from repoweave.sources.tables import read_table, table_path
 
 
 def graph_load(spark: SparkSession, folder: str, output: str | None = None, name: str = "main") -> DataFrame:
@@ -17,6 +18,25 @@ def graph_load(spark: SparkSession, folder: str, output: str | None = None, name
     return quality.usability_report(open_graph(spark, root, name))
 
 
+@releases_scratch
+def graph_repair(spark: SparkSession, folder: str, output: str | None = None, name: str = "repaired") -> DataFrame:
+    """Publish a clean graph without namesakes or parallel edges, with its id mapping and the rejected rows."""
+    root, repair = output or fresh_folder(spark, "repair"), repair_graph(read_checked_graph(spark, folder))
+    publish(repair.rejects, f"{root}/{name}-rejects")
+    publish(repair.mapping, f"{root}/{name}-mapping")
+    publish_graph(repair.graph, root, name)
+
+    def elements(table: str, *values: str) -> DataFrame:
+        rows = spark.read.parquet(table_path(published_folder(spark, root, name), table))
+        return rows.selectExpr(*values, "input_rows").toDF("element", "src", "dst", "name", "value", "input_rows")
+
+    return (
+        elements("repos", "'repo'", "id", "id", "repo_name", "influence")
+        .union(elements("actors", "'actor'", "id", "id", "actor_login", "NULL"))
+        .union(elements("relationships", "'edge'", "src", "dst", "NULL", "weight"))
+    )
+
+
 def graph_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex and edge of a checked snapshot in one labelled table, for export to other graph tools."""
     graph = read_checked_graph(spark, folder)

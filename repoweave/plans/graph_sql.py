@@ -1,6 +1,6 @@
 """The results of the snapshot jobs, stated in DuckDB SQL."""
 
-from repoweave.plans.common_sql import NAMED, VERTICES, folded, statement
+from repoweave.plans.common_sql import NAMED, POSITIVE, VERTICES, folded, statement
 
 GRAPH_LOAD = statement(
     NAMED,
@@ -107,3 +107,21 @@ NAMESAKE_REPORT = statement(
     FROM named QUALIFY same_folded > 1
     """,
 )
+
+GRAPH_REPAIR = statement(
+    NAMED,
+    """
+    kept AS (
+        SELECT *, min(id) OVER (PARTITION BY label, name) AS merged FROM named
+        WHERE label = 'repo' OR id NOT IN (SELECT id FROM repos)
+    )""",
+    f"""
+    SELECT label AS element, merged AS src, merged AS dst, name,
+        max(influence) FILTER (isfinite(influence)) AS value, count(*) AS input_rows
+    FROM kept GROUP BY label, merged, name
+    UNION ALL
+    SELECT 'edge', s.merged, t.merged, NULL, max(weight), count(*)
+    FROM relationships JOIN kept s ON s.id = src JOIN kept t ON t.id = dst
+    WHERE s.merged <> t.merged AND {POSITIVE} GROUP BY s.merged, t.merged
+    """,
+)

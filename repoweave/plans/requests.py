@@ -5,19 +5,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repoweave.model import Graph
 from repoweave.operators import networks, requests, status
-from repoweave.operators.changes import changed_graph, last_edge_changes
+from repoweave.operators.changes import changed_graph, changed_repos, last_edge_changes
+from repoweave.operators.named_graphs import NamedGraph
 from repoweave.operators.store import NetworkStore
 from repoweave.operators.suggestions import suggest_names
 from repoweave.sources.documents import export_documents, read_documents
-from repoweave.sources.graphs import read_graph
-from repoweave.sources.scratch import fresh_folder, materialize
+from repoweave.sources.graphs import publish_graph, read_graph
+from repoweave.sources.scratch import fresh_folder, materialize, releases_scratch
 from repoweave.sources.stored_table import publish
 from repoweave.sources.tables import read_table
 
 FIRST_RUN_UNTIL = datetime(2024, 3, 18, tzinfo=UTC)
 
 
+@releases_scratch
 def network_json(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Answer every requested network with a chart document, or the error document, and export them."""
     output = output or fresh_folder(spark, "documents")
@@ -38,11 +41,12 @@ def network_store(
     """Fill the network store in two runs: for the earlier requests, then for whatever all of them add."""
     graph, log = read_graph(spark, folder), _log(spark, folder)
     store = NetworkStore(spark, output or fresh_folder(spark, "networks"))
-    store.add_missing(graph, requests.wanted_networks(log.where(F.col("requested_at") < first_run_until)))
-    store.add_missing(graph, requests.wanted_networks(log))
+    store.add_missing(graph, requests.wanted_networks(log.where(F.col("requested_at") < first_run_until)), run=1)
+    store.add_missing(graph, requests.wanted_networks(log), run=2)
     return store.read().drop("node_count")
 
 
+@releases_scratch
 def network_store_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the requested networks, apply the logged edge changes, and rewrite only the networks that differ."""
     graph, wanted = read_graph(spark, folder), _wanted(spark, folder)
@@ -61,6 +65,22 @@ def graph_status(spark: SparkSession, folder: str, output: str | None = None) ->
     return status.graph_status(graph, store.read())
 
 
+def named_graph_service(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the graph before and after its changes, answer all requests from each, and report on both."""
+    snapshot, root = read_graph(spark, folder), output or fresh_folder(spark, "named-graphs")
+    edges = changed_graph(snapshot, last_edge_changes(read_table(spark, folder, "relationship_changes"))).edges
+    repos = changed_repos(snapshot.repos, read_table(spark, folder, "repo_changes"))
+    publish_graph(snapshot, f"{root}/graphs", "snapshot")
+    publish_graph(Graph(repos, snapshot.actors, edges), f"{root}/graphs", "current")
+
+    def report(name: str) -> DataFrame:
+        named = NamedGraph(spark, f"{root}/graphs", name)
+        named.store.add_missing(named.graph, _wanted(spark, folder))
+        return publish(named.status(), f"{root}/reports/{name}").select(F.lit(name).alias("graph_name"), "*")
+
+    return report("snapshot").unionByName(report("current"))
+
+
 def seed_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every requested network with the key that the status report would list it under."""
     return requests.seed_keys(_log(spark, folder))

@@ -1,6 +1,6 @@
 """The results of the request jobs, stated in DuckDB SQL."""
 
-from repoweave.plans.common_sql import CHANGED_EDGES, NETWORKS, REQUESTS, folded, networks_of, statement
+from repoweave.plans.common_sql import CHANGED_EDGES, CHANGED_REPOS, NETWORKS, REQUESTS, folded, networks_of, statement
 
 _STORED = f"{NETWORKS},{REQUESTS}, stored AS (SELECT * FROM nested SEMI JOIN wanted USING (kind, seed))"
 _KEY = "if(kind = 'repo', 'RepoService_RepoNetwork_', 'RepoService_DeveloperNetwork_') || seed"
@@ -40,6 +40,32 @@ GRAPH_STATUS = statement(
     """,
 )
 
+
+def _status_report(name: str, repos: str, edges: str, nested: str) -> str:
+    return f"""
+    SELECT '{name}' AS graph_name, {_KEY} AS entry, NULL::BIGINT AS row_count, node_count AS nodes, edge_count AS edges
+    FROM {nested} SEMI JOIN wanted USING (kind, seed)
+    UNION ALL SELECT '{name}', 'repo', count(*), NULL, NULL FROM {repos}
+    UNION ALL SELECT '{name}', 'actor', count(*), NULL, NULL FROM actors
+    UNION ALL SELECT '{name}', 'relationship', count(*), NULL, NULL FROM {edges}"""
+
+
+NAMED_GRAPH_SERVICE = statement(
+    _STORED,
+    CHANGED_EDGES,
+    CHANGED_REPOS,
+    """
+    new_named AS (
+        SELECT * FROM (
+            SELECT 'repo' AS kind, id, repo_name AS name, influence FROM changed_repos
+            UNION ALL SELECT 'developer', id, actor_login, NULL FROM actors
+        ) WHERE name IS NOT NULL
+    )""",
+    networks_of("changed_edges", "new_", "new_named"),
+    f"""{_status_report("snapshot", "repos", "relationships", "nested")}
+    UNION ALL {_status_report("current", "changed_repos", "changed_edges", "new_nested")}""",
+)
+
 SEED_KEYS = statement(REQUESTS, f"SELECT kind, seed, {_KEY} AS cache_key FROM wanted")
 
 MISSING_SEEDS = statement(

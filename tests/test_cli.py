@@ -34,7 +34,8 @@ def test_pagerank_from_table_to_table(spark, run):
 
 
 @pytest.mark.parametrize(
-    "arguments", ["", "-it a", "-it a -ot b --colour red", "-it a -ot b -iter 0", "-it a -ot b -p half"]
+    "arguments",
+    ["", "-it a", "--graph a -ot b", "-it a -ot b --colour red", "-it a -ot b -iter 0", "-it a -ot b -p half"],
 )
 def test_pagerank_refuses_missing_unknown_and_bad_options(run, arguments):
     with pytest.raises(SystemExit) as stop:
@@ -52,6 +53,26 @@ def test_networks_are_printed_and_counted_in_the_status(run, data, tmp_path):
     assert list(json.loads(line).values()) == [6, 4, 18, 1, 1, 0]
 
 
+def test_named_graphs_are_answered_ranked_and_reported_apart(spark, run, data, tmp_path):
+    def on(name, *arguments):
+        return run(*arguments, "--graphs", tmp_path / "graphs", "--graph", name)
+
+    small = write_folder(tmp_path / "small", repos=REPOS[:2], relationships=[(2, 1, 1.0)])
+    for name, folder in {"main": data, "small": small}.items():
+        run("publish", name, "--data", folder, "--graphs", tmp_path / "graphs")
+    assert len(json.loads(on("small", "network", "o/hub")[0])["nodes"]) == 2
+    assert list(json.loads(on("main", "status")[0]).values()) == [6, 4, 18, 0, 0, 0]
+    on("small", "status", "--sizes", tmp_path / "sizes")
+    assert_rows(spark.read.parquet(str(tmp_path / "sizes")), [("RepoService_RepoNetwork_o/hub", 2, 1)])
+    on("small", "pagerank", "-ot", "named_scores", "-iter", 1)
+    assert_rows(spark.table("named_scores"), [(1, 1.0), (2, 1.0)])
+
+    run("publish", "small", "--data", data, "--graphs", tmp_path / "graphs")
+    assert on("small", "status") == on("main", "status")
+    with pytest.raises(FileNotFoundError):
+        on("absent", "status")
+
+
 def test_any_listed_job_can_be_run(spark, run, data, tmp_path):
     assert any(line.startswith("graph_counts ") for line in run("jobs"))
     run("run", "graph_counts", "--data", data, "--result", tmp_path / "counts")
