@@ -6,29 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoweave.llm.batches import Batches
-from repoweave.operators.skew import with_group_totals
+from repoweave.operators.skew import spread_join, with_group_totals
 from repoweave.sources.scratch import Trail
 
 
 def smallest_linked(links: DataFrame) -> DataFrame:
     """``(id, root)`` for each end of ``(src, dst)`` whose links lead to a smaller id; ``root`` is the smallest.
 
-    In each round, an id hands its larger neighbours to its smallest one, and every task then flattens
-    the links that it holds into stars. This ends when all links form disjoint stars, after a number of
-    rounds that grows with the logarithm of the longest chain. Links only ever become fewer.
+    In each round, an id hands first its larger and then its smaller neighbours to its smallest one, which
+    never adds a link (Kiveris et al., 2014). Every task then flattens the links that it holds into stars.
+    This ends when all links form disjoint stars, after few rounds even for a long chain.
     """
     trail = Trail(links.sparkSession)
     stars = trail.save(_flattened(links.where("src != dst"))).rows
     while True:
         ends = stars.selectExpr("stack(2, id, root, root, id) AS (id, other)")
+        reach = ends.groupBy("id").agg(F.min("other").alias("low"), F.max("other").alias("high"))
         # Once the stars are disjoint, an id with a smaller neighbour has no other.
-        seen = with_group_totals(ends, "id", low=F.min("other"), high=F.max("other"))
-        if seen.where("low < id AND high > low").isEmpty():
+        if reach.where("low < id AND high > low").isEmpty():
             return stars.distinct()
-        handed = seen.where("other != low OR other < id").selectExpr(
-            "least(low, id) AS src", "if(other = low, id, other) AS dst"
-        )
-        stars = trail.save(_flattened(handed.distinct())).rows
+        larger = spread_join(ends.where("other > id"), reach, "id").selectExpr("other AS id", "least(low, id) AS root")
+        smaller = with_group_totals(larger, "id", src=F.min("root"))
+        stars = trail.save(_flattened(smaller.selectExpr("src", "if(root = src, id, root) AS dst"))).rows
 
 
 def smallest_reachable(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
