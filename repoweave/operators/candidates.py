@@ -9,7 +9,7 @@ edges serve repository and developer networks together.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from repoweave.functions.names import utf16_length
@@ -66,13 +66,21 @@ def top_candidates(neighbors: DataFrame, k: int = NETWORK_SIZE) -> DataFrame:
 
     NaN is heaviest and null lightest; ties go by name, then by ids.
     """
-    # The ids already fix the influences. Sorting by those too keeps every reader of the candidates
-    # on the same columns, so that they share one shuffle instead of each pruning its own.
-    order = [F.desc_nulls_last("weight"), "name", "src", "dst", "influence", "seed_influence"]
-    candidates = top_k(neighbors, _BY_SEED, order, k).drop("src", "dst")
     in_order = Window.partitionBy(*_BY_SEED).orderBy("pos")
     whole_list = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return candidates.withColumn("names", F.collect_list("name").over(whole_list))
+    return _ranked(neighbors, k).withColumn("names", F.collect_list("name").over(whole_list))
+
+
+def written_candidates(neighbors: DataFrame, k: int = NETWORK_SIZE) -> DataFrame:
+    """``top_candidates``, computed once. They are written as one list per seed, so no name is stored twice."""
+    members = F.sort_array(F.collect_list(F.struct("pos", "name", "weight", "influence", "seed_influence")))
+    lists = materialize(_ranked(neighbors, k).groupBy(*_BY_SEED).agg(members.alias("members")))
+    return lists.selectExpr("*", "members.name AS names").select(*NETWORK_KEY, F.inline("members"), "names")
+
+
+def by_network(rows: DataFrame) -> GroupedData:
+    """Group rows by network to gather them. That sorts them, which is fastest with a number in front."""
+    return rows.groupBy(F.xxhash64(*NETWORK_KEY), *NETWORK_KEY)
 
 
 def is_first_of_name() -> Column:
@@ -103,3 +111,10 @@ def name_length_guard(candidates: DataFrame) -> DataFrame:
     Older charts drew no peer edges from these. The rule exists to reproduce such charts.
     """
     return candidates.where((F.col("kind") != "repo") | (F.col("pos") <= utf16_length("name") + 1))
+
+
+def _ranked(neighbors: DataFrame, k: int) -> DataFrame:
+    # The ids already fix the influences. Sorting by those too keeps every reader of the candidates
+    # on the same columns, so that they share one shuffle instead of each pruning its own.
+    order = [F.desc_nulls_last("weight"), "name", "src", "dst", "influence", "seed_influence"]
+    return top_k(neighbors, _BY_SEED, order, k).drop("src", "dst")

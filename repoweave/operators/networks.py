@@ -57,7 +57,7 @@ def build_networks(
 
 
 def chosen_networks(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The networks of the written ``top_candidates`` of some seeds."""
+    """The networks of the ``written_candidates`` of some seeds."""
     return _draw(candidates, _edges_among(graph, candidates, kinds))
 
 
@@ -65,7 +65,7 @@ def network_counts(graph: Graph, kinds: Sequence[str] = KINDS, seeds: Names = No
     """``(kind, seed, node_count, edge_count)`` of ``build_networks``. Parallel edges are counted, not listed."""
     candidates, edges = _candidates_and_edges(graph, kinds, seeds, k)
     own = _elements(candidates, _seed_node(), _neighbor_node(), _spoke()).withColumn("count", F.lit(1))
-    peers = edges_to_lists(ranking.later_candidates(candidates), _counted(edges.drop("weight")))
+    peers = edges_to_lists(ranking.later_candidates(candidates), edges.groupBy("kind", "source", "target").count())
     counted = own.select(*NETWORK_KEY, "element", "count").union(peers.selectExpr(*NETWORK_KEY, "'peer'", "count"))
     return counted.groupBy(*NETWORK_KEY).agg(
         F.expr("int(sum(if(element = 'node', count, 0))) AS node_count"),
@@ -110,11 +110,11 @@ def network_nest(networks: DataFrame) -> DataFrame:
     """
     node = "if(element = 'node', struct(pos, struct(source AS name, value) AS item), NULL)"
     edge = "if(element = 'node', NULL, struct(element = 'peer', pos, struct(source, target, value AS weight) AS item))"
-    nested = networks.groupBy(*NETWORK_KEY).agg(
+    nested = ranking.by_network(networks).agg(
         F.expr(f"sort_array(collect_list({node})).item AS nodes"),
         F.expr(f"sort_array(collect_list({edge})).item AS edges"),
     )
-    return nested.withColumns({"node_count": F.size("nodes"), "edge_count": F.size("edges")})
+    return nested.selectExpr(*NETWORK_KEY, "nodes", "edges", "size(nodes) AS node_count", "size(edges) AS edge_count")
 
 
 def network_json(nested: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -143,17 +143,19 @@ def _candidates_and_edges(
 ) -> tuple[DataFrame, DataFrame]:
     """The candidates of the seeds, and named edges that include all those among them."""
     neighbors = ranking.in_neighbors(graph, kinds, seeds, seed_label)
-    candidates = ranking.top_candidates(neighbors.where("name <> seed") if seed_label == "actor" else neighbors, k)
+    if seed_label == "actor":
+        neighbors = neighbors.where("name <> seed")
     if seeds is None:
-        return candidates, named_edges(graph.edges, ranking.member_vertices(graph, kinds), "kind")
-    candidates = materialize(candidates)
+        vertices = ranking.member_vertices(graph, kinds)
+        return ranking.top_candidates(neighbors, k), named_edges(graph.edges, vertices, "kind")
+    candidates = ranking.written_candidates(neighbors, k)
     return candidates, _edges_among(graph, candidates, kinds)
 
 
 def _edges_among(graph: Graph, candidates: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Written, the candidates' vertices have a known size, so a few are broadcast and other edges never move."""
     names = candidates.select("kind", "name").distinct()
-    listed = materialize(spread_join(ranking.member_vertices(graph, kinds), names, ["kind", "name"], "left_semi"))
+    listed = materialize(spread_join(ranking.member_vertices(graph, kinds), names, ["kind", "name"]))
     return named_edges(graph.around(listed.selectExpr("id AS dst")).edges, listed, "kind")
 
 
@@ -163,17 +165,8 @@ def _draw(candidates: DataFrame, edges: DataFrame, name_length_guard: bool = Fal
 
 
 def _peers(candidates: DataFrame, edges: DataFrame) -> DataFrame:
-    found = edges_to_lists(ranking.later_candidates(candidates), _counted(edges))
-    value = "explode(array_repeat(weight, int(count))) AS value"
-    return found.selectExpr(*NETWORK_KEY, "'peer' AS element", "pos", "source", "target", value)
-
-
-def _counted(edges: DataFrame) -> DataFrame:
-    """Copies of an edge as one row, so that they are joined once.
-
-    The filter makes every reader need the count. They then share one shuffle, and one pass over the edges.
-    """
-    return edges.groupBy(*edges.columns).count().where("count > 0")
+    found = edges_to_lists(ranking.later_candidates(candidates), edges)
+    return found.selectExpr(*NETWORK_KEY, "'peer' AS element", "pos", "source", "target", "weight AS value")
 
 
 def _seed_node() -> Column:

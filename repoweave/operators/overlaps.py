@@ -9,29 +9,18 @@ from pyspark.sql import functions as F
 
 from repoweave.operators.skew import product_join, spread_join
 
-# A source's targets are summarised in a bit set of this many 64-bit words.
-_FILTER_WORDS = 4
-_WORD = f"pmod(hash(target), {_FILTER_WORDS})"
-_BIT = "shiftleft(1L, shiftrightunsigned(hash(target), 26))"
-
 
 def edges_to_lists(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Match rows ``(kind, source, targets, ...)`` with the edges from ``source`` to any of ``targets``.
 
-    ``edges`` is ``(kind, source, target, ...)`` and ``targets`` a short array without repeats. Each
-    list is first screened by a Bloom filter of the source's real targets, so most names that have no
-    edge are never shuffled. The rest are looked up on both ends, which is exact and costs a hub no
-    more than the length of the list.
+    ``edges`` is ``(kind, source, target, ...)`` and ``targets`` a short array without repeats. Each pair
+    is looked up on both ends, which costs a hub no more than the length of the list.
     """
-    words = ", ".join(f"bit_or(if({_WORD} = {word}, {_BIT}, 0L))" for word in range(_FILTER_WORDS))
-    filters = edges.groupBy("kind", "source").agg(F.expr(f"array({words}) AS _filter"))
-    likely = (
-        spread_join(sources, filters, ["kind", "source"])
-        .withColumn("target", F.explode("targets"))
-        .where(f"_filter[{_WORD}] & {_BIT} <> 0")
-        .drop("targets", "_filter")
-    )
-    return spread_join(edges, likely, ["kind", "source", "target"])
+    # Spark takes the exploded lists to be as small as ``sources``, and without the hint might broadcast them.
+    pairs = sources.withColumn("target", F.explode("targets")).drop("targets").hint("merge")
+    # A number sorts much faster than names that begin alike.
+    edges, pairs = (rows.withColumn("_pair", F.xxhash64("source", "target")) for rows in (edges, pairs))
+    return edges.join(pairs, ["_pair", "source", "target", "kind"]).drop("_pair")
 
 
 def shared_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:

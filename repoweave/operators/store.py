@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repoweave.model import KINDS, NETWORK_SIZE, Graph
-from repoweave.operators.candidates import NETWORK_KEY, in_neighbors, member_vertices, top_candidates
+from repoweave.operators.candidates import NETWORK_KEY, in_neighbors, member_vertices, written_candidates
 from repoweave.operators.changes import touched_seeds
 from repoweave.operators.edges import named_edges
 from repoweave.operators.networks import chosen_networks, network_nest
@@ -74,7 +74,7 @@ class NetworkStore:
         return wanted.select(*NETWORK_KEY).distinct().join(self.read(), NETWORK_KEY, "left_anti")
 
     def _candidates(self, graph: Graph, wanted: DataFrame) -> DataFrame:
-        return materialize(top_candidates(in_neighbors(graph, KINDS, wanted), self._k))
+        return written_candidates(in_neighbors(graph, KINDS, wanted), self._k)
 
     def _compute(self, graph: Graph, candidates: DataFrame, run: int) -> DataFrame:
         return network_nest(chosen_networks(graph, candidates)).withColumn("stored_run", F.lit(run))
