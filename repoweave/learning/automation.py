@@ -1,7 +1,7 @@
 """Telling automated accounts from people by their edges alone; logins are not looked at."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +69,10 @@ def learned_automation_scores(graph: Graph, reviews: DataFrame) -> DataFrame:
     )
     scored = accounts.withColumn("score", F.lit(totals["bot_share"] or 0.0))
     if 0 < (totals["bot_share"] or 0) < 1:
-        examples = accounts.withColumn("features", array_to_vector(F.col("features")))
-        model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(examples.where("label IS NOT NULL"))
-        scored = model.transform(examples).withColumn("score", vector_to_array(F.col("probability"))[1])
+        examples = accounts.where("label IS NOT NULL").withColumn("features", array_to_vector(F.col("features")))
+        model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(examples)
+        terms = (F.col("features")[index] * weight for index, weight in enumerate(model.coefficients.tolist()))
+        scored = accounts.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
     return scored.selectExpr("actor_id", "verdict", "held_out", "score", "score >= 0.5 AS automated")
 
 
