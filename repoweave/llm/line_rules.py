@@ -112,8 +112,12 @@ def repeated_words(words: Column, window: int) -> Column:
     """
     count = F.size(words) - window + 1
 
-    def window_hashes(word_hashes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), count), lambda start: F.xxhash64(F.slice(word_hashes, start, window)))
+    def window_hashes(runs: Column, width: int = 1) -> Column:
+        step = min(width, window - width)
+        longer = F.zip_with(runs, F.slice(runs, step + 1, F.size(runs)), lambda head, tail: F.xxhash64(head, tail))
+        if width + step == window:
+            return F.slice(longer, 1, count)
+        return let(longer, lambda hashes: window_hashes(hashes, width + step))
 
     def repeated_starts(hashes: Column, mask: Column) -> Column:
         def start_of(key: Column) -> Column:
@@ -137,8 +141,7 @@ def repeated_words(words: Column, window: int) -> Column:
         starts = let(low_bits, lambda mask: repeated_starts(hashes, mask))
         return F.when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(let(starts, covered))
 
-    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
-    return F.when(count < 2, 0).otherwise(let(hashed, measure))
+    return F.when(count < 2, 0).otherwise(let(window_hashes(words), measure))
 
 
 def _is_navigation(line: Column, rules: LineRules) -> Column:
