@@ -79,12 +79,13 @@ class Mixture:
 
     def _attach(self, docs: DataFrame, parts: DataFrame, name: str) -> DataFrame:
         """One row per document in ``parts``, with its ``size`` and ``parts`` in a struct of the given name."""
-        plans = self.documents.join(parts, "doc_id").select("doc_id", F.struct("size", "checksum", "parts").alias(name))
-        rows = docs.join(plans.hint("shuffle_hash"), "doc_id")
-        rows = rows.where(F.xxhash64(text_column()) == F.col(f"{name}.checksum"))
-        copy = temporary_name()
-        numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
-        return numbered.where(F.col(copy) == 1).drop(copy)
+        checksum, copy = temporary_name(), temporary_name()
+        plans = self.documents.join(parts, "doc_id").select("doc_id", "checksum", F.struct("size", "parts"))
+        # The window has the key of the join, so the texts are shuffled once.
+        key = ["doc_id", checksum]
+        rows = docs.withColumn(checksum, F.xxhash64(text_column())).join(plans.toDF(*key, name), key)
+        numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+        return numbered.where(F.col(copy) == 1).drop(checksum, copy)
 
 
 def mix_sources(
