@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from repoweave.functions.numbers import unit_hash
 from repoweave.llm.batches import (
     SLICE_BYTES,
     Batches,
@@ -30,7 +31,6 @@ from repoweave.llm.batches import (
 )
 from repoweave.llm.columns import temporary_name
 from repoweave.llm.lattice import Lattice, PieceTrie
-from repoweave.operators.skew import top_k
 from repoweave.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -119,7 +119,8 @@ def read_pieces(path: str) -> list[bytes]:
 def fit_languages(docs: DataFrame, pieces: list[bytes], max_examples: int = 800, rounds: int = 3) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang``, by ``rounds`` of expectation maximisation over all cuts.
 
-    Each language is fitted on at most ``max_examples`` ids, picked by a hash; priors count all documents.
+    A language with more than ``max_examples`` documents is fitted on the share of them, picked by a hash
+    of the id, that comes to that many. Priors count all documents.
     """
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
@@ -127,11 +128,13 @@ def fit_languages(docs: DataFrame, pieces: list[bytes], max_examples: int = 800,
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages, log_priors = list(sizes), np.log([size / sum(sizes.values()) for size in sizes.values()])
     model = LanguageModel(pieces, languages, np.full((len(pieces), len(sizes)), -np.log(len(pieces))), log_priors)
+    if not languages:
+        return model
     with scratch_scope():
-        picked = top_k(labelled.drop("text"), "lang", [F.xxhash64("doc_id"), "doc_id"], max_examples)
-        examples = labelled.join(F.broadcast(picked), ["doc_id", "lang"], "semi")
+        shares = F.create_map(*(F.lit(value) for name, size in sizes.items() for value in (name, max_examples / size)))
+        examples = labelled.where(unit_hash("doc_id") < shares[F.col("lang")])
         words = materialize(word_counts(examples, "lang").sortWithinPartitions("lang"))
-        for _ in range(rounds if languages else 0):
+        for _ in range(rounds):
             counts = sum_vectors(words, model.expected_counts, model.log_probs.size).reshape(len(sizes), -1).T
             smoothed = counts + _SMOOTHING
             model = LanguageModel(pieces, languages, np.log(smoothed / smoothed.sum(axis=0)), log_priors)
