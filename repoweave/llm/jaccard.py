@@ -77,7 +77,7 @@ def jaccard_components(
     copies = search.members.selectExpr("representative AS src", "doc_id AS dst")
     parts = smallest_linked(copies.unionByName(search.pivot_links().select("src", "dst")))
     bridges = search.tile_links(_follow(search.groups, "id", parts), spanning_only=True)
-    merged = smallest_linked(bridges.select("src", "dst"))
+    merged = smallest_linked(bridges.select("src", "dst").distinct())
     labelled = _follow(_follow(search.members, "doc_id", parts), "part", merged)
     return labelled.selectExpr("doc_id", "n_shingles", "part AS component_id")
 
@@ -103,18 +103,20 @@ class _Search:
         scheme = PartEnum(Fraction(str(threshold)))
         self._threshold, self._tile_weight = scheme.threshold, tile_weight
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column().alias("text"))
+        identified = texts.where("doc_id IS NOT NULL")
 
         shingles = F.expr("coalesce(sum(n_shingles) FILTER (WHERE doc_id = representative), 0)")
         self.members = materialize(_representatives(texts, width))
         expected = self.members.agg(shingles).first()[0] * scheme.signatures_per_feature()
         copies = self.members.groupBy("doc_id").agg(F.expr("every(doc_id != representative) AS copy")).where("copy")
-        signed = _from_sets(_pick(texts, copies, "anti"), width, scheme.signatures)
-        holders = materialize(shared_values(signed, expected).select("id", F.explode("values").alias("signature")))
+        shared = shared_values(_pick(identified, copies, "anti"), expected, _from_sets(width, scheme.signatures))
+        holders = materialize(shared.select("id", F.explode("values").alias("signature")))
         pivots = with_group_totals(holders, "signature", pivot=F.min("id"))
         self.groups = materialize(pivots.where("id != pivot").select("pivot", "id").distinct())
 
         candidates = self.groups.select(F.explode(F.array("pivot", "id")).alias("doc_id")).distinct()
-        self._sets = materialize(_from_sets(_pick(texts, candidates, "semi"), width, lambda features: features))
+        sets = _pick(identified, candidates, "semi").mapInArrow(_from_sets(width), "id BIGINT, values ARRAY<BIGINT>")
+        self._sets = materialize(sets)
 
     def pivot_links(self) -> DataFrame:
         """``(src, dst, similarity)`` for the members that are similar enough to their pivot."""
@@ -172,15 +174,15 @@ def _representatives(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _from_sets(texts: DataFrame, width: int, derive: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``(id, values)``, with the values derived from each document's shingle set."""
+def _from_sets(width: int, derive: Callable[[np.ndarray], np.ndarray] = np.asarray) -> Callable[[Batches], Batches]:
+    """A conversion of documents to ``(id, values)``, with the values derived from each one's shingle set."""
 
     def convert(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             values = [derive(features).view(np.int64) for features in shingle_sets(batch["text"], width)]
             yield pa.record_batch({"id": batch["doc_id"], "values": list_array(values)})
 
-    return texts.where("doc_id IS NOT NULL").mapInArrow(convert, "id BIGINT, values ARRAY<BIGINT>")
+    return convert
 
 
 def _pick(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Find the 64-bit values that more than one row holds, when there are very many and most are unique."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ _VALUES_PER_BUCKET = 250_000
 _VALUES_AT_ONCE = 500_000
 
 
-def shared_values(rows: DataFrame, expected: float) -> DataFrame:
+def shared_values(rows: DataFrame, expected: float, prepare: Callable[[Batches], Batches] = iter) -> DataFrame:
     """Of ``(id, values)`` with about ``expected`` values in all, those that occur more than once.
 
     The result has the same columns, with an id's values spread over several rows. Values are shuffled
@@ -21,11 +22,14 @@ def shared_values(rows: DataFrame, expected: float) -> DataFrame:
 
     A frequent value does not overload its bucket: two entries from each batch show there that it is
     shared, and the batch's other entries go together to any bucket.
+
+    ``prepare`` derives ``(id, values)`` from other rows. A step of its own would hold a second Python
+    process in every task.
     """
     buckets = max(math.ceil(expected / _VALUES_PER_BUCKET), rows.sparkSession.sparkContext.defaultParallelism)
 
     def deal(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in prepare(batches):
             for part in slices(batch["values"].value_lengths().to_numpy(), _VALUES_AT_ONCE):
                 yield _dealt(batch[part], buckets)
 
