@@ -186,8 +186,10 @@ def _from_sets(width: int, derive: Callable[[np.ndarray], np.ndarray] = np.asarr
 
 
 def _pick(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join by id. Either way a task's rows come in the same order when it is run again."""
     ids, totals = measure(ids.select("doc_id"), count=F.count("*"))
-    return docs.join(F.broadcast(ids) if totals["count"] <= _BROADCAST_IDS else ids, docs.doc_id == ids.doc_id, how)
+    method = "broadcast" if totals["count"] <= _BROADCAST_IDS else "merge"
+    return docs.join(ids.hint(method), docs.doc_id == ids.doc_id, how)
 
 
 def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def shared_values(rows: DataFrame, expected: float, prepare: Callable[[Batches],
     in arrays, by hash bucket, since a row for each would cost several times their size.
 
     A frequent value does not overload its bucket: two entries from each batch show there that it is
-    shared, and the batch's other entries go together to any bucket.
+    shared, and the batch's other entries go together to any bucket. So ``rows`` must come in a repeatable
+    order, as from a file or a sort, for a task that is run again to deal them alike.
 
     ``prepare`` derives ``(id, values)`` from other rows. A step of its own would hold a second Python
     process in every task.
