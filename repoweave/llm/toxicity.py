@@ -23,6 +23,8 @@ _HASH_BITS = 22
 
 # Half the G statistic that chance exceeds for about one n-gram in two hundred.
 _LEAST_EVIDENCE = 4.0
+
+# The feature value of each count. Counts are held in one byte, so the value stops rising at 127.
 _DAMPED_COUNTS = np.log2(1 + np.arange(128, dtype=np.float32))
 _ENTRIES_AT_ONCE = 1 << 18
 
