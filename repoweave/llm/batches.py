@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repoweave.llm.columns import text_column, with_fields
@@ -16,6 +16,23 @@ Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 4 << 20
 _VECTOR_PIECE = 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Make a session send texts to Python two slices at a time, unless it has a limit of its own.
+
+    Spark's default allows 64 MB, and each task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(2 * SLICE_BYTES))
+
+
+def releasing_memory(batches: Iterable) -> Iterator:
+    """Pass batches on, then hand freed memory back, which a reused worker would otherwise keep for good."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -31,7 +48,8 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Batches:
     """Cut batches so that each holds about ``limit`` bytes of ``text``."""
-    return (batch[part] for batch in batches for part in slices(byte_lengths(batch["text"]), limit))
+    for batch in releasing_memory(batches):
+        yield from (batch[part] for part in slices(byte_lengths(batch["text"]), limit))
 
 
 def offsets_of(sizes: Iterable[int]) -> np.ndarray:
@@ -82,10 +100,11 @@ def with_text_results(
 
     @F.arrow_udf(schema)
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing_memory(batches):
             for part in slices(byte_lengths(texts), limit):
                 yield pa.record_batch(compute(texts[part])).to_struct_array()
 
+    limit_batches(docs.sparkSession)
     return with_fields(docs, results(text_column()))
 
 
@@ -100,6 +119,7 @@ def word_counts(docs: DataFrame, *keys: str) -> DataFrame:
             counted = words.group_by([*keys, "word"], use_threads=False).aggregate([([], "count_all")])
             yield from counted.rename_columns({"count_all": "count"}).to_batches()
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(*keys, text_column().alias("text"))
     schema = ", ".join([*(f"{name} {kind}" for name, kind in texts.dtypes[:-1]), "word STRING, count BIGINT"])
     return texts.mapInArrow(count, schema).where("word != ''").groupBy(*keys, "word").agg(F.sum("count").alias("count"))
