@@ -1,8 +1,9 @@
 """Score documents by how predictable each word is from its neighbours on both sides.
 
-The frequent words of the corpus are tokens. Any other word is predicted as "a rare word with this last
-byte" and then pays for spelling the rest, so that nonsense scores low instead of hiding behind one
-unknown token.
+The most frequent words of the corpus are tokens of their own. Any other word is predicted in two steps:
+the network predicts "a rare word with this last byte", and the *lexicon* says which one. That is a table
+of every word that the corpus repeats, so it grows with the corpus. Each word gives up one count, and what
+is saved goes to all possible spellings. So nonsense scores low instead of hiding behind an unknown token.
 
 Training reads every word of the corpus once. The documents are dealt to a few rounds; in a round each
 task improves its own copy of the network on its documents, and the copies are averaged.
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from repoweave.llm.batches import (
     Batches,
+    Words,
     flat_bytes,
+    offsets_of,
     run_sums,
     split_words,
     sum_vectors,
@@ -28,62 +31,77 @@ from repoweave.llm.batches import (
     with_text_results,
     word_counts,
 )
-from repoweave.llm.columns import text_column
+from repoweave.llm.columns import temporary_name, text_column
 from repoweave.llm.masked_network import MaskedNetwork, Shape
-from repoweave.sources.scratch import materialize, scratch_scope
+from repoweave.operators.skew import spread_join
+from repoweave.sources.scratch import materialize
 
 # The first tokens stand for rare words, by their last byte.
 _RARE_TOKENS = 256
 _BATCH_WORDS = 2048
 
+# Longer words are never sent to the tasks, which bounds the bytes that are.
+_LONGEST_HELD_WORD = 64
+
 # The percentages of the documents at which rounds start. A short first round gives all copies a common start.
 _ROUND_STARTS = (0, 10, 40)
 
 
 class _Encoded(NamedTuple):
-    """All tokens with padding between texts, and per word its place there and the log-probability of its spelling."""
+    """All tokens with padding between texts, each word's place there, and each distinct word's rank or -1."""
 
     stream: np.ndarray
     positions: np.ndarray
-    spelling: np.ndarray
-    offsets: np.ndarray
+    ranks: np.ndarray
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """The frequent ``words``, a network's ``parameters``, and the log-probabilities of each byte and a word's end."""
+class WordPredictor:
+    """The part of a model that every task holds.
+
+    ``words`` and ``counts`` are the head of the lexicon, most frequent first. ``rare_totals`` and ``rare_kinds``
+    count all and distinct words of each rare token. ``byte_log_probs`` spell a word, the last one its end.
+    """
 
     words: pa.Array
+    counts: np.ndarray
+    rare_totals: np.ndarray
+    rare_kinds: np.ndarray
     byte_log_probs: np.ndarray
     shape: Shape
     parameters: np.ndarray
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``n_tokens``, ``log_prob`` (the sum over all words) and ``pseudo_perplexity`` (lower is more usual).
-
-        A null or blank text has no tokens, a ``log_prob`` of 0 and a null perplexity.
-        """
-        scored = with_text_results(docs, self.log_probs, "n_tokens BIGINT, log_prob DOUBLE")
-        exponent = F.least(-F.col("log_prob") / F.col("n_tokens"), F.lit(700.0))
-        return scored.withColumn("pseudo_perplexity", F.when(F.col("n_tokens") > 0, F.exp(exponent)))
-
-    def log_probs(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """``n_tokens`` and ``log_prob`` for texts in memory."""
-        network, encoded = MaskedNetwork(self.shape, self.parameters), self._encode(texts)
-        by_word = encoded.spelling
+    def log_probs(self, texts: pa.Array) -> dict:
+        """``n_tokens`` and ``log_prob`` of each text, and its ``unlisted`` words, which are scored as unseen."""
+        network, words = MaskedNetwork(self.shape, self.parameters), split_words(texts)
+        encoded = self._encode(words)
+        by_word = self._within_token(words.distinct, encoded.ranks)[words.codes]
         for start in range(0, len(by_word), _BATCH_WORDS):
             batch = slice(start, start + _BATCH_WORDS)
             by_word[batch] += network.log_probs(encoded.stream, encoded.positions[batch])
-        return {"n_tokens": np.diff(encoded.offsets), "log_prob": run_sums(by_word, encoded.offsets)}
+        unlisted = (encoded.ranks < 0)[words.codes]
+        spellings = words.distinct.take(words.codes[unlisted])
+        return {
+            "n_tokens": np.diff(words.offsets),
+            "log_prob": run_sums(by_word, words.offsets),
+            "unlisted": pa.ListArray.from_arrays(offsets_of(unlisted)[words.offsets], spellings),
+        }
+
+    def log_spare_counts(self, words: pa.Array) -> np.ndarray:
+        """The logarithm of what each word's spelling earns it of the counts that its rare token has saved."""
+        data, offsets = flat_bytes(words)
+        last_bytes = data[offsets[1:] - 1]
+        spelling = run_sums(self.byte_log_probs[data], offsets) - self.byte_log_probs[last_bytes]
+        return spelling + self.byte_log_probs[-1] + np.log1p(self.rare_kinds)[last_bytes]
 
-    def trained_on(self, texts: DataFrame, rate: float, seed: int) -> "MaskedModel":
-        """The model after one round of Adagrad over ``texts``. Copies count by the number of words they saw."""
+    def trained_on(self, texts: DataFrame, rate: float, seed: int) -> "WordPredictor":
+        """The predictor after one round of Adagrad over ``texts``. Copies count by the number of words they saw."""
 
         def train(batches: Batches) -> np.ndarray:
             network, random = MaskedNetwork(self.shape, self.parameters), np.random.default_rng(seed)
             squares, seen = np.full(self.shape.size, 10, np.float32), 0
             for batch in text_slices(batches):
-                encoded = self._encode(batch["text"])
+                encoded = self._encode(split_words(batch["text"]))
                 positions = random.permutation(encoded.positions)
                 seen += len(positions)
                 for start in range(0, len(positions), _BATCH_WORDS):
@@ -95,49 +113,115 @@ class MaskedModel:
         sums = sum_vectors(texts, train, self.shape.size + 1)
         return replace(self, parameters=(sums[:-1] / sums[-1]).astype(np.float32)) if sums[-1] else self
 
-    def _encode(self, texts: pa.Array) -> _Encoded:
-        words, radius = split_words(texts), self.shape.radius
-        data, offsets = flat_bytes(words.distinct)
-        last_bytes = data[offsets[1:] - 1]
+    def _is_token(self, ranks: np.ndarray) -> np.ndarray:
+        return (ranks >= 0) & (ranks < self.shape.tokens - _RARE_TOKENS)
+
+    def _within_token(self, words: pa.Array, ranks: np.ndarray) -> np.ndarray:
+        """The log-probability of each word, given its token."""
+        with np.errstate(divide="ignore"):
+            repeats = np.log(np.append(self.counts, 1)[ranks] - 1)
+        rare = np.logaddexp(repeats, self.log_spare_counts(words)) - np.log1p(self.rare_totals)[_last_bytes(words)]
+        return np.where(self._is_token(ranks), 0, rare)
+
+    def _encode(self, words: Words) -> _Encoded:
+        radius, sizes = self.shape.radius, np.diff(words.offsets)
         ranks = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
-        spelling = run_sums(self.byte_log_probs[data], offsets) - self.byte_log_probs[last_bytes]
-        spelling = np.where(ranks < 0, spelling + self.byte_log_probs[-1], 0)
+        tokens = np.where(self._is_token(ranks), _RARE_TOKENS + ranks, _last_bytes(words.distinct))
+        positions = np.arange(len(words.codes)) + radius * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+        stream = np.full(len(positions) + radius * (len(sizes) + 1), self.shape.tokens, np.int32)
+        stream[positions] = tokens[words.codes]
+        return _Encoded(stream, positions, ranks)
 
-        padding = radius * np.repeat(np.arange(1, len(texts) + 1), np.diff(words.offsets))
-        positions = np.arange(len(words.codes)) + padding
-        stream = np.full(len(positions) + radius * (len(texts) + 1), self.shape.tokens, np.int32)
-        stream[positions] = np.where(ranks < 0, last_bytes, _RARE_TOKENS + ranks)[words.codes]
-        return _Encoded(stream, positions, spelling[words.codes], words.offsets)
 
+@dataclass(frozen=True)
+class MaskedModel:
+    """A ``predictor`` of bounded size, and the whole ``lexicon`` as a table ``(word, count)``."""
+
+    predictor: WordPredictor
+    lexicon: DataFrame
 
-def fit_masked_model(docs: DataFrame, shape: Shape = Shape(), rate: float = 0.1, seed: int = 0) -> MaskedModel:
-    """Learn the vocabulary and the network from all of ``docs``, whose words are split at ASCII white space.
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Add ``n_tokens``, ``log_prob`` (the sum over all words) and ``pseudo_perplexity`` (lower is more usual).
 
-    The same rows in the same partitions give the same model. An empty corpus gives a uniform one.
+        Only the words beyond the head of the lexicon are joined to it, so the frequent ones are never shuffled.
+        A null or blank text has no tokens, a ``log_prob`` of 0 and a null perplexity.
+        """
+        key = temporary_name()
+        keyed = docs.drop("n_tokens", "log_prob").withColumn(key, F.struct("doc_id", F.xxhash64(text_column())))
+        schema = "n_tokens BIGINT, log_prob DOUBLE, unlisted ARRAY<STRING>"
+        predicted = with_text_results(keyed.select(key, "text"), self.predictor.log_probs, schema)
+        predicted = materialize(predicted.drop("text").dropDuplicates([key]))
+
+        gains = spread_join(predicted.select(key, F.explode("unlisted").alias("word")), self._gains(), "word")
+        terms = predicted.drop("unlisted").unionByName(gains.drop("word"), allowMissingColumns=True)
+        totals = terms.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("n_tokens", "log_prob")))
+        exponent = F.least(-F.col("log_prob") / F.col("n_tokens"), F.lit(700.0))
+        scored = spread_join(keyed, totals, key).drop(key)
+        return scored.withColumn("pseudo_perplexity", F.when(F.col("n_tokens") > 0, F.exp(exponent)))
+
+    def _gains(self) -> DataFrame:
+        """``(word, log_prob)``: how much better each word of the lexicon scores than if it were unseen."""
+        spare_of, words = self.predictor.log_spare_counts, self.lexicon.withColumn("text", F.col("word"))
+        spelt = with_text_results(words, lambda texts: {"spare": spare_of(texts)}, "spare DOUBLE")
+        return spelt.selectExpr("word", "ln(count - 1 + exp(spare)) - spare AS log_prob")
+
+
+def fit_masked_model(
+    docs: DataFrame, shape: Shape = Shape(), rate: float = 0.1, seed: int = 0, held_words: int = 250_000
+) -> MaskedModel:
+    """Learn the lexicon and the network from all of ``docs``, whose words are split at ASCII white space.
+
+    Tasks hold the tokens and the next ``held_words`` of the lexicon. That number trades their memory against
+    the size of a join, and changes no score. The same rows in the same partitions give the same model. An
+    empty corpus gives a uniform one.
     """
     if shape.tokens <= _RARE_TOKENS:
         raise ValueError(f"the network must predict more than {_RARE_TOKENS} tokens")
-    model = _unigram_model(docs, shape, seed)
+    counted, token_words = materialize(word_counts(docs)), shape.tokens - _RARE_TOKENS
+    lexicon = counted.where("count > 1")
+    head = _most_frequent(lexicon.where(F.octet_length("word") <= _LONGEST_HELD_WORD), token_words + held_words)
+
+    predictor = _unigram_predictor(counted, head[:token_words], shape, seed)
     percentile = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(100))
     for start, stop in pairwise((*_ROUND_STARTS, 100)):
         texts = docs.where(percentile.between(start, stop - 1)).select(text_column().alias("text"))
-        model = model.trained_on(texts, rate, seed)
-    return model
+        predictor = predictor.trained_on(texts, rate, seed)
+    predictor = replace(predictor, words=head["word"].combine_chunks(), counts=head["count"].to_numpy())
+    return MaskedModel(predictor, lexicon)
+
 
+def _most_frequent(lexicon: DataFrame, size: int) -> pa.Table:
+    """The first ``size`` rows by count, then by word.
 
-def _unigram_model(docs: DataFrame, shape: Shape, seed: int) -> MaskedModel:
-    with scratch_scope():
-        counted = materialize(word_counts(docs))
-        frequent = counted.orderBy(F.desc("count"), "word").limit(shape.tokens - _RARE_TOKENS).toArrow()
-        by_last_byte = counted.groupBy(F.expr("substring(binary(word), -1)")).sum("count").collect()
-    words, word_totals = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
+    A histogram of the counts' binary lengths rules most rows out first. Otherwise every partition would
+    send ``size`` rows to the one task that picks them.
+    """
+    least, found = 0, 0
+    for digits, words in sorted(lexicon.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
+        if found < size:
+            least, found = 1 << (digits - 1), found + words
+    return lexicon.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
+def _unigram_predictor(counted: DataFrame, frequent: pa.Table, shape: Shape, seed: int) -> WordPredictor:
+    """A predictor with the ``frequent`` words as its tokens, which ignores the neighbours as yet."""
+    words, counts = pa.array(frequent["word"].to_pylist(), pa.string()), frequent["count"].to_numpy()
+    totals = -np.bincount(_last_bytes(words), counts, _RARE_TOKENS)
+    kinds = -np.bincount(_last_bytes(words), minlength=_RARE_TOKENS)
+    by_last_byte = counted.groupBy(F.expr("substring(binary(word), -1)")).agg(F.sum("count"), F.count("*"))
+    for (byte,), total, distinct in by_last_byte.collect():
+        totals[byte] += total
+        kinds[byte] += distinct
+    byte_counts = np.append(np.bincount(flat_bytes(words)[0], minlength=256), len(words)) + 1
+    byte_log_probs = np.log(byte_counts / byte_counts.sum())
+    network = MaskedNetwork.from_counts(shape, 0.1 + _padded(np.append(totals, counts), shape.tokens), seed)
+    return WordPredictor(words, counts, totals, kinds, byte_log_probs, shape, network.parameters)
+
+
+def _last_bytes(words: pa.Array) -> np.ndarray:
     data, offsets = flat_bytes(words)
+    return data[offsets[1:] - 1]
+
 
-    counts = np.full(shape.tokens, 0.1)
-    for (byte,), count in by_last_byte:
-        counts[byte] += count
-    counts[:_RARE_TOKENS] -= np.bincount(data[offsets[1:] - 1], word_totals, _RARE_TOKENS)
-    counts[_RARE_TOKENS : _RARE_TOKENS + len(words)] += word_totals
-    byte_counts = np.append(np.bincount(data, minlength=256), len(words)) + 1
-    network = MaskedNetwork.from_counts(shape, counts, seed)
-    return MaskedModel(words, np.log(byte_counts / byte_counts.sum()), shape, network.parameters)
+def _padded(values: np.ndarray, size: int) -> np.ndarray:
+    return np.pad(values, (0, size - len(values)))

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 from repoweave.llm.masked_network import MaskedNetwork, Shape
 from repoweave.llm.pseudo_likelihood import fit_masked_model
-from tests.llm.corpus import documents, odd_documents, results_by_id, words_in
+from tests.llm.corpus import documents, odd_documents, prose, results_by_id, words_in
 
 TINY = Shape(radius=2, embedding=3, hidden=5, classes=3)
 
@@ -53,7 +54,24 @@ def test_unseen_orderly_text_beats_shuffled_text_and_nonsense(spark):
     texts = [" ".join(orderly), " ".join(rng.sample(orderly, 40)), "qzx#kj " * 40]
     usual, shuffled, nonsense = model.score(documents(spark, texts)).collect()
     assert usual.pseudo_perplexity < 2 and 50 < shuffled.pseudo_perplexity < nonsense.pseudo_perplexity
-    assert model.log_probs(pa.array(texts[1:2]))["log_prob"] == pytest.approx([shuffled.log_prob], rel=1e-5)
+    in_memory = model.predictor.log_probs(pa.array(texts[1:2]))
+    assert in_memory["log_prob"] == pytest.approx([shuffled.log_prob], rel=1e-5)
+
+
+def test_rare_words_score_by_their_counts_whether_they_are_held_or_joined(spark):
+    rng, long_word = random.Random(15), "long" * 50
+    texts = [prose(rng, 200) for _ in range(100)] + ["abx abx abx cdx cdx dcx", f"{long_word} {long_word}"]
+    docs, counts = documents(spark, texts), Counter(" ".join(texts).split())
+    held, joined = (fit_masked_model(docs, Shape(classes=17), held_words=size) for size in (10_000, 0))
+    assert dict(joined.lexicon.collect()) == {word: count for word, count in counts.items() if count > 1}
+    assert len(joined.predictor.words) == 33 and len(held.predictor.words) == joined.lexicon.count() - 1
+
+    probes = documents(spark, ["abx", "bax", "cdx", "dcx", long_word, "olng" * 50, *texts])
+    one, other = ([row.log_prob for row in sorted(model.score(probes).collect())] for model in (held, joined))
+    assert one == pytest.approx(other, rel=1e-6)
+    thrice, unseen, twice, once, long_twice, long_unseen = other[:6]
+    assert thrice - twice == pytest.approx(math.log(2), abs=1e-3)
+    assert twice > max(once, unseen) + 5 and long_twice > long_unseen + 100
 
 
 def test_odd_rows(spark):
