@@ -24,8 +24,8 @@ _HASH_BITS = 22
 # Half the G statistic that chance exceeds for about one n-gram in two hundred.
 _LEAST_EVIDENCE = 4.0
 
-# The feature value of each count. Counts are held in one byte, so the value stops rising at 127.
-_DAMPED_COUNTS = np.log2(1 + np.arange(128, dtype=np.float32))
+# A count is damped to log2(1 + count). In steps of this size, that fits one byte for a text of any length.
+_LEVEL = 0.25
 _ENTRIES_AT_ONCE = 1 << 18
 
 
@@ -43,7 +43,7 @@ class ToxicityModel:
         effects = self.ratios * self.weights
 
         def scores(texts: pa.Array) -> dict:
-            margins = [effects[held] @ _DAMPED_COUNTS[counts] for held, counts in _features(texts, self.buckets)]
+            margins = [_LEVEL * (effects[held] @ levels) for held, levels in _features(texts, self.buckets)]
             return {"score": sigmoid(np.array(margins) + self.intercept)}
 
         return with_text_results(docs, scores, "score DOUBLE")
@@ -88,12 +88,12 @@ def gram_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _features(texts: pa.Array, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the positions in ``buckets`` that it holds and how often."""
+    """For each text, the positions in ``buckets`` that it holds and the levels of their damped counts."""
     wanted = np.zeros(1 << _HASH_BITS, bool)
     wanted[buckets] = True
     for found in gram_buckets(texts):
         held, counts = np.unique(found[wanted.take(found)], return_counts=True)
-        yield buckets.searchsorted(held).astype(np.int16), np.minimum(counts, len(_DAMPED_COUNTS) - 1).astype(np.int8)
+        yield buckets.searchsorted(held).astype(np.int16), np.rint(np.log2(1 + counts) / _LEVEL).astype(np.int8)
 
 
 def _telling_grams(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,10 +120,10 @@ def _telling_grams(examples: DataFrame, max_features: int) -> tuple[np.ndarray,
 def _feature_rows(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
     def describe(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            held, counts = map(list_array, zip(*_features(batch["text"], buckets)))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], "held": held, "counts": counts})
+            held, levels = map(list_array, zip(*_features(batch["text"], buckets)))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], "held": held, "levels": levels})
 
-    return examples.mapInArrow(describe, "doc_id BIGINT, label DOUBLE, held ARRAY<SMALLINT>, counts ARRAY<TINYINT>")
+    return examples.mapInArrow(describe, "doc_id BIGINT, label DOUBLE, held ARRAY<SMALLINT>, levels ARRAY<TINYINT>")
 
 
 class _SparseCounts:
@@ -132,19 +132,19 @@ class _SparseCounts:
     def __init__(self, table: pa.Table):
         sizes = pc.list_value_length(table["held"]).to_numpy()
         self._blocks = [
-            (rows, sizes[rows], *(pc.list_flatten(table[name][rows]).to_numpy() for name in ("held", "counts")))
+            (rows, sizes[rows], *(pc.list_flatten(table[name][rows]).to_numpy() for name in ("held", "levels")))
             for rows in slices(sizes, _ENTRIES_AT_ONCE)
         ]
         self._rows = len(table)
 
     def times(self, vector: np.ndarray) -> np.ndarray:
         product = np.zeros(self._rows)
-        for rows, sizes, held, counts in self._blocks:
-            product[rows] = run_sums(vector.take(held) * _DAMPED_COUNTS.take(counts), offsets_of(sizes))
-        return product
+        for rows, sizes, held, levels in self._blocks:
+            product[rows] = run_sums(vector.take(held) * levels, offsets_of(sizes))
+        return _LEVEL * product
 
     def transposed_times(self, vector: np.ndarray, width: int) -> np.ndarray:
         product = np.zeros(width)
-        for rows, sizes, held, counts in self._blocks:
-            product += np.bincount(held, np.repeat(vector[rows], sizes) * _DAMPED_COUNTS.take(counts), width)
-        return product
+        for rows, sizes, held, levels in self._blocks:
+            product += np.bincount(held, np.repeat(vector[rows], sizes) * levels, width)
+        return _LEVEL * product

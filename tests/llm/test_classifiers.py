@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from repoweave.llm.quality_model import fit_quality, score_quality
 from repoweave.llm.rule_ensemble import fit_rules
-from repoweave.llm.toxicity import fit_toxicity
+from repoweave.llm.toxicity import ToxicityModel, fit_toxicity, gram_buckets
 from repoweave.llm.training import fit_logistic, labelled_texts, sigmoid
 from tests.compare import assert_rows
 from tests.llm.corpus import LONG_TEXT, documents, labels_of, odd_documents, prose, results_by_id
@@ -56,6 +57,13 @@ def test_insults_are_found_in_unseen_texts_in_any_case_and_at_any_place(spark):
     assert all(0 < row.score < 0.5 for row in results_by_id(score(odd_documents(spark))).values())
 
 
+def test_every_doubling_of_a_count_raises_the_margin_alike(spark):
+    inner_gram = next(gram_buckets(pa.array(["abc"])))[1:2]
+    model = ToxicityModel(inner_gram, ratios=np.array([0.5]), weights=np.array([0.2]), intercept=0.0)
+    docs = documents(spark, ["abc " * (2**power - 1) for power in range(17)])
+    assert scores_of(model.score(docs)) == pytest.approx(sigmoid(0.1 * np.arange(17)))
+
+
 def test_junk_is_told_from_unseen_prose(spark):
     rng = random.Random(10)
     spoilers = [str.upper, lambda text: text.replace(" ", "## "), lambda text: f"{text.split()[0]} " * 40]
