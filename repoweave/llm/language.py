@@ -4,6 +4,9 @@ A language gives each vocabulary piece a probability. The likelihood of a text i
 to cut it into pieces, of the product of their probabilities; the forward algorithm finds it. No piece
 spans two words, so the sum factors by word and is computed once per distinct word of a batch.
 Only letters count, in lower case: digits and symbols say nothing about the language.
+
+The languages also compete with *noise*, in which all bytes are equally likely. Without it, a text in a
+script that was never seen would be given with full confidence to whichever language dislikes it least.
 """
 
 from collections.abc import Collection
@@ -37,6 +40,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _SMOOTHING = 0.01
+_NOISE_PRIOR = 0.001
 _LATTICE_CELLS = 1 << 18
 
 
@@ -52,8 +56,8 @@ class LanguageModel:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language, and ``score``, its posterior probability.
 
-        Ties go to the first language. A text that is null or has no letter is ``und`` with score 0, as is
-        every text if no language was learned.
+        Ties go to the first language, and a text that fits none of them scores near 0. A text that is null
+        or has no letter is ``und`` with score 0, as is every text if no language was learned.
         """
         return with_text_results(docs, self.predict, "lang_pred STRING, score DOUBLE", 3 * SLICE_BYTES)
 
@@ -71,22 +75,18 @@ class LanguageModel:
         """The columns of ``identify`` for texts in memory."""
         if not self.languages:
             return {"lang_pred": np.full(len(texts), UNDETERMINED), "score": np.zeros(len(texts))}
-        likelihoods = self.log_likelihoods(texts)
-        has_letters = likelihoods[:, 0] < 0
-        joint = likelihoods + self.log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        best = np.array(self.languages)[joint.argmax(axis=1)]
+        likelihoods = self._against_noise(texts)
+        has_letters = likelihoods[:, -1] < 0
+        joint = likelihoods + np.append(self.log_priors, np.log(_NOISE_PRIOR))
+        odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+        # A score of exactly 0 is left to undetermined texts, also when the posterior underflows.
+        posterior = np.maximum(odds[:, :-1].max(axis=1) / odds.sum(axis=1), np.finfo(float).tiny)
+        best = np.array(self.languages)[joint[:, :-1].argmax(axis=1)]
         return {"lang_pred": np.where(has_letters, best, UNDETERMINED), "score": posterior * has_letters}
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log-likelihood of each text in each language. It is 0 for a text without letters."""
-        words = split_words(texts)
-        spelt = _letters(words.distinct).dictionary_encode()
-        by_word = np.zeros((len(self.languages), len(spelt.dictionary) + 1))
-        for part in slices(byte_lengths(spelt.dictionary), _LATTICE_CELLS // len(self.languages)):
-            by_word[:, part] = Lattice(spelt.dictionary[part], self._trie).log_likelihoods(self.log_probs).T
-        codes = spelt.indices.fill_null(len(spelt.dictionary)).to_numpy().astype(np.intp)[words.codes]
-        return np.stack([run_sums(language.take(codes), words.offsets) for language in by_word], axis=1)
+        return self._against_noise(texts)[:, :-1]
 
     def expected_counts(self, batches: Batches) -> np.ndarray:
         """The expected uses of each piece, language after language, in batches of ``(lang, word, count)``."""
@@ -100,6 +100,18 @@ class LanguageModel:
                     expected[number] += lattice.expected_counts(self.log_probs[:, number], counts)
         return expected.ravel()
 
+    def _against_noise(self, texts: pa.Array) -> np.ndarray:
+        """``log_likelihoods`` with a last column for noise."""
+        words = split_words(texts)
+        spelt = _letters(words.distinct).dictionary_encode()
+        sizes = byte_lengths(spelt.dictionary)
+        by_word = np.zeros((len(self.languages) + 1, len(sizes) + 1))
+        for part in slices(sizes, _LATTICE_CELLS // len(self.languages)):
+            by_word[:-1, part] = Lattice(spelt.dictionary[part], self._trie).log_likelihoods(self.log_probs).T
+        by_word[-1, :-1] = -np.log(256) * sizes
+        codes = spelt.indices.fill_null(len(sizes)).to_numpy().astype(np.intp)[words.codes]
+        return np.stack([run_sums(language.take(codes), words.offsets) for language in by_word], axis=1)
+
     @cached_property
     def _trie(self) -> PieceTrie:
         return PieceTrie(self.pieces)

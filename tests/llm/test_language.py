@@ -75,6 +75,14 @@ def test_the_whole_text_counts_and_unwanted_languages_go(spark, model):
     assert_rows(kept.select("doc_id"), [(1,)])
 
 
+def test_a_text_in_none_of_the_languages_scores_low_and_goes(spark, model):
+    known, greek = prose(random.Random(14), 60, SYLLABLES["aa"]), "καλημέρα σε όλον τον κόσμο"
+    docs = documents(spark, [known, f"{known} {greek}", greek, "qzxv wjfq " * 20])
+    scores = [row.score for row in sorted(model.identify(docs).collect())]
+    assert min(scores[:2]) > 0.99 and max(scores[2:]) < 0.01
+    assert_rows(model.keep(docs).select("doc_id"), [(0,), (1,)])
+
+
 def test_odd_rows(spark, model, pieces):
     docs = odd_documents(spark)
     rows = results_by_id(model.identify(docs))
