@@ -84,13 +84,20 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Split texts at ASCII white space, so that work on a word is needed only once per distinct word."""
+def every_word(texts: pa.Array) -> Words:
+    """Split texts at ASCII white space. Each occurrence counts as distinct, which suits very cheap work on words."""
     lists = pc.ascii_split_whitespace(texts)
     pieces = lists.flatten()
     filled = byte_lengths(pieces) > 0
-    encoded = pieces.filter(pa.array(filled)).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(filled)[lists.offsets.to_numpy()])
+    words = pieces.filter(pa.array(filled))
+    return Words(words, np.arange(len(words)), offsets_of(filled)[lists.offsets.to_numpy()])
+
+
+def split_words(texts: pa.Array) -> Words:
+    """``every_word`` with repeats merged, so that work on a word is needed only once per distinct word."""
+    words = every_word(texts)
+    encoded = words.distinct.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), words.offsets)
 
 
 def with_text_results(

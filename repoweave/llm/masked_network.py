@@ -6,6 +6,7 @@ and costs the root of the vocabulary's size instead of all of it.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,6 +14,9 @@ from typing import NamedTuple
 import numpy as np
 
 from repoweave.llm.batches import offsets_of
+from repoweave.llm.exponentials import exp_in_place
+
+Exponential = Callable[[np.ndarray], np.ndarray]
 
 
 class Layers(NamedTuple):
@@ -78,6 +82,7 @@ class MaskedNetwork:
         self._layers = shape.layers(self.parameters)
         self._reach = np.delete(np.arange(-shape.radius, shape.radius + 1), shape.radius)
         self._ones = np.ones(shape.classes, np.float32)
+        self._embedding_cells = np.arange(self._layers.embeddings.size).reshape(-1, shape.embedding)
 
     @classmethod
     def from_counts(cls, shape: Shape, counts: np.ndarray, seed: int) -> "MaskedNetwork":
@@ -92,15 +97,15 @@ class MaskedNetwork:
 
     def log_probs(self, stream: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The log-probability of the token at each position, given only its neighbours."""
-        done, rows = self._forward(stream, positions), np.arange(len(positions))
+        done, rows = self._forward(stream, positions, exp_in_place), np.arange(len(positions))
         result = np.zeros(len(positions))
         for odds, truth in zip(done.odds, done.truths):
             result[done.order] += np.log(odds[rows, truth] / (odds @ self._ones))
         return result
 
-    def gradient(self, stream: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The gradient of minus the sum of ``log_probs``."""
-        done, rows, layers = self._forward(stream, positions), np.arange(len(positions)), self._layers
+    def gradient(self, stream: np.ndarray, positions: np.ndarray, exp: Exponential = exp_in_place) -> np.ndarray:
+        """The gradient of minus the sum of ``log_probs``, as exact as ``exp`` is."""
+        done, rows, layers = self._forward(stream, positions, exp), np.arange(len(positions)), self._layers
         for odds, truth in zip(done.odds, done.truths):
             odds *= (1 / (odds @ self._ones))[:, None]
             odds[rows, truth] -= 1
@@ -111,17 +116,17 @@ class MaskedNetwork:
         slopes.classes[:] = done.hidden.T @ class_errors
         blame = np.empty_like(done.hidden)
         for run, weights, slope in zip(done.runs, layers.members, slopes.members):
-            np.dot(done.hidden[run].T, member_errors[run], out=slope)
-            np.dot(member_errors[run], weights.T, out=blame[run])
+            errors = member_errors[run]
+            done.hidden[run].T.dot(errors, slope)
+            errors.dot(weights.T, blame[run])
         blame += class_errors @ layers.classes.T
         blame *= 1 - done.hidden**2
         slopes.hidden[:] = done.inputs.T @ blame
-        by_neighbour = (blame @ layers.hidden.T).reshape(-1, self.shape.embedding)
-        for slope, amounts in zip(slopes.embeddings.T, by_neighbour.T):
-            slope[:] = np.bincount(done.neighbours.ravel(), amounts, len(slope))
+        cells = self._embedding_cells.take(done.neighbours, axis=0)
+        np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), (blame @ layers.hidden.T).ravel())
         return gradient
 
-    def _forward(self, stream: np.ndarray, positions: np.ndarray) -> _Pass:
+    def _forward(self, stream: np.ndarray, positions: np.ndarray, exp: Exponential) -> _Pass:
         layers = self._layers
         members, classes = np.divmod(stream[positions], self.shape.classes)
         order = classes.astype(np.uint16).argsort(kind="stable")
@@ -133,6 +138,6 @@ class MaskedNetwork:
         hidden[:, 0] = 1
         logits = hidden @ layers.classes, np.empty((len(positions), self.shape.classes), np.float32)
         for run, weights in zip(runs, layers.members):
-            np.dot(hidden[run], weights, out=logits[1][run])
-        odds = tuple(np.exp(part.clip(-40, 40, out=part), out=part) for part in logits)
+            hidden[run].dot(weights, logits[1][run])
+        odds = tuple(map(exp, logits))
         return _Pass(order, runs, neighbours, inputs, hidden, (classes[order], members[order]), odds)

@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoweave.llm.batches import (
+    SLICE_BYTES,
     Batches,
     Words,
+    every_word,
     flat_bytes,
     offsets_of,
     run_sums,
@@ -32,6 +34,7 @@ from repoweave.llm.batches import (
     word_counts,
 )
 from repoweave.llm.columns import temporary_name, text_column
+from repoweave.llm.exponentials import rough_exp_in_place
 from repoweave.llm.masked_network import MaskedNetwork, Shape
 from repoweave.operators.skew import spread_join
 from repoweave.sources.scratch import materialize
@@ -99,15 +102,19 @@ class WordPredictor:
 
         def train(batches: Batches) -> np.ndarray:
             network, random = MaskedNetwork(self.shape, self.parameters), np.random.default_rng(seed)
-            squares, seen = np.full(self.shape.size, 10, np.float32), 0
+            squares, scratch, seen = np.full_like(network.parameters, 10), np.empty_like(network.parameters), 0
             for batch in text_slices(batches):
-                encoded = self._encode(split_words(batch["text"]))
+                encoded = self._encode(every_word(batch["text"]))
                 positions = random.permutation(encoded.positions)
                 seen += len(positions)
                 for start in range(0, len(positions), _BATCH_WORDS):
-                    gradient = network.gradient(encoded.stream, positions[start : start + _BATCH_WORDS])
-                    squares += gradient * gradient
-                    network.parameters -= rate * gradient / np.sqrt(squares)
+                    # The sampling noise of a batch is far larger than the error of the rough exponential.
+                    batch_positions = positions[start : start + _BATCH_WORDS]
+                    gradient = network.gradient(encoded.stream, batch_positions, rough_exp_in_place)
+                    squares += np.square(gradient, out=scratch)
+                    gradient /= np.sqrt(squares, out=scratch)
+                    gradient *= rate
+                    network.parameters -= gradient
             return seen * np.append(network.parameters, 1.0)
 
         sums = sum_vectors(texts, train, self.shape.size + 1)
@@ -146,24 +153,26 @@ class MaskedModel:
         Only the words beyond the head of the lexicon are joined to it, so the frequent ones are never shuffled.
         A null or blank text has no tokens, a ``log_prob`` of 0 and a null perplexity.
         """
-        key = temporary_name()
-        keyed = docs.drop("n_tokens", "log_prob").withColumn(key, F.struct("doc_id", F.xxhash64(text_column())))
-        schema = "n_tokens BIGINT, log_prob DOUBLE, unlisted ARRAY<STRING>"
-        predicted = with_text_results(keyed.select(key, "text"), self.predictor.log_probs, schema)
-        predicted = materialize(predicted.drop("text").dropDuplicates([key]))
-
-        gains = spread_join(predicted.select(key, F.explode("unlisted").alias("word")), self._gains(), "word")
-        terms = predicted.drop("unlisted").unionByName(gains.drop("word"), allowMissingColumns=True)
-        totals = terms.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("n_tokens", "log_prob")))
+        checksum = temporary_name()
+        keyed = docs.drop("n_tokens", "log_prob").withColumn(checksum, F.xxhash64(text_column()))
+        key, schema = ["doc_id", checksum], "n_tokens BIGINT, log_prob DOUBLE, unlisted ARRAY<STRING>"
+        predicted = with_text_results(keyed.select(*key, "text"), self.predictor.log_probs, schema, 3 * SLICE_BYTES)
+        predicted = materialize(predicted.drop("text"))
+
+        unlisted = predicted.select(*key, F.explode("unlisted").alias("word")).withColumn("word", F.xxhash64("word"))
+        gains = spread_join(unlisted, self._gains(), "word").drop("word")
+        terms = predicted.drop("unlisted").unionByName(gains, allowMissingColumns=True).groupBy(*key)
+        # Repeated rows share their key and each add the same terms.
+        totals = terms.agg(F.expr("max(n_tokens) AS n_tokens"), F.expr("sum(log_prob) / count(n_tokens) AS log_prob"))
         exponent = F.least(-F.col("log_prob") / F.col("n_tokens"), F.lit(700.0))
-        scored = spread_join(keyed, totals, key).drop(key)
+        scored = spread_join(keyed, totals, key).drop(checksum)
         return scored.withColumn("pseudo_perplexity", F.when(F.col("n_tokens") > 0, F.exp(exponent)))
 
     def _gains(self) -> DataFrame:
-        """``(word, log_prob)``: how much better each word of the lexicon scores than if it were unseen."""
+        """``(word, log_prob)``: by its hash, how much better each word of the lexicon scores than if unseen."""
         spare_of, words = self.predictor.log_spare_counts, self.lexicon.withColumn("text", F.col("word"))
         spelt = with_text_results(words, lambda texts: {"spare": spare_of(texts)}, "spare DOUBLE")
-        return spelt.selectExpr("word", "ln(count - 1 + exp(spare)) - spare AS log_prob")
+        return spelt.selectExpr("xxhash64(word) AS word", "ln(count - 1 + exp(spare)) - spare AS log_prob")
 
 
 def fit_masked_model(
