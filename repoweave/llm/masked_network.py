@@ -2,7 +2,8 @@
 
 The neighbours' embeddings are joined and pass through one hidden layer. The output is factored: a softmax
 picks one of ``classes`` groups of tokens and a second one a member of that group. That is exactly normalised
-and costs the root of the vocabulary's size instead of all of it.
+and costs the root of the vocabulary's size instead of all of it. Frequent tokens are in small groups, so for
+most words the second softmax costs next to nothing (Mikolov et al., 2011).
 """
 
 import math
@@ -30,7 +31,7 @@ class Layers(NamedTuple):
 
 @dataclass(frozen=True)
 class Shape:
-    """Token ``t`` is member ``t // classes`` of class ``t % classes``. Token ``tokens`` pads a text's ends."""
+    """Tokens are numbered from frequent to rare, and a class is a run of them. Token ``tokens`` pads a text's ends."""
 
     radius: int = 2
     embedding: int = 8
@@ -42,6 +43,12 @@ class Shape:
         """How many tokens can be predicted."""
         return self.classes**2
 
+    @property
+    def class_starts(self) -> np.ndarray:
+        """The first token of each class, and then ``tokens``. Sizes rise steeply from 1, as frequencies fall."""
+        steps = np.arange(self.classes + 1)
+        return steps + np.rint((self.tokens - self.classes) * (steps / self.classes) ** 5).astype(int)
+
     @property
     def size(self) -> int:
         """The number of parameters."""
@@ -57,20 +64,40 @@ class Shape:
             (self.tokens + 1, self.embedding),
             (2 * self.radius * self.embedding, self.hidden),
             (self.hidden, self.classes),
-            (self.classes, self.hidden, self.classes),
+            (self.tokens, self.hidden),
         ]
 
 
+class _Softmax(NamedTuple):
+    """Unnormalised probabilities, row after row, with the offsets of the rows and the true choice in each."""
+
+    odds: np.ndarray
+    offsets: np.ndarray
+    truths: np.ndarray
+
+    def log_probs(self) -> np.ndarray:
+        starts = self.offsets[:-1]
+        return np.log(self.odds[starts + self.truths] / np.add.reduceat(self.odds, starts))
+
+    def turn_into_errors(self) -> None:
+        """Overwrite the odds with the probabilities, less 1 for the true choices."""
+        odds, starts = self.odds, self.offsets[:-1]
+        odds *= np.repeat(1 / np.add.reduceat(odds, starts), np.diff(self.offsets))
+        odds[starts + self.truths] -= 1
+
+
 class _Pass(NamedTuple):
-    """What a forward pass computed, with its rows sorted by class. Odds are unnormalised probabilities."""
+    """What a forward pass computed, with its rows sorted by class. ``blocks`` view the members' odds by class."""
 
     order: np.ndarray
     runs: list[slice]
     neighbours: np.ndarray
     inputs: np.ndarray
     hidden: np.ndarray
-    truths: tuple[np.ndarray, np.ndarray]
-    odds: tuple[np.ndarray, np.ndarray]
+    classes: np.ndarray
+    class_odds: np.ndarray
+    members: _Softmax
+    blocks: list[np.ndarray]
 
 
 class MaskedNetwork:
@@ -81,6 +108,10 @@ class MaskedNetwork:
         self.parameters = parameters.astype(np.float32)
         self._layers = shape.layers(self.parameters)
         self._reach = np.delete(np.arange(-shape.radius, shape.radius + 1), shape.radius)
+        self._starts, self._sizes = shape.class_starts, np.diff(shape.class_starts)
+        self._class_of = np.repeat(np.arange(shape.classes, dtype=np.uint16), self._sizes)
+        self._spans = [slice(*span) for span in pairwise(self._starts.tolist())]
+        self._member_weights = [self._layers.members[span] for span in self._spans]
         self._ones = np.ones(shape.classes, np.float32)
         self._embedding_cells = np.arange(self._layers.embeddings.size).reshape(-1, shape.embedding)
 
@@ -88,37 +119,36 @@ class MaskedNetwork:
     def from_counts(cls, shape: Shape, counts: np.ndarray, seed: int) -> "MaskedNetwork":
         """A network that ignores the neighbours as yet, and predicts tokens by their positive ``counts``."""
         network, random = cls(shape, np.zeros(shape.size)), np.random.default_rng(seed)
-        layers, by_class = network._layers, counts.reshape(shape.classes, -1).T
+        layers, by_class = network._layers, np.add.reduceat(counts, shape.class_starts[:-1])
         layers.embeddings[:] = random.normal(0, 0.1, layers.embeddings.shape)
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
-        layers.classes[0] = np.log(by_class.sum(axis=1) / counts.sum())
-        layers.members[:, 0] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        layers.classes[0] = np.log(by_class / counts.sum())
+        layers.members[:, 0] = np.log(counts / by_class[network._class_of])
         return network
 
     def log_probs(self, stream: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The log-probability of the token at each position, given only its neighbours."""
         done, rows = self._forward(stream, positions, exp_in_place), np.arange(len(positions))
         result = np.zeros(len(positions))
-        for odds, truth in zip(done.odds, done.truths):
-            result[done.order] += np.log(odds[rows, truth] / (odds @ self._ones))
+        class_probs = done.class_odds[rows, done.classes] / (done.class_odds @ self._ones)
+        result[done.order] = np.log(class_probs) + done.members.log_probs()
         return result
 
     def gradient(self, stream: np.ndarray, positions: np.ndarray, exp: Exponential = exp_in_place) -> np.ndarray:
         """The gradient of minus the sum of ``log_probs``, as exact as ``exp`` is."""
         done, rows, layers = self._forward(stream, positions, exp), np.arange(len(positions)), self._layers
-        for odds, truth in zip(done.odds, done.truths):
-            odds *= (1 / (odds @ self._ones))[:, None]
-            odds[rows, truth] -= 1
-        class_errors, member_errors = done.odds
+        class_errors = done.class_odds
+        class_errors *= (1 / (class_errors @ self._ones))[:, None]
+        class_errors[rows, done.classes] -= 1
+        done.members.turn_into_errors()
 
         gradient = np.zeros_like(self.parameters)
         slopes = self.shape.layers(gradient)
         slopes.classes[:] = done.hidden.T @ class_errors
         blame = np.empty_like(done.hidden)
-        for run, weights, slope in zip(done.runs, layers.members, slopes.members):
-            errors = member_errors[run]
-            done.hidden[run].T.dot(errors, slope)
-            errors.dot(weights.T, blame[run])
+        for run, errors, weights, span in zip(done.runs, done.blocks, self._member_weights, self._spans):
+            errors.T.dot(done.hidden[run], slopes.members[span])
+            errors.dot(weights, blame[run])
         blame += class_errors @ layers.classes.T
         blame *= 1 - done.hidden**2
         slopes.hidden[:] = done.inputs.T @ blame
@@ -128,16 +158,20 @@ class MaskedNetwork:
 
     def _forward(self, stream: np.ndarray, positions: np.ndarray, exp: Exponential) -> _Pass:
         layers = self._layers
-        members, classes = np.divmod(stream[positions], self.shape.classes)
-        order = classes.astype(np.uint16).argsort(kind="stable")
+        order = self._class_of[stream[positions]].argsort(kind="stable")
+        tokens = stream[positions[order]]
+        classes = self._class_of[tokens].astype(np.intp)
         runs = [slice(*run) for run in pairwise(offsets_of(np.bincount(classes)).tolist())]
         neighbours = stream.take(positions[order, None] + self._reach).astype(np.intp)
         inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(positions), -1)
         hidden = np.tanh(inputs @ layers.hidden)
         # The first unit is constant, which gives both outputs their biases.
         hidden[:, 0] = 1
-        logits = hidden @ layers.classes, np.empty((len(positions), self.shape.classes), np.float32)
-        for run, weights in zip(runs, layers.members):
-            hidden[run].dot(weights, logits[1][run])
-        odds = tuple(map(exp, logits))
-        return _Pass(order, runs, neighbours, inputs, hidden, (classes[order], members[order]), odds)
+        offsets = offsets_of(self._sizes[classes])
+        logits = np.empty(offsets[-1], np.float32)
+        spans = pairwise(offsets[[0, *(run.stop for run in runs)]].tolist())
+        blocks = [logits[start:stop].reshape(-1, size) for (start, stop), size in zip(spans, self._sizes.tolist())]
+        for run, weights, block in zip(runs, self._member_weights, blocks):
+            hidden[run].dot(weights.T, block)
+        members = _Softmax(exp(logits), offsets, tokens - self._starts[classes])
+        return _Pass(order, runs, neighbours, inputs, hidden, classes, exp(hidden @ layers.classes), members, blocks)

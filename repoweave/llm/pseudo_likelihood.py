@@ -39,9 +39,10 @@ from repoweave.llm.masked_network import MaskedNetwork, Shape
 from repoweave.operators.skew import spread_join
 from repoweave.sources.scratch import materialize
 
-# The first tokens stand for rare words, by their last byte.
+# This many tokens stand for rare words, by their last byte.
 _RARE_TOKENS = 256
 _BATCH_WORDS = 2048
+_SCORED_AT_ONCE = 4096
 
 # Longer words are never sent to the tasks, which bounds the bytes that are.
 _LONGEST_HELD_WORD = 64
@@ -64,6 +65,7 @@ class WordPredictor:
 
     ``words`` and ``counts`` are the head of the lexicon, most frequent first. ``rare_totals`` and ``rare_kinds``
     count all and distinct words of each rare token. ``byte_log_probs`` spell a word, the last one its end.
+    ``tokens`` gives the network's number for each last byte, and then for each of the first ``words``.
     """
 
     words: pa.Array
@@ -71,6 +73,7 @@ class WordPredictor:
     rare_totals: np.ndarray
     rare_kinds: np.ndarray
     byte_log_probs: np.ndarray
+    tokens: np.ndarray
     shape: Shape
     parameters: np.ndarray
 
@@ -79,8 +82,8 @@ class WordPredictor:
         network, words = MaskedNetwork(self.shape, self.parameters), split_words(texts)
         encoded = self._encode(words)
         by_word = self._within_token(words.distinct, encoded.ranks)[words.codes]
-        for start in range(0, len(by_word), _BATCH_WORDS):
-            batch = slice(start, start + _BATCH_WORDS)
+        for start in range(0, len(by_word), _SCORED_AT_ONCE):
+            batch = slice(start, start + _SCORED_AT_ONCE)
             by_word[batch] += network.log_probs(encoded.stream, encoded.positions[batch])
         unlisted = (encoded.ranks < 0)[words.codes]
         spellings = words.distinct.take(words.codes[unlisted])
@@ -133,7 +136,7 @@ class WordPredictor:
     def _encode(self, words: Words) -> _Encoded:
         radius, sizes = self.shape.radius, np.diff(words.offsets)
         ranks = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
-        tokens = np.where(self._is_token(ranks), _RARE_TOKENS + ranks, _last_bytes(words.distinct))
+        tokens = self.tokens[np.where(self._is_token(ranks), _RARE_TOKENS + ranks, _last_bytes(words.distinct))]
         positions = np.arange(len(words.codes)) + radius * np.repeat(np.arange(1, len(sizes) + 1), sizes)
         stream = np.full(len(positions) + radius * (len(sizes) + 1), self.shape.tokens, np.int32)
         stream[positions] = tokens[words.codes]
@@ -160,7 +163,8 @@ class MaskedModel:
         predicted = materialize(predicted.drop("text"))
 
         unlisted = predicted.select(*key, F.explode("unlisted").alias("word")).withColumn("word", F.xxhash64("word"))
-        gains = spread_join(unlisted, self._gains(), "word").drop("word")
+        # The lexicon has two numbers per word and spreads evenly, so a hash join can spare sorting the occurrences.
+        gains = spread_join(unlisted, self._gains().hint("shuffle_hash"), "word").drop("word")
         terms = predicted.drop("unlisted").unionByName(gains, allowMissingColumns=True).groupBy(*key)
         # Repeated rows share their key and each add the same terms.
         totals = terms.agg(F.expr("max(n_tokens) AS n_tokens"), F.expr("sum(log_prob) / count(n_tokens) AS log_prob"))
@@ -223,8 +227,10 @@ def _unigram_predictor(counted: DataFrame, frequent: pa.Table, shape: Shape, see
         kinds[byte] += distinct
     byte_counts = np.append(np.bincount(flat_bytes(words)[0], minlength=256), len(words)) + 1
     byte_log_probs = np.log(byte_counts / byte_counts.sum())
-    network = MaskedNetwork.from_counts(shape, 0.1 + _padded(np.append(totals, counts), shape.tokens), seed)
-    return WordPredictor(words, counts, totals, kinds, byte_log_probs, shape, network.parameters)
+    token_counts = 0.1 + _padded(np.append(totals, counts), shape.tokens)
+    by_count = np.argsort(-token_counts, kind="stable")
+    network = MaskedNetwork.from_counts(shape, token_counts[by_count], seed)
+    return WordPredictor(words, counts, totals, kinds, byte_log_probs, by_count.argsort(), shape, network.parameters)
 
 
 def _last_bytes(words: pa.Array) -> np.ndarray:
