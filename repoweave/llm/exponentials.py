@@ -1,12 +1,17 @@
 """Exponentials of ``float32`` arrays, from plain arithmetic.
 
 NumPy vectorises ``exp`` on some processors only. On the others, ARM among them, it takes longer than all
-matrix products of a small network together. Both functions here write the whole power of two straight
-into the exponent bits of the result. They overwrite their argument, which must be contiguous.
+matrix products of a small network together. The two portable functions here write the whole power of two
+straight into the exponent bits of the result. All overwrite their argument, which must be contiguous.
 """
 
+import platform
+from collections.abc import Callable
+
 import numpy as np
 
+Exponential = Callable[[np.ndarray], np.ndarray]
+
 # Arguments are clipped to this range, in which sums of many results neither overflow nor vanish.
 LIMIT = 40
 
@@ -24,6 +29,16 @@ _COEFFICIENTS = np.polyfit(_NODES, 2**_NODES, 4).astype(np.float32)
 _VALUES_IN_CACHE = 1 << 15
 
 
+def native_or(portable: Exponential) -> Exponential:
+    """NumPy's own exponential on x86, where it is the fastest and the most exact, and ``portable`` elsewhere."""
+    return native_exp_in_place if platform.machine() in ("x86_64", "AMD64") else portable
+
+
+def native_exp_in_place(values: np.ndarray) -> np.ndarray:
+    """``exp`` as NumPy computes it."""
+    return np.exp(values.clip(-LIMIT, LIMIT, out=values), out=values)
+
+
 def exp_in_place(values: np.ndarray) -> np.ndarray:
     """``exp`` with a relative error below 1e-5."""
     flat = values.clip(-LIMIT, LIMIT, out=values).reshape(-1)

@@ -7,7 +7,6 @@ most words the second softmax costs next to nothing (Mikolov et al., 2011).
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,9 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from repoweave.llm.batches import offsets_of
-from repoweave.llm.exponentials import exp_in_place
-
-Exponential = Callable[[np.ndarray], np.ndarray]
+from repoweave.llm.exponentials import Exponential, exp_in_place, native_or
 
 
 class Layers(NamedTuple):
@@ -128,7 +125,7 @@ class MaskedNetwork:
 
     def log_probs(self, stream: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The log-probability of the token at each position, given only its neighbours."""
-        done, rows = self._forward(stream, positions, exp_in_place), np.arange(len(positions))
+        done, rows = self._forward(stream, positions, native_or(exp_in_place)), np.arange(len(positions))
         result = np.zeros(len(positions))
         class_probs = done.class_odds[rows, done.classes] / (done.class_odds @ self._ones)
         result[done.order] = np.log(class_probs) + done.members.log_probs()

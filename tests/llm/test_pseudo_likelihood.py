@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from repoweave.llm.exponentials import LIMIT, exp_in_place, rough_exp_in_place
+from repoweave.llm.exponentials import LIMIT, exp_in_place, native_exp_in_place, rough_exp_in_place
 from repoweave.llm.masked_network import MaskedNetwork, Shape
 from repoweave.llm.pseudo_likelihood import fit_masked_model
 from tests.llm.corpus import documents, odd_documents, prose, results_by_id, words_in
@@ -27,13 +27,25 @@ def counting(rng, words):
     return [f"n{(start + step) % 50}" for step in range(words)]
 
 
-@pytest.mark.parametrize(("exp", "error"), [(exp_in_place, 1e-5), (rough_exp_in_place, 0.062)])
+@pytest.mark.parametrize(
+    ("exp", "error"), [(native_exp_in_place, 1e-6), (exp_in_place, 1e-5), (rough_exp_in_place, 0.062)]
+)
 def test_the_exponentials_keep_their_error_bounds(exp, error):
     values = np.linspace(-50, 50, 200_000, dtype=np.float32).reshape(-1, 50)
     expected = np.exp(values.astype(float).clip(-LIMIT, LIMIT))
     assert np.abs(exp(values) / expected - 1).max() < error
 
 
+def test_scores_agree_between_processors(network, monkeypatch):
+    stream, positions = np.random.default_rng(3).integers(0, TINY.tokens, 300), np.arange(2, 298)
+
+    def scores_on(machine):
+        monkeypatch.setattr("platform.machine", lambda: machine)
+        return network.log_probs(stream, positions)
+
+    assert scores_on("aarch64") == pytest.approx(scores_on("x86_64"), abs=5e-5)
+
+
 def test_a_rough_gradient_points_the_same_way(network):
     stream, positions = np.random.default_rng(2).integers(0, TINY.tokens, 300), np.arange(2, 298)
     exact, rough = network.gradient(stream, positions), network.gradient(stream, positions, rough_exp_in_place)
