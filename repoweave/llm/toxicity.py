@@ -14,7 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repoweave.llm.batches import Batches, list_array, offsets_of, run_sums, slices, text_slices, with_text_results
+from repoweave.llm.batches import (
+    Batches,
+    list_array,
+    offsets_of,
+    run_sums,
+    slices,
+    sum_vectors,
+    text_slices,
+    with_text_results,
+)
 from repoweave.llm.training import fit_logistic, labelled_texts, sigmoid
 from repoweave.sources.scratch import materialize, measure, scratch_scope
 
@@ -28,6 +37,9 @@ _LEAST_EVIDENCE = 4.0
 _LEVEL = 0.25
 _ENTRIES_AT_ONCE = 1 << 18
 
+# Up to this many counts, at five bytes each, are collected, which spares the solver a job for every product.
+_COLLECTED_ENTRIES = 1 << 24
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -49,29 +61,30 @@ class ToxicityModel:
         return with_text_results(docs, scores, "score DOUBLE")
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_features: int = 2048, ridge: float = 1.0
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, ridge: float = 1.0) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``(doc_id, label)`` marks toxic (1) or clean (0).
 
-    The executors count n-grams and keep the ``max_features`` that tell the classes apart best. Only those
-    are collected for the fit, at three bytes per example and feature at most. Without examples every score
-    is one half; with one class only, every text is put in that class.
+    The executors count n-grams and keep every one that tells the classes apart better than chance. If their
+    counts are too many to collect, the same fit sums its gradients on the executors. Without examples every
+    score is one half; with one class only, every text is put in that class.
     """
-    if not 0 < max_features < 2**15:
-        raise ValueError(f"max_features must be from 1 to 32767, not {max_features}")
     with scratch_scope():
         examples = materialize(labelled_texts(docs, labels, max_examples))
-        buckets, ratios = _telling_grams(examples, max_features)
-        table = _feature_rows(examples, buckets).toArrow().sort_by("doc_id")
-    matrix = _SparseCounts(table)
-    weights, intercept = fit_logistic(
-        lambda vector: matrix.times(ratios * vector),
-        lambda vector: ratios * matrix.transposed_times(vector, len(buckets)),
-        table["label"].to_numpy(),
-        ridge=ridge,
-        steps=150,
-    )
+        buckets, ratios = _telling_grams(examples)
+        rows, totals = measure(_feature_rows(examples, buckets), entries=F.sum(F.size("held")))
+        if (totals["entries"] or 0) <= _COLLECTED_ENTRIES:
+            table = rows.toArrow().sort_by("doc_id")
+            matrix = _SparseCounts(table)
+        else:
+            table = rows.select("doc_id", "label").toArrow().sort_by("doc_id")
+            matrix = _SpreadCounts(rows, table["doc_id"].to_numpy())
+        weights, intercept = fit_logistic(
+            lambda vector: matrix.times(ratios * vector),
+            lambda vector: ratios * matrix.transposed_times(vector, len(buckets)),
+            table["label"].to_numpy(),
+            ridge=ridge,
+            steps=150,
+        )
     return ToxicityModel(buckets, ratios, weights, intercept)
 
 
@@ -93,10 +106,10 @@ def _features(texts: pa.Array, buckets: np.ndarray) -> Iterator[tuple[np.ndarray
     wanted[buckets] = True
     for found in gram_buckets(texts):
         held, counts = np.unique(found[wanted.take(found)], return_counts=True)
-        yield buckets.searchsorted(held).astype(np.int16), np.rint(np.log2(1 + counts) / _LEVEL).astype(np.int8)
+        yield buckets.searchsorted(held).astype(np.int32), np.rint(np.log2(1 + counts) / _LEVEL).astype(np.int8)
 
 
-def _telling_grams(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_grams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(batches: Batches) -> Batches:
         holders = np.zeros((2, 1 << _HASH_BITS), np.int32)
         for batch in text_slices(batches):
@@ -112,8 +125,8 @@ def _telling_grams(examples: DataFrame, max_features: int) -> tuple[np.ndarray,
         return np.zeros(0, np.uint32), np.zeros(0)
     rate = {name: F.col(name) * (sum(totals.values()) / total) for name, total in totals.items()}
     evidence = sum(F.zeroifnull(F.col(name) * F.log(rate[name] / F.expr("clean + toxic"))) for name in rate)
-    best = counts.where(evidence > _LEAST_EVIDENCE).orderBy(evidence.desc(), "bucket").limit(max_features)
-    found = best.select("bucket", F.log((rate["toxic"] + 1) / (rate["clean"] + 1))).toArrow().sort_by("bucket")
+    telling = counts.where(evidence > _LEAST_EVIDENCE)
+    found = telling.select("bucket", F.log((rate["toxic"] + 1) / (rate["clean"] + 1))).toArrow().sort_by("bucket")
     return found[0].to_numpy().astype(np.uint32), found[1].to_numpy()
 
 
@@ -123,7 +136,7 @@ def _feature_rows(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
             held, levels = map(list_array, zip(*_features(batch["text"], buckets)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], "held": held, "levels": levels})
 
-    return examples.mapInArrow(describe, "doc_id BIGINT, label DOUBLE, held ARRAY<SMALLINT>, levels ARRAY<TINYINT>")
+    return examples.mapInArrow(describe, "doc_id BIGINT, label DOUBLE, held ARRAY<INT>, levels ARRAY<TINYINT>")
 
 
 class _SparseCounts:
@@ -148,3 +161,33 @@ class _SparseCounts:
         for rows, sizes, held, levels in self._blocks:
             product += np.bincount(held, np.repeat(vector[rows], sizes) * levels, width)
         return _LEVEL * product
+
+
+class _SpreadCounts:
+    """``_SparseCounts`` that stay on the executors. ``ids`` are those of all the examples, sorted."""
+
+    def __init__(self, rows: DataFrame, ids: np.ndarray):
+        self._rows, self._ids = rows, ids
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        ids = self._ids
+
+        def multiply(batches: Batches) -> np.ndarray:
+            product = np.zeros(len(ids))
+            for batch in batches:
+                product[ids.searchsorted(batch["doc_id"])] = _SparseCounts(pa.table(batch)).times(vector)
+            return product
+
+        return sum_vectors(self._rows, multiply, len(ids))
+
+    def transposed_times(self, vector: np.ndarray, width: int) -> np.ndarray:
+        ids = self._ids
+
+        def multiply(batches: Batches) -> np.ndarray:
+            product = np.zeros(width)
+            for batch in batches:
+                factors = vector[ids.searchsorted(batch["doc_id"])]
+                product += _SparseCounts(pa.table(batch)).transposed_times(factors, width)
+            return product
+
+        return sum_vectors(self._rows, multiply, width)

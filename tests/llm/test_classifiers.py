@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from repoweave.llm import toxicity
 from repoweave.llm.quality_model import fit_quality, score_quality
 from repoweave.llm.rule_ensemble import fit_rules
 from repoweave.llm.toxicity import ToxicityModel, fit_toxicity, gram_buckets
@@ -57,6 +58,40 @@ def test_insults_are_found_in_unseen_texts_in_any_case_and_at_any_place(spark):
     assert all(0 < row.score < 0.5 for row in results_by_id(score(odd_documents(spark))).values())
 
 
+def test_rare_insults_count_beside_hundreds_of_frequent_ones(spark):
+    # The insults are random letters, made up for the test. Rare and frequent ones share no n-gram.
+    rng = random.Random(11)
+    frequent = ["".join(rng.choices("cdfghj", k=9)) for _ in range(200)]
+    rare = ["".join(rng.choices("qvwxyz", k=9)) for _ in range(20)]
+    toxic = [" ".join(rng.sample(frequent, 15)) for _ in range(600)] + rare * 15
+    texts = [f"{prose(rng, 20)} {words}" for words in toxic] + [prose(rng, 20) for _ in range(2000)]
+    model = fit_toxicity(documents(spark, texts), labels_of(spark, [1] * len(toxic) + [0] * 2000))
+    unseen = [f"{prose(rng, 20)} {word}" for word in rare] + [prose(rng, 20) for _ in range(20)]
+    assert (scores_of(model.score(documents(spark, unseen))) >= 0.5).tolist() == [True] * 20 + [False] * 20
+
+
+def test_a_model_may_have_more_n_grams_than_two_bytes_can_number(spark):
+    inner_gram = next(gram_buckets(pa.array(["abc"])))[1]
+    buckets = np.arange(inner_gram - 70_000, inner_gram + 1, dtype=np.uint32)
+    model = ToxicityModel(buckets, ratios=np.ones(len(buckets)), weights=1.0 * (buckets == inner_gram), intercept=0.0)
+    assert scores_of(model.score(documents(spark, ["abc"]))) == pytest.approx([sigmoid(1.0)])
+
+
+def test_the_fit_is_the_same_whether_or_not_the_counts_are_collected(spark, monkeypatch):
+    rng, labels = random.Random(12), [0, 0, 1] * 30
+    docs = documents(spark, [prose(rng, 20) + " grobnik" * label * rng.randint(1, 3) for label in labels])
+
+    def both_products(times, transposed_times, labels, **options):
+        """The solver sees the counts only through these two products."""
+        return transposed_times(np.arange(len(labels)) * times(transposed_times(labels))), 0.0
+
+    monkeypatch.setattr(toxicity, "fit_logistic", both_products)
+    collected = fit_toxicity(docs, labels_of(spark, labels))
+    monkeypatch.setattr(toxicity, "_COLLECTED_ENTRIES", 0)
+    spread = fit_toxicity(docs, labels_of(spark, labels))
+    assert collected.weights.any() and spread.weights == pytest.approx(collected.weights, rel=1e-12)
+
+
 def test_every_doubling_of_a_count_raises_the_margin_alike(spark):
     inner_gram = next(gram_buckets(pa.array(["abc"])))[1:2]
     model = ToxicityModel(inner_gram, ratios=np.array([0.5]), weights=np.array([0.2]), intercept=0.0)
