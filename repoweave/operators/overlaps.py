@@ -4,23 +4,40 @@ Joining members to their edges on one end alone multiplies a hub's memberships b
 ``edges_to_lists`` avoids that for short lists, and ``shared_groups`` for groups of any size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repoweave.operators.skew import product_join, spread_join
+from repoweave.operators.skew import longest_keys, product_join, spread_join
+
+# A busy source's edges are cut into slices of about this many.
+_SLICE_EDGES = 64
 
 
 def edges_to_lists(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Match rows ``(kind, source, targets, ...)`` with the edges from ``source`` to any of ``targets``.
 
-    ``edges`` is ``(kind, source, target, ...)`` and ``targets`` a short array without repeats. Each pair
-    is looked up on both ends, which costs a hub no more than the length of the list.
+    ``edges`` is ``(kind, source, target, ...)`` and ``targets`` a short array without repeats; no name is null.
+    A list travels to its source's edges as one row, with a 64-bit digest in place of each pair of names. The
+    edges of a busy source are sliced by digest, and a list visits only the slices that can hold its pairs.
     """
-    # Spark takes the exploded lists to be as small as ``sources``, and without the hint might broadcast them.
-    pairs = sources.withColumn("target", F.explode("targets")).drop("targets").hint("merge")
-    # A number sorts much faster than names that begin alike.
-    edges, pairs = (rows.withColumn("_pair", F.xxhash64("source", "target")) for rows in (edges, pairs))
-    return edges.join(pairs, ["_pair", "source", "target", "kind"]).drop("_pair")
+
+    def digest(target: Column) -> Column:
+        return F.xxhash64("kind", "source", target)
+
+    def place(pair: Column) -> Column:
+        return F.hash("_key", F.pmod(pair, F.coalesce("_slices", F.lit(1))))
+
+    carried = [column for column in sources.columns if column not in ("kind", "source", "targets")]
+    stored, lists = (rows.withColumn("_key", F.xxhash64("kind", "source")) for rows in (edges, sources))
+    busy = F.broadcast(longest_keys(stored, _SLICE_EDGES))
+    stored = stored.join(busy, "_key", "left").withColumn("_pair", digest(F.col("target")))
+    stored = stored.select(*edges.columns, "_pair", place(F.col("_pair")).alias("_place"))
+    lists = lists.join(busy, "_key", "left").withColumn("_pairs", F.transform("targets", digest))
+    visits = lists.withColumn("_place", F.explode(F.array_distinct(F.transform("_pairs", place))))
+    wanted = F.filter("_pairs", lambda pair: place(pair) == F.col("_place"))
+    # Spark takes the lists to be as small as the table they came from, and without the hint might broadcast them.
+    visits = visits.select(*carried, "_place", wanted.alias("_pairs")).hint("merge")
+    return stored.join(visits, "_place").where("array_contains(_pairs, _pair)").select(*edges.columns, *carried)
 
 
 def shared_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def product_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     """
     keys = _names(on)
     left, right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (left, right))
-    longest = F.broadcast(_longest_keys(right))
+    longest = F.broadcast(longest_keys(right))
 
     def with_slice(side: DataFrame, slice_number: Column) -> DataFrame:
         return side.join(longest, "_key", "left").withColumn("_slice", slice_number).drop("_key", "_slices")
@@ -137,14 +137,14 @@ def _frequent_values(rows: DataFrame, column: str) -> DataFrame:
     return counts.select(column, slices.alias("_slices")).where("_slices > 1")
 
 
-def _longest_keys(rows: DataFrame) -> DataFrame:
+def longest_keys(rows: DataFrame, slice_rows: int = _SLICE_ROWS) -> DataFrame:
     """``(_key, _slices)``: two numbers for at most ``_MAX_SLICED_KEYS`` keys, so small enough to broadcast.
 
     Any further key has too small a share of the rows to matter. Lengths are estimated from the rows
     that a hash picks, which spares a shuffle of all the keys.
     """
     picked = rows.where(F.pmod(F.hash(*rows.columns), F.lit(_COUNT_ONE_IN)) == 0)
-    sliced = picked.groupBy("_key").agg(F.ceil(F.count("*") * _COUNT_ONE_IN / _SLICE_ROWS).alias("_slices"))
+    sliced = picked.groupBy("_key").agg(F.ceil(F.count("*") * _COUNT_ONE_IN / slice_rows).alias("_slices"))
     return sliced.where("_slices > 1").orderBy(F.desc("_slices"), "_key").limit(_MAX_SLICED_KEYS)
 
 
