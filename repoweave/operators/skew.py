@@ -18,6 +18,9 @@ _SLICE_ROWS = 500
 _MAX_SLICED_KEYS = 10_000
 _COUNT_ONE_IN = 50
 
+# A task hashes this many stored bytes of a lookup table at most. In memory they take several times as much.
+_HASHED_BYTES = 16 << 20
+
 
 def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join whose hot keys are split over many tasks.
@@ -42,7 +45,8 @@ def hub_join(
 
     A ``lookup`` within the session's broadcast threshold is broadcast, and then no row moves. Otherwise the
     frequent values of the last key column are salted. They are found in a sample of that column of ``like``,
-    by default of ``rows``; the sample affects the balance and never the result.
+    by default of ``rows``; the sample affects the balance and never the result. If a partition of ``lookup``
+    fits a task it is hashed, so that ``rows`` are neither sorted nor spilled.
     """
     keys = _names(on)
     if _fits_broadcast(lookup):
@@ -55,6 +59,8 @@ def hub_join(
 
     salted = with_slice(rows, F.pmod(F.xxhash64(*rows.columns), slices))
     copied = with_slice(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    if _estimated_bytes(lookup) <= _HASHED_BYTES * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        copied = copied.hint("shuffle_hash")
     return spread_join(salted, copied, [*keys, "_slice"], how).drop("_slice")
 
 
@@ -124,9 +130,13 @@ def running_totals(
     return with_carry.withColumns(totals).select(*rows.columns, *amounts)
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
-    estimated_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= threshold
 
 
 def _frequent_values(rows: DataFrame, column: str) -> DataFrame:

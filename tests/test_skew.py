@@ -12,7 +12,7 @@ from repoweave.operators.edges import named_edges
 from repoweave.operators.loops import GraphLoop, by_target
 from repoweave.operators.overlaps import shared_groups
 from repoweave.operators.sketches import heavy_vertices
-from repoweave.operators.skew import product_join, running_totals, top_k, with_group_totals
+from repoweave.operators.skew import hub_join, product_join, running_totals, top_k, with_group_totals
 from tests.compare import assert_rows, rows_of
 
 
@@ -62,6 +62,12 @@ def test_a_hub_is_spread_without_help_from_the_session(as_if_large, join, hot_en
     assert sum(per_task) == 90_000 and max(per_task) < 9000
 
 
+def test_rows_are_not_sorted_to_meet_a_lookup_that_fits_a_task(as_if_large, capsys):
+    joined = hub_join(skewed(as_if_large, 6000), as_if_large.range(1000).toDF("key"), "key")
+    joined.explain()
+    assert "Sort" not in capsys.readouterr().out and joined.count() == 4000
+
+
 def test_a_peer_edge_with_many_copies_in_many_networks(make_graph):
     repos = [(repo, f"o/r{repo}", 1.0) for repo in range(3002)]
     edges = [(hub, seed, 9.0 - hub) for seed in range(2, 3002) for hub in (0, 1)] + [(0, 1, 1.0)] * 40
