@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from repoweave.operators import distances
 from repoweave.operators.backbone import repo_backbone
 from repoweave.operators.betweenness import developer_betweenness
 from repoweave.operators.collaboration import core_numbers
@@ -64,6 +65,16 @@ def test_a_chain_takes_the_hubs_unless_there_is_a_shorter_way(spark, make_graph)
     )
 
 
+def test_sixteen_hubs_share_one_row_per_vertex(spark, make_graph, watch):
+    written = watch(Trail, "save", lambda saved: saved.rows.count())
+    edges = [*pairwise(range(18)), *((16, leaf) for leaf in range(100, 600))]
+    ends = [(0, 0, 0), (0, 1, 17), (1, 0, 15), (1, 1, 300), (1, 1, 200), (2, 0, 100), (2, 1, 3)]
+    ends = spark.createDataFrame(ends, "search BIGINT, side INT, id BIGINT")
+    routes = distances._through_hubs(make_graph(edges=weighted(edges)).edges, ends, list(range(1, 17)))
+    assert_rows(routes, [(0, list(range(18))), (1, [15, 16, 200])])
+    assert max(written) < 3 * len(edges)
+
+
 def test_the_backbone_of_a_long_ring_drops_its_weakest_link(make_graph):
     chain = [(repo, repo + 1, 2.0 + repo) for repo in range(999)]
     found = repo_backbone(make_graph(repos(range(1000)), edges=[*chain, (999, 0, 1.0)]))
