@@ -53,7 +53,8 @@ def network_store_refresh(spark: SparkSession, folder: str, output: str | None =
     store = NetworkStore(spark, output or fresh_folder(spark, "networks"))
     store.add_missing(graph, wanted)
     last = materialize(last_edge_changes(read_table(spark, folder, "relationship_changes")))
-    return store.refresh(changed_graph(graph, last), last, wanted)
+    # A refresh scans the edges several times, and each scan would apply the changes again.
+    return store.refresh(graph.with_edges(materialize(changed_graph(graph, last).edges)), last, wanted)
 
 
 def graph_status(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
