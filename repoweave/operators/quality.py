@@ -64,14 +64,15 @@ def graph_audit(graph: Graph) -> DataFrame:
 def edge_kind_summary(graph: Graph) -> DataFrame:
     """Edge rows, pairs, reciprocated pairs and finite weight, by the labels of the two ends.
 
-    Both directions of a pair are aggregated under one key, so reciprocity needs no self-join.
+    Both directions of a pair are aggregated under one key, so reciprocity needs no self-join. The ends are
+    labelled first, while the rows are narrow and can be sampled for hubs without computing anything.
     """
 
-    def direction(src: str, dst: str, runs: Column) -> Column:
+    def direction(source: str, target: str, runs: Column) -> Column:
         weight = F.when(runs, finite_or_null("weight"))
         return F.struct(
-            F.col(src).alias("src"),
-            F.col(dst).alias("dst"),
+            F.col(source).alias("source_label"),
+            F.col(target).alias("target_label"),
             F.count_if(runs).alias("edges"),
             F.bool_or(~runs).alias("reciprocal"),
             F.sum(weight).alias("total_weight"),
@@ -79,14 +80,18 @@ def edge_kind_summary(graph: Graph) -> DataFrame:
         )
 
     upward = F.col("upward")
-    turned = graph.edges.selectExpr(
-        "least(src, dst) AS low", "greatest(src, dst) AS high", "src <= dst AS upward", "weight"
-    )
-    unordered = turned.groupBy("low", "high").agg(
-        F.array(direction("low", "high", upward), direction("high", "low", ~upward)).alias("directions")
+    turned = with_end_labels(graph, graph.edges).selectExpr(
+        "least(src, dst) AS low",
+        "greatest(src, dst) AS high",
+        "if(src <= dst, source_label, target_label) AS low_label",
+        "if(src <= dst, target_label, source_label) AS high_label",
+        "src <= dst AS upward",
+        "weight",
     )
+    directions = F.array(direction("low_label", "high_label", upward), direction("high_label", "low_label", ~upward))
+    unordered = turned.groupBy("low", "high", "low_label", "high_label").agg(directions.alias("directions"))
     pairs = unordered.select(F.inline("directions")).where("edges > 0")
-    return with_end_labels(graph, pairs).groupBy("source_label", "target_label").agg(
+    return pairs.groupBy("source_label", "target_label").agg(
         F.sum("edges").alias("edges"),
         F.count("*").alias("pairs"),
         F.count_if("reciprocal").alias("reciprocal_pairs"),

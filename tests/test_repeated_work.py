@@ -1,7 +1,11 @@
 """A costly table that is read several times is computed once."""
 
+from repoweave.operators import edges as edge_views
+from repoweave.operators.quality import edge_kind_summary
 from repoweave.operators.store import NetworkStore
 from repoweave.plans import requests
+from tests.compare import assert_rows
+from tests.examples import ACTORS, REPOS, edges
 
 
 def test_a_refresh_reads_edges_whose_changes_are_already_applied(spark, folders, tmp_path, monkeypatch, capsys):
@@ -18,3 +22,10 @@ def test_a_refresh_reads_edges_whose_changes_are_already_applied(spark, folders,
     monkeypatch.setattr(requests, "NetworkStore", store_at)
     requests.network_store_refresh(spark, folders("worked"), str(tmp_path)).explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_the_summary_finds_hubs_without_grouping_the_pairs_again(make_graph, watch, capsys):
+    joins = watch(edge_views, "hub_join", lambda joined: joined.explain())
+    summary = edge_kind_summary(make_graph(REPOS, ACTORS, edges("1>101:1 101>1:2 101>1:3")))
+    assert len(joins) == 2 and "keys=[low" not in capsys.readouterr().out
+    assert_rows(summary, [("repo", "actor", 1, 1, 1, 1.0, 1.0), ("actor", "repo", 2, 1, 1, 5.0, 3.0)])
