@@ -21,7 +21,7 @@ from repoweave.sources.scratch import materialize
 NETWORK_KEY = ["kind", "seed"]
 
 # Spark sorts by a prefix of the first column, so the one that varies goes first.
-_BY_SEED = ["seed", "kind"]
+BY_SEED = ["seed", "kind"]
 
 
 def member_vertices(graph: Graph, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -50,8 +50,8 @@ def seed_vertices(graph: Graph, seeds: Names = None, label: str = "repo") -> Dat
 def edges_into(graph: Graph, targets: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """``in_neighbors`` of the given ``seed_vertices``."""
     sources = member_vertices(graph, kinds).withColumnRenamed("id", "src")
-    source_key = ["kind", "src"] if "kind" in targets.columns else ["src"]
-    rows = hub_join(hub_join(graph.edges, targets, "dst"), sources, source_key, like=graph.edges)
+    target_key = ["kind", "dst"] if "kind" in targets.columns else ["dst"]
+    rows = hub_join(hub_join(graph.edges, sources, "src"), targets, target_key, like=graph.edges)
     return rows.select(*NETWORK_KEY, "name", "weight", "influence", "seed_influence", "src", "dst")
 
 
@@ -62,20 +62,34 @@ def in_neighbors(graph: Graph, kinds: Sequence[str] = KINDS, seeds: Names = None
 
 
 def top_candidates(neighbors: DataFrame, k: int = NETWORK_SIZE) -> DataFrame:
-    """The ``k`` heaviest ``in_neighbors`` rows of each seed, with their ``pos`` and the ``names`` of all in order.
+    """The ``k`` heaviest ``in_neighbors`` rows of each seed, with their ``pos`` and the ``names`` and ``ids`` of all.
 
     NaN is heaviest and null lightest; ties go by name, then by ids.
     """
-    in_order = Window.partitionBy(*_BY_SEED).orderBy("pos")
-    whole_list = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return _ranked(neighbors, k).withColumn("names", F.collect_list("name").over(whole_list))
+    return with_lists(_ranked(neighbors, k), names="name", ids="src").drop("src")
 
 
 def written_candidates(neighbors: DataFrame, k: int = NETWORK_SIZE) -> DataFrame:
     """``top_candidates``, computed once. They are written as one list per seed, so no name is stored twice."""
-    members = F.sort_array(F.collect_list(F.struct("pos", "name", "weight", "influence", "seed_influence")))
-    lists = materialize(_ranked(neighbors, k).groupBy(*_BY_SEED).agg(members.alias("members")))
-    return lists.selectExpr("*", "members.name AS names").select(*NETWORK_KEY, F.inline("members"), "names")
+    members = F.sort_array(F.collect_list(F.struct("pos", "name", "weight", "influence", "seed_influence", "src")))
+    lists = materialize(_ranked(neighbors, k).groupBy(*BY_SEED).agg(members.alias("members")))
+    listed = lists.selectExpr("*", "members.name AS names", "members.src AS ids")
+    return listed.select(*NETWORK_KEY, F.inline("members"), "names", "ids").drop("src")
+
+
+def with_lists(candidates: DataFrame, **columns: str) -> DataFrame:
+    """Add arrays of the values that the given columns have for all of a seed's candidates, in order."""
+    in_order = Window.partitionBy(*BY_SEED).orderBy("pos")
+    whole_list = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return candidates.withColumns({name: F.collect_list(column).over(whole_list) for name, column in columns.items()})
+
+
+def whole_lists(candidates: DataFrame) -> DataFrame:
+    """``(kind, seed, pos, name, ids, given)``: every candidate of the lists of which some are ``given``."""
+    heads = with_lists(candidates, places="pos").where("pos = places[0]")
+    listed = heads.selectExpr(*NETWORK_KEY, "ids", "places", "posexplode(names) AS (index, name)")
+    given = "array_contains(places, index + 1) AS given"
+    return listed.selectExpr(*NETWORK_KEY, "index + 1 AS pos", "name", "ids", given)
 
 
 def by_network(rows: DataFrame) -> GroupedData:
@@ -117,4 +131,4 @@ def _ranked(neighbors: DataFrame, k: int) -> DataFrame:
     # The ids already fix the influences. Sorting by those too keeps every reader of the candidates
     # on the same columns, so that they share one shuffle instead of each pruning its own.
     order = [F.desc_nulls_last("weight"), "name", "src", "dst", "influence", "seed_influence"]
-    return top_k(neighbors, _BY_SEED, order, k).drop("src", "dst")
+    return top_k(neighbors, BY_SEED, order, k).drop("dst")

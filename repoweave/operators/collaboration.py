@@ -1,5 +1,6 @@
 """The shape of the developer graph, in which any edge between two developers links them."""
 
+import sys
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -33,24 +34,34 @@ def core_numbers(graph: Graph) -> DataFrame:
 
     Estimates start at the degree and fall to the h-index of the neighbours' estimates until none
     changes (Montresor et al., 2013). Neighbours are counted per estimate before they are sorted, and
-    m links allow only about 2 * sqrt(m) different estimates, so a hub's window stays short.
+    m links allow only about 2 * sqrt(m) different estimates, so a hub's window stays short. A vertex keeps
+    these counts, and so only hears from the neighbours whose estimates have just fallen.
 
     A fall from a to b can only lower estimates in (b, a]. So after each phase of some rounds, all
     estimates outside the range of the last falls are final, and only the links into the others are kept.
     """
     pairs = materialize(linked_pairs(graph, "actor"))
     at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    # A vertex that hears only from itself is settled, and is in the state just for its neighbours' sake.
-    h_index = F.expr("if(max(at_least) = 0, max(core), max(least(core, at_least))) AS core")
+    h_index = F.expr("max(least(core, at_least)) AS core")
+    counts = F.expr("collect_list(if(neighbours <> 0, struct(core AS level, neighbours), NULL)) AS counts")
+    fall = "array(struct(was AS level, -1L AS neighbours), struct(core AS level, 1L AS neighbours))"
+    tally = F.expr(f"if(src = dst, counts, {fall})")
     falls = {"low": F.expr("min(if(core < was, core, NULL))"), "high": F.expr("max(if(core < was, was, NULL))")}
 
     def lower(estimates: DataFrame) -> DataFrame:
-        levels = by_target(loop.along(estimates), "core").agg(
-            F.expr("count_if(src <> dst) AS neighbours"), F.expr("bool_or(src = dst) AS own")
+        news = loop.along(estimates).where("src = dst OR core < was").select("src", "dst", "core", F.inline(tally))
+        # To a vertex, all the estimates from its own upwards are alike.
+        capped = news.withColumn("core", F.expr("if(src = dst, least(level, core), level)"))
+        levels = by_target(capped, "core").agg(
+            F.expr("sum(neighbours) AS neighbours"), F.expr("bool_or(src = dst) AS own")
         )
-        return levels.withColumn("at_least", at_least).groupBy("id").agg(F.expr("max_by(core, own) AS was"), h_index)
+        was = F.expr("max(if(own, core, NULL)) AS was")
+        return levels.withColumn("at_least", at_least).groupBy("id").agg(was, h_index, counts)
 
-    links, state, phases = both_ways(pairs), degrees(pairs).withColumnRenamed("degree", "core"), []
+    # Every estimate has just fallen to the degree from a level that none can have.
+    state = degrees(pairs).select("id", F.lit(sys.maxsize).alias("was"), F.col("degree").alias("core"))
+    state = state.withColumn("counts", F.expr("array(struct(was AS level, core AS neighbours))"))
+    links, phases = both_ways(pairs), []
     for rounds in phase_lengths():
         with GraphLoop(with_self_loops(links)) as loop:
             state, fallen = loop.advance(state, lower, rounds, **falls)

@@ -11,17 +11,16 @@ A seed without candidates has no network and no rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repoweave.functions.numbers import finite_or_null
 from repoweave.model import KINDS, NETWORK_SIZE, Graph
 from repoweave.operators import candidates as ranking
-from repoweave.operators.candidates import NETWORK_KEY
-from repoweave.operators.edges import named_edges
+from repoweave.operators.candidates import BY_SEED, NETWORK_KEY
 from repoweave.operators.lookups import Names
-from repoweave.operators.overlaps import edges_to_lists
-from repoweave.operators.skew import spread_join
+from repoweave.operators.namesakes import Namesakes
+from repoweave.operators.overlaps import edges_to_ids
 from repoweave.sources.scratch import materialize
 
 # The answer to a request for a network that does not exist.
@@ -58,14 +57,14 @@ def build_networks(
 
 def chosen_networks(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """The networks of the ``written_candidates`` of some seeds."""
-    return _draw(candidates, _edges_among(graph, candidates, kinds))
+    return _draw(*_keyed(graph, candidates, kinds, chosen=True))
 
 
 def network_counts(graph: Graph, kinds: Sequence[str] = KINDS, seeds: Names = None, k: int = NETWORK_SIZE) -> DataFrame:
     """``(kind, seed, node_count, edge_count)`` of ``build_networks``. Parallel edges are counted, not listed."""
     candidates, edges = _candidates_and_edges(graph, kinds, seeds, k)
     own = _elements(candidates, _seed_node(), _neighbor_node(), _spoke()).withColumn("count", F.lit(1))
-    peers = edges_to_lists(ranking.later_candidates(candidates), edges.groupBy("kind", "source", "target").count())
+    peers = _peers(candidates, edges.groupBy("only_for", "src", "dst").count())
     counted = own.select(*NETWORK_KEY, "element", "count").union(peers.selectExpr(*NETWORK_KEY, "'peer'", "count"))
     return counted.groupBy(*NETWORK_KEY).agg(
         F.expr("int(sum(if(element = 'node', count, 0))) AS node_count"),
@@ -95,7 +94,8 @@ def spoke_edges(candidates: DataFrame) -> DataFrame:
 
 def peer_edges(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """One row per candidate, repeats included, and stored edge from its name to a later candidate's."""
-    return _peers(candidates, named_edges(graph.edges, ranking.member_vertices(graph, kinds), "kind"))
+    listed, edges = _keyed(graph, ranking.whole_lists(candidates), kinds)
+    return _with_peers(listed, _peers(listed.where("given"), edges))
 
 
 def network_edges(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -141,32 +141,52 @@ def network_json(nested: DataFrame, wanted: DataFrame) -> DataFrame:
 def _candidates_and_edges(
     graph: Graph, kinds: Sequence[str], seeds: Names, k: int, seed_label: str = "repo"
 ) -> tuple[DataFrame, DataFrame]:
-    """The candidates of the seeds, and named edges that include all those among them."""
+    """The ``_keyed`` candidates of the seeds, and edges that include all those among them."""
     neighbors = ranking.in_neighbors(graph, kinds, seeds, seed_label)
     if seed_label == "actor":
         neighbors = neighbors.where("name <> seed")
     if seeds is None:
-        vertices = ranking.member_vertices(graph, kinds)
-        return ranking.top_candidates(neighbors, k), named_edges(graph.edges, vertices, "kind")
-    candidates = ranking.written_candidates(neighbors, k)
-    return candidates, _edges_among(graph, candidates, kinds)
+        return _keyed(graph, ranking.top_candidates(neighbors, k), kinds)
+    return _keyed(graph, ranking.written_candidates(neighbors, k), kinds, chosen=True)
 
 
-def _edges_among(graph: Graph, candidates: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Written, the candidates' vertices have a known size, so a few are broadcast and other edges never move."""
-    names = candidates.select("kind", "name").distinct()
-    listed = materialize(spread_join(ranking.member_vertices(graph, kinds), names, ["kind", "name"]))
-    return named_edges(graph.around(listed.selectExpr("id AS dst")).edges, listed, "kind")
+def _keyed(
+    graph: Graph, candidates: DataFrame, kinds: Sequence[str], chosen: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Whole lists of candidates with their own ``key`` and the ``keys`` of all, and the edges between keys.
+
+    For the candidates of ``chosen`` seeds, most edges into other vertices are left out as they are scanned.
+    """
+    namesakes = Namesakes(graph, kinds)
+    keyed = namesakes.with_keys(candidates.withColumn("id", F.expr("ids[pos - 1]")).drop("names", "ids")).drop("id")
+    if chosen:
+        graph = graph.around(materialize(namesakes.bearers(keyed.select("key").distinct()).toDF("dst")))
+    return ranking.with_lists(keyed, names="name", keys="key"), namesakes.pooled(graph.edges)
 
 
 def _draw(candidates: DataFrame, edges: DataFrame, name_length_guard: bool = False) -> DataFrame:
     sources = ranking.name_length_guard(candidates) if name_length_guard else candidates
-    return _elements(candidates, _seed_node(), _neighbor_node(), _spoke()).unionByName(_peers(sources, edges))
+    return _with_peers(candidates, _peers(sources, edges), _seed_node(), _neighbor_node(), _spoke())
 
 
 def _peers(candidates: DataFrame, edges: DataFrame) -> DataFrame:
-    found = edges_to_lists(ranking.later_candidates(candidates), edges)
-    return found.selectExpr(*NETWORK_KEY, "'peer' AS element", "pos", "source", "target", "weight AS value")
+    """``(kind, seed, pos, dst, ...)``: the edges from each candidate to the key ``dst`` of a later one."""
+    lists = ranking.later_candidates(candidates.withColumns({"name": F.col("key"), "names": F.col("keys")}))
+    return edges_to_ids(lists.withColumnRenamed("source", "src"), edges).where("only_for IS NULL OR only_for = kind")
+
+
+def _with_peers(candidates: DataFrame, peers: DataFrame, *own: Column) -> DataFrame:
+    """The ``own`` elements of every candidate, and its ``_peers``, which get their names where their network lies."""
+    again = F.lag("pos").over(Window.partitionBy(*BY_SEED).orderBy("pos")) == F.col("pos")
+    found = peers.select(*BY_SEED, "pos", "dst", "weight", again)
+    found = found.toDF("peer_seed", "peer_kind", "peer_pos", "dst", "value", "again")
+    # Compared by their difference, the positions are no join keys, and the candidates need not move again.
+    matches = F.expr("seed = peer_seed AND kind = peer_kind AND pos - peer_pos = 0")
+    target = F.expr("names[int(array_position(keys, dst)) - 1]")
+    joined = candidates.join(found.hint("merge"), matches, "left").withColumn("target", target)
+    peer = _element("peer", pos=F.col("pos"), source="name", target="target", value=F.col("value"))
+    once = (F.when(F.expr("again IS NOT TRUE"), element) for element in own)
+    return _elements(joined, F.when(F.isnotnull("peer_pos"), peer), *once)
 
 
 def _seed_node() -> Column:

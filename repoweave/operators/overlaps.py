@@ -1,7 +1,7 @@
 """Two ways to find the edges that lie inside groups of vertices without joining a group to itself.
 
 Joining members to their edges on one end alone multiplies a hub's memberships by its degree.
-``edges_to_lists`` avoids that for short lists, and ``shared_groups`` for groups of any size.
+``edges_to_lists`` and ``edges_to_ids`` avoid that for short lists, and ``shared_groups`` for groups of any size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,27 +17,36 @@ def edges_to_lists(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Match rows ``(kind, source, targets, ...)`` with the edges from ``source`` to any of ``targets``.
 
     ``edges`` is ``(kind, source, target, ...)`` and ``targets`` a short array without repeats; no name is null.
-    A list travels to its source's edges as one row, with a 64-bit digest in place of each pair of names. The
-    edges of a busy source are sliced by digest, and a list visits only the slices that can hold its pairs.
+    A list travels to its source's edges as one row, with a 64-bit digest in place of each pair of names.
     """
 
     def digest(target: Column) -> Column:
         return F.xxhash64("kind", "source", target)
 
-    def place(pair: Column) -> Column:
-        return F.hash("_key", F.pmod(pair, F.coalesce("_slices", F.lit(1))))
-
     carried = [column for column in sources.columns if column not in ("kind", "source", "targets")]
-    stored, lists = (rows.withColumn("_key", F.xxhash64("kind", "source")) for rows in (edges, sources))
-    busy = F.broadcast(longest_keys(stored, _SLICE_EDGES))
-    stored = stored.join(busy, "_key", "left").withColumn("_pair", digest(F.col("target")))
-    stored = stored.select(*edges.columns, "_pair", place(F.col("_pair")).alias("_place"))
-    lists = lists.join(busy, "_key", "left").withColumn("_pairs", F.transform("targets", digest))
-    visits = lists.withColumn("_place", F.explode(F.array_distinct(F.transform("_pairs", place))))
-    wanted = F.filter("_pairs", lambda pair: place(pair) == F.col("_place"))
+    start = F.hash("kind", "source").alias("src")
+    lists = sources.select(*carried, start, F.transform("targets", digest).alias("targets"))
+    stored = edges.select("*", start, digest(F.col("target")).alias("dst"))
+    return edges_to_ids(lists, stored).select(*edges.columns, *carried)
+
+
+def edges_to_ids(lists: DataFrame, edges: DataFrame) -> DataFrame:
+    """Match rows ``(src, targets, ...)`` with the edges ``(src, dst, ...)`` to any of the few ids in ``targets``.
+
+    The edges of a busy source are sliced by target, and a list visits only the slices that can hold its own.
+    """
+
+    def slice_of(target: Column) -> Column:
+        return F.pmod(F.hash(target.cast("bigint")), F.coalesce("_slices", F.lit(1)))
+
+    busy = longest_keys(edges.withColumnRenamed("src", "_key"), _SLICE_EDGES)
+    stored, lists = (rows.join(F.broadcast(busy.toDF("src", "_slices")), "src", "left") for rows in (edges, lists))
+    stored = stored.withColumn("_slice", slice_of(F.col("dst"))).drop("_slices")
+    visits = lists.withColumn("_slice", F.explode(F.array_distinct(F.transform("targets", slice_of))))
+    wanted = F.filter("targets", lambda target: slice_of(target) == F.col("_slice"))
     # Spark takes the lists to be as small as the table they came from, and without the hint might broadcast them.
-    visits = visits.select(*carried, "_place", wanted.alias("_pairs")).hint("merge")
-    return stored.join(visits, "_place").where("array_contains(_pairs, _pair)").select(*edges.columns, *carried)
+    visits = visits.withColumn("targets", wanted).drop("_slices").hint("merge")
+    return visits.join(stored, ["src", "_slice"]).where("array_contains(targets, dst)").drop("_slice", "targets")
 
 
 def shared_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -11,10 +11,15 @@ from repoweave.model import Graph
 from repoweave.operators.edges import with_end_labels
 from repoweave.operators.influence import with_owners
 from repoweave.operators.skew import hub_join, spread_join
+from repoweave.sources.scratch import materialize
 
 # 2^13 HyperLogLog registers give a standard error of 1.15%. Small sets are kept as short exact lists.
 _LOG_REGISTERS = 13
 
+# So many of the fullest sketches, of about 4 KB each, are broadcast if they hold at least so many ids.
+_MOST_HUBS = 4000
+_LEAST_HUB_AUDIENCE = 256
+
 
 def owner_developers(graph: Graph) -> DataFrame:
     """Per owner: the edges from developers into its repositories, and an estimate of how many developers."""
@@ -30,14 +35,38 @@ def two_hop_audience(graph: Graph) -> DataFrame:
     """Per repository, an estimate of the vertices within two edges of reaching it, itself included.
 
     Each vertex sketches its in-neighbours, and a repository unites the sketches of its own. So an edge
-    out of a hub carries a few kilobytes instead of the hub's whole audience.
+    carries a few kilobytes at most instead of its source's whole audience. An edge out of one of the largest
+    hubs carries only the hub's id, and the sketch is looked up at the end.
     """
     loops = graph.repos.selectExpr("id AS src", "id AS dst")
     steps = graph.edges.selectExpr("stack(2, src, dst, src, src) AS (src, dst)").unionByName(loops).distinct()
-    one_hop = steps.groupBy("dst").agg(F.hll_sketch_agg("src", _LOG_REGISTERS)).toDF("src", "sketch")
+    one_hop = materialize(steps.groupBy("dst").agg(F.hll_sketch_agg("src", _LOG_REGISTERS)).toDF("src", "sketch"))
+    size = F.hll_sketch_estimate("sketch")
+    hubs = materialize(one_hop.where(size >= _LEAST_HUB_AUDIENCE).orderBy(size.desc(), "src").limit(_MOST_HUBS))
+    hub_ids = F.broadcast(hubs.selectExpr("src AS hub"))
     into_repos = hub_join(steps, loops.select("dst"), "dst", like=graph.edges)
-    united = spread_join(into_repos, one_hop, "src").groupBy(F.col("dst").alias("id"))
-    return united.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("audience"))
+    carried = spread_join(into_repos, one_hop.join(hub_ids, F.expr("src = hub"), "left_anti"), "src", "left")
+    # Combining sketches before the shuffle sorts and spills them, which pays only for the many that reach a hub.
+    marked = carried.join(hub_ids, F.expr("dst = hub"), "left")
+    to_hubs, to_others = marked.where("hub IS NOT NULL"), marked.where("hub IS NULL").repartition("dst")
+    return _audiences(to_hubs, hubs).union(_audiences(to_others, hubs))
+
+
+def _audiences(carried: DataFrame, hubs: DataFrame) -> DataFrame:
+    """``(id, audience)`` from ``(src, dst, sketch)``, where a null sketch stands for that of ``src`` in ``hubs``."""
+    gathered = carried.groupBy(F.col("dst").alias("id")).agg(
+        F.expr("if(count(sketch) > 0, hll_union_agg(sketch), NULL) AS united"),
+        F.expr("collect_list(if(sketch IS NULL, src, NULL)) AS lacking"),
+    )
+    parts = gathered.selectExpr(
+        "id",
+        "if(size(lacking) = 0, hll_sketch_estimate(united), NULL) AS audience",
+        "if(size(lacking) > 0, united, NULL) AS united",
+        "explode_outer(lacking) AS src",
+    ).join(F.broadcast(hubs), "src", "left")
+    completed = parts.selectExpr("id", "audience", "coalesce(hll_union(united, sketch), sketch) AS sketch")
+    estimate = F.expr("coalesce(max(audience), hll_sketch_estimate(hll_union_agg(sketch))) AS audience")
+    return completed.groupBy("id").agg(estimate)
 
 
 def weight_quantiles(

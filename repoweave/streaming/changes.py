@@ -15,7 +15,7 @@ from repoweave.operators.skew import spread_join
 from repoweave.operators.status import GRAPH_COUNTS, graph_counts, graph_counts_pivot
 from repoweave.sources.graphs import BucketedGraph
 from repoweave.sources.pruning import BucketedCopy, narrowed
-from repoweave.sources.scratch import materialize
+from repoweave.sources.scratch import materialize, scratch_scope
 from repoweave.sources.stored_table import StoredTable
 from repoweave.streaming.job import StreamJob
 
@@ -40,7 +40,7 @@ class TrackTopDevelopers(StreamJob):
     """Keeps every repository's ``k`` strongest developer edges current.
 
     A seed that a batch touches is ranked again from all of its edges, because a row that drops out
-    lets one move up that the stored list does not hold.
+    lets one move up that the stored list does not hold. Only edges from developers into repositories are copied.
     """
 
     def __init__(self, graph: Graph, path: str, k: int = NETWORK_SIZE):
@@ -52,20 +52,20 @@ class TrackTopDevelopers(StreamJob):
         )
 
     def begin(self) -> None:
+        with scratch_scope():
+            if not self.lists.exists():
+                work = self.graph.with_edges(materialize(edges_between(self.graph, "actor", "repo")))
+                BucketedGraph.of(work, f"{self.path}/edges")
+                self.lists.replace(self._strongest(work, seed_vertices(work)))
         self.graph = BucketedGraph.of(self.graph, f"{self.path}/edges")
-        if not self.lists.exists():
-            self.lists.replace(self._strongest(self.graph, seed_vertices(self.graph)))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         relevant = materialize(edges_between(self.graph.with_edges(batch), "actor", "repo"))
         self.pairs.merge(relevant, keep_unknown=False)
         targets = seed_vertices(self.graph, touched_seeds(self.graph, relevant))
-
-        def into_targets(rows: DataFrame) -> DataFrame:
-            return spread_join(rows, targets.select("dst"), "dst", "left_semi")
-
-        snapshot = self.graph.with_edges(into_targets(self.graph.around(targets).edges))
-        current = changed_graph(snapshot, into_targets(narrowed(self.pairs.rows.read(), targets.select("dst"))))
+        changes = narrowed(self.pairs.rows.read(), targets.select("dst"))
+        # Ranking scans the edges several times, and each scan would apply the changes again.
+        current = self.graph.with_edges(materialize(changed_graph(self.graph.around(targets), changes).edges))
         self.lists.upsert(self._strongest(current, targets), cleared=targets)
 
     def result(self) -> DataFrame:
