@@ -24,3 +24,10 @@ def two_blocks_and_no_join(monkeypatch, job_runs):
 def test_parallel_edges_count_at_hubs_and_elsewhere(make_graph):
     scores = pagerank.weighted_pagerank(make_graph(edges=[*ROWS, (1, 99, None)]).edges, 0.3, 3)
     assert_rows(scores, brute_force.pagerank(ROWS, 0.3, 3).items())
+
+
+def test_each_version_has_its_own_totals(make_graph):
+    versions = {"old": ROWS, "new": [*ROWS, (0, 30, 500.0), (5, 30, 9.0)]}
+    scores = pagerank.pagerank_of_versions({name: make_graph(edges=versions[name]).edges for name in versions}, 0.3, 2)
+    old, new = (brute_force.pagerank(rows, 0.3, 2) for rows in versions.values())
+    assert_rows(scores, [(vertex, old[vertex], new[vertex]) for vertex in old])
