@@ -23,3 +23,11 @@ def test_a_cell_s_position_is_stored_once_and_not_with_every_link(make_graph, wa
     anchors = watch(layout, "GraphLoop", lambda loop: loop.edges.where("dst_x IS NOT NULL").count())
     points = layout.graph_layout(make_graph(repos(range(12)), edges=CLIQUES)).select("x", "y").dropna()
     assert anchors == [12] and len(set(rows_of(points))) == 12
+
+
+def test_only_the_links_to_a_hub_carry_its_degree(make_graph, watch, monkeypatch):
+    monkeypatch.setattr(communities, "_HUB_LINKS", 5)
+    carried = watch(communities, "GraphLoop", lambda loop: set(rows_of(loop.edges.dropna().select("dst"))))
+    found = communities.repo_communities(make_graph(repos(range(12)), edges=CLIQUES))
+    assert_rows(found, [(repo, repo - repo % 6, 6) for repo in range(12)])
+    assert carried[0] == {(0,), (6,)}
