@@ -31,3 +31,8 @@ def test_each_version_has_its_own_totals(make_graph):
     scores = pagerank.pagerank_of_versions({name: make_graph(edges=versions[name]).edges for name in versions}, 0.3, 2)
     old, new = (brute_force.pagerank(rows, 0.3, 2) for rows in versions.values())
     assert_rows(scores, [(vertex, old[vertex], new[vertex]) for vertex in old])
+
+
+def test_the_tolerance_is_met_across_blocks(make_graph):
+    scores = pagerank.pagerank_to_tolerance(make_graph(edges=ROWS).edges, tolerance=0.01, reset_prob=0.6)
+    assert_rows(scores, brute_force.pagerank(ROWS, 0.6, 100).items(), tolerance=0.01)
