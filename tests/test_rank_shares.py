@@ -36,3 +36,9 @@ def test_each_version_has_its_own_totals(make_graph):
 def test_the_tolerance_is_met_across_blocks(make_graph):
     scores = pagerank.pagerank_to_tolerance(make_graph(edges=ROWS).edges, tolerance=0.01, reset_prob=0.6)
     assert_rows(scores, brute_force.pagerank(ROWS, 0.6, 100).items(), tolerance=0.01)
+
+
+def test_a_zero_total_gives_infinities_at_hubs_and_elsewhere(make_graph):
+    cancelling = [(100, 101, 1.0), (100, 102, -1.0)] + [(200, 201, 1.0), (200, 202, -1.0)] * 20
+    scores = pagerank.weighted_pagerank(make_graph(edges=ROWS + cancelling).edges, 0.3, 2).where("id >= 100")
+    assert_rows(scores, [(src + n, score) for src in (100, 200) for n, score in enumerate((1.0, math.inf, -math.inf))])
