@@ -182,7 +182,8 @@ def _with_peers(candidates: DataFrame, peers: DataFrame, *own: Column) -> DataFr
     found = found.toDF("peer_seed", "peer_kind", "peer_pos", "dst", "value", "again")
     # Compared by their difference, the positions are no join keys, and the candidates need not move again.
     matches = F.expr("seed = peer_seed AND kind = peer_kind AND pos - peer_pos = 0")
-    target = F.expr("names[int(array_position(keys, dst)) - 1]")
+    # A candidate without peers has a null position, on which a subscript would fail.
+    target = F.expr("get(names, int(array_position(keys, dst)) - 1)")
     joined = candidates.join(found.hint("merge"), matches, "left").withColumn("target", target)
     peer = _element("peer", pos=F.col("pos"), source="name", target="target", value=F.col("value"))
     once = (F.when(F.expr("again IS NOT TRUE"), element) for element in own)

@@ -31,3 +31,10 @@ def test_only_the_links_to_a_hub_carry_its_degree(make_graph, watch, monkeypatch
     found = communities.repo_communities(make_graph(repos(range(12)), edges=CLIQUES))
     assert_rows(found, [(repo, repo - repo % 6, 6) for repo in range(12)])
     assert carried[0] == {(0,), (6,)}
+
+
+def test_a_network_is_stored_although_some_of_its_members_have_no_peers(spark, make_graph, tmp_path):
+    graph = make_graph(repos(range(4)), edges=[(1, 0, 3.0), (2, 0, 2.0), (3, 0, 1.0), (1, 3, 7.0)])
+    stored = NetworkStore(spark, tmp_path).fetch(graph, spark.sql("SELECT 'repo' AS kind, 'o/r0' AS seed"))
+    spokes = [("o/r0", f"o/r{repo}", 4.0 - repo) for repo in (1, 2, 3)]
+    assert_rows(stored.selectExpr("inline(edges)"), [*spokes, ("o/r1", "o/r3", 7.0)])
