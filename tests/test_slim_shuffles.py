@@ -38,3 +38,8 @@ def test_a_network_is_stored_although_some_of_its_members_have_no_peers(spark, m
     stored = NetworkStore(spark, tmp_path).fetch(graph, spark.sql("SELECT 'repo' AS kind, 'o/r0' AS seed"))
     spokes = [("o/r0", f"o/r{repo}", 4.0 - repo) for repo in (1, 2, 3)]
     assert_rows(stored.selectExpr("inline(edges)"), [*spokes, ("o/r1", "o/r3", 7.0)])
+
+
+def test_a_large_batch_of_keys_keeps_all_its_rows_and_few_others(spark):
+    kept = narrowed(spark.range(60_000).toDF("dst"), spark.range(0, 60_000, 20).toDF("dst"))
+    assert kept.where("dst % 20 = 0").count() == 3000 and kept.count() < 6000
