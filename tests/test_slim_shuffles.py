@@ -43,3 +43,12 @@ def test_a_network_is_stored_although_some_of_its_members_have_no_peers(spark, m
 def test_a_large_batch_of_keys_keeps_all_its_rows_and_few_others(spark):
     kept = narrowed(spark.range(60_000).toDF("dst"), spark.range(0, 60_000, 20).toDF("dst"))
     assert kept.where("dst % 20 = 0").count() == 3000 and kept.count() < 6000
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_namesakes_pool_their_edges_only_within_their_kind(make_graph, monkeypatch, most_broadcast):
+    monkeypatch.setattr(namesakes, "_MOST_BROADCAST", most_broadcast)
+    actors, edges = [(1, "ann"), (2, "bob"), (3, "cy")], [(1, 0, 2.0), (2, 0, 1.0), (1, 3, 5.0), (1, 2, 6.0)]
+    drawn = networks.build_networks(make_graph([*repos(range(3)), (3, "o/r2", 1.0)], actors, edges))
+    peers = drawn.where("element = 'peer' AND seed = 'o/r0'").select("source", "target", "value")
+    assert_rows(peers, [("o/r1", "o/r2", 5.0), ("o/r1", "o/r2", 6.0), ("ann", "bob", 6.0)])
