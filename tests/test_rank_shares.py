@@ -42,3 +42,10 @@ def test_a_zero_total_gives_infinities_at_hubs_and_elsewhere(make_graph):
     cancelling = [(100, 101, 1.0), (100, 102, -1.0)] + [(200, 201, 1.0), (200, 202, -1.0)] * 20
     scores = pagerank.weighted_pagerank(make_graph(edges=ROWS + cancelling).edges, 0.3, 2).where("id >= 100")
     assert_rows(scores, [(src + n, score) for src in (100, 200) for n, score in enumerate((1.0, math.inf, -math.inf))])
+
+
+def test_a_second_sitting_finds_the_same_shares(spark, make_graph, tmp_path):
+    edges, progress = make_graph(edges=ROWS).edges, rank_tables.score_table(spark, tmp_path)
+    rank_tables.resumable_pagerank(edges, progress, iterations=3, stop_after=2)
+    scores = rank_tables.resumable_pagerank(edges, progress, iterations=3)
+    assert_rows(scores, brute_force.pagerank(ROWS, iterations=3).items())
