@@ -52,3 +52,10 @@ def test_namesakes_pool_their_edges_only_within_their_kind(make_graph, monkeypat
     drawn = networks.build_networks(make_graph([*repos(range(3)), (3, "o/r2", 1.0)], actors, edges))
     peers = drawn.where("element = 'peer' AND seed = 'o/r0'").select("source", "target", "value")
     assert_rows(peers, [("o/r1", "o/r2", 5.0), ("o/r1", "o/r2", 6.0), ("ann", "bob", 6.0)])
+
+
+def test_tracking_top_developers_copies_only_their_edges(spark, make_graph, tmp_path):
+    graph = make_graph(repos(range(2)), [(10, "ann"), (11, "bob")], [(10, 0, 2.0), (1, 0, 3.0), (10, 11, 4.0)])
+    job = TrackTopDevelopers(graph, str(tmp_path))
+    job.begin()
+    assert_rows(job.graph.around(spark.range(12).toDF("dst")).edges.select("src", "dst", "weight"), [(10, 0, 2.0)])
