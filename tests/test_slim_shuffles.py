@@ -59,3 +59,12 @@ def test_tracking_top_developers_copies_only_their_edges(spark, make_graph, tmp_
     job = TrackTopDevelopers(graph, str(tmp_path))
     job.begin()
     assert_rows(job.graph.around(spark.range(12).toDF("dst")).edges.select("src", "dst", "weight"), [(10, 0, 2.0)])
+
+
+def test_a_developer_keeps_the_counts_of_neighbours_that_no_longer_write(make_graph, watch):
+    heard = "aggregate(counts.neighbours, 0L, (total, count) -> total + count)"
+    states = watch(GraphLoop, "advance", lambda saved: dict(rows_of(saved.rows.selectExpr("id", heard))))
+    cores = core_numbers(make_graph(actors=[(n, f"dev{n}") for n in range(13)], edges=[*CLIQUES, (0, 12, 1.0)]))
+    degrees = dict.fromkeys(range(12), 5) | {0: 7, 6: 6, 12: 1}
+    assert_rows(cores, [(actor, degree, min(degree, 5)) for actor, degree in degrees.items()])
+    assert states[0] == degrees
