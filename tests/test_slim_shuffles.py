@@ -68,3 +68,11 @@ def test_a_developer_keeps_the_counts_of_neighbours_that_no_longer_write(make_gr
     degrees = dict.fromkeys(range(12), 5) | {0: 7, 6: 6, 12: 1}
     assert_rows(cores, [(actor, degree, min(degree, 5)) for actor, degree in degrees.items()])
     assert states[0] == degrees
+
+
+def test_a_hub_s_audience_is_looked_up_and_not_sent_along_its_edges(make_graph, watch):
+    edges = [(fan, 0, 1.0) for fan in range(100, 400)] + [(0, repo, 1.0) for repo in range(1, 10)] + [(2, 1, 1.0)]
+    sent = watch(sketches, "spread_join", lambda rows: rows.where("src = 0 AND sketch IS NOT NULL").count())
+    audiences = sketches.two_hop_audience(make_graph(repos(range(11)), edges=edges))
+    assert_rows(audiences, (dict.fromkeys(range(10), 302) | {0: 301, 1: 303, 10: 1}).items())
+    assert sent == [0]
