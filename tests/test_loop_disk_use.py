@@ -25,3 +25,20 @@ def test_the_edges_of_one_version_are_gone_before_the_next_is_laid_out(make_grap
     old, new = (brute_force.pagerank(rows, 0.3, 1) for rows in versions.values())
     assert_rows(scores, [(vertex, old[vertex], new.get(vertex)) for vertex in old])
     assert closed_before == [0, 1] and len(rows_of(scores)) == 40
+
+
+def test_an_edge_takes_a_few_bytes_in_its_block(spark):
+    edges = spark.range(50_000).selectExpr("pmod(hash(id), 5000)", "pmod(hash(id, 1), 5000)", "(1 + id % 97) / 10")
+    with blocks.BlockLoop([edges], as_shares=True) as loop:
+        ((stored,),) = rows_of(loop._layout.selectExpr("sum(length(data))"))
+    assert stored < 5 * 50_000
+
+
+def test_old_values_are_gone_before_the_next_are_made_from_their_sums(spark, watch, monkeypatch):
+    monkeypatch.setattr(blocks, "_NUMBERS_PER_JOB", 40)
+    with blocks.BlockLoop([spark.range(40).selectExpr("id", "(id + 1) % 40", "2D")], width=2) as loop:
+        kept = watch(blocks, "_cutter", lambda _work: loop._states.last_path)
+        start = spark.range(40).selectExpr("id", "array(1D, 2D) AS values")
+        values = loop.run(lambda received, _fed, base: received + base, 1, start, based=True).select("id", "values")
+        assert_rows(values, [(vertex, (3.0, 6.0)) for vertex in range(40)])
+    assert kept == [None, None]
