@@ -42,3 +42,11 @@ def test_old_values_are_gone_before_the_next_are_made_from_their_sums(spark, wat
         values = loop.run(lambda received, _fed, base: received + base, 1, start, based=True).select("id", "values")
         assert_rows(values, [(vertex, (3.0, 6.0)) for vertex in range(40)])
     assert kept == [None, None]
+
+
+def test_scores_leave_their_blocks_only_when_they_meet_the_tolerance(make_graph, watch):
+    unpacked = watch(blocks.BlockLoop, "_unpacked", bool)
+    scores = pagerank.pagerank_to_tolerance(make_graph(edges=ROWS).edges, tolerance=0.01, reset_prob=0.6)
+    assert_rows(scores, brute_force.pagerank(ROWS, 0.6, 100).items(), tolerance=0.01)
+    assert_rows(scores.where("id >= 30"), [(vertex, 1.0) for vertex in range(30, 40)], tolerance=0)
+    assert len(unpacked) == 1
