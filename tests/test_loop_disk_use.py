@@ -50,3 +50,12 @@ def test_scores_leave_their_blocks_only_when_they_meet_the_tolerance(make_graph,
     assert_rows(scores, brute_force.pagerank(ROWS, 0.6, 100).items(), tolerance=0.01)
     assert_rows(scores.where("id >= 30"), [(vertex, 1.0) for vertex in range(30, 40)], tolerance=0)
     assert len(unpacked) == 1
+
+
+def test_only_the_loop_s_own_batches_go_unmeasured(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "64")
+    with pagerank.RankLoop(session.createDataFrame(ROWS, "src BIGINT, dst BIGINT, weight DOUBLE"), 0.3) as loop:
+        assert loop._layout.sparkSession.conf.get(setting) == str(2**31 - 1)
+        assert_rows(loop.iterate(1), brute_force.pagerank(ROWS, 0.3, 1).items())
+    assert session.conf.get(setting) == "64"
