@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from repoweave.functions.names import utf16_length
 from repoweave.model import KINDS, MEMBER_LABELS, NETWORK_SIZE, Graph
 from repoweave.operators.lookups import Names, keep_names
-from repoweave.operators.skew import hub_join, spread_join, top_k
+from repoweave.operators.skew import hub_join, sieve, spread_join, top_k
 from repoweave.sources.scratch import materialize
 
 NETWORK_KEY = ["kind", "seed"]
@@ -32,6 +32,11 @@ def member_vertices(graph: Graph, kinds: Sequence[str] = KINDS) -> DataFrame:
     return reduce(DataFrame.unionByName, per_kind)
 
 
+def for_each_kind(edges: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Every edge once for each ``kind`` of network that it might serve."""
+    return edges.withColumn("kind", F.explode(F.lit(list(dict.fromkeys(kinds)))))
+
+
 def seed_vertices(graph: Graph, seeds: Names = None, label: str = "repo") -> DataFrame:
     """``(dst, seed, seed_influence)`` of the vertices that bear the seed names.
 
@@ -48,10 +53,12 @@ def seed_vertices(graph: Graph, seeds: Names = None, label: str = "repo") -> Dat
 
 
 def edges_into(graph: Graph, targets: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """``in_neighbors`` of the given ``seed_vertices``."""
+    """``in_neighbors`` of the given ``seed_vertices``. Edges that serve none of their networks hardly ever move."""
     sources = member_vertices(graph, kinds).withColumnRenamed("id", "src")
     target_key = ["kind", "dst"] if "kind" in targets.columns else ["dst"]
-    rows = hub_join(hub_join(graph.edges, sources, "src"), targets, target_key, like=graph.edges)
+    edges = sieve(targets.select(*target_key))(for_each_kind(graph.edges, kinds), *target_key)
+    edges = sieve(sources.select("kind", "src"))(edges, "kind", "src")
+    rows = hub_join(hub_join(edges, sources, ["kind", "src"], like=graph.edges), targets, target_key, like=graph.edges)
     return rows.select(*NETWORK_KEY, "name", "weight", "influence", "seed_influence", "src", "dst")
 
 

@@ -4,7 +4,7 @@ A popular repository, a busy bot or a shared name can own a third of all rows. A
 combining on the map side; the helpers here do the same for the operations that otherwise would not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +65,16 @@ def hub_join(
     return spread_join(salted, copied, [*keys, "_slice"], how).drop("_slice")
 
 
+def sieve(keys: DataFrame) -> Callable[..., DataFrame]:
+    """A function of ``(rows, *columns)`` that drops most rows without one of the ``keys``, ahead of a join's shuffle.
+
+    Keys within the broadcast threshold are broadcast as they are, and more as a Bloom filter.
+    """
+    if _fits_broadcast(keys):
+        return lambda rows, *columns: spread_join(rows, F.broadcast(keys.toDF(*columns)), columns, "left_semi")
+    return BloomFilter(keys).possible
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """An anti ``spread_join`` on all columns of ``keys``, in which only the rows that may match are shuffled."""
     if _fits_broadcast(keys):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repoweave.sources.commits import CommitLog
-from repoweave.sources.scratch import materialize
+from repoweave.sources.scratch import CODEC, materialize
 
 _MAX_PUSHED_KEYS = 1000
 _ROWS_PER_BUCKET = 1_000_000
@@ -85,7 +85,8 @@ class BucketedCopy:
             buckets = min(max(rows.count() // _ROWS_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
             order = list(dict.fromkeys(["bucket", *key, *rows.columns]))
             ordered = rows.withColumn("bucket", self._bucket(buckets)).orderBy(*order)
-            log.commit("replace", ordered.write.partitionBy("bucket").parquet, buckets=buckets)
+            writer = ordered.write.partitionBy("bucket").option("compression", CODEC)
+            log.commit("replace", writer.parquet, buckets=buckets)
         self._buckets = log.notes()["buckets"]
         schema = f"{rows.schema.toNullable().toDDL()}, bucket INT"
         self._rows = rows.sparkSession.read.schema(schema).parquet(log.latest().path)

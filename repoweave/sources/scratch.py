@@ -20,6 +20,9 @@ from repoweave.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Ids and names take much less room with this codec than with the default one.
+CODEC = "zstd"
+
 # Spark deletes shuffle files only when the driver collects its garbage, which an idle driver seldom does.
 # After a write that took this long, there are enough of them to be worth the pause.
 _COLLECT_AFTER_SECONDS = 15

@@ -34,3 +34,16 @@ def test_a_filter_of_few_rows_holds_many_keys(spark, watch):
     stored = watch(pruning, "materialize", lambda rows: rows.count())
     kept = pruning.narrowed(spark.range(60_000).toDF("dst"), spark.range(0, 60_000, 20).selectExpr("int(id) AS dst"))
     assert kept.where("dst % 20 = 0").count() == 3000 and kept.count() < 6000 and stored[0] < 40
+
+
+def test_a_bucketed_copy_is_written_with_the_compact_codec(graph, tmp_path):
+    copy = pruning.BucketedCopy(graph.edges, ["dst"], str(tmp_path))
+    assert_rows(copy.near(graph.spark.sql("SELECT 101L AS dst")), [(100, 101, 1.0)])
+    assert {path.suffixes[-2] for path in tmp_path.rglob("part-*.parquet")} == {".zstd"}
+
+
+def test_edges_into_other_seeds_get_no_names(graph, watch):
+    moved = watch(candidates, "hub_join", lambda rows: rows.count())
+    found = candidates.edges_into(graph, candidates.seed_vertices(graph).where("dst = 2"))
+    assert_rows(found.select("kind", "src"), [("repo", 1), *(("developer", actor) for actor in range(100, 130))])
+    assert max(moved) < 100
