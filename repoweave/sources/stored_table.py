@@ -1,6 +1,7 @@
 """Parquet tables that jobs can replace, extend and upsert into without ever exposing half a write."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repoweave.sources.commits import Commit, CommitLog
+from repoweave.sources.scratch import CODEC
 
 
 class StoredTable:
@@ -52,7 +54,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole content."""
-        self._log.commit("replace", self._typed(rows).write.parquet, **notes)
+        self._log.commit("replace", partial(self._typed(rows).write.parquet, compression=CODEC), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` and leave the stored ones untouched."""
@@ -73,7 +75,7 @@ class StoredTable:
         self.replace(self.read())
 
     def _extend(self, action: str, rows: DataFrame, notes: dict[str, Any]) -> None:
-        self._log.commit(action, rows.write.parquet, **notes)
+        self._log.commit(action, partial(rows.write.parquet, compression=CODEC), **notes)
         if sum(commit.action != "replace" for commit in self._log.commits()) >= self._max_pending:
             self.compact()
 

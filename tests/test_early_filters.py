@@ -42,6 +42,14 @@ def test_a_bucketed_copy_is_written_with_the_compact_codec(graph, tmp_path):
     assert {path.suffixes[-2] for path in tmp_path.rglob("part-*.parquet")} == {".zstd"}
 
 
+def test_a_stored_table_is_written_with_the_compact_codec(spark, tmp_path):
+    table = stored_table.StoredTable(spark, tmp_path, "id BIGINT")
+    table.replace(spark.range(2))
+    table.append(spark.range(2, 3))
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+    assert {path.suffixes[-2] for path in tmp_path.rglob("part-*.parquet")} == {".zstd"}
+
+
 def test_edges_into_other_seeds_get_no_names(graph, watch):
     moved = watch(candidates, "hub_join", lambda rows: rows.count())
     found = candidates.edges_into(graph, candidates.seed_vertices(graph).where("dst = 2"))
