@@ -129,7 +129,8 @@ def network_json(nested: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     document = F.to_json(chart, {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"})
     error = F.to_json(F.struct(F.lit(NO_NETWORK).alias("error")))
-    answered = wanted.select(*NETWORK_KEY).distinct().join(nested, NETWORK_KEY, "left")
+    # The requests go to where the networks were drawn, and those are neither moved nor sorted again.
+    answered = wanted.select(*BY_SEED).distinct().hint("shuffle_hash").join(nested, BY_SEED, "left")
     return answered.select(
         *NETWORK_KEY,
         F.zeroifnull("node_count").alias("node_count"),

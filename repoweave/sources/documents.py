@@ -1,4 +1,4 @@
-"""A folder of chart documents as JSON lines: one subfolder per kind, sorted by seed within each file."""
+"""A folder of chart documents as gzipped JSON lines: one subfolder per kind, sorted by seed within each file."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ _SCHEMA = "kind STRING, seed STRING, node_count INT, edge_count INT, json STRING
 def export_documents(documents: DataFrame, path: str) -> None:
     """Publish documents at ``path`` in place of an earlier export."""
     writer = documents.select(*_COLUMNS).sortWithinPartitions("kind", "seed").write.partitionBy("kind")
-    CommitLog(documents.sparkSession, path).commit("replace", writer.json)
+    CommitLog(documents.sparkSession, path).commit("replace", writer.option("compression", "gzip").json)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

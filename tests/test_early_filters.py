@@ -50,6 +50,21 @@ def test_a_stored_table_is_written_with_the_compact_codec(spark, tmp_path):
     assert {path.suffixes[-2] for path in tmp_path.rglob("part-*.parquet")} == {".zstd"}
 
 
+def test_exported_documents_take_a_fraction_of_their_length(spark, tmp_path):
+    row = ("repo", "o/r0", 1, 0, '{"name":"o/r0","value":1.0}' * 1000)
+    documents.export_documents(spark.createDataFrame([row], documents._SCHEMA), str(tmp_path))
+    assert_rows(documents.read_documents(spark, str(tmp_path)), [row])
+    assert 0 < sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 2700
+
+
+def test_networks_are_not_moved_to_meet_their_requests(graph, capsys):
+    flat = graph.repos.selectExpr("if(id < 9, 'repo', 'developer')", "repo_name", "'node'", "0", "'a'", "'b'", "1D")
+    flat = flat.toDF("kind", "seed", "element", "pos", "source", "target", "value")
+    answers = networks.network_json(networks.network_nest(flat.repartition(*candidates.BY_SEED)), flat)
+    answers.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2 and answers.where("node_count = 1").count() == 30
+
+
 def test_edges_into_other_seeds_get_no_names(graph, watch):
     moved = watch(candidates, "hub_join", lambda rows: rows.count())
     found = candidates.edges_into(graph, candidates.seed_vertices(graph).where("dst = 2"))
