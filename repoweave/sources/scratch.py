@@ -81,7 +81,7 @@ class Trail(Folder):
             rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
         path = f"{self.path}/state-{self._saves}"
         started = time.monotonic()
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=CODEC)
         if self.last_path:
             self._fs.delete(self._hadoop_path(self.last_path), True)
         else:

@@ -59,3 +59,8 @@ def test_only_the_loop_s_own_batches_go_unmeasured(spark):
         assert loop._layout.sparkSession.conf.get(setting) == str(2**31 - 1)
         assert_rows(loop.iterate(1), brute_force.pagerank(ROWS, 0.3, 1).items())
     assert session.conf.get(setting) == "64"
+
+
+def test_a_sitting_s_copy_of_the_edges_is_written_with_the_compact_codec(make_graph):
+    with pagerank.RankLoop(make_graph(edges=ROWS).edges, 0.3) as loop:
+        assert {path.split(".")[-2] for path in loop.edges.inputFiles()} == {"zstd"}
