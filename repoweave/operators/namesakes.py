@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoweave.model import Graph
-from repoweave.operators.candidates import member_vertices
+from repoweave.operators.candidates import for_each_kind, member_vertices
 from repoweave.operators.skew import hub_join
 from repoweave.sources.scratch import materialize, measure
 
@@ -40,17 +40,13 @@ class Namesakes:
         return listed.join(keys, "key", "left_semi").select("id").union(keys)
 
     def pooled(self, edges: DataFrame) -> DataFrame:
-        """``(only_for, src, dst, weight)``: the edges with keys for their ends.
-
-        An edge at a listed vertex gets a row ``only_for`` each kind. In any other row that column is null.
-        """
+        """``(only_for, src, dst, weight)``: the edges once ``only_for`` each kind, with its keys for their ends."""
         ends = self._join(edges, self._keys.selectExpr("id AS src", "map_entries(by_kind) AS sources"), ["src"], "left")
         ends = self._join(ends, self._keys.toDF("dst", "targets"), ["dst"], "left", like=edges)
-        kinds = F.when(F.expr("sources IS NOT NULL OR targets IS NOT NULL"), F.lit(self._kinds))
-        return ends.withColumn("only_for", F.explode_outer(kinds)).selectExpr(
-            "only_for",
-            "coalesce(map_from_entries(sources)[only_for], src) AS src",
-            "coalesce(targets[only_for], dst) AS dst",
+        return for_each_kind(ends, self._kinds).selectExpr(
+            "kind AS only_for",
+            "coalesce(map_from_entries(sources)[kind], src) AS src",
+            "coalesce(targets[kind], dst) AS dst",
             "weight",
         )
 

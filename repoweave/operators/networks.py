@@ -21,6 +21,7 @@ from repoweave.operators.candidates import BY_SEED, NETWORK_KEY
 from repoweave.operators.lookups import Names
 from repoweave.operators.namesakes import Namesakes
 from repoweave.operators.overlaps import edges_to_ids
+from repoweave.operators.skew import sieve
 from repoweave.sources.scratch import materialize
 
 # The answer to a request for a network that does not exist.
@@ -156,13 +157,18 @@ def _keyed(
 ) -> tuple[DataFrame, DataFrame]:
     """Whole lists of candidates with their own ``key`` and the ``keys`` of all, and the edges between keys.
 
-    For the candidates of ``chosen`` seeds, most edges into other vertices are left out as they are scanned.
+    Most edges between different kinds are left out as they are scanned. For the candidates of ``chosen`` seeds,
+    so are most edges at any other vertex.
     """
     namesakes = Namesakes(graph, kinds)
     keyed = namesakes.with_keys(candidates.withColumn("id", F.expr("ids[pos - 1]")).drop("names", "ids")).drop("id")
+    members = ranking.member_vertices(graph, kinds).select("kind", "id")
     if chosen:
-        graph = graph.around(materialize(namesakes.bearers(keyed.select("key").distinct()).toDF("dst")))
-    return ranking.with_lists(keyed, names="name", keys="key"), namesakes.pooled(graph.edges)
+        members = materialize(keyed.select("kind", "key").distinct())
+        graph = graph.around(materialize(namesakes.bearers(members.select("key")).toDF("dst")))
+    likely = sieve(members)
+    edges = likely(likely(namesakes.pooled(graph.edges), "only_for", "src"), "only_for", "dst")
+    return ranking.with_lists(keyed, names="name", keys="key"), edges
 
 
 def _draw(candidates: DataFrame, edges: DataFrame, name_length_guard: bool = False) -> DataFrame:
@@ -173,7 +179,7 @@ def _draw(candidates: DataFrame, edges: DataFrame, name_length_guard: bool = Fal
 def _peers(candidates: DataFrame, edges: DataFrame) -> DataFrame:
     """``(kind, seed, pos, dst, ...)``: the edges from each candidate to the key ``dst`` of a later one."""
     lists = ranking.later_candidates(candidates.withColumns({"name": F.col("key"), "names": F.col("keys")}))
-    return edges_to_ids(lists.withColumnRenamed("source", "src"), edges).where("only_for IS NULL OR only_for = kind")
+    return edges_to_ids(lists.withColumnRenamed("source", "src"), edges).where("only_for = kind")
 
 
 def _with_peers(candidates: DataFrame, peers: DataFrame, *own: Column) -> DataFrame:
