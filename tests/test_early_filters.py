@@ -70,3 +70,10 @@ def test_edges_into_other_seeds_get_no_names(graph, watch):
     found = candidates.edges_into(graph, candidates.seed_vertices(graph).where("dst = 2"))
     assert_rows(found.select("kind", "src"), [("repo", 1), *(("developer", actor) for actor in range(100, 130))])
     assert max(moved) < 100
+
+
+def test_only_edges_among_the_members_of_requested_networks_are_counted(graph, watch):
+    searched = watch(networks, "_keyed", lambda keyed: keyed[1].count())
+    wanted = graph.spark.sql("SELECT 'repo' AS kind, 'o/r0' AS seed")
+    assert_rows(networks.network_counts(graph, seeds=wanted), [("repo", "o/r0", 3, 3)])
+    assert searched[0] < 10
