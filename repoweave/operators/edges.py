@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repoweave.functions.numbers import finite_or_null, is_positive
 from repoweave.model import Graph
-from repoweave.operators.skew import hub_join
+from repoweave.operators.skew import hub_join, sieve
 
 
 def positive_edges(edges: DataFrame) -> DataFrame:
@@ -15,8 +15,11 @@ def positive_edges(edges: DataFrame) -> DataFrame:
 
 def edges_between(graph: Graph, source_label: str, target_label: str) -> DataFrame:
     """The rows from a vertex of one label to a vertex of another, or of the same."""
-    sourced = hub_join(graph.edges, graph.vertices(source_label).selectExpr("id AS src"), "src", "left_semi")
-    return hub_join(sourced, graph.vertices(target_label).selectExpr("id AS dst"), "dst", "left_semi", graph.edges)
+    ids = {label: graph.vertices(label).select("id") for label in (source_label, target_label)}
+    likely = {label: sieve(keys) for label, keys in ids.items()}
+    edges = likely[target_label](likely[source_label](graph.edges, "src"), "dst")
+    sourced = hub_join(edges, ids[source_label].toDF("src"), "src", "left_semi", graph.edges)
+    return hub_join(sourced, ids[target_label].toDF("dst"), "dst", "left_semi", graph.edges)
 
 
 def with_end_values(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
