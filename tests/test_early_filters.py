@@ -65,6 +65,12 @@ def test_networks_are_not_moved_to_meet_their_requests(graph, capsys):
     assert capsys.readouterr().out.count("Exchange") == 2 and answers.where("node_count = 1").count() == 30
 
 
+def test_edges_into_repositories_do_not_move_to_find_the_developers_cores(graph, watch):
+    moved = watch(edges, "hub_join", lambda rows: rows.count())
+    assert_rows(collaboration.core_numbers(graph).where("core_number > 0"), [(n, 2, 2) for n in (100, 101, 102)])
+    assert max(moved) < 50
+
+
 def test_edges_into_other_seeds_get_no_names(graph, watch):
     moved = watch(candidates, "hub_join", lambda rows: rows.count())
     found = candidates.edges_into(graph, candidates.seed_vertices(graph).where("dst = 2"))
