@@ -85,6 +85,13 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return bloom.impossible(rows, *keys.columns).unionByName(cleared)
 
 
+def dealt_by(rows: DataFrame, column: str, like: DataFrame) -> DataFrame:
+    """Bring the rows of each value together, except that those of a value frequent in ``like`` fill several tasks."""
+    marked = rows.join(F.broadcast(materialize(_frequent_values(like, column))), column, "left")
+    slice_number = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_slices", F.lit(1)))
+    return marked.repartition(column, slice_number).select(*rows.columns)
+
+
 def product_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides. The rows of ``right`` are distinct.
 

@@ -78,6 +78,13 @@ def test_edges_into_other_seeds_get_no_names(graph, watch):
     assert max(moved) < 100
 
 
+def test_audiences_need_no_join_of_all_edges_to_the_repositories(graph, watch):
+    joined = watch(sketches, "hub_join", bool)
+    audiences = sketches.two_hop_audience(graph.with_edges(graph.edges.union(graph.edges)))
+    assert_rows(audiences, (dict.fromkeys(range(30), 31) | {0: 33, 2: 32}).items())
+    assert not joined
+
+
 def test_only_edges_among_the_members_of_requested_networks_are_counted(graph, watch):
     searched = watch(networks, "_keyed", lambda keyed: keyed[1].count())
     wanted = graph.spark.sql("SELECT 'repo' AS kind, 'o/r0' AS seed")
