@@ -85,6 +85,14 @@ def test_audiences_need_no_join_of_all_edges_to_the_repositories(graph, watch):
     assert not joined
 
 
+def test_edges_between_different_kinds_are_not_searched_for_peers(graph, watch):
+    searched = watch(networks, "_keyed", lambda keyed: keyed[1].count())
+    ranked = candidates.top_candidates(candidates.in_neighbors(graph, ["repo"]))
+    drawn = networks.network_edges(graph, ranked, ["repo"]).where("seed = 'o/r0'").select("source", "target", "value")
+    assert sorted(rows_of(drawn)) == [("o/r0", "o/r1", 3.0), ("o/r0", "o/r2", 2.0), ("o/r1", "o/r2", 7.0)]
+    assert searched[0] < 50
+
+
 def test_only_edges_among_the_members_of_requested_networks_are_counted(graph, watch):
     searched = watch(networks, "_keyed", lambda keyed: keyed[1].count())
     wanted = graph.spark.sql("SELECT 'repo' AS kind, 'o/r0' AS seed")
