@@ -10,7 +10,7 @@ from repoweave.functions.numbers import is_finite
 from repoweave.model import Graph
 from repoweave.operators.edges import with_end_labels
 from repoweave.operators.influence import with_owners
-from repoweave.operators.skew import dealt_by, hub_join, sieve, spread_join
+from repoweave.operators.skew import hub_join, sieve, spread_join
 from repoweave.sources.scratch import materialize
 
 # 2^13 HyperLogLog registers give a standard error of 1.15%. Small sets are kept as short exact lists.
@@ -39,14 +39,12 @@ def two_hop_audience(graph: Graph) -> DataFrame:
     hubs carries only the hub's id, and the sketch is looked up at the end.
     """
     loops = graph.repos.selectExpr("id AS src", "id AS dst")
-    links, of_sources = graph.edges.select("src", "dst").union(loops), graph.edges.selectExpr("src", "src AS dst")
-    # Dealt first, the edges into a vertex make one sketch instead of one in every task that reads some of them.
-    steps = dealt_by(links.union(of_sources.distinct()), "dst", like=graph.edges)
+    steps = graph.edges.selectExpr("stack(2, src, dst, src, src) AS (src, dst)").unionByName(loops).distinct()
     one_hop = materialize(steps.groupBy("dst").agg(F.hll_sketch_agg("src", _LOG_REGISTERS)).toDF("src", "sketch"))
     size = F.hll_sketch_estimate("sketch")
     hubs = materialize(one_hop.where(size >= _LEAST_HUB_AUDIENCE).orderBy(size.desc(), "src").limit(_MOST_HUBS))
     hub_ids = F.broadcast(hubs.selectExpr("src AS hub"))
-    into_repos = sieve(graph.repos.select("id"))(links, "dst")
+    into_repos = sieve(loops.select("dst"), "inner")(steps, "dst")
     carried = spread_join(into_repos, one_hop.join(hub_ids, F.expr("src = hub"), "left_anti"), "src", "left")
     # Combining sketches before the shuffle sorts and spills them, which pays only for the many that reach a hub.
     marked = carried.join(hub_ids, F.expr("dst = hub"), "left")
@@ -59,7 +57,7 @@ def _audiences(carried: DataFrame, hubs: DataFrame) -> DataFrame:
     """``(id, audience)`` from ``(src, dst, sketch)``, where a null sketch stands for that of ``src`` in ``hubs``."""
     gathered = carried.groupBy(F.col("dst").alias("id")).agg(
         F.expr("if(count(sketch) > 0, hll_union_agg(sketch), NULL) AS united"),
-        F.expr("collect_set(if(sketch IS NULL, src, NULL)) AS lacking"),
+        F.expr("collect_list(if(sketch IS NULL, src, NULL)) AS lacking"),
     )
     parts = gathered.selectExpr(
         "id",

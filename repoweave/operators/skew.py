@@ -65,13 +65,14 @@ def hub_join(
     return spread_join(salted, copied, [*keys, "_slice"], how).drop("_slice")
 
 
-def sieve(keys: DataFrame) -> Callable[..., DataFrame]:
+def sieve(keys: DataFrame, how: str = "left_semi") -> Callable[..., DataFrame]:
     """A function of ``(rows, *columns)`` that drops most rows without one of the ``keys``, ahead of a join's shuffle.
 
-    Keys within the broadcast threshold are broadcast as they are, and more as a Bloom filter.
+    Keys within the broadcast threshold are broadcast as they are and joined as ``how`` says, which may be 'inner'
+    if they are distinct. More are broadcast as a Bloom filter.
     """
     if _fits_broadcast(keys):
-        return lambda rows, *columns: spread_join(rows, F.broadcast(keys.toDF(*columns)), columns, "left_semi")
+        return lambda rows, *columns: spread_join(rows, F.broadcast(keys.toDF(*columns)), columns, how)
     return BloomFilter(keys).possible
 
 
@@ -85,13 +86,6 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return bloom.impossible(rows, *keys.columns).unionByName(cleared)
 
 
-def dealt_by(rows: DataFrame, column: str, like: DataFrame) -> DataFrame:
-    """Bring the rows of each value together, except that those of a value frequent in ``like`` fill several tasks."""
-    marked = rows.join(F.broadcast(materialize(_frequent_values(like, column))), column, "left")
-    slice_number = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_slices", F.lit(1)))
-    return marked.repartition(column, slice_number).select(*rows.columns)
-
-
 def product_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides. The rows of ``right`` are distinct.
 
