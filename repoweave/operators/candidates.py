@@ -6,7 +6,7 @@ parallel edge or a self-loop takes a slot. Every frame carries ``kind``, which l
 edges serve repository and developer networks together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -23,6 +23,9 @@ NETWORK_KEY = ["kind", "seed"]
 # Spark sorts by a prefix of the first column, so the one that varies goes first.
 BY_SEED = ["seed", "kind"]
 
+# ``Namesakes.with_seed_keys``, to rank candidates under a number and leave the seed's name out of every shuffle.
+SeedKeys = Callable[[DataFrame], DataFrame] | None
+
 
 def member_vertices(graph: Graph, kinds: Sequence[str] = KINDS) -> DataFrame:
     """``(kind, id, name, influence)`` of the vertices that can appear in networks of the given kinds."""
@@ -52,20 +55,36 @@ def seed_vertices(graph: Graph, seeds: Names = None, label: str = "repo") -> Dat
     return materialize(keep_names(vertices, "seed", seeds))
 
 
-def edges_into(graph: Graph, targets: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+def edges_into(graph: Graph, targets: DataFrame, kinds: Sequence[str] = KINDS, keys: SeedKeys = None) -> DataFrame:
     """``in_neighbors`` of the given ``seed_vertices``. Edges that serve none of their networks hardly ever move."""
     sources = member_vertices(graph, kinds).withColumnRenamed("id", "src")
     target_key = ["kind", "dst"] if "kind" in targets.columns else ["dst"]
     edges = sieve(targets.select(*target_key))(for_each_kind(graph.edges, kinds), *target_key)
     edges = sieve(sources.select("kind", "src"))(edges, "kind", "src")
-    rows = hub_join(hub_join(edges, sources, ["kind", "src"], like=graph.edges), targets, target_key, like=graph.edges)
+    rows = hub_join(edges, sources, ["kind", "src"], like=graph.edges)
+    rows = keys(rows) if keys else hub_join(rows, targets, target_key, like=graph.edges)
     return rows.select(*NETWORK_KEY, "name", "weight", "influence", "seed_influence", "src", "dst")
 
 
-def in_neighbors(graph: Graph, kinds: Sequence[str] = KINDS, seeds: Names = None, label: str = "repo") -> DataFrame:
-    """One row ``(kind, seed, name, weight, influence, seed_influence, src, dst)`` per edge into a seed of a label."""
+def in_neighbors(
+    graph: Graph, kinds: Sequence[str] = KINDS, seeds: Names = None, label: str = "repo", keys: SeedKeys = None
+) -> DataFrame:
+    """One row ``(kind, seed, name, weight, influence, seed_influence, src, dst)`` per edge into a seed of a label.
+
+    With ``keys`` the seeds are numbers, a few of which stand for no seed, until ``with_seed_names`` is applied.
+    """
     targets = seed_vertices(graph, seeds, label)
-    return edges_into(graph if seeds is None else graph.around(targets), targets, kinds)
+    return edges_into(graph if seeds is None else graph.around(targets), targets, kinds, keys)
+
+
+def with_seed_names(rows: DataFrame, targets: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Those rows whose ``seed`` is the key of some ``seed_vertices``, with its name. The names travel to the rows."""
+    names = targets if "kind" in targets.columns else for_each_kind(targets, kinds)
+    names = names.selectExpr("dst AS seed", "kind", "seed AS _name", "array(seed_influence) AS _influence")
+    named = rows.join(names.hint("merge"), BY_SEED).withColumn("seed", F.col("_name"))
+    if "seed_influence" in rows.columns:
+        named = named.withColumn("seed_influence", F.coalesce("seed_influence", "_influence")[0])
+    return named.select(*rows.columns)
 
 
 def top_candidates(neighbors: DataFrame, k: int = NETWORK_SIZE) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repoweave.model import Graph
 from repoweave.operators.candidates import for_each_kind, member_vertices
 from repoweave.operators.skew import hub_join
-from repoweave.sources.scratch import materialize, measure
+from repoweave.sources.scratch import measure
 
 # More namesakes than this are joined by a shuffle.
 _MOST_BROADCAST = 500_000
@@ -18,22 +18,40 @@ class Namesakes:
     """The ``key`` of a member of some kind of network is the smallest id of that kind that bears its name.
 
     Only the vertices whose key is not their own id are listed, and only that list is joined to other rows.
+    With ``of_seeds``, repositories are listed even if they are members of none of the ``kinds``.
     """
 
-    def __init__(self, graph: Graph, kinds: Sequence[str]):
-        vertices, self._kinds = member_vertices(graph, kinds), list(kinds)
+    def __init__(self, graph: Graph, kinds: Sequence[str], of_seeds: bool = False):
+        listed = [*kinds, "repo"] if of_seeds and "repo" not in kinds else kinds
+        vertices, self._kinds = member_vertices(graph, listed), list(kinds)
         names = vertices.groupBy("kind", "name").agg(F.min("id").alias("key"), F.count("*").alias("bearers"))
         shared, totals = measure(names.where("bearers > 1"), bearers=F.sum("bearers"))
         self._few = (totals["bearers"] or 0) <= _MOST_BROADCAST
         renamed = self._join(vertices, shared, ["kind", "name"], "inner").where("id <> key")
         by_kind = F.expr("map_from_entries(collect_set(struct(kind, key))) AS by_kind")
-        self._keys = materialize(renamed.groupBy("id").agg(by_kind))
+        keys, totals = measure(renamed.groupBy("id").agg(by_kind, F.max("influence").alias("own")), ids=F.count("*"))
+        self._few = totals["ids"] <= _MOST_BROADCAST
+        self._keys = keys.drop("own")
+        self._seeds = keys.selectExpr("id AS dst", "by_kind['repo'] AS key", "array(own) AS own").dropna()
 
     def with_keys(self, members: DataFrame) -> DataFrame:
         """Add the ``key`` to rows ``(kind, id, ...)``."""
         joined = self._join(members, self._keys, ["id"], "left")
         return joined.selectExpr(*members.columns, "coalesce(by_kind[kind], id) AS key")
 
+    def with_seed_keys(self, edges: DataFrame) -> DataFrame:
+        """Add the key of the repository ``dst`` as the ``seed`` of each edge.
+
+        ``dst`` and ``seed_influence``, an array of one, are null unless they differ from those of the key itself.
+        """
+        return self._join(edges, self._seeds, ["dst"], "left").selectExpr(
+            *(column for column in edges.columns if column != "dst"),
+            # Joins push no filter down to a seed that cannot be null, so their plans can still share its shuffle.
+            "coalesce(key, dst, 0L) AS seed",
+            "if(key IS NULL, NULL, dst) AS dst",
+            "own AS seed_influence",
+        )
+
     def bearers(self, keys: DataFrame) -> DataFrame:
         """The ``id`` of every vertex that has one of the given ``key``."""
         listed = self._keys.selectExpr("id", "explode(map_values(by_kind)) AS key")

@@ -20,13 +20,16 @@ from repoweave.operators import candidates as ranking
 from repoweave.operators.candidates import BY_SEED, NETWORK_KEY
 from repoweave.operators.lookups import Names
 from repoweave.operators.namesakes import Namesakes
-from repoweave.operators.overlaps import edges_to_ids
-from repoweave.operators.skew import sieve
+from repoweave.operators.overlaps import likely_edges_to_ids
+from repoweave.operators.skew import merge_frequent, sieve
 from repoweave.sources.scratch import materialize
 
 # The answer to a request for a network that does not exist.
 NO_NETWORK = "No valid data"
 
+# Whether an edge that ``_peers`` found for the candidate at ``peer_pos`` does end at a later one.
+_IS_PEER = "array_contains(slice(keys, peer_pos + 1, size(keys)), dst)"
+
 
 def repo_network(
     graph: Graph, seeds: Names = None, k: int = NETWORK_SIZE, name_length_guard: bool = False
@@ -62,15 +65,20 @@ def chosen_networks(graph: Graph, candidates: DataFrame, kinds: Sequence[str] =
 
 
 def network_counts(graph: Graph, kinds: Sequence[str] = KINDS, seeds: Names = None, k: int = NETWORK_SIZE) -> DataFrame:
-    """``(kind, seed, node_count, edge_count)`` of ``build_networks``. Parallel edges are counted, not listed."""
-    candidates, edges = _candidates_and_edges(graph, kinds, seeds, k)
-    own = _elements(candidates, _seed_node(), _neighbor_node(), _spoke()).withColumn("count", F.lit(1))
-    peers = _peers(candidates, edges.groupBy("only_for", "src", "dst").count())
-    counted = own.select(*NETWORK_KEY, "element", "count").union(peers.selectExpr(*NETWORK_KEY, "'peer'", "count"))
-    return counted.groupBy(*NETWORK_KEY).agg(
-        F.expr("int(sum(if(element = 'node', count, 0))) AS node_count"),
-        F.expr("int(sum(if(element = 'node', 0, count))) AS edge_count"),
+    """``(kind, seed, node_count, edge_count)`` of ``build_networks``, counted by keys alone.
+
+    Edges with many parallel copies are counted, not listed.
+    """
+    targets = ranking.seed_vertices(graph, seeds)
+    candidates, edges = _candidates_by_key(graph, kinds, targets, k, seeds is not None)
+    members = _named_by_key(candidates).groupBy(*BY_SEED, "keys").agg(F.count_if(ranking.is_member()).alias("members"))
+    peers = _peers(candidates, merge_frequent(edges.drop("weight")))
+    joined = members.join(peers.selectExpr(*BY_SEED, "pos AS peer_pos", "dst", "count").hint("merge"), BY_SEED, "left")
+    counted = joined.groupBy(*NETWORK_KEY).agg(
+        F.expr("int(max(members) + if(kind = 'repo', 1, 0)) AS node_count"),
+        F.expr(f"int(if(kind = 'repo', max(members), 0) + sum(if({_IS_PEER}, count, 0))) AS edge_count"),
     )
+    return ranking.with_seed_names(counted, targets, kinds)
 
 
 def seed_node(candidates: DataFrame) -> DataFrame:
@@ -96,7 +104,7 @@ def spoke_edges(candidates: DataFrame) -> DataFrame:
 def peer_edges(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """One row per candidate, repeats included, and stored edge from its name to a later candidate's."""
     listed, edges = _keyed(graph, ranking.whole_lists(candidates), kinds)
-    return _with_peers(listed, _peers(listed.where("given"), edges))
+    return _elements(_with_peers(listed, _peers(listed.where("given"), edges)), _peer())
 
 
 def network_edges(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -152,15 +160,25 @@ def _candidates_and_edges(
     return _keyed(graph, ranking.written_candidates(neighbors, k), kinds, chosen=True)
 
 
+def _candidates_by_key(
+    graph: Graph, kinds: Sequence[str], targets: DataFrame, k: int, chosen: bool
+) -> tuple[DataFrame, DataFrame]:
+    """``_candidates_and_edges`` of some ``seed_vertices``, with its key in place of each seed's name."""
+    namesakes = Namesakes(graph, kinds, of_seeds=True)
+    neighbors = ranking.edges_into(graph.around(targets) if chosen else graph, targets, kinds, namesakes.with_seed_keys)
+    rank = ranking.written_candidates if chosen else ranking.top_candidates
+    return _keyed(graph, rank(neighbors, k), kinds, chosen, namesakes)
+
+
 def _keyed(
-    graph: Graph, candidates: DataFrame, kinds: Sequence[str], chosen: bool = False
+    graph: Graph, candidates: DataFrame, kinds: Sequence[str], chosen: bool = False, namesakes: Namesakes | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Whole lists of candidates with their own ``key`` and the ``keys`` of all, and the edges between keys.
 
     Most edges between different kinds are left out as they are scanned. For the candidates of ``chosen`` seeds,
     so are most edges at any other vertex.
     """
-    namesakes = Namesakes(graph, kinds)
+    namesakes = namesakes or Namesakes(graph, kinds)
     keyed = namesakes.with_keys(candidates.withColumn("id", F.expr("ids[pos - 1]")).drop("names", "ids")).drop("id")
     members = ranking.member_vertices(graph, kinds).select("kind", "id")
     if chosen:
@@ -171,19 +189,35 @@ def _keyed(
     return ranking.with_lists(keyed, names="name", keys="key"), edges
 
 
-def _draw(candidates: DataFrame, edges: DataFrame, name_length_guard: bool = False) -> DataFrame:
+def _draw(
+    candidates: DataFrame,
+    edges: DataFrame,
+    name_length_guard: bool = False,
+    targets: DataFrame | None = None,
+    kinds: Sequence[str] = KINDS,
+) -> DataFrame:
+    """All elements. Seeds that are keys get their names from ``targets``."""
     sources = ranking.name_length_guard(candidates) if name_length_guard else candidates
-    return _with_peers(candidates, _peers(sources, edges), _seed_node(), _neighbor_node(), _spoke())
+    joined = _with_peers(candidates, _peers(sources, edges))
+    once = (F.when(F.expr("again IS NOT TRUE"), element) for element in (_seed_node(), _neighbor_node(), _spoke()))
+    return _elements(joined if targets is None else ranking.with_seed_names(joined, targets, kinds), _peer(), *once)
+
+
+def _named_by_key(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumns({"name": F.col("key"), "names": F.col("keys")})
 
 
 def _peers(candidates: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(kind, seed, pos, dst, ...)``: the edges from each candidate to the key ``dst`` of a later one."""
-    lists = ranking.later_candidates(candidates.withColumns({"name": F.col("key"), "names": F.col("keys")}))
-    return edges_to_ids(lists.withColumnRenamed("source", "src"), edges).where("only_for = kind")
+    """``(kind, seed, pos, dst, ...)``: the edges from each candidate to the key ``dst`` of a later one.
 
+    A few of its other edges come with them, which ``_IS_PEER`` tells apart.
+    """
+    lists = ranking.later_candidates(_named_by_key(candidates))
+    return likely_edges_to_ids(lists.withColumnRenamed("source", "src"), edges).where("only_for = kind")
 
-def _with_peers(candidates: DataFrame, peers: DataFrame, *own: Column) -> DataFrame:
-    """The ``own`` elements of every candidate, and its ``_peers``, which get their names where their network lies."""
+
+def _with_peers(candidates: DataFrame, peers: DataFrame) -> DataFrame:
+    """Every candidate with each of its ``_peers``, if any, which get their names where their network lies."""
     again = F.lag("pos").over(Window.partitionBy(*BY_SEED).orderBy("pos")) == F.col("pos")
     found = peers.select(*BY_SEED, "pos", "dst", "weight", again)
     found = found.toDF("peer_seed", "peer_kind", "peer_pos", "dst", "value", "again")
@@ -191,10 +225,12 @@ def _with_peers(candidates: DataFrame, peers: DataFrame, *own: Column) -> DataFr
     matches = F.expr("seed = peer_seed AND kind = peer_kind AND pos - peer_pos = 0")
     # A candidate without peers has a null position, on which a subscript would fail.
     target = F.expr("get(names, int(array_position(keys, dst)) - 1)")
-    joined = candidates.join(found.hint("merge"), matches, "left").withColumn("target", target)
+    return candidates.join(found.hint("merge"), matches, "left").withColumn("target", target)
+
+
+def _peer() -> Column:
     peer = _element("peer", pos=F.col("pos"), source="name", target="target", value=F.col("value"))
-    once = (F.when(F.expr("again IS NOT TRUE"), element) for element in own)
-    return _elements(joined, F.when(F.isnotnull("peer_pos"), peer), *once)
+    return F.when(F.expr(_IS_PEER), peer)
 
 
 def _seed_node() -> Column:

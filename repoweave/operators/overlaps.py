@@ -4,6 +4,8 @@ Joining members to their edges on one end alone multiplies a hub's memberships b
 ``edges_to_lists`` and ``edges_to_ids`` avoid that for short lists, and ``shared_groups`` for groups of any size.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,18 @@ def edges_to_ids(lists: DataFrame, edges: DataFrame) -> DataFrame:
 
     The edges of a busy source are sliced by target, and a list visits only the slices that can hold its own.
     """
+    return _matching_edges(lists, edges, lambda target: target)
+
+
+def likely_edges_to_ids(lists: DataFrame, edges: DataFrame) -> DataFrame:
+    """All ``edges_to_ids``, and a few other edges of the same sources that the caller has to tell from them.
+
+    A list travels with two bytes in place of each id, so about one wrong pair in 65,536 gets through.
+    """
+    return _matching_edges(lists, edges, lambda end: F.shiftright(F.hash(end.cast("bigint")), 16).cast("smallint"))
+
 
+def _matching_edges(lists: DataFrame, edges: DataFrame, mark: Callable[[Column], Column]) -> DataFrame:
     def slice_of(target: Column) -> Column:
         return F.pmod(F.hash(target.cast("bigint")), F.coalesce("_slices", F.lit(1)))
 
@@ -45,8 +58,9 @@ def edges_to_ids(lists: DataFrame, edges: DataFrame) -> DataFrame:
     visits = lists.withColumn("_slice", F.explode(F.array_distinct(F.transform("targets", slice_of))))
     wanted = F.filter("targets", lambda target: slice_of(target) == F.col("_slice"))
     # Spark takes the lists to be as small as the table they came from, and without the hint might broadcast them.
-    visits = visits.withColumn("targets", wanted).drop("_slices").hint("merge")
-    return visits.join(stored, ["src", "_slice"]).where("array_contains(targets, dst)").drop("_slice", "targets")
+    visits = visits.withColumn("targets", F.transform(wanted, mark)).drop("_slices").hint("merge")
+    matches = F.array_contains("targets", mark(F.col("dst")))
+    return visits.join(stored, ["src", "_slice"]).where(matches).drop("_slice", "targets")
 
 
 def shared_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ _SLICE_ROWS = 500
 _MAX_SLICED_KEYS = 10_000
 _COUNT_ONE_IN = 50
 
+# About this many copies of a row are worth a shuffle to merge them.
+_MANY_COPIES = 200
+
 # A task hashes this many stored bytes of a lookup table at most. In memory they take several times as much.
 _HASHED_BYTES = 16 << 20
 
@@ -106,6 +109,18 @@ def product_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     return spread_join(copied, salted, [*keys, "_slice"]).drop("_slice")
 
 
+def merge_frequent(rows: DataFrame) -> DataFrame:
+    """The rows with the ``count`` of copies that each stands for. Only those with many copies move to be merged.
+
+    They are found in a sample, which affects how many rows remain and never what their counts add up to.
+    """
+    sampled = rows.sample(1 / _COUNT_ONE_IN, seed=0).groupBy(*rows.columns).count()
+    commonest = sampled.where(F.col("count") * _COUNT_ONE_IN >= _MANY_COPIES).orderBy(F.desc("count"))
+    frequent = F.broadcast(materialize(commonest.limit(_MAX_SLICED_KEYS).drop("count")))
+    merged = rows.join(frequent, rows.columns, "left_semi").groupBy(*rows.columns).count()
+    return merged.unionByName(rows.join(frequent, rows.columns, "left_anti").withColumn("count", F.lit(1)))
+
+
 def with_group_totals(rows: DataFrame, group: str | Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without sending the group to one task as a window would."""
     aggregated = rows.groupBy(*_names(group)).agg(*(value.alias(name) for name, value in totals.items()))
