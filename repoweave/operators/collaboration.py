@@ -1,18 +1,21 @@
 """The shape of the developer graph, in which any edge between two developers links them."""
 
 import sys
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repoweave.functions.numbers import pair_count
 from repoweave.model import Graph
-from repoweave.operators.edges import both_ways, degrees, linked_pairs, with_self_loops
-from repoweave.operators.loops import GraphLoop, by_target, phase_lengths
+from repoweave.operators.edges import both_ways, degrees, linked_pairs
+from repoweave.operators.loops import GraphLoop, phase_lengths
 from repoweave.operators.overlaps import shared_groups
-from repoweave.operators.skew import hub_join
-from repoweave.sources.scratch import materialize, releases_scratch
+from repoweave.operators.skew import hub_join, sieve
+from repoweave.sources.scratch import materialize, measure, releases_scratch
+
+# Links are laid out anew only when no more than this share of them is still needed.
+_SHRUNK_SHARE = 0.25
 
 
 def developer_triangles(graph: Graph) -> DataFrame:
@@ -38,42 +41,68 @@ def core_numbers(graph: Graph) -> DataFrame:
     these counts, and so only hears from the neighbours whose estimates have just fallen.
 
     A fall from a to b can only lower estimates in (b, a]. So after each phase of some rounds, all
-    estimates outside the range of the last falls are final, and only the links into the others are kept.
+    estimates outside the range of the last falls are final, and only the links into the others are needed.
+    Their counts rest in place, and travel with the rounds of a phase only once a fall has changed them.
     """
     pairs = materialize(linked_pairs(graph, "actor"))
-    at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    h_index = F.expr("max(least(core, at_least)) AS core")
-    counts = F.expr("collect_list(if(neighbours <> 0, struct(core AS level, neighbours), NULL)) AS counts")
-    fall = "array(struct(was AS level, -1L AS neighbours), struct(core AS level, 1L AS neighbours))"
-    tally = F.expr(f"if(src = dst, counts, {fall})")
     falls = {"low": F.expr("min(if(core < was, core, NULL))"), "high": F.expr("max(if(core < was, was, NULL))")}
-
-    def lower(estimates: DataFrame) -> DataFrame:
-        news = loop.along(estimates).where("src = dst OR core < was").select("src", "dst", "core", F.inline(tally))
-        # To a vertex, all the estimates from its own upwards are alike.
-        capped = news.withColumn("core", F.expr("if(src = dst, least(level, core), level)"))
-        levels = by_target(capped, "core").agg(
-            F.expr("sum(neighbours) AS neighbours"), F.expr("bool_or(src = dst) AS own")
-        )
-        was = F.expr("max(if(own, core, NULL)) AS was")
-        return levels.withColumn("at_least", at_least).groupBy("id").agg(was, h_index, counts)
+    degree = F.expr("aggregate(counts.neighbours, 0L, (total, count) -> total + count)")
 
     # Every estimate has just fallen to the degree from a level that none can have.
     state = degrees(pairs).select("id", F.lit(sys.maxsize).alias("was"), F.col("degree").alias("core"))
-    state = state.withColumn("counts", F.expr("array(struct(was AS level, core AS neighbours))"))
-    links, phases = both_ways(pairs), []
-    for rounds in phase_lengths():
-        with GraphLoop(with_self_loops(links)) as loop:
-            state, fallen = loop.advance(state, lower, rounds, **falls)
-        phases.append(state)
-        if fallen["low"] is None:
-            break
-        unsettled = state.where(F.col("core").between(fallen["low"] + 1, fallen["high"]))
-        links = hub_join(loop.edges.where("src <> dst"), unsettled.selectExpr("id AS dst"), "dst", "left_semi")
-    cores = reduce(DataFrame.unionByName, phases).groupBy("id").agg(F.expr("int(min(core)) AS core_number"))
+    state = state.withColumn("counts", F.expr("array(struct(core AS level, core AS neighbours))"))
+    state, needed = measure(state, links=F.sum(degree), most=F.max(degree))
+    links, unsettled, settled, lengths = both_ways(pairs), state, [], phase_lengths()
+    while laid_out := needed["links"]:
+        if settled:
+            targets = unsettled.selectExpr("id AS dst")
+            links = hub_join(sieve(targets)(links, "dst"), targets, "dst", "left_semi")
+        with GraphLoop(links.union(unsettled.select("id", "id"))) as loop:
+            while (needed["links"] or 0) > _SHRUNK_SHARE * laid_out:
+                with loop.held(unsettled.withColumn("was", F.col("core"))) as resting:
+                    step = partial(_lower, loop, resting, loop.is_crowd(needed["most"]))
+                    changed, fallen = loop.advance(state.where("core < was"), step, next(lengths), **falls)
+                    is_open = F.col("core").between((fallen["low"] or 0) + 1, fallen["high"] or 0)
+                    incoming = F.when(is_open, degree)
+                    state = changed.unionByName(resting.join(changed.select("id"), "id", "left_anti"))
+                    state, needed = measure(state, links=F.sum(incoming), most=F.max(incoming))
+                unsettled = state.where(is_open)
+                settled.append(state.where(~is_open))
+        links = loop.edges.where("src <> dst")
+    cores = reduce(DataFrame.unionByName, settled or [state]).selectExpr("id", "int(core) AS core_number")
     return _per_developer(graph, pairs, cores)
 
 
+def _lower(loop: GraphLoop, resting: DataFrame, combine: bool, estimates: DataFrame) -> DataFrame:
+    """One round over ``(id, was, core, counts)``. The ``resting`` vertices whose counts it changes join them.
+
+    It takes one shuffle, and one more to ``combine`` equal messages, which keeps a hub's from crowding a task.
+    """
+    news = loop.along(estimates).where("src = dst OR core < was")
+    news = news.selectExpr("dst AS id", "if(src = dst, 0, was) AS was", "core", "if(src = dst, counts, NULL) AS own")
+    news = news.groupBy(*news.columns).count() if combine else news.selectExpr("*", "1L AS count")
+    heard = news.join(resting.selectExpr("id", "core AS rested_at", "counts AS rested"), "id")
+    heard = heard.where("own IS NOT NULL OR core < rested_at")
+    heard = heard.selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY own IS NULL) = 1 AS leads")
+    fall = "array(struct(was AS level, -count AS neighbours), struct(core AS level, count AS neighbours))"
+    tallies = heard.selectExpr(
+        "id",
+        "if(own IS NULL, rested_at, core) AS was",
+        f"inline(coalesce(own, if(leads, concat(rested, {fall}), {fall})))",
+    )
+    levels = tallies.groupBy("id", "level").agg(F.expr("min(was) AS was"), F.expr("sum(neighbours) AS neighbours"))
+    levels = levels.selectExpr("*", "sum(neighbours) OVER (PARTITION BY id ORDER BY level DESC) AS at_least")
+    lowered = levels.groupBy("id").agg(
+        F.expr("min(was) AS was"),
+        F.expr("max(least(level, at_least)) AS core"),
+        F.expr("collect_list(if(neighbours <> 0, struct(level, neighbours), NULL)) AS counts"),
+    )
+    # To a vertex, all the estimates from its own upwards are alike.
+    upwards = "aggregate(counts, 0L, (total, tally) -> total + if(tally.level < core, 0, tally.neighbours))"
+    capped = f"array_append(filter(counts, tally -> tally.level < core), (core AS level, {upwards} AS neighbours))"
+    return lowered.selectExpr("id", "was", "core", f"{capped} AS counts")
+
+
 def _per_developer(graph: Graph, pairs: DataFrame, figures: DataFrame) -> DataFrame:
     developers = graph.actors.select("id").join(degrees(pairs), "id", "left").join(figures, "id", "left")
     return developers.fillna(0).withColumnsRenamed({"id": "actor_id", "degree": "collaborators"})

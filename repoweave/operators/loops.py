@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import chain, repeat
 from typing import NamedTuple, Self
 
@@ -43,7 +44,7 @@ class GraphLoop:
 
     def __init__(self, edges: DataFrame):
         self._spark = edges.sparkSession
-        self._written_edges, self._states = Trail(self._spark), Trail(self._spark)
+        self._written_edges, self._states, self._held = Trail(self._spark), Trail(self._spark), Trail(self._spark)
         self.edges, measures = self._written_edges.save(edges, size=F.count("*"))
         self._size = measures["size"]
         self._partitions = _partition_count(self._spark, self._size)
@@ -72,6 +73,21 @@ class GraphLoop:
         )
         return edges.join(copies.hint("shuffle_hash"), F.expr("src = id AND _shard = _copy"), how)
 
+    @contextmanager
+    def held(self, vertices: DataFrame) -> Iterator[DataFrame]:
+        """Rows ``(id, ...)`` cached where the messages to their ids arrive, so that steps join them in place."""
+        self._held.save(vertices)
+        rows = self._session.read.schema(vertices.schema).parquet(self._held.last_path)
+        cached = rows.repartition(self._partitions, "id").sortWithinPartitions("id").persist()
+        try:
+            yield cached
+        finally:
+            cached.unpersist()
+
+    def is_crowd(self, messages: int) -> bool:
+        """Whether so many messages to one vertex are more than a task's share, and must be combined on their way."""
+        return messages > max(self._size // self._partitions, _MIN_HUB_EDGES)
+
     def advance(self, state: DataFrame, step: Step, times: int, **measures: Column) -> Saved:
         """Apply ``step`` at least once and save the outcome, which replaces the state saved before."""
         full_jobs, extra_steps = divmod(times - 1, STEPS_PER_JOB) if self._size else (0, 0)
