@@ -35,12 +35,12 @@ def repo_network(
     graph: Graph, seeds: Names = None, k: int = NETWORK_SIZE, name_length_guard: bool = False
 ) -> DataFrame:
     """Each seed repository, its ``k`` strongest incoming repositories, and the edges among them."""
-    return build_networks(graph, ["repo"], seeds, k, name_length_guard)
+    return build_networks(graph, ["repo"], seeds, k, name_length_guard, by_name=False)
 
 
 def developer_network(graph: Graph, seeds: Names = None, k: int = NETWORK_SIZE) -> DataFrame:
     """The ``k`` strongest developers of each seed repository, and the edges among them."""
-    return build_networks(graph, ["developer"], seeds, k)
+    return build_networks(graph, ["developer"], seeds, k, by_name=False)
 
 
 def collaborator_network(graph: Graph, logins: Names = None, k: int = NETWORK_SIZE) -> DataFrame:
@@ -54,9 +54,17 @@ def build_networks(
     seeds: Names = None,
     k: int = NETWORK_SIZE,
     name_length_guard: bool = False,
+    by_name: bool = True,
 ) -> DataFrame:
-    """Networks of several kinds at once. ``seeds`` may be a table of ``(kind, seed)``."""
-    return _draw(*_candidates_and_edges(graph, kinds, seeds, k), name_length_guard)
+    """Networks of several kinds at once. ``seeds`` may be a table of ``(kind, seed)``.
+
+    Networks that are gathered ``by_name`` can be nested and matched to requests where they lie. Otherwise they are
+    gathered by the keys of their seeds, which gives the same rows and moves much less.
+    """
+    if by_name:
+        return _draw(*_candidates_and_edges(graph, kinds, seeds, k), name_length_guard)
+    targets = ranking.seed_vertices(graph, seeds)
+    return _draw(*_candidates_by_key(graph, kinds, targets, k, seeds is not None), name_length_guard, targets, kinds)
 
 
 def chosen_networks(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
