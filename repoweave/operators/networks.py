@@ -109,15 +109,24 @@ def spoke_edges(candidates: DataFrame) -> DataFrame:
     return _elements(candidates, _spoke())
 
 
-def peer_edges(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """One row per candidate, repeats included, and stored edge from its name to a later candidate's."""
-    listed, edges = _keyed(graph, ranking.whole_lists(candidates), kinds)
-    return _elements(_with_peers(listed, _peers(listed.where("given"), edges)), _peer())
+def peer_edges(
+    graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS, namesakes: Namesakes | None = None
+) -> DataFrame:
+    """One row per candidate, repeats included, and stored edge from its name to a later candidate's.
+
+    Candidates that were ranked under the keys of their seeds come with the ``namesakes`` that gave those.
+    """
+    listed, edges = _keyed(graph, ranking.whole_lists(candidates), kinds, namesakes=namesakes)
+    joined = _with_peers(listed, _peers(listed.where("given"), edges))
+    return _elements(_seeds_named(graph, joined, kinds) if namesakes else joined, _peer())
 
 
-def network_edges(graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """All spokes and peers, for callers that need no nodes."""
-    return spoke_edges(candidates).unionByName(peer_edges(graph, candidates, kinds))
+def network_edges(
+    graph: Graph, candidates: DataFrame, kinds: Sequence[str] = KINDS, namesakes: Namesakes | None = None
+) -> DataFrame:
+    """All spokes and peers, for callers that need no nodes. The arguments are those of ``peer_edges``."""
+    spokes = spoke_edges(_seeds_named(graph, candidates, kinds) if namesakes else candidates)
+    return spokes.unionByName(peer_edges(graph, candidates, kinds, namesakes))
 
 
 def network_nest(networks: DataFrame) -> DataFrame:
@@ -178,6 +187,10 @@ def _candidates_by_key(
     return _keyed(graph, rank(neighbors, k), kinds, chosen, namesakes)
 
 
+def _seeds_named(graph: Graph, rows: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    return ranking.with_seed_names(rows, ranking.seed_vertices(graph), kinds)
+
+
 def _keyed(
     graph: Graph, candidates: DataFrame, kinds: Sequence[str], chosen: bool = False, namesakes: Namesakes | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repoweave.model import KINDS, Graph
 from repoweave.operators import candidates, networks
 from repoweave.operators.lookups import Names
+from repoweave.operators.namesakes import Namesakes
 from repoweave.sources.graphs import read_graph
 
 
@@ -103,13 +104,19 @@ def actor_peer_edges(spark: SparkSession, folder: str) -> DataFrame:
 def repo_network_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The spokes and peer edges of every repository network."""
     graph = read_graph(spark, folder)
-    return _as_edges(networks.network_edges(graph, _candidates(graph, "repo"), ["repo"]))
+    return _as_edges(networks.network_edges(graph, *_candidates_by_key(graph, "repo")))
 
 
 def _candidates(graph: Graph, *kinds: str) -> DataFrame:
     return candidates.top_candidates(candidates.in_neighbors(graph, kinds or KINDS))
 
 
+def _candidates_by_key(graph: Graph, kind: str) -> tuple[DataFrame, list[str], Namesakes]:
+    namesakes = Namesakes(graph, [kind], of_seeds=True)
+    neighbors = candidates.in_neighbors(graph, [kind], keys=namesakes.with_seed_keys)
+    return candidates.top_candidates(neighbors), [kind], namesakes
+
+
 def _as_nodes(elements: DataFrame) -> DataFrame:
     return elements.selectExpr("kind", "seed", "pos", "source AS name", "value")
 
