@@ -92,13 +92,13 @@ def spoke_edges(spark: SparkSession, folder: str) -> DataFrame:
 def repo_peer_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The edges among the candidates of every repository network."""
     graph = read_graph(spark, folder)
-    return _as_edges(networks.peer_edges(graph, _candidates(graph, "repo"), ["repo"]))
+    return _as_edges(networks.peer_edges(graph, *_candidates_by_key(graph, "repo")))
 
 
 def actor_peer_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The edges among the candidates of every developer network."""
     graph = read_graph(spark, folder)
-    return _as_edges(networks.peer_edges(graph, _candidates(graph, "developer"), ["developer"]))
+    return _as_edges(networks.peer_edges(graph, *_candidates_by_key(graph, "developer")))
 
 
 def repo_network_edges(spark: SparkSession, folder: str) -> DataFrame:
