@@ -50,7 +50,7 @@ def two_hop_audience(graph: Graph) -> DataFrame:
     marked = carried.join(hub_ids, F.expr("dst = hub"), "left")
     to_hubs, to_others = marked.where("hub IS NOT NULL"), marked.where("hub IS NULL").repartition("dst")
     audiences = _audiences(to_hubs, hubs).union(_audiences(to_others, hubs))
-    return spread_join(audiences, graph.repos.select("id").distinct(), "id")
+    return audiences.join(graph.repos.select("id").distinct(), "id")
 
 
 def _audiences(carried: DataFrame, hubs: DataFrame) -> DataFrame:
